@@ -4,16 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymart.marts.monthly import MONTHLY_MART, build_monthly_mart
 from tallymart.marts.sales import mask_employees, traceable_sales
-from tallymart.sources.scratch import scratch_folder
-from tallymart.sources.stores import ParquetStore
+from tallymart.sources.stores import store_in_scratch
 from tallymart.sources.tables import DataFolder
 
 
 def dm_sales_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the monthly mart and read it back: amount, previous month and year to date."""
-    mart = ParquetStore(spark, scratch_folder(spark, "mart"))
-    mart.overwrite(MONTHLY_MART, build_monthly_mart(DataFolder(spark, data_dir)))
-    return mart.read(MONTHLY_MART)
+    return store_in_scratch(MONTHLY_MART, build_monthly_mart(DataFolder(spark, data_dir)))
 
 
 def employees_masked(spark: SparkSession, data_dir: str) -> DataFrame:

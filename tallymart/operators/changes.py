@@ -38,13 +38,13 @@ def compare_extracts(old: DataFrame, new: DataFrame, key: Sequence[str]) -> Data
     """One row per value of a unique key, with the structs ``old`` and ``new`` and an ``action``.
 
     A struct holds the row's other columns, or is null on the side that lacks the key. Only the
-    columns of the new extract are compared, exactly and with null equal to null.
+    columns of the new extract are compared. Null equals null, in keys as in values.
     """
     compared = [column for column in new.columns if column not in key]
 
     def packed(rows: DataFrame, side: str) -> DataFrame:
         values = [column for column in rows.columns if column not in key]
-        return rows.select(*key, F.struct(*values).alias(side))
+        return rows.select(F.struct(*key).alias("key"), F.struct(*values).alias(side))
 
     action = (
         F.when(F.col("old").isNull(), INSERTED)
@@ -52,8 +52,8 @@ def compare_extracts(old: DataFrame, new: DataFrame, key: Sequence[str]) -> Data
         .when(F.struct(*(f"old.{column}" for column in compared)) == F.col("new"), UNCHANGED)
         .otherwise(UPDATED)
     )
-    both = packed(old, "old").join(packed(new, "new"), list(key), "full")
-    return both.withColumn("action", action)
+    both = packed(old, "old").join(packed(new, "new"), "key", "full")
+    return both.select("key.*", "old", "new", action.alias("action"))
 
 
 def count_changes(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -16,6 +16,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """The names of the files and folders directly in ``path``."""
+    file_system, location = _resolve(spark, path)
+    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a folder with a new random name in ``parent``, to last until the application ends."""
     path = f"{parent.rstrip('/')}/tallymart-{uuid4().hex}"

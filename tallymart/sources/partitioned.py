@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tallymart.operators.joins import join_on_keys
-from tallymart.sources.files import path_exists
+from tallymart.sources.files import list_folder, path_exists
 from tallymart.sources.partitioning import Partitioning, partitioning_of
+from tallymart.sources.scratch import scratch_folder
 
 
 class PartitionedTable:
@@ -38,15 +39,17 @@ class PartitionedTable:
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """All rows, or those of the given partitions; other folders are not opened."""
-        rows, name = self._labelled_rows(), self.partitioning.name
+        name = self.partitioning.name
+        rows = self.spark.read.schema(self._stored_schema).parquet(self.path)
         if partitions is not None:
             rows = rows.where(F.col(name).isin(*partitions))
         return rows.drop(name)
 
     def partitions(self) -> set[int]:
-        """The labels of the partitions that hold rows."""
-        labels = self._labelled_rows().select(self.partitioning.name).distinct()
-        return {label for (label,) in labels.collect()}
+        """The labels of the table's partition folders, emptied ones included."""
+        prefix = f"{self.partitioning.name}="
+        folders = [name for name in list_folder(self.spark, self.path) if name.startswith(prefix)]
+        return {int(name.removeprefix(prefix)) for name in folders}
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The labels of the partitions to which ``rows`` belong."""
@@ -105,9 +108,6 @@ class PartitionedTable:
         name = self.partitioning.name
         return StructType([field for field in self._stored_schema if field.name != name])
 
-    def _labelled_rows(self) -> DataFrame:
-        return self.spark.read.schema(self._stored_schema).parquet(self.path)
-
     def _write(self, rows: DataFrame, overwrite_mode: str) -> tuple[int, set[int]]:
         """Write ``rows``; return their number and the labels of the partitions they went to."""
         name, written = self.partitioning.name, Observation()
@@ -129,3 +129,8 @@ class PartitionedTable:
             *(F.lit(None).cast(field.dataType).alias(field.name) for field in self._row_schema())
         )
         nothing.write.mode("overwrite").parquet(f"{self.path}/{self.partitioning.name}={label}")
+
+
+def scratch_table(spark: SparkSession, name: str) -> PartitionedTable:
+    """A table, not yet written, that lasts until the application ends."""
+    return PartitionedTable(spark, scratch_folder(spark, name))

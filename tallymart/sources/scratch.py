@@ -6,11 +6,13 @@ when the application ends.
 """
 
 import tempfile
+from collections.abc import Mapping
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallymart.session import run_side_by_side
 from tallymart.sources.files import make_temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -52,3 +54,9 @@ def materialize_and_count(rows: DataFrame, where: Column | None = None) -> tuple
     counted = F.count_if(F.lit(True) if where is None else where)
     table = materialize(rows.observe(seen, counted.alias("rows")))
     return table, seen.get["rows"]
+
+
+def materialize_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Materialize several independent tables side by side."""
+    spark = next(iter(tables.values())).sparkSession
+    return run_side_by_side(spark, lambda name: materialize(tables[name]), tables)

@@ -11,6 +11,7 @@ from tallymart.session import run_side_by_side
 from tallymart.sources.files import path_exists
 from tallymart.sources.partitioned import PartitionedTable
 from tallymart.sources.partitioning import Partitioning, partitioning_of
+from tallymart.sources.scratch import scratch_folder
 
 
 class MissingTableError(LookupError):
@@ -136,3 +137,10 @@ def extract_tables(
 
     extracted = run_side_by_side(store.spark, extract, tables)
     return {table: rows for table, rows in extracted.items() if rows is not None}
+
+
+def store_in_scratch(table: str, rows: DataFrame) -> DataFrame:
+    """Write a job's result as a table that lasts until the application ends, and read it back."""
+    store = ParquetStore(rows.sparkSession, scratch_folder(rows.sparkSession, "results"))
+    store.overwrite(table, rows)
+    return store.read(table)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tallymart.operators.joins import join_on_keys
+from tallymart.sources.empty import empty_table
 from tallymart.sources.files import list_folder, path_exists
 from tallymart.sources.partitioning import Partitioning, partitioning_of
 from tallymart.sources.scratch import scratch_folder
@@ -63,10 +64,10 @@ class PartitionedTable:
             self._empty_partition(0)
         return row_count
 
-    def create_if_absent(self, schema: str, partitioning: Partitioning) -> None:
-        """Start an empty table with the columns of a DDL text, unless there is one."""
+    def create_if_absent(self, schema: StructType, partitioning: Partitioning) -> None:
+        """Start an empty table with these columns, unless there is one."""
         if not path_exists(self.spark, self.path):
-            self._adopt(StructType.fromDDL(schema), partitioning)
+            self._adopt(schema, partitioning)
             self._empty_partition(0)
 
     def replace_partitions(self, partitions: Collection[int], rows: DataFrame) -> None:
@@ -125,9 +126,7 @@ class PartitionedTable:
 
     def _empty_partition(self, label: int) -> None:
         """Leave one file without rows, which also keeps the schema of an empty table readable."""
-        nothing = self.spark.range(0).select(
-            *(F.lit(None).cast(field.dataType).alias(field.name) for field in self._row_schema())
-        )
+        nothing = empty_table(self.spark, self._row_schema())
         nothing.write.mode("overwrite").parquet(f"{self.path}/{self.partitioning.name}={label}")
 
 

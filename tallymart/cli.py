@@ -1,0 +1,160 @@
+"""The command line: run the nightly load, refresh a stored mart, or run a named query."""
+
+import argparse
+import inspect
+import os
+from collections.abc import Mapping, Sequence
+from datetime import date
+
+from pyspark.sql import SparkSession
+
+from tallymart import catalog
+from tallymart.incremental.customers import rename_customers
+from tallymart.incremental.sales_mart import refresh_sales_mart, reload_open_months
+from tallymart.marts.sales import SALES_MART, SALES_MART_PARTITIONING
+from tallymart.plans.nightly import DEFAULT_JOB_NAME, Locations, run_nightly_load
+from tallymart.plans.stages import landing_zone
+from tallymart.session import build_session
+from tallymart.sources.jdbc import JdbcStore
+from tallymart.sources.partitioned import PartitionedTable
+from tallymart.sources.stores import ParquetStore, TableStore
+from tallymart.sources.tables import DATA_FOLDER_LAYOUT, DataFolder
+
+_LOCATION_HELP = "a folder, or a JDBC URL whose credentials are in TALLYMART_{}_USER and _PASSWORD"
+_DATA_HELP = "a folder that holds the input tables as NAME.parquet"
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Parse the arguments and run their command."""
+    arguments = _parser().parse_args(argv)
+    arguments.run(arguments)
+
+
+def jdbc_options(role: str, url: str, environment: Mapping[str, str]) -> dict[str, str]:
+    """A store's JDBC options: each variable ``TALLYMART_<ROLE>_<OPTION>`` sets one."""
+    prefix = f"TALLYMART_{role.upper()}_"
+    names = [name for name in environment if name.startswith(prefix)]
+    return {name.removeprefix(prefix).lower(): environment[name] for name in names} | {"url": url}
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tallymart", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(name: str, run) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run)
+        return added
+
+    load = command("load", _load)
+    load.add_argument("--landing", required=True, help="the root folder of the landing zone")
+    for role in ("source", "warehouse", "mart", "log"):
+        load.add_argument(f"--{role}", required=True, help=_LOCATION_HELP.format(role.upper()))
+    load.add_argument("--job-name", default=DEFAULT_JOB_NAME, help="the name in the run log")
+    load.add_argument("--slices", type=int, default=8, help="database connections per table")
+    load.add_argument(
+        "--mart-by-month", action="store_true", help="partition a Parquet mart for later refreshes"
+    )
+    _add_pairs(load, "--source-table", "the source's own name for a table: order_headers=orders")
+
+    refreshes = [
+        command("refresh-mart", _refresh_mart),
+        command("rename-customers", _rename_customers),
+        reload := command("reload-months", _reload_months),
+    ]
+    reload.add_argument("--first-month", required=True, help="the first open month, as yyyyMM")
+    for refresh in refreshes:
+        refresh.add_argument("--mart", required=True, help="a mart loaded with --mart-by-month")
+        refresh.add_argument("--data", required=True, help=_DATA_HELP)
+
+    query = command("query", _query)
+    query.add_argument("name", choices=catalog.all_queries(), metavar="NAME")
+    query.add_argument("--data", required=True, help=_DATA_HELP)
+    query.add_argument("--output", help="a new Parquet folder; without it, some rows are shown")
+    _add_pairs(query, "--param", "a parameter of the query, such as min_orders=5")
+
+    command("list", _list)
+    return parser
+
+
+def _add_pairs(parser: argparse.ArgumentParser, option: str, help_text: str) -> None:
+    def pair(text: str) -> tuple[str, str]:
+        name, value = text.split("=", 1)
+        return name, value
+
+    parser.add_argument(
+        option, type=pair, action="append", default=[], metavar="NAME=VALUE", help=help_text
+    )
+
+
+def _locations(spark: SparkSession, arguments: argparse.Namespace) -> Locations:
+    def store(role: str, table_names=None, extra_options=None, **parquet_settings) -> TableStore:
+        location = getattr(arguments, role)
+        if not location.startswith("jdbc:"):
+            return ParquetStore(spark, location, table_names=table_names, **parquet_settings)
+        options = (extra_options or {}) | jdbc_options(role, location, os.environ)
+        return JdbcStore(spark, options, arguments.slices, table_names=table_names)
+
+    by_month = {SALES_MART: SALES_MART_PARTITIONING} if arguments.mart_by_month else None
+    return Locations(
+        source=store("source", dict(arguments.source_table), layout=DATA_FOLDER_LAYOUT),
+        landing=landing_zone(spark, arguments.landing),
+        warehouse=store("warehouse"),
+        mart=store("mart", partitioning=by_month),
+        log=store("log", extra_options={"prefertimestampntz": "false"}),
+    )
+
+
+def _load(arguments: argparse.Namespace) -> None:
+    """Run the nightly load from the source to the sales mart, and print the run's id."""
+    print(run_nightly_load(_locations(build_session(), arguments), arguments.job_name))
+
+
+def _refresh_mart(arguments: argparse.Namespace) -> None:
+    """Apply the order change feeds to a stored sales mart."""
+    refresh_sales_mart(*_mart_and_tables(arguments))
+
+
+def _reload_months(arguments: argparse.Namespace) -> None:
+    """Reload the open months of a stored sales mart from the current source tables."""
+    reload_open_months(*_mart_and_tables(arguments), arguments.first_month)
+
+
+def _rename_customers(arguments: argparse.Namespace) -> None:
+    """Carry the names of the extract customers_next into a stored sales mart."""
+    mart, tables = _mart_and_tables(arguments)
+    print(f"{rename_customers(mart, tables['customers_next']).count()} customers renamed")
+
+
+def _mart_and_tables(arguments: argparse.Namespace) -> tuple[PartitionedTable, DataFolder]:
+    spark = build_session()
+    mart = ParquetStore(spark, arguments.mart).partitioned(SALES_MART)
+    return mart, DataFolder(spark, arguments.data)
+
+
+def _query(arguments: argparse.Namespace) -> None:
+    """Run a named query over a data folder."""
+    query = catalog.all_queries()[arguments.name]
+    parameters = _typed_parameters(query, dict(arguments.param))
+    result = query(build_session(), arguments.data, **parameters)
+    if arguments.output:
+        result.write.parquet(arguments.output)
+    else:
+        result.show()
+
+
+def _typed_parameters(query: catalog.Query, texts: Mapping[str, str]) -> dict[str, object]:
+    """Convert parameter texts to the types that the query declares."""
+    _spark, _data_dir, *declared = inspect.signature(query).parameters.values()
+    parsers = {p.name: date.fromisoformat if p.annotation is date else p.annotation for p in declared}
+    if unknown := texts.keys() - parsers.keys():
+        raise SystemExit(f"unknown parameters {sorted(unknown)}; the query has {list(parsers)}")
+    return {name: parsers[name](text) for name, text in texts.items()}
+
+
+def _list(_arguments: argparse.Namespace) -> None:
+    """List the named queries."""
+    for package in catalog.PACKAGES:
+        print(package)
+        for name, query in catalog.queries_of(package).items():
+            print(f"  {name:32}{inspect.getdoc(query).splitlines()[0]}")

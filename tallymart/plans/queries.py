@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymart.marts.sales import SALES_MART
 from tallymart.plans.inventory import extract_report, null_counts
-from tallymart.plans.nightly import Locations, run_nightly_load
+from tallymart.plans.nightly import Locations, run_nightly_load, scratch_locations
 from tallymart.plans.run_log import RUN_LOG
 from tallymart.plans.stages import (
     load_landing_zone,
@@ -15,14 +15,7 @@ from tallymart.plans.stages import (
     warehouse_tables,
 )
 from tallymart.sources.schemas import SOURCE_TABLES, WAREHOUSE_TABLES
-from tallymart.sources.scratch import scratch_folder
 from tallymart.sources.stores import extract_tables
-from tallymart.sources.tables import data_folder_store
-
-
-def scratch_locations(spark: SparkSession, data_dir: str) -> Locations:
-    """The data folder as the source of a load into new, empty scratch targets."""
-    return Locations.under(scratch_folder(spark, "load"), data_folder_store(spark, data_dir))
 
 
 def source_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:

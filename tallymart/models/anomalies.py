@@ -140,13 +140,13 @@ def _fit(monthly: DataFrame) -> DataFrame:
 
 
 def _season(residual: Column) -> Column:
-    """The median residual of the same month in other years, drawn towards 0 by one extra zero."""
+    """The median residual of the same month in other years; 0 with fewer than two of them."""
     same_months = Window.partitionBy(*_SERIES, F.col("month") % 12).orderBy("month")
     other_years = F.concat(
         F.collect_list(residual).over(same_months.rowsBetween(Window.unboundedPreceding, -1)),
         F.collect_list(residual).over(same_months.rowsBetween(1, Window.unboundedFollowing)),
     )
-    values, last = F.sort_array(F.array_append(other_years, 0.0)), F.size(other_years)
-    lower, upper = F.get(values, F.floor(last / 2).cast("int")), F.get(values, F.ceil(last / 2).cast("int"))
+    values, count = F.sort_array(other_years), F.size(other_years)
+    lower, upper = (F.get(values, (place / 2).cast("int")) for place in (count - 1, count))
     # Of two middle values the one nearer 0 is taken, so one odd year never makes a season.
-    return F.when(F.abs(lower) < F.abs(upper), lower).otherwise(upper)
+    return F.when(count < 2, 0.0).when(F.abs(lower) < F.abs(upper), lower).otherwise(upper)

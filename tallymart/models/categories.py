@@ -14,8 +14,8 @@ from tallymart.sources.tables import Tables
 
 # Words are hashed to this many features, which bounds the model whatever the catalogue's size.
 _FEATURES = 2**16
-# Every feature counts as seen this often in every category.
-_SMOOTHING = 0.02
+# Every feature that some product has counts as seen this often in every category.
+_SMOOTHING = 0.5
 
 
 def predict_categories(tables: Tables) -> DataFrame:
@@ -28,20 +28,22 @@ def predict_categories(tables: Tables) -> DataFrame:
     labelled = products.where(F.col("label").isNotNull())
     categories = labelled.groupBy("label").agg(F.count("*"), F.sum(F.size("features"))).collect()
     word_counts = materialize(
-        labelled.select(F.col("label").alias("candidate"), F.explode("features").alias("feature"))
+        products.select(F.col("label").alias("candidate"), F.explode("features").alias("feature"))
         .groupBy("feature", "candidate")
         .count()
     )
+    vocabulary = word_counts.select("feature").distinct().count()
     seen_elsewhere = F.col("count") - _is_own(F.col("candidate"))
     evidence = (
         products.select("product_id", "label", F.explode("features").alias("feature"))
-        .join(word_counts, "feature")
+        .join(word_counts.where(F.col("candidate").isNotNull()), "feature")
         .groupBy("product_id", "candidate")
         .agg(F.sum(F.log1p(seen_elsewhere / _SMOOTHING)).alias("weight"))
         .groupBy("product_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("candidate", "weight"))).alias("evidence"))
     )
-    scored = products.join(evidence, "product_id", "left").withColumn("scores", _scores(categories))
+    scores = _scores(categories, vocabulary)
+    scored = products.join(evidence, "product_id", "left").withColumn("scores", scores)
     best = F.col("best")
     odds = F.aggregate("scores", F.lit(0.0), lambda total, s: total + F.exp(s.score - best.score))
     return scored.withColumn("best", F.array_max("scores")).select(
@@ -71,7 +73,7 @@ def _is_own(category: Column) -> Column:
     return F.col("label").eqNullSafe(category).cast("int")
 
 
-def _scores(categories: list[tuple[int, int, int]]) -> Column:
+def _scores(categories: list[tuple[int, int, int]], vocabulary: int) -> Column:
     """The product's log-probability in each category, given as (id, products, words)."""
     length = F.size("features")
 
@@ -82,7 +84,7 @@ def _scores(categories: list[tuple[int, int, int]]) -> Column:
         log_probability = (
             F.log(products)
             + or_zero(F.try_element_at("evidence", category[0]))
-            - length * F.log(words / _SMOOTHING + _FEATURES)
+            - length * F.log(words / _SMOOTHING + max(vocabulary, 1))
         )
         return F.struct(F.round(log_probability, 6).alias("score"), category[0].alias("category"))
 

@@ -12,6 +12,8 @@ from tallymart.sources.scratch import materialize
 # The model learns from this many earlier cut-offs, one horizon apart.
 _TRAINING_CUT_OFFS = 4
 _FEATURES = ("days_idle", "days_known", "orders", "orders_last_year", "orders_last_quarter")
+# Each idle day lowers the odds by the same factor, until more of them say nothing new.
+_DAYS_UNTIL_LOST = 730
 # With fewer examples of either outcome, a regression would fit only noise.
 _FEWEST_EXAMPLES = 10
 
@@ -43,7 +45,7 @@ def _snapshots(headers: DataFrame, cut_off: date, horizon_months: int) -> DataFr
         .agg(
             F.max(F.when(day < start, F.col("order_date"))).alias("last_order_date"),
             F.bool_or((day >= start) & (day < end)).alias("reordered"),
-            F.log1p(F.min(age)).alias("days_idle"),
+            F.least(F.min(age), F.lit(_DAYS_UNTIL_LOST)).alias("days_idle"),
             F.log1p(F.max(age)).alias("days_known"),
             F.log1p(F.count(age)).alias("orders"),
             F.log1p(F.count_if(age <= 365)).alias("orders_last_year"),

@@ -1,5 +1,18 @@
-WITH cells AS (
-    SELECT 'order_headers' AS table_name, * FROM (SELECT COLUMNS(*)::VARCHAR FROM order_headers)
+WITH declared (table_name, column_name, column_type) AS (
+    SELECT 'order_headers', column_name, column_type FROM (DESCRIBE order_headers)
+    UNION ALL
+    SELECT 'order_items', column_name, column_type FROM (DESCRIBE order_items)
+    UNION ALL
+    SELECT 'customers', column_name, column_type FROM (DESCRIBE customers)
+    UNION ALL
+    SELECT 'employees', column_name, column_type FROM (DESCRIBE employees)
+    UNION ALL
+    SELECT 'products', column_name, column_type FROM (DESCRIBE products)
+    UNION ALL
+    SELECT 'product_categories', column_name, column_type FROM (DESCRIBE product_categories)
+),
+cells (table_name, column_name, cell) AS (
+    SELECT 'order_headers', * FROM (SELECT COLUMNS(*)::VARCHAR FROM order_headers)
         UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'order_items', * FROM (SELECT COLUMNS(*)::VARCHAR FROM order_items)
@@ -16,16 +29,13 @@ WITH cells AS (
     UNION ALL
     SELECT 'product_categories', * FROM (SELECT COLUMNS(*)::VARCHAR FROM product_categories)
         UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
-),
-typed AS (
-    SELECT *, column_name IN ('name', 'first_name', 'last_name', 'phone', 'job_title',
-                              'product_name', 'description', 'category_name') AS is_text
-    FROM cells
 )
-SELECT table_name, column_name, count(*) AS row_count, count(*) - count(cell) AS null_count,
-       count(DISTINCT cell) AS distinct_count,
-       CASE WHEN is_text THEN count(*) FILTER (replace(cell, ' ', '') = '') END AS blank_count,
-       CASE WHEN is_text THEN max(length(cell))::INT END AS max_chars,
-       CASE WHEN is_text THEN max(strlen(cell))::INT END AS max_bytes
-FROM typed
-GROUP BY table_name, column_name, is_text
+SELECT table_name, column_name, count(cells.column_name) AS row_count,
+       row_count - count(cell) AS null_count, count(DISTINCT cell) AS distinct_count,
+       CASE WHEN column_type = 'VARCHAR'
+            THEN count(*) FILTER (replace(cell, ' ', '') = '') END AS blank_count,
+       CASE WHEN column_type = 'VARCHAR' THEN max(length(cell))::INT END AS max_chars,
+       CASE WHEN column_type = 'VARCHAR' THEN max(strlen(cell))::INT END AS max_bytes
+FROM declared
+LEFT JOIN cells USING (table_name, column_name)
+GROUP BY table_name, column_name, column_type

@@ -94,8 +94,9 @@ def dominant_keys(tables: Tables, share: float = 0.005) -> DataFrame:
         lines.withColumn("merge_task", F.spark_partition_id() % _MERGE_TASKS)
         .groupBy("merge_task")
         .agg(F.count("*").alias("lines"), *each_key("approx_top_k_accumulate", _TRACKED_VALUES))
+        # One group, or none if there are no lines: Spark fails to combine zero sketches.
+        .groupBy(F.col("lines") > 0)
         .agg(F.sum("lines").alias("lines"), *each_key("approx_top_k_combine", _TRACKED_VALUES))
-        .where(F.col("lines") > 0)
         .select("lines", *each_key("approx_top_k_estimate", int(2 / share)))
     )
     return (

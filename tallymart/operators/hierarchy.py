@@ -7,6 +7,8 @@ from tallymart.functions.numbers import or_zero
 from tallymart.operators.joins import join_on_keys
 from tallymart.sources.scratch import materialize
 
+_RESULT = ("node", "value", "size", "total")
+
 
 def roll_up(nodes: DataFrame) -> DataFrame:
     """For each node, count and sum itself and all nodes that reach it by following parents.
@@ -42,7 +44,7 @@ def roll_up(nodes: DataFrame) -> DataFrame:
         )
         counts = progress.get
         if not counts["climbing"]:
-            return state.select("node", "value", "size", "total")
+            return state.select(*_RESULT)
         # Once doubling the jumps reaches no fewer nodes, all of them land on cycles.
         if counts["reached"] == reached_before and not counts["lowered"]:
             return _share_within_cycles(state)
@@ -81,12 +83,8 @@ def _share_within_cycles(state: DataFrame) -> DataFrame:
     cycles = (
         state.where(F.col("cycle").isNotNull())
         .groupBy("cycle")
-        .agg(F.count("*").alias("cycle_size"), F.sum("value").alias("cycle_total"))
-    )
-    members = state.withColumn("cycle", F.when(F.col("is_reached"), F.col("cycle")))
-    return join_on_keys(members, cycles, ["cycle"], "left").select(
-        "node",
-        "value",
-        F.coalesce("cycle_size", "size").alias("size"),
-        F.coalesce("cycle_total", "total").alias("total"),
+        .agg(F.count("*").alias("size"), F.sum("value").alias("total"))
     )
+    cycle_nodes = state.where("is_reached").drop("size", "total")
+    on_cycles = join_on_keys(cycle_nodes, cycles, ["cycle"], "inner")
+    return on_cycles.select(*_RESULT).union(state.where(~F.col("is_reached")).select(*_RESULT))

@@ -50,17 +50,19 @@ def fill_salesman(rows: DataFrame) -> DataFrame:
     return rows.withColumn("salesman_id", F.coalesce("salesman_id", F.lit(NO_SALESMAN)))
 
 
-def categorised_products(tables: Tables) -> DataFrame:
-    """The products whose sales count: those of a known category, with its name."""
-    products = tables["products"].select("product_id", "product_name", "description", "category_id")
-    categories = tables["product_categories"].select("category_id", "category_name")
-    return products.join(categories, "category_id")
+def mart_products(tables: Tables) -> DataFrame:
+    """The id and category of the products whose sales count: those of a known category.
+
+    After a semi join Spark knows that no more than the products are left. An inner join it would
+    estimate at the product of both sizes, and then shuffle or broadcast the order lines instead.
+    """
+    products = tables["products"].select("product_id", "category_id")
+    return products.join(tables["product_categories"], "category_id", "left_semi")
 
 
 def mart_items(tables: Tables) -> DataFrame:
     """The mart lines with their ``category_id``, before any header is attached."""
-    products = categorised_products(tables).select("product_id", "category_id")
-    return tables["order_items"].join(products, "product_id")
+    return tables["order_items"].join(mart_products(tables), "product_id")
 
 
 def mart_lines(tables: Tables) -> DataFrame:

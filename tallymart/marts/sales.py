@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tallymart.functions.months import month_text_of_date
 from tallymart.functions.numbers import as_amount, line_amount, or_zero
 from tallymart.functions.people import full_name, mask_phone
-from tallymart.marts.lines import attach_headers, categorised_products, fill_salesman
+from tallymart.marts.lines import attach_headers, fill_salesman
 from tallymart.operators.ordered import Previous, RunningSum, scan_groups
 from tallymart.sources.partitioning import ByMonth
+from tallymart.sources.scratch import materialize
 from tallymart.sources.tables import Tables
 
 SALES_MART = "dm_sales"
@@ -57,12 +58,18 @@ def describe_lines(lines: DataFrame, tables: Tables) -> DataFrame:
     """Add customer, salesman, product and category texts, and keep only the mart lines.
 
     Products come last so that their long descriptions never pass through a shuffle of the lines.
+    They are written out with their category names first, which tells Spark their true size.
     """
     customers = tables["customers"].select("customer_id", F.col("name").alias("customer_name"))
+    products = materialize(
+        tables["products"]
+        .select("product_id", "product_name", "description", "category_id")
+        .join(tables["product_categories"].select("category_id", "category_name"), "category_id")
+    )
     return (
         lines.join(customers, "customer_id", "left")
         .join(salesmen(tables), "salesman_id", "left")
-        .join(categorised_products(tables), "product_id")
+        .join(products, "product_id")
     )
 
 

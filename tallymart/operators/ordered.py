@@ -31,8 +31,12 @@ class Measure(ABC):
     column: str
 
     @abstractmethod
+    def over(self, rows: WindowSpec) -> Column:
+        """The value in a group that was not cut."""
+
     def within(self, rows: WindowSpec) -> Column:
         """The value as far as the row's own slice can tell."""
+        return self.over(rows)
 
     @abstractmethod
     def summary(self, position: Column) -> Column:
@@ -43,14 +47,14 @@ class Measure(ABC):
         """What a slice receives from the summaries of the others in its group."""
 
     @abstractmethod
-    def finish(self, own: Column, carried: Column | None) -> Column:
-        """The final value; ``carried`` is None where groups were not cut."""
+    def finish(self, own: Column, carried: Column) -> Column:
+        """The value from its two parts; ``carried`` is null where a slice receives nothing."""
 
 
 class RunningSum(Measure):
     """The sum of the non-null values up to and including this row; null until there is one."""
 
-    def within(self, rows):
+    def over(self, rows):
         return F.sum(self.column).over(rows.rowsBetween(Window.unboundedPreceding, 0))
 
     def summary(self, position):
@@ -60,13 +64,13 @@ class RunningSum(Measure):
         return F.sum(summary).over(slices.rowsBetween(Window.unboundedPreceding, -1))
 
     def finish(self, own, carried):
-        return own if carried is None else F.coalesce(own + carried, own, carried)
+        return F.coalesce(own + carried, own, carried)
 
 
 class GroupSum(Measure):
     """The sum of the non-null values of the whole group."""
 
-    def within(self, rows):
+    def over(self, rows):
         return self.carried(F.col(self.column), rows)
 
     def summary(self, position):
@@ -77,20 +81,23 @@ class GroupSum(Measure):
         return F.sum(summary).over(whole)
 
     def finish(self, own, carried):
-        return own if carried is None else F.coalesce(carried, own)
+        return F.coalesce(carried, own)
 
 
 class _Neighbour(Measure):
-    """Wraps the value in a struct, to tell a neighbour holding null from no neighbour."""
+    """In slices the value is wrapped in a struct, to tell a neighbour holding null from none."""
 
     def wrapped(self) -> Column:
         return F.struct(F.col(self.column).alias("value"))
 
+    def over(self, rows):
+        return self.carried(F.col(self.column), rows)
+
     def within(self, rows):
         return self.carried(self.wrapped(), rows)
 
     def finish(self, own, carried):
-        return (own if carried is None else F.coalesce(own, carried))["value"]
+        return F.coalesce(own, carried)["value"]
 
 
 class Previous(_Neighbour):
@@ -123,7 +130,7 @@ def scan_groups(
     """
     is_hot = hot_group_condition(rows, keys)
     window = Window.partitionBy(*keys).orderBy(*order)
-    columns = {name: each.finish(each.within(window), None) for name, each in measures.items()}
+    columns = {name: each.over(window) for name, each in measures.items()}
     if is_hot is None:
         return rows.withColumns(columns)
     hot = scan_large_groups(rows.where(is_hot), keys, order, measures)

@@ -6,7 +6,8 @@ when the application ends.
 """
 
 import tempfile
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -40,9 +41,9 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_application_folders[owner]}/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and read that, in ``spark`` if given."""
-    spark = spark or rows.sparkSession
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and read that."""
+    spark = rows.sparkSession
     path = scratch_folder(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -60,3 +61,16 @@ def materialize_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Materialize several independent tables side by side."""
     spark = next(iter(tables.values())).sparkSession
     return run_side_by_side(spark, lambda name: materialize(tables[name]), tables)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of a block; lost parts are computed again.
+
+    This is for the batches of a stream, whose scratch tables would pile up while it runs.
+    """
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

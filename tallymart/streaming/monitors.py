@@ -4,8 +4,9 @@ Both jobs keep their totals in Spark's state store and upsert those that a batch
 are absolute, so a repeated batch writes the same values again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -15,7 +16,7 @@ from tallymart.monitoring.events import is_error_event
 from tallymart.operators.changes import DELETE, INSERT, UPDATE
 from tallymart.sources.partitioned import PartitionedTable
 from tallymart.sources.partitioning import ByDays, Partitioning
-from tallymart.sources.scratch import materialize
+from tallymart.sources.scratch import cached
 
 _DAYS_PER_PARTITION = 7
 
@@ -26,7 +27,7 @@ def count_changes_per_hour(changes: DataFrame, counters: PartitionedTable) -> Da
         start_of_utc_hour("changed_at").alias("hour_start"), "change_id", "change_type"
     )
     deliveries = hourly.withColumn("is_delivery", F.lit(True))
-    different = hourly.dropDuplicates(["change_id"]).withColumn("is_delivery", F.lit(False))
+    different = _first_deliveries(hourly, "change_id").withColumn("is_delivery", F.lit(False))
     kind = F.when(~F.col("is_delivery"), F.col("change_type"))
     totals = (
         deliveries.unionByName(different)
@@ -50,8 +51,7 @@ def track_run_status(events: DataFrame, statuses: PartitionedTable) -> DataStrea
     status = F.when(F.bool_or(is_error_event()), "FAILED").when(has("total_end"), "SUCCEEDED")
     stage = F.when(has("dm_start"), "dm").when(has("dw_start"), "dw").when(has("s3_start"), "s3")
     runs = (
-        events.drop("detail")
-        .dropDuplicates(["event_id"])
+        _first_deliveries(events.drop("detail"), "event_id")
         .groupBy("job_run_id")
         .agg(
             F.min_by("job_name", "event_id").alias("job_name"),
@@ -66,11 +66,27 @@ def track_run_status(events: DataFrame, statuses: PartitionedTable) -> DataStrea
     return _upsert_into(statuses, runs, ["job_run_id"], by_start)
 
 
+def _first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
+    """Each id once, however far apart its copies arrive.
+
+    A stream's ``dropDuplicates`` combines nothing before its shuffle, so a row that is delivered
+    again and again would swamp one task. Copies within an Arrow batch are dropped beforehand.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            copies = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from copies.aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([id_column])
+
+
 def _upsert_into(
     target: PartitionedTable, totals: DataFrame, key: Sequence[str], partitioning: Partitioning
 ) -> DataStreamWriter:
-    def upsert(changed: DataFrame, _batch_id: int) -> None:
-        target.upsert(materialize(changed, target.spark), key)
+    def upsert(batch: DataFrame, _batch_id: int) -> None:
+        with cached(batch) as changed:
+            target.upsert(changed, key)
 
     target.create_if_absent(totals.schema, partitioning)
     return totals.writeStream.outputMode("update").foreachBatch(upsert)

@@ -14,7 +14,7 @@ from tallymart.operators.joins import join_on_keys
 from tallymart.sources.partitioned import PartitionedTable
 from tallymart.sources.partitioning import ByIdRange
 from tallymart.sources.schemas import HEADER_VALUES, LINE_KEY
-from tallymart.sources.scratch import materialize
+from tallymart.sources.scratch import cached
 
 
 def land_order_streams(
@@ -28,29 +28,33 @@ def land_order_streams(
     landed.create_if_absent(arrivals.withColumn("batch_id", _as_long(0)).schema, partitioning)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(batch.withColumn("batch_id", _as_long(batch_id)), landed.spark)
-        orders = arrived.select("order_id").distinct()
-        partitions = landed.partitions_of(arrived)
-        stored = join_on_keys(landed.read(partitions), orders, ["order_id"], "left_semi")
-        # An order has one header, so its rows hold either that header's values or nulls.
-        known_headers = (
-            stored.unionByName(arrived)
-            .groupBy("order_id")
-            .agg(*(F.max(column).alias(column) for column in HEADER_VALUES))
-        )
-        # Lines that an interrupted attempt at this batch has stored are dropped and added again.
-        known_lines = (
-            stored.where(F.col("batch_id") < batch_id)
-            .unionByName(arrived)
-            .where(F.col("item_id").isNotNull())
-            .drop(*HEADER_VALUES)
-        )
-        known_headers = materialize(known_headers)
-        landed.replace_keys(orders, combine_orders(known_headers, known_lines), partitions)
+        with cached(batch.withColumn("batch_id", _as_long(batch_id))) as arrived:
+            orders = arrived.select("order_id").distinct()
+            partitions = landed.partitions_of(arrived)
+            stored = join_on_keys(landed.read(partitions), orders, ["order_id"], "left_semi")
+            landed.replace_keys(orders, _combine_anew(stored, arrived, batch_id), partitions)
 
     return arrivals.writeStream.foreachBatch(merge)
 
 
+def _combine_anew(stored: DataFrame, arrived: DataFrame, batch_id: int) -> DataFrame:
+    """The order rows of the orders in a batch, from their stored rows and their new arrivals."""
+    # An order has one header, so its rows hold either that header's values or nulls.
+    headers = (
+        stored.unionByName(arrived)
+        .groupBy("order_id")
+        .agg(*(F.max(column).alias(column) for column in HEADER_VALUES))
+    )
+    # Lines that an interrupted attempt at this batch has stored are dropped and added again.
+    lines = (
+        stored.where(F.col("batch_id") < batch_id)
+        .unionByName(arrived)
+        .where(F.col("item_id").isNotNull())
+        .drop(*HEADER_VALUES)
+    )
+    return combine_orders(headers, lines)
+
+
 def landed_rows(landed: PartitionedTable) -> DataFrame:
     """The order rows that :func:`land_order_streams` keeps."""
     return landed.read().drop("batch_id")
@@ -68,18 +72,18 @@ def follow_line_changes(changes: DataFrame, target: PartitionedTable) -> DataStr
     Each changed line remembers the change that set it, and a deleted one stays as a tombstone.
     So an older change that comes late neither overwrites a newer one nor revives a line.
     """
+    is_newer = F.col("last_change_id").isNull() | (F.col("change_id") > F.col("last_change_id"))
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        latest = materialize(latest_changes(batch, LINE_KEY), target.spark)
-        partitions = target.partitions_of(latest)
-        applied = target.read(partitions).select(*LINE_KEY, "last_change_id").dropna()
-        is_newer = F.col("last_change_id").isNull() | (F.col("change_id") > F.col("last_change_id"))
-        newer = (
-            latest.join(applied, list(LINE_KEY), "left")
-            .where(is_newer)
-            .withColumns({"last_change_id": F.col("change_id"), "is_deleted": is_delete()})
-        )
-        target.replace_keys(newer.select(*LINE_KEY), newer, partitions)
+        with cached(latest_changes(batch, LINE_KEY)) as latest:
+            partitions = target.partitions_of(latest)
+            applied = target.read(partitions).select(*LINE_KEY, "last_change_id").dropna()
+            newer = (
+                latest.join(applied, list(LINE_KEY), "left")
+                .where(is_newer)
+                .withColumns({"last_change_id": F.col("change_id"), "is_deleted": is_delete()})
+            )
+            target.replace_keys(newer.select(*LINE_KEY), newer, partitions)
 
     return changes.writeStream.foreachBatch(merge)
 

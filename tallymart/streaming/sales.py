@@ -2,7 +2,7 @@
 
 from collections import ChainMap
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,9 +11,8 @@ from tallymart.functions.numbers import as_amount
 from tallymart.marts.lines import dated_lines
 from tallymart.marts.monthly import MONTHLY_KEY, MONTHLY_MART_PARTITIONING, SERIES, monthly_amounts
 from tallymart.marts.sales import traceable_sales
-from tallymart.operators.joins import join_on_keys
 from tallymart.sources.partitioned import PartitionedTable
-from tallymart.sources.scratch import materialize
+from tallymart.sources.scratch import cached
 from tallymart.sources.tables import Tables
 
 
@@ -40,25 +39,36 @@ def keep_monthly_amounts(
         return amounts.select(*SERIES, order_month(), "line_count", "curr_mm_amount", batch)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(sums(batch, batch_id), totals.spark)
-        months = totals.partitions_of(arrived)
-        stored = totals.read(months)
-        already_added = stored.where(F.col("batch_id") >= batch_id)
-        added = (
-            stored.unionByName(join_on_keys(arrived, already_added, MONTHLY_KEY, "left_anti"))
-            .groupBy(*MONTHLY_KEY)
-            .agg(
-                F.sum("line_count").alias("line_count"),
-                as_amount(F.sum("curr_mm_amount")).alias("curr_mm_amount"),
-                F.max("batch_id").alias("batch_id"),
-            )
-        )
-        totals.replace_partitions(months, added)
+        with cached(sums(batch, batch_id)) as arrived:
+            months = totals.partitions_of(arrived)
+            totals.replace_partitions(months, _add_once(totals.read(months), arrived, batch_id))
 
     totals.create_if_absent(sums(lines, 0).schema, MONTHLY_MART_PARTITIONING)
     return lines.writeStream.foreachBatch(merge)
 
 
+def _add_once(stored: DataFrame, arrived: DataFrame, batch_id: int) -> DataFrame:
+    """The stored totals plus a batch's own, except for those that already include the batch."""
+    is_added = F.col("is_stored") & (F.col("batch_id") >= batch_id)
+
+    def total(column: str) -> Column:
+        unchanged = F.sum(F.when(is_added, F.col(column)))
+        return F.when(F.bool_or(is_added), unchanged).otherwise(F.sum(column))
+
+    return (
+        stored.withColumn("is_stored", F.lit(True))
+        .unionByName(arrived.withColumn("is_stored", F.lit(False)))
+        # Each side has a key once, so there is nothing to combine before the shuffle.
+        .repartition(*MONTHLY_KEY)
+        .groupBy(*MONTHLY_KEY)
+        .agg(
+            total("line_count").alias("line_count"),
+            as_amount(total("curr_mm_amount")).alias("curr_mm_amount"),
+            F.max("batch_id").alias("batch_id"),
+        )
+    )
+
+
 def monthly_totals(totals: PartitionedTable) -> DataFrame:
     """The totals that :func:`keep_monthly_amounts` keeps."""
     return totals.read().drop("batch_id")

@@ -12,6 +12,11 @@ def line_amount() -> Column:
     return F.col("quantity") * F.col("unit_price")
 
 
+def times(amount: Column, copies: Column) -> Column:
+    """A line's amount times a number of rows, which is narrowed so that no decimal is lost."""
+    return amount * copies.cast("decimal(16,0)")
+
+
 def or_zero(value: Column | str) -> Column:
     """The value, or 0 in place of null."""
     return F.coalesce(value, F.lit(0))

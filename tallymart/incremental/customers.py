@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.operators.changes import DELETED, INSERTED, UNCHANGED, compare_extracts
+from tallymart.operators.lookups import look_up
 from tallymart.sources.partitioned import PartitionedTable
 from tallymart.sources.partitioning import ByIdRange
 from tallymart.sources.scratch import materialize
@@ -55,7 +56,7 @@ def rename_customers(mart: PartitionedTable, customers: DataFrame) -> DataFrame:
             renamed.select("customer_id", "new_name", F.lit(True).alias("is_renamed")).distinct()
         )
         name = F.when(F.col("is_renamed"), F.col("new_name")).otherwise(F.col("customer_name"))
-        rows = mart.read(partitions).join(updates, "customer_id", "left")
+        rows = look_up(mart.read(partitions), updates, "customer_id")
         mart.replace_partitions(partitions, rows.withColumn("customer_name", name))
     return renamed.groupBy("customer_id", "old_name", "new_name").agg(
         F.sum("count").alias("rows_updated")

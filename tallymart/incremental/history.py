@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.operators.changes import is_delete
-from tallymart.operators.ordered import Following, Previous, RunningSum, scan_groups
+from tallymart.operators.changes import replay_changes
+from tallymart.operators.ordered import Following, RunningSum, scan_groups
+from tallymart.sources.schemas import HEADER_KEY
 from tallymart.sources.scratch import materialize
 
 HEADER_HISTORY = "order_header_history"
@@ -17,31 +18,16 @@ def header_versions(headers: DataFrame, changes: DataFrame) -> DataFrame:
     that alter nothing, repeated deliveries among them, begin no version. Orders without changes
     skip the ordered scans altogether.
     """
-    values = F.struct([column for column in headers.columns if column != "order_id"])
-    extracted = headers.select("order_id", values.alias("state"))
-    changed_orders = changes.select("order_id").distinct()
-
-    # The extracted state has no change_id, which sorts it first. A null state means "absent".
-    states = materialize(
-        changes.select(
-            "order_id", "change_id", "changed_at", F.when(~is_delete(), values).alias("state")
-        ).unionByName(
-            extracted.join(changed_orders, "order_id", "left_semi"), allowMissingColumns=True
-        )
-    )
     turns = materialize(
-        scan_groups(states, ["order_id"], ["change_id"], {"state_before": Previous("state")})
+        replay_changes(headers, changes, HEADER_KEY)
         .where(~F.col("state").eqNullSafe(F.col("state_before")))
+        .select("order_id", "change_id", "changed_at", "state")
         .withColumn("begins_version", F.col("state").isNotNull().cast("int"))
-        .drop("state_before")
     )
     measures = {"version_no": RunningSum("begins_version"), "valid_to": Following("changed_at")}
-    versions = scan_groups(turns, ["order_id"], ["change_id"], measures)
-
-    only_versions = extracted.join(changed_orders, "order_id", "left_anti")
-    return (
-        versions.where(F.col("state").isNotNull())
-        .unionByName(only_versions.withColumn("version_no", F.lit(1)), allowMissingColumns=True)
+    versions = (
+        scan_groups(turns, HEADER_KEY, ["change_id"], measures)
+        .where(F.col("state").isNotNull())
         .select(
             "order_id",
             F.col("version_no").cast("int"),
@@ -49,4 +35,8 @@ def header_versions(headers: DataFrame, changes: DataFrame) -> DataFrame:
             F.col("changed_at").alias("valid_from"),
             "valid_to",
         )
+        .drop("row_count")
     )
+    unchanged = headers.join(changes.select("order_id").distinct(), "order_id", "left_anti")
+    only_versions = unchanged.withColumn("version_no", F.lit(1))
+    return versions.unionByName(only_versions, allowMissingColumns=True)

@@ -7,11 +7,23 @@ from pyspark.sql import functions as F
 
 from tallymart.marts.lines import combine_orders
 from tallymart.operators.changes import is_delete, latest_changes
+from tallymart.operators.lookups import rows_with_keys
 from tallymart.sources.partitioned import PartitionedTable
+from tallymart.sources.partitioning import ByIdRange
 from tallymart.sources.schemas import HEADER_KEY
 from tallymart.sources.scratch import materialize
 
 
+def store_order_lines(target: PartitionedTable, lines: DataFrame) -> None:
+    """Store order lines by ranges of orders, ready for :func:`merge_changes`."""
+    target.overwrite(lines, ByIdRange.sized_for("order_id", lines.count()))
+
+
+def store_landed_orders(landed: PartitionedTable, headers: DataFrame, lines: DataFrame) -> None:
+    """Land the combined order rows by ranges of orders, ready for :func:`repair_landed_headers`."""
+    landed.overwrite(combine_orders(headers, lines), ByIdRange.sized_for("order_id", lines.count()))
+
+
 def merge_changes(target: PartitionedTable, changes: DataFrame, key: Sequence[str]) -> None:
     """Apply the latest change of each key; the target must be partitioned by a key column."""
     latest = materialize(latest_changes(changes, key))
@@ -32,5 +44,5 @@ def repair_landed_headers(landed: PartitionedTable, header_changes: DataFrame) -
     headers = latest.where(~is_delete()).select(*HEADER_KEY, *header_values)
     # Every line has a number, so a row without one stands for a header without lines.
     lines = stored.where(F.col("item_id").isNotNull()).drop(*header_values)
-    lines_of_orders = materialize(lines.join(orders, "order_id", "left_semi"))
+    lines_of_orders = materialize(rows_with_keys(lines, orders))
     landed.replace_keys(orders, combine_orders(headers, lines_of_orders), partitions)

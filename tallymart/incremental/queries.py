@@ -4,24 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.functions.numbers import amount_sum
-from tallymart.incremental.changed_orders import changed_source, stale_order_rows
-from tallymart.incremental.customers import rename_customers, store_customers, upsert_customers
+from tallymart.incremental import changed_orders, customers, monthly_mart, orders, sales_mart
 from tallymart.incremental.history import HEADER_HISTORY, header_versions
-from tallymart.incremental.monthly_mart import count_monthly_changes, refresh_monthly_mart
-from tallymart.incremental.orders import merge_changes, repair_landed_headers
-from tallymart.incremental.sales_mart import (
-    refresh_sales_mart,
-    reload_open_months,
-    store_sales_mart,
-)
-from tallymart.marts.lines import combine_orders
-from tallymart.marts.monthly import MONTHLY_MART, MONTHLY_MART_PARTITIONING, build_monthly_mart
+from tallymart.marts.monthly import MONTHLY_MART
 from tallymart.marts.sales import SALES_MART
-from tallymart.operators.changes import count_changes
+from tallymart.operators.changes import count_changes, count_edits
 from tallymart.operators.periods import PERIOD_AMOUNTS
 from tallymart.plans.stages import landing_zone
 from tallymart.sources.partitioned import scratch_table
-from tallymart.sources.partitioning import ByIdRange
 from tallymart.sources.schemas import HEADER_VALUES, LINE_KEY, LINE_VALUES
 from tallymart.sources.scratch import scratch_folder
 from tallymart.sources.stores import store_in_scratch
@@ -31,9 +21,8 @@ from tallymart.sources.tables import DataFolder
 def order_items_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the change feed into the stored order lines, in place of a full reload."""
     tables, target = DataFolder(spark, data_dir), scratch_table(spark, "order_items")
-    lines = tables["order_items"]
-    target.overwrite(lines, ByIdRange.sized_for("order_id", lines.count()))
-    merge_changes(target, tables["order_item_changes"], LINE_KEY)
+    orders.store_order_lines(target, tables["order_items"])
+    orders.merge_changes(target, tables["order_item_changes"], LINE_KEY)
     return target.read()
 
 
@@ -41,11 +30,8 @@ def landing_header_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply late and corrected headers to the landed order rows."""
     tables = DataFolder(spark, data_dir)
     landed = landing_zone(spark, scratch_folder(spark, "landing")).partitioned("order_items")
-    landed.overwrite(
-        combine_orders(tables["order_headers"], tables["order_items"]),
-        ByIdRange.sized_for("order_id", tables["order_items"].count()),
-    )
-    repair_landed_headers(landed, tables["order_header_changes"])
+    orders.store_landed_orders(landed, tables["order_headers"], tables["order_items"])
+    orders.repair_landed_headers(landed, tables["order_header_changes"])
     return landed.read()
 
 
@@ -58,7 +44,12 @@ def order_header_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_stale_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded order rows that are stale, missing or doubled now that the source has changed."""
-    return stale_order_rows(DataFolder(spark, data_dir))
+    return changed_orders.stale_order_rows(DataFolder(spark, data_dir))
+
+
+def change_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the order changes really do, next to what their type says, to spot a broken feed."""
+    return changed_orders.audit_feeds(DataFolder(spark, data_dir))
 
 
 def customer_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,34 +58,40 @@ def customer_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_changes(tables["customers"], tables["customers_next"], ["customer_id"])
 
 
+def customer_edit_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the next extract edits each customer column, telling cosmetic edits from real ones."""
+    tables = DataFolder(spark, data_dir)
+    return count_edits(tables["customers"], tables["customers_next"], ["customer_id"])
+
+
 def customers_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the next customer extract, keeping vanished customers with a flag."""
     tables, target = DataFolder(spark, data_dir), scratch_table(spark, "customers")
-    store_customers(target, tables["customers"])
-    upsert_customers(target, tables["customers_next"])
+    customers.store_customers(target, tables["customers"])
+    customers.upsert_customers(target, tables["customers_next"])
     return target.read()
 
 
 def mart_customer_rename(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry changed customer names into the stored mart, and list the changes."""
     tables, mart = DataFolder(spark, data_dir), scratch_table(spark, SALES_MART)
-    store_sales_mart(mart, tables)
-    return rename_customers(mart, tables["customers_next"])
+    sales_mart.store_sales_mart(mart, tables)
+    return customers.rename_customers(mart, tables["customers_next"])
 
 
 def dm_sales_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the stored line-level mart from the change feeds; return its ids and figures."""
     tables, mart = DataFolder(spark, data_dir), scratch_table(spark, SALES_MART)
-    store_sales_mart(mart, tables)
-    refresh_sales_mart(mart, tables)
+    sales_mart.store_sales_mart(mart, tables)
+    sales_mart.refresh_sales_mart(mart, tables)
     return mart.read().select(*HEADER_VALUES, *LINE_VALUES, *PERIOD_AMOUNTS)
 
 
 def mart_month_reload(spark: SparkSession, data_dir: str, first_month: str = "202510") -> DataFrame:
     """Reload the stored mart's open months from the changed source, and total each month."""
     tables, mart = DataFolder(spark, data_dir), scratch_table(spark, SALES_MART)
-    store_sales_mart(mart, tables)
-    reload_open_months(mart, changed_source(tables), first_month)
+    sales_mart.store_sales_mart(mart, tables)
+    sales_mart.reload_open_months(mart, changed_orders.changed_source(tables), first_month)
     return (
         mart.read()
         .groupBy(F.col("order_date").alias("order_month"))
@@ -105,11 +102,16 @@ def mart_month_reload(spark: SparkSession, data_dir: str, first_month: str = "20
 def dm_sales_monthly_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the stored monthly mart from the change feeds, correcting later months too."""
     tables, mart = DataFolder(spark, data_dir), scratch_table(spark, MONTHLY_MART)
-    mart.overwrite(build_monthly_mart(tables), MONTHLY_MART_PARTITIONING)
-    refresh_monthly_mart(mart, tables)
+    monthly_mart.store_monthly_mart(mart, tables)
+    monthly_mart.refresh_monthly_mart(mart, tables)
     return mart.read()
 
 
 def mart_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run log's process counters per month, for reloading the monthly amounts."""
-    return count_monthly_changes(DataFolder(spark, data_dir))
+    return monthly_mart.count_monthly_changes(DataFolder(spark, data_dir))
+
+
+def monthly_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the changes restate each month's sales, to decide how far back to reload."""
+    return monthly_mart.restatements(DataFolder(spark, data_dir))

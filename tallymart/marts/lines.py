@@ -2,10 +2,6 @@
 
 A *mart line* is a row of ``order_items``, repeats included, whose product has a known category.
 A missing header, customer or salesman never removes a line.
-
-No join here is hinted, because every table but the categories grows with the business. Spark
-broadcasts a side when its size allows, and otherwise splits a hot product or order over many
-tasks.
 """
 
 from pyspark.sql import DataFrame
@@ -13,15 +9,21 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.months import month_number
 from tallymart.functions.numbers import line_amount, or_zero
+from tallymart.operators.lookups import look_up
 from tallymart.sources.tables import Tables
 
 # The salesman_id under which the marts file sales that have none.
 NO_SALESMAN = 0
 
 
-def attach_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Each line with the columns of its order's header, or nulls if there is none."""
-    return lines.join(headers, "order_id", "left")
+def attach_headers(
+    lines: DataFrame, headers: DataFrame, stored: DataFrame | None = None
+) -> DataFrame:
+    """Each line with the columns of its order's header, or nulls if there is none.
+
+    ``stored`` is the table that the lines come from, if they have been through a join since.
+    """
+    return look_up(lines, headers, "order_id", stored=stored)
 
 
 def headers_without_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
@@ -33,7 +35,7 @@ def combine_orders(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Every line with its header, plus one row per header without lines.
 
     That is a full outer join on ``order_id``. It is written as a left join plus the unmatched
-    headers because Spark can split a hot key in a left join but not in a full one.
+    headers because a hot key can be split in a left join but not in a full one.
     """
     header_columns = {column.lower() for column in headers.columns}
     line_columns = [column for column in lines.columns if column.lower() != "order_id"]
@@ -62,13 +64,13 @@ def mart_products(tables: Tables) -> DataFrame:
 
 def mart_items(tables: Tables) -> DataFrame:
     """The mart lines with their ``category_id``, before any header is attached."""
-    return tables["order_items"].join(mart_products(tables), "product_id")
+    return look_up(tables["order_items"], mart_products(tables), "product_id", "inner")
 
 
 def mart_lines(tables: Tables) -> DataFrame:
     """The mart lines with header columns, ``month`` number and ``amount`` (0 if unknown)."""
-    lines = fill_salesman(attach_headers(mart_items(tables), tables["order_headers"]))
-    return lines.withColumns(
+    lines = attach_headers(mart_items(tables), tables["order_headers"], tables["order_items"])
+    return fill_salesman(lines).withColumns(
         {"month": month_number("order_date"), "amount": or_zero(line_amount())}
     )
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tallymart.functions.months import month_text_of_date
 from tallymart.functions.numbers import as_amount, line_amount, or_zero
 from tallymart.functions.people import full_name, mask_phone
-from tallymart.marts.lines import attach_headers, fill_salesman
+from tallymart.marts.lines import NO_SALESMAN, attach_headers, fill_salesman
+from tallymart.operators.lookups import look_up
 from tallymart.operators.ordered import Previous, RunningSum, scan_groups
 from tallymart.sources.partitioning import ByMonth
 from tallymart.sources.scratch import materialize
@@ -54,29 +55,20 @@ def salesmen(tables: Tables) -> DataFrame:
     )
 
 
-def describe_lines(lines: DataFrame, tables: Tables) -> DataFrame:
-    """Add customer, salesman, product and category texts, and keep only the mart lines.
+def traceable_sales(lines: DataFrame, tables: Tables) -> DataFrame:
+    """The mart's rows with order id, line number and exact date.
 
-    Products come last so that their long descriptions never pass through a shuffle of the lines.
-    They are written out with their category names first, which tells Spark their true size.
+    Customers and salesmen are looked up once per order, which spares the lines two shuffles.
     """
-    customers = tables["customers"].select("customer_id", F.col("name").alias("customer_name"))
-    products = materialize(
-        tables["products"]
-        .select("product_id", "product_name", "description", "category_id")
-        .join(tables["product_categories"].select("category_id", "category_name"), "category_id")
-    )
-    return (
-        lines.join(customers, "customer_id", "left")
-        .join(salesmen(tables), "salesman_id", "left")
-        .join(products, "product_id")
-    )
-
-
-def traceable_sales(lines: DataFrame, tables: Tables) -> DataFrame:
-    """The mart's rows with order id, line number and exact date. ``lines`` may be a stream."""
-    with_headers = fill_salesman(attach_headers(lines, tables["order_headers"]))
-    return describe_lines(with_headers, tables).select("order_id", "item_id", *SALES_COLUMNS)
+    headers = fill_salesman(tables["order_headers"])
+    sales = attach_headers(lines, _with_people(headers, tables, stored=headers))
+    # A line without a header is filed under no salesman, and an employee may have even that id.
+    nobody = salesmen(tables).where(F.col("salesman_id") == NO_SALESMAN)
+    texts = nobody.drop("salesman_id").columns
+    stand_in = F.when(F.col("salesman_id").isNull(), nobody.select(F.struct(texts)).scalar())
+    filled = sales.withColumns({name: F.coalesce(name, stand_in[name]) for name in texts})
+    described = _with_products(fill_salesman(filled), tables, stored=lines)
+    return described.select("order_id", "item_id", *SALES_COLUMNS)
 
 
 def with_mart_group(order_rows: DataFrame) -> DataFrame:
@@ -104,11 +96,31 @@ def mart_rows_of_groups(grouped_rows: DataFrame, tables: Tables) -> DataFrame:
     # A group's lines share their product, so the category filter can wait until after the scan.
     scanned = scan_groups(
         narrow, MART_GROUP, order, {"before": Previous("amount"), "so_far": RunningSum("amount")}
-    )
-    return describe_lines(scanned, tables).select(
+    ).drop("order_id", "item_id")
+    named = _with_people(scanned, tables, stored=narrow)
+    return _with_products(named, tables, stored=narrow).select(
         *SALES_COLUMNS,
         as_amount("amount").alias("curr_mm_amount"),
         as_amount(or_zero("before")).alias("prev_mm_amount"),
         as_amount("so_far").alias("curr_mm_accm_amount"),
         as_amount(F.col("so_far") - F.col("amount")).alias("prev_mm_accm_amount"),
     )
+
+
+def _with_people(rows: DataFrame, tables: Tables, stored: DataFrame) -> DataFrame:
+    """Add the customer's name and the salesman's texts, or nulls for those who are unknown."""
+    customers = tables["customers"].select("customer_id", F.col("name").alias("customer_name"))
+    with_customers = look_up(rows, customers, "customer_id", stored=stored)
+    return look_up(with_customers, salesmen(tables), "salesman_id", stored=stored)
+
+
+def _with_products(lines: DataFrame, tables: Tables, stored: DataFrame) -> DataFrame:
+    """Add the texts of product and category, and keep only the mart lines.
+
+    This comes last, so that long descriptions never pass through a shuffle of the lines. The
+    products are written out with their category names first, which tells Spark their true size.
+    """
+    products = tables["products"].select("product_id", "product_name", "description", "category_id")
+    categories = tables["product_categories"].select("category_id", "category_name")
+    categorised = materialize(look_up(products, categories, "category_id", "inner"))
+    return look_up(lines, categorised, "product_id", "inner", stored)

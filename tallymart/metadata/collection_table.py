@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.json_text import is_json, repeated_json_keys_allowed
 from tallymart.operators.admission import admit_in_order
-from tallymart.operators.joins import join_on_keys
+from tallymart.operators.lookups import look_up, rows_without_keys
 from tallymart.sources.empty import empty_table
 from tallymart.sources.scratch import materialize
 from tallymart.sources.stores import ParquetStore
@@ -54,13 +54,12 @@ def _with_defects(entries: DataFrame) -> DataFrame:
 def _outcomes(checked: DataFrame, stored: DataFrame) -> DataFrame:
     offers = checked.where(F.col("defect").isNull())
     for key in _UNIQUE_COLUMNS:
-        offers = join_on_keys(offers, stored.select(key), [key], "left_anti")
+        offers = rows_without_keys(offers, stored.select(key))
     admitted = admit_in_order(offers, "entry_id", _UNIQUE_COLUMNS)
 
     # Each uuid has at most one holder: an admitted entry, or a row that was stored before.
-    holders = (
-        admitted.select("uuid", F.col("entry_id").alias("holder_id"))
-        .unionByName(stored.select("uuid", F.lit(True).alias("was_stored")), allowMissingColumns=True)
+    holders = admitted.select("uuid", F.col("entry_id").alias("holder_id")).unionByName(
+        stored.select("uuid", F.lit(True).alias("was_stored")), allowMissingColumns=True
     )
     outcome = (
         F.when(F.col("defect").isNotNull(), F.col("defect"))
@@ -68,6 +67,6 @@ def _outcomes(checked: DataFrame, stored: DataFrame) -> DataFrame:
         .when(F.col("was_stored") | (F.col("holder_id") < F.col("entry_id")), "uuid_taken")
         .otherwise("name_taken")
     )
-    return checked.join(holders, "uuid", "left").select(
+    return look_up(checked, holders, "uuid").select(
         "entry_id", "uuid", "name", outcome.alias("outcome")
     )

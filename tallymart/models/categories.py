@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.functions.numbers import or_zero
-from tallymart.sources.scratch import materialize
+from tallymart.operators.lookups import look_up
+from tallymart.session import parallelism
+from tallymart.sources.scratch import materialize, materialize_and_count
 from tallymart.sources.tables import Tables
 
 # Words are hashed to this many features, which bounds the model whatever the catalogue's size.
@@ -27,16 +29,12 @@ def predict_categories(tables: Tables) -> DataFrame:
     products = materialize(_with_features(tables))
     labelled = products.where(F.col("label").isNotNull())
     categories = labelled.groupBy("label").agg(F.count("*"), F.sum(F.size("features"))).collect()
-    word_counts = materialize(
-        products.select(F.col("label").alias("candidate"), F.explode("features").alias("feature"))
-        .groupBy("feature", "candidate")
-        .count()
-    )
-    vocabulary = word_counts.select("feature").distinct().count()
+    model, vocabulary = materialize_and_count(_counts_per_feature(products))
     seen_elsewhere = F.col("count") - _is_own(F.col("candidate"))
+    words = products.select("product_id", "label", F.explode("features").alias("feature"))
     evidence = (
-        products.select("product_id", "label", F.explode("features").alias("feature"))
-        .join(word_counts.where(F.col("candidate").isNotNull()), "feature")
+        look_up(words, model, "feature")
+        .select("product_id", "label", F.inline("counts"))
         .groupBy("product_id", "candidate")
         .agg(F.sum(F.log1p(seen_elsewhere / _SMOOTHING)).alias("weight"))
         .groupBy("product_id")
@@ -62,12 +60,25 @@ def _with_features(tables: Tables) -> DataFrame:
     words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]+"), 0)
     features = F.array_distinct(F.transform(words, lambda word: F.pmod(F.hash(word), _FEATURES)))
     return (
-        tables["products"]
-        .join(known, "category_id", "left")
+        look_up(tables["products"], known, "category_id")
+        # Text costs far more work per stored byte than the size of a file split allows for.
+        .repartition(parallelism(known.sparkSession), "product_id")
         .select("product_id", "category_id", "label", features.alias("features"))
     )
 
 
+def _counts_per_feature(products: DataFrame) -> DataFrame:
+    """Each feature that occurs, with the ``counts`` of its products per ``candidate`` category."""
+    counted = F.when(F.col("candidate").isNotNull(), F.struct("candidate", "count"))
+    return (
+        products.select(F.col("label").alias("candidate"), F.explode("features").alias("feature"))
+        .groupBy("feature", "candidate")
+        .count()
+        .groupBy("feature")
+        .agg(F.collect_list(counted).alias("counts"))
+    )
+
+
 def _is_own(category: Column) -> Column:
     """1 if the category is the product's own label, else 0."""
     return F.col("label").eqNullSafe(category).cast("int")

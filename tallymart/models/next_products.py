@@ -17,14 +17,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymart.functions.numbers import or_zero
 from tallymart.functions.times import start_of_day
 from tallymart.marts.lines import customer_lines
-from tallymart.operators.joins import join_on_keys
-from tallymart.sources.scratch import materialize, materialize_and_count
+from tallymart.operators.lookups import look_up
+from tallymart.sources.scratch import materialize, materialize_all
 from tallymart.sources.tables import Tables
 
 _HALF_LIVES = (120, 365, 1460)
+_OWN_COLUMNS = [f"{name}_{days}" for name in ("own", "earlier_own") for days in _HALF_LIVES]
 _PRIORS = (1, 3, 10, 30, 100)
 _VALIDATION_PERIOD = timedelta(days=180)
 
@@ -38,83 +38,110 @@ class Blend(NamedTuple):
 
 def suggest_products(tables: Tables, as_of: date, count: int = 10) -> DataFrame:
     """Each customer's ``count`` likeliest products, learned only from lines before ``as_of``."""
-    purchases = materialize(
+    pairs = materialize(_pair_histories(tables, as_of))
+    totals = materialize_all(
+        {
+            "customers": pairs.groupBy("customer_id").agg(
+                *(F.sum(name).alias(f"all_{name}") for name in _OWN_COLUMNS)
+            ),
+            "products": pairs.groupBy("product_id").agg(
+                F.count_if("is_known").alias("earlier_buyers"), F.count("*").alias("buyers")
+            ),
+        }
+    )
+    customers, products = totals["customers"], _with_popularity(totals["products"])
+    blend = _learn_blend(pairs, customers, products)
+    return _rank_products(pairs, customers, products, blend, count)
+
+
+def _pair_histories(tables: Tables, as_of: date) -> DataFrame:
+    """Per customer and product, ``own`` for each half-life, and the same before the latest part."""
+    split, day = as_of - _VALIDATION_PERIOD, F.col("day")
+    return (
         customer_lines(tables)
         .where(F.col("order_date") < start_of_day(as_of))
         .select("customer_id", "product_id", F.col("order_date").cast("date").alias("day"))
         .distinct()
+        .groupBy("customer_id", "product_id")
+        .agg(
+            F.bool_or(day < split).alias("is_known"),
+            F.bool_or(day >= split).alias("is_bought_later"),
+            *(_faded_days(as_of, days).alias(f"own_{days}") for days in _HALF_LIVES),
+            *(_faded_days(split, days).alias(f"earlier_own_{days}") for days in _HALF_LIVES),
+        )
     )
-    return rank_products(purchases, as_of, learn_blend(purchases, as_of), count)
 
 
-def learn_blend(purchases: DataFrame, as_of: date) -> Blend:
-    """Try all settings in one pass: how well does the earlier history predict the latest part?"""
-    split = as_of - _VALIDATION_PERIOD
-    own = {half_life: f"own_{half_life}" for half_life in _HALF_LIVES}
-    pairs, known_pairs = materialize_and_count(
-        purchases.groupBy("customer_id", "product_id").agg(
-            F.bool_or(F.col("day") < split).alias("is_known"),
-            F.bool_or(F.col("day") >= split).alias("is_bought_later"),
-            *(_faded_days(split, half_life).alias(name) for half_life, name in own.items()),
-        ),
-        where=F.col("is_known"),
-    )
-    customers = pairs.groupBy("customer_id").agg(
-        *(F.sum(name).alias(f"all_{name}") for name in own.values())
+def _faded_days(until: date, half_life_days: int) -> Column:
+    """The number of purchase days before ``until``, each halved per half-life of its age."""
+    age = F.datediff(F.lit(until), "day")
+    return F.sum(F.when(age > 0, F.pow(0.5, age / half_life_days)).otherwise(0.0))
+
+
+def _with_popularity(products: DataFrame) -> DataFrame:
+    earlier_pairs, pairs = products.agg(F.sum("earlier_buyers"), F.sum("buyers")).first()
+    return products.select(
+        "product_id",
+        (F.col("earlier_buyers") / (earlier_pairs or 1)).alias("earlier_popularity"),
+        (F.col("buyers") / (pairs or 1)).alias("popularity"),
     )
-    later = join_on_keys(pairs.where("is_bought_later"), customers, ["customer_id"], "inner")
-    popularity = _popularity(pairs.where("is_known"), known_pairs)
+
+
+def _learn_blend(pairs: DataFrame, customers: DataFrame, products: DataFrame) -> Blend:
+    """Try all settings in one pass: how well does the earlier history predict the latest part?"""
+
+    def log_likelihood(blend: Blend) -> Column:
+        own = f"earlier_own_{blend.half_life_days}"
+        weight = F.col(own) + blend.prior * F.col("earlier_popularity")
+        return F.sum(F.log(weight / (F.col(f"all_{own}") + blend.prior)))
+
+    later = pairs.where("is_bought_later")
     blends = [Blend(*settings) for settings in product(_HALF_LIVES, _PRIORS)]
     likelihoods = (
-        join_on_keys(later, popularity, ["product_id"], "inner")
-        .agg(*(F.sum(F.log(_probability(own[b.half_life_days], b.prior))) for b in blends))
+        look_up(look_up(later, customers, "customer_id"), products, "product_id", stored=later)
+        .where(F.col("earlier_popularity") > 0)
+        .agg(*map(log_likelihood, blends))
         .first()
     )
     return Blend() if None in tuple(likelihoods) else max(zip(likelihoods, blends))[1]
 
 
-def rank_products(purchases: DataFrame, as_of: date, blend: Blend, count: int) -> DataFrame:
+def _rank_products(
+    pairs: DataFrame, customers: DataFrame, products: DataFrame, blend: Blend, count: int
+) -> DataFrame:
     """The exact top of the whole catalogue for each customer, without scoring all of it.
 
     A product that the customer never bought scores by popularity alone, so it cannot pass any of
-    the ``count`` most popular. Those and the customer's own products are all that can be listed.
+    the ``count`` most popular. Those and the customer's own best are all that can be listed.
     """
-    pairs, pair_count = materialize_and_count(
-        purchases.groupBy("customer_id", "product_id").agg(
-            _faded_days(as_of, blend.half_life_days).alias("own")
-        )
-    )
-    popularity = _popularity(pairs, pair_count)
-    most_popular = popularity.orderBy(F.desc("popularity"), "product_id").limit(count).collect()
-    popular_ids = F.lit([row.product_id for row in most_popular]).cast("array<bigint>")
-    customers = pairs.groupBy("customer_id").agg(F.sum("own").alias("all_own"))
-
-    candidates = (
-        customers.select("customer_id", F.explode(popular_ids).alias("product_id"))
-        .unionByName(pairs, allowMissingColumns=True)
-        .groupBy("customer_id", "product_id")
-        .agg(or_zero(F.max("own")).alias("own"))
+    own = f"own_{blend.half_life_days}"
+
+    def entry(own_weight: Column) -> Column:
+        """A list entry, which sorts before those of less likely products."""
+        weight = own_weight + blend.prior * F.col("popularity")
+        return F.struct((-weight).alias("minus_weight"), "product_id").alias("entry")
+
+    most_popular = products.select(entry(F.lit(0.0))).orderBy("entry").limit(count)
+    best_first = Window.partitionBy("customer_id").orderBy("entry")
+    own_best = (
+        look_up(pairs, products, "product_id")
+        .select("customer_id", entry(F.col(own)))
+        .withColumn("place", F.row_number().over(best_first))
+        .where(F.col("place") <= count)
+        .groupBy("customer_id")
+        .agg(F.collect_list("entry").alias("own_best"))
+        .withColumn("popular", most_popular.agg(F.collect_list("entry")).scalar())
     )
-    with_totals = join_on_keys(candidates, customers, ["customer_id"], "inner")
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    others = F.filter("popular", lambda p: ~F.array_contains("own_best.product_id", p.product_id))
+    listed = F.slice(F.sort_array(F.concat("own_best", others)), 1, count)
+    total_weight = (F.col(f"all_{own}") + blend.prior).alias("total_weight")
     return (
-        join_on_keys(with_totals, popularity, ["product_id"], "inner")
-        .withColumn("score", _probability("own", blend.prior))
-        .withColumn("list_rank", F.row_number().over(best_first))
-        .where(F.col("list_rank") <= count)
-        .select("customer_id", "list_rank", "product_id", "score")
+        own_best.join(customers, "customer_id")
+        .select("customer_id", total_weight, F.posexplode(listed).alias("place", "entry"))
+        .select(
+            "customer_id",
+            (F.col("place") + 1).alias("list_rank"),
+            "entry.product_id",
+            (-F.col("entry.minus_weight") / F.col("total_weight")).alias("score"),
+        )
     )
-
-
-def _faded_days(until: date, half_life_days: int) -> Column:
-    """The number of purchase days before ``until``, each halved per half-life of its age."""
-    age = F.datediff(F.lit(until), "day")
-    return F.sum(F.when(age > 0, F.pow(0.5, age / half_life_days)).otherwise(0.0))
-
-
-def _popularity(pairs: DataFrame, pair_count: int) -> DataFrame:
-    return pairs.groupBy("product_id").agg((F.count("*") / pair_count).alias("popularity"))
-
-
-def _probability(own: str, prior: int) -> Column:
-    return (F.col(own) + prior * F.col("popularity")) / (F.col(f"all_{own}") + prior)

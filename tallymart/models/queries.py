@@ -14,7 +14,7 @@ from tallymart.sources.tables import DataFolder
 
 
 def product_category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn categories from product text, to suggest one where the mart drops sales for its lack."""
+    """Learn categories from product text, to suggest one for products that the mart drops."""
     return predict_categories(DataFolder(spark, data_dir))
 
 
@@ -46,6 +46,8 @@ def customer_next_products(
     return suggest_products(DataFolder(spark, data_dir), as_of)
 
 
-def monthly_sales_anomalies(spark: SparkSession, data_dir: str, threshold: float = 4.0) -> DataFrame:
-    """Judge each customer's and category's months against their trend and season."""
+def monthly_sales_anomalies(
+    spark: SparkSession, data_dir: str, threshold: float = 4.0
+) -> DataFrame:
+    """Flag the customers' and categories' months that break with their trend and season."""
     return find_anomalies(DataFolder(spark, data_dir), threshold)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallymart.marts.sales import SALES_MART
 from tallymart.monitoring.runs import distinct_runs, errors_per_step
 from tallymart.operators.joins import join_on_keys
+from tallymart.operators.lookups import look_up
 from tallymart.sources.schemas import SOURCE_TABLES
 from tallymart.sources.scratch import materialize
 
@@ -46,7 +47,7 @@ def assign_causes(log: DataFrame, min_variants: int = 3) -> DataFrame:
     template = _masked(F.col("error_desc")).alias("template")
     runs = materialize(distinct_runs(failed, "total_start_time", "error_id", template))
     causes = _generalise(runs.select("template").distinct(), min_variants)
-    return join_on_keys(runs, causes, ["template"], "inner").drop("template")
+    return look_up(runs, causes, "template").drop("template")
 
 
 def summarise_causes(log: DataFrame) -> DataFrame:
@@ -95,10 +96,10 @@ def _generalise(templates: DataFrame, min_variants: int) -> DataFrame:
         .groupBy("id")
         .agg(F.collect_list("place").alias("places"))
     )
-    words = F.transform(
-        "words",
-        lambda word, place: F.when(F.array_contains("places", place), _VARIABLE_WORD).otherwise(word),
-    )
+
+    def shown(word: Column, place: Column) -> Column:
+        return F.when(F.array_contains("places", place), _VARIABLE_WORD).otherwise(word)
+
     return worded.join(variable_places, "id", "left").select(
-        "template", F.array_join(words, " ").alias("cause")
+        "template", F.array_join(F.transform("words", shown), " ").alias("cause")
     )

@@ -1,8 +1,10 @@
 """The run reports over a data folder."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymart.monitoring import runs
+from tallymart.monitoring import overdue, runs
 from tallymart.monitoring.error_causes import summarise_causes
 from tallymart.monitoring.events import append_ended_runs, ended_runs
 from tallymart.plans.run_log import RUN_LOG
@@ -12,7 +14,7 @@ from tallymart.sources.tables import DataFolder
 
 
 def job_log_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run-log rows from raw progress marks: stage times and errors, which is all that marks tell."""
+    """Run-log rows from raw progress marks, with the stage times and errors that they tell."""
     rows = ended_runs(DataFolder(spark, data_dir)["run_events"])
     counters = [column for column in rows.columns if column.endswith("_cnt")]
     return rows.drop("job_exec_info", *counters)
@@ -26,7 +28,9 @@ def job_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.read(RUN_LOG).select("job_run_id", "job_name", "total_start_time", "seq", "error_id")
 
 
-def job_daily_health(spark: SparkSession, data_dir: str, zone: str = runs.BUSINESS_ZONE) -> DataFrame:
+def job_daily_health(
+    spark: SparkSession, data_dir: str, zone: str = runs.BUSINESS_ZONE
+) -> DataFrame:
     """Runs and failures by step, for each job and local day."""
     return runs.daily_health(DataFolder(spark, data_dir)[RUN_LOG], zone)
 
@@ -46,6 +50,17 @@ def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.overlaps(DataFolder(spark, data_dir)[RUN_LOG])
 
 
+def missed_refreshes(spark: SparkSession, data_dir: str, max_hours: int = 36) -> DataFrame:
+    """The times when a job left its mart stale for too long, whether it failed or never ran."""
+    return overdue.refresh_gaps(DataFolder(spark, data_dir)[RUN_LOG], timedelta(hours=max_hours))
+
+
+def stalled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs that still count as running although their job hardly ever takes that long."""
+    tables = DataFolder(spark, data_dir)
+    return overdue.unfinished_runs(tables["run_events"], tables[RUN_LOG])
+
+
 def error_cause_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recurring causes of failed runs, whatever hosts, numbers and traces their texts name."""
     return summarise_causes(DataFolder(spark, data_dir)[RUN_LOG])

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.functions.times import local_date, micros_between
-from tallymart.operators.ordered import GroupSum, RunningSum, scan_large_groups
+from tallymart.operators.ordered import RunningSum, scan_large_groups
+from tallymart.operators.percentiles import exact_percentiles
 from tallymart.plans.run_log import STAGES, STEPS
 
 # The zone in which the loads are scheduled.
@@ -19,6 +20,11 @@ def distinct_runs(log: DataFrame, *columns: Column | str) -> DataFrame:
     return log.select("job_run_id", "job_name", *columns).distinct()
 
 
+def stopped_at() -> Column:
+    """When a run finished or failed."""
+    return F.coalesce("total_end_time", "error_time").alias("stopped_at")
+
+
 def errors_per_step() -> list[Column]:
     """One aggregate per step of the load, counting the runs that failed in it."""
     error_id = F.col("error_id")
@@ -49,17 +55,10 @@ def duration_percentiles(log: DataFrame) -> DataFrame:
         distinct_runs(log, *stages)
         .unpivot("job_name", STAGES, "stage", "micros")
         .where(F.col("micros") >= 0)
-        .withColumn("one", F.lit(1))
     )
-    measures = {"place": RunningSum("one"), "run_count": GroupSum("one")}
-    placed = scan_large_groups(durations, ["job_name", "stage"], ["micros"], measures)
-
-    def at_percent(percent: int) -> Column:
-        is_far_enough = F.col("place") * 100 >= F.col("run_count") * percent
-        return F.min(F.when(is_far_enough, F.col("micros"))).alias(f"p{percent}_micros")
-
-    return placed.groupBy("job_name", "stage", "run_count").agg(
-        at_percent(50), at_percent(95), F.max("micros").alias("max_micros")
+    percents = {"p50_micros": 50, "p95_micros": 95, "max_micros": 100}
+    return exact_percentiles(durations, ["job_name", "stage"], "micros", percents).toDF(
+        "job_name", "stage", "run_count", *percents
     )
 
 
@@ -73,9 +72,10 @@ def outages(log: DataFrame) -> DataFrame:
         order=["total_start_time", "job_run_id"],
         measures={"successes": RunningSum("success")},
     )
+    failure = F.when(failed, F.struct("total_start_time", "job_run_id", "error_id"))
     # A streak and the run that ends it have the same number of successes before them.
     streaks = counted.groupBy("job_name", F.col("successes") - F.col("success")).agg(
-        F.min(F.when(failed, F.struct("total_start_time", "job_run_id", "error_id"))).alias("first"),
+        F.min(failure).alias("first"),
         F.count_if(failed).alias("failed_runs"),
         F.min(F.when(~failed, F.struct("job_run_id", "total_end_time"))).alias("recovery"),
     )
@@ -96,11 +96,9 @@ def overlaps(log: DataFrame) -> DataFrame:
     No two runs are compared. A run overlaps all that start before it stops, less those that have
     stopped by its start, so one sweep over the job's starts and stops gives every count.
     """
-    runs = distinct_runs(
-        log,
-        F.col("total_start_time").alias("started_at"),
-        F.coalesce("total_end_time", "error_time").alias("stopped_at"),
-    ).where(F.col("stopped_at") > F.col("started_at"))
+    runs = distinct_runs(log, F.col("total_start_time").alias("started_at"), stopped_at()).where(
+        F.col("stopped_at") > F.col("started_at")
+    )
     is_start = F.col("starts") == 1
     edges = runs.withColumn("starts", F.explode(F.lit([0, 1]))).withColumns(
         {

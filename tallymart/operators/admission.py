@@ -13,7 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.operators.joins import join_on_keys, union_all
+from tallymart.operators.joins import union_all
+from tallymart.operators.lookups import rows_without_keys
 from tallymart.sources.scratch import materialize, materialize_and_count
 
 
@@ -34,7 +35,7 @@ def admit_in_order(
     admitted = [materialize(leaders.drop("leads"))]
     while True:
         for key in unique:
-            undecided = join_on_keys(undecided, admitted[-1].select(key), [key], "left_anti")
+            undecided = rows_without_keys(undecided, admitted[-1].select(key))
         undecided, count = materialize_and_count(undecided)
         if not count:
             return union_all(admitted)
@@ -49,14 +50,18 @@ def admit_in_order(
 def _with_keys_led(offers: DataFrame, position: str, unique: Sequence[str]) -> DataFrame:
     """Add ``leads``, the keys for whose value the offer is the earliest. No key joins as such."""
     earliest = union_all(
-        offers.groupBy(key).agg(F.min(position).alias(position)).select(position, F.lit(key).alias("key"))
+        offers.groupBy(key)
+        .agg(F.min(position).alias(position))
+        .select(position, F.lit(key).alias("key"))
         for key in unique
     )
     leads = earliest.groupBy(position).agg(F.collect_list("key").alias("leads"))
     return offers.join(leads, position, "left").withColumn("leads", F.coalesce("leads", F.array()))
 
 
-def _block_walk(unique: Sequence[str]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _block_walk(
+    unique: Sequence[str],
+) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """A task that returns those offers of its block whose admission is certain.
 
     A value is known to be free from its earliest offer on, for as long as all offers of it are

@@ -9,7 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.operators.joins import join_on_keys
+from tallymart.operators.lookups import rows_with_keys, rows_without_keys
+from tallymart.operators.ordered import Previous, scan_groups
+from tallymart.sources.scratch import materialize
 
 INSERT, UPDATE, DELETE = "I", "U", "D"
 INSERTED, UPDATED, DELETED, UNCHANGED = "inserted", "updated", "deleted", "unchanged"
@@ -29,11 +31,35 @@ def latest_changes(changes: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """The table after its changes: a changed key has one row or none, others keep all theirs."""
-    untouched = join_on_keys(rows, changes.select(*key).distinct(), key, "left_anti")
+    untouched = rows_without_keys(rows, changes.select(*key).distinct())
     changed = latest_changes(changes, key).where(~is_delete())
     return untouched.unionByName(changed.select(rows.columns))
 
 
+def replay_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The steps that each changed key goes through, with ``state_before`` and ``state`` after.
+
+    A state holds the key's other columns and its ``row_count``, or is null while the key is absent.
+    Each change is one step, however many ``deliveries`` it had. A key that is in ``rows`` begins
+    with a step without a ``change_id``.
+    """
+    values = [column for column in rows.columns if column not in key]
+    stored_values = [F.min(name).alias(name) for name in values]
+    as_stored = F.struct(*stored_values, F.count("*").alias("row_count"))
+    as_changed = F.when(~is_delete(), F.struct(*values, F.lit(1).cast("bigint").alias("row_count")))
+    first_steps = (
+        rows_with_keys(rows, changes.select(*key).distinct())
+        .groupBy(*key)
+        .agg(as_stored.alias("state"))
+    )
+    steps = (
+        changes.groupBy(*key, "change_id", "change_type", "changed_at", as_changed.alias("state"))
+        .agg(F.count("*").alias("deliveries"))
+        .unionByName(first_steps, allowMissingColumns=True)
+    )
+    return scan_groups(materialize(steps), key, ["change_id"], {"state_before": Previous("state")})
+
+
 def compare_extracts(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per value of a unique key, with the structs ``old`` and ``new`` and an ``action``.
 
@@ -66,3 +92,33 @@ def count_changes(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFra
         F.count_if(action == DELETED).alias("delete_cnt"),
         F.count_if(action == UNCHANGED).alias("unchanged_cnt"),
     )
+
+
+def count_edits(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per column and ``edit_kind``, the number of keys in both extracts whose value differs.
+
+    The kinds are ``filled`` and ``emptied`` for a change from or to null, ``spacing`` if only the
+    spaces around a text differ, ``case`` if its case does too, and otherwise ``value``.
+    """
+
+    def edit(column: str) -> Column:
+        before, after = (F.col(side)[column] for side in ("old", "new"))
+        text_before, text_after = (F.trim(value.cast("string")) for value in (before, after))
+        kind = (
+            F.when(before.eqNullSafe(after), None)
+            .when(before.isNull(), "filled")
+            .when(after.isNull(), "emptied")
+            .when(text_before == text_after, "spacing")
+            .when(F.upper(text_before) == F.upper(text_after), "case")
+            .otherwise("value")
+        )
+        return F.struct(F.lit(column).alias("column_name"), kind.alias("edit_kind"))
+
+    return (
+        compare_extracts(old, new, key)
+        .where(F.col("action") == UPDATED)
+        .select(F.inline(F.array([edit(column) for column in new.columns if column not in key])))
+        .dropna()
+        .groupBy("column_name", "edit_kind")
+        .agg(F.count("*").alias("row_count"))
+    )

@@ -1,6 +1,7 @@
 """Exact counts of the item pairs that share many baskets, for baskets of any size.
 
-Listing the pairs of every basket is quadratic in its size. Three exact measures avoid that:
+Listing the pairs of a basket is quadratic in its size. For a small basket that is a bounded amount
+of work per row. For large ones, three exact measures avoid it:
 
 1. An item in fewer baskets than the minimum cannot be in any frequent pair and is dropped first.
 2. Prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006): two items that share *m* baskets
@@ -13,7 +14,6 @@ Listing the pairs of every basket is quadratic in its size. Three exact measures
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymart.functions.numbers import or_zero
 from tallymart.operators.joins import join_on_keys
 from tallymart.session import parallelism
 from tallymart.sources.scratch import materialize, materialize_and_count
@@ -27,41 +27,55 @@ def frequent_pairs(rows: DataFrame, min_baskets: int, tile_size: int = 64) -> Da
     ``rows`` has the non-null columns ``basket`` and ``item``; repeats count once. The result has
     ``item_a``, ``item_b``, ``baskets_both``, ``baskets_a``, ``baskets_b`` and ``lift``, which is
     how many times more often the pair occurs than it would by chance. A basket of more than
-    ``tile_size`` items counts as large.
+    ``tile_size`` rows counts as large.
     """
-    contents = materialize(rows.select("basket", "item").distinct())
     sizes, basket_count = materialize_and_count(
-        contents.groupBy("basket").agg(F.count("*").alias("size"))
+        rows.groupBy("basket").agg(F.count("*").alias("size"))
     )
-    large = sizes.where(F.col("size") > tile_size)
+    tiles = materialize(_cut_into_tiles(rows, sizes.where(F.col("size") > tile_size), tile_size))
+    contents = tiles.select("basket", "size", "tile", F.explode("items").alias("item"))
+    large = contents.where(F.col("tile").isNotNull())
     items = materialize(_frequent_items(contents, large, min_baskets))
 
-    proposing = (
-        contents.join(items, "item")
-        .where(~F.array_contains("set_aside", F.col("basket")))
-        .select("basket", "item")
+    proposing = join_on_keys(large, items, ["item"], "inner").where(
+        ~F.array_contains("set_aside", F.col("basket"))
     )
-    proposed = _pairs_within_baskets(proposing, large, tile_size).groupBy(*_PAIR).count()
-    candidates = materialize(
-        proposed.join(items.toDF("item_a", "baskets_a", "aside_a"), "item_a")
-        .join(items.toDF("item_b", "baskets_b", "aside_b"), "item_b")
+    proposed = _pairs(tiles.where(F.col("tile").isNull()), "items", "items").union(
+        _pairs_of_large_baskets(proposing.select("basket", "item"), tile_size)
+    )
+    # Spark cannot foresee how many pairs there are; left joins keep it from broadcasting them.
+    candidates = (
+        proposed.groupBy(*_PAIR)
+        .count()
+        .join(items.toDF("item_a", "baskets_a", "aside_a"), "item_a", "left")
+        .join(items.toDF("item_b", "baskets_b", "aside_b"), "item_b", "left")
         .withColumn("unchecked", F.array_union("aside_a", "aside_b"))
         .where(F.col("count") + F.size("unchecked") >= min_baskets)
-        .drop("aside_a", "aside_b")
     )
-    counted = _add_baskets_set_aside(candidates, contents.join(large, "basket", "left_semi"))
     lift = F.col("baskets_both") / F.col("baskets_a") * basket_count / F.col("baskets_b")
-    return counted.where(F.col("baskets_both") >= min_baskets).select(
+    return _confirm(candidates, large, min_baskets).select(
         *_PAIR, "baskets_both", "baskets_a", "baskets_b", lift.alias("lift")
     )
 
 
+def _cut_into_tiles(rows: DataFrame, sizes: DataFrame, tile_size: int) -> DataFrame:
+    """Each basket's different ``items``, in numbered tiles if ``sizes`` lists the basket."""
+    tile = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / tile_size)).alias("tile")
+    return (
+        join_on_keys(rows, sizes, ["basket"], "left")
+        .groupBy("basket", "size", tile)
+        .agg(F.collect_set("item").alias("items"))
+    )
+
+
 def _frequent_items(contents: DataFrame, large: DataFrame, min_baskets: int) -> DataFrame:
     """Each item in enough baskets, their number, and the large ones that it sets aside."""
     frequent = contents.groupBy("item").count().where(F.col("count") >= min_baskets)
-    largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
+    # Repeated rows can make a basket look large, so here its different items are counted.
+    sizes = large.groupBy("basket").agg(F.count("*").alias("item_count"))
+    largest_first = Window.partitionBy("item").orderBy(F.desc("item_count"), "basket")
     set_aside = (
-        contents.join(large, "basket")
+        join_on_keys(large, sizes, ["basket"], "inner")
         .withColumn("place", F.row_number().over(largest_first))
         .where(F.col("place") < min_baskets)
         .groupBy("item")
@@ -72,38 +86,46 @@ def _frequent_items(contents: DataFrame, large: DataFrame, min_baskets: int) ->
     )
 
 
-def _pairs_within_baskets(contents: DataFrame, large: DataFrame, tile_size: int) -> DataFrame:
-    """One row per basket and pair of its items, made from tiles of about ``tile_size`` items."""
-    tile_count = F.ceil(F.col("size") / tile_size)
-    tiles = materialize(
-        join_on_keys(contents, large, ["basket"], "left")
-        .groupBy("basket", F.pmod(F.xxhash64("item"), tile_count).alias("tile"))
-        .agg(F.collect_list("item").alias("items"))
+def _pairs_of_large_baskets(rows: DataFrame, tile_size: int) -> DataFrame:
+    """One row per basket and pair of its items, with the pairs of tiles spread over all tasks."""
+    rows = materialize(rows)
+    tiles = _cut_into_tiles(rows, rows.groupBy("basket").agg(F.count("*").alias("size")), tile_size)
+    tile_numbers = F.sequence(F.lit(0), F.ceil(F.col("size") / tile_size) - 1)
+    tasks = parallelism(rows.sparkSession)
+    matched = (
+        tiles.repartition(tasks, "tile", "basket")
+        .withColumn("other_tile", F.explode(tile_numbers))
+        .repartition(tasks, "basket", "other_tile")
+        .join(
+            tiles.select("basket", "tile", "items").toDF("basket", "other_tile", "other_items"),
+            ["basket", "other_tile"],
+        )
     )
-    within_tiles = tiles.select("items", F.explode("items").alias("item_a")).select(
-        "item_a", F.explode("items").alias("item_b")
-    )
-    # Only large baskets have tile numbers, and so more than one tile.
-    other_tiles = tiles.toDF("basket", "other_tile", "other_items")
-    across_tiles = (
-        tiles.join(other_tiles, "basket")
-        .where(F.col("tile") != F.col("other_tile"))
-        .repartition(parallelism(contents.sparkSession), "basket", "tile", "other_tile")
-        .select("other_items", F.explode("items").alias("item_a"))
-        .select("item_a", F.explode("other_items").alias("item_b"))
+    return _pairs(matched, "items", "other_items")
+
+
+def _pairs(rows: DataFrame, lower: str, higher: str) -> DataFrame:
+    """Each item of one array column with each greater item of another."""
+    return (
+        rows.select(higher, F.explode(lower).alias("item_a"))
+        .select("item_a", F.explode(higher).alias("item_b"))
+        .where(F.col("item_a") < F.col("item_b"))
     )
-    return within_tiles.union(across_tiles).where(F.col("item_a") < F.col("item_b"))
 
 
-def _add_baskets_set_aside(candidates: DataFrame, large_contents: DataFrame) -> DataFrame:
-    """Complete each candidate's count with those of its unchecked baskets that hold both items."""
-    shared = (
-        candidates.select(*_PAIR, F.explode("unchecked").alias("basket"))
-        .join(large_contents.toDF("basket", "item_a"), ["basket", "item_a"], "left_semi")
-        .join(large_contents.toDF("basket", "item_b"), ["basket", "item_b"], "left_semi")
-        .groupBy(*_PAIR)
-        .agg(F.count("*").alias("shared_aside"))
+def _confirm(candidates: DataFrame, large: DataFrame, min_baskets: int) -> DataFrame:
+    """Add the unchecked baskets that hold both items, and keep the pairs that have enough."""
+    checks = candidates.select(
+        *_PAIR, "baskets_a", "baskets_b", "count", F.explode_outer("unchecked").alias("basket")
     )
-    return candidates.join(shared, _PAIR, "left").withColumn(
-        "baskets_both", F.col("count") + or_zero("shared_aside")
+    for item in _PAIR:
+        held = large.select("basket", F.col("item").alias(item), F.lit(True).alias(f"has_{item}"))
+        checks = checks.join(held, ["basket", item], "left").where(
+            F.col(f"has_{item}") | (F.col("count") >= min_baskets)
+        )
+    baskets_both = F.col("count") + F.count_if(F.col("has_item_a") & F.col("has_item_b"))
+    return (
+        checks.groupBy(*_PAIR, "baskets_a", "baskets_b", "count")
+        .agg(baskets_both.alias("baskets_both"))
+        .where(F.col("baskets_both") >= min_baskets)
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallymart.functions.numbers import or_zero
-from tallymart.operators.joins import join_on_keys
+from tallymart.operators.lookups import look_up
 from tallymart.sources.scratch import materialize
 
 _RESULT = ("node", "value", "size", "total")
@@ -64,7 +64,7 @@ def _double(state: DataFrame) -> DataFrame:
     handed_up = state.groupBy(F.col("jump").alias("node")).agg(
         F.sum("size").alias("size_below"), F.sum("total").alias("total_below")
     )
-    joined = state.join(ancestors, "jump", "left").join(handed_up, "node", "left")
+    joined = look_up(state, ancestors, "jump").join(handed_up, "node", "left")
     return joined.select(
         "node",
         "value",
@@ -86,5 +86,5 @@ def _share_within_cycles(state: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("size"), F.sum("value").alias("total"))
     )
     cycle_nodes = state.where("is_reached").drop("size", "total")
-    on_cycles = join_on_keys(cycle_nodes, cycles, ["cycle"], "inner")
+    on_cycles = look_up(cycle_nodes, cycles, "cycle")
     return on_cycles.select(*_RESULT).union(state.where(~F.col("is_reached")).select(*_RESULT))

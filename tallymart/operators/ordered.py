@@ -143,7 +143,10 @@ def scan_large_groups(
     """Add one column per measure, for a table whose groups are expected to be large."""
     sliced = _cut_into_slices(rows, [*keys, *order])
     window = Window.partitionBy(*keys, _SLICE).orderBy(*order)
-    partial = sliced.withColumns({name: each.within(window) for name, each in measures.items()})
+    # One task per slice: left to itself, Spark would merge slices of rows that compress well.
+    partial = sliced.repartitionById(parallelism(rows.sparkSession), _SLICE).withColumns(
+        {name: each.within(window) for name, each in measures.items()}
+    )
     # A slice shares only its first and its last group, so this has at most two rows per slice.
     carried = F.broadcast(_carried_across_cuts(sliced, keys, order, measures))
     finished = [

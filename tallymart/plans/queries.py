@@ -14,6 +14,7 @@ from tallymart.plans.stages import (
     overwrite_tables,
     warehouse_tables,
 )
+from tallymart.plans.verification import verify_load
 from tallymart.sources.schemas import SOURCE_TABLES, WAREHOUSE_TABLES
 from tallymart.sources.stores import extract_tables
 
@@ -54,6 +55,13 @@ def etl_run_success_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return at.log.read(RUN_LOG)
 
 
+def load_verification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole nightly load, and check each stored table against the source by checksum."""
+    at = scratch_locations(spark, data_dir)
+    run_nightly_load(at)
+    return verify_load(at)
+
+
 def tolerant_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ask source and warehouse for all six tables; the warehouse may lack the order headers."""
     at = _with_loaded_warehouse(spark, data_dir)

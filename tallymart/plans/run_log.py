@@ -1,9 +1,11 @@
 """The run log: one row per run, with stage times, row counters and the error that stopped it."""
 
 import json
+import logging
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from random import randrange
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -13,15 +15,21 @@ from pyspark.sql.types import StructType
 
 from tallymart.marts.sales import SALES_MART
 from tallymart.sources.schemas import RUN_LOG_SCHEMA
+from tallymart.sources.stores import TableStore
 
 RUN_LOG = "etl_job_log"
+RUN_EVENTS = "run_events"
 # Values that every row of the log carries.
 FIXED_FIELDS = {"job_type": "DW_MASTER_ETL", "main_table": SALES_MART}
-# Prefixes of the log's time columns: the whole run, landing zone, warehouse and mart.
-STAGES = ("total", "s3", "dw", "dm")
+# The log's names for the stages that fill the landing zone, the warehouse and the mart.
+LOAD_STAGES = ("s3", "dw", "dm")
+# Prefixes of the log's time columns.
+STAGES = ("total", *LOAD_STAGES)
 
 _LARGEST_COUNTER = 2**31 - 1
 
+_logger = logging.getLogger(__name__)
+
 
 class Step(NamedTuple):
     """A part of the run that can fail, and how the log and the progress marks name the failure."""
@@ -62,21 +70,25 @@ def as_log_rows(rows: DataFrame) -> DataFrame:
 class RunRecord:
     """Collects the log row of one run while it is under way.
 
-    ``redact`` removes credentials from error texts before they are logged or passed on.
+    ``redact`` removes credentials from error texts before they are logged or passed on. If there
+    is a ``progress`` store, each start, end and error is also appended to it at once, as a mark.
     """
 
-    def __init__(self, job_name: str, redact: Callable[[str], str] = str):
+    def __init__(
+        self, job_name: str, redact: Callable[[str], str] = str, progress: TableStore | None = None
+    ):
         self.run_id = str(uuid4())
         self._redact = redact
+        self._progress = progress
         self._fields: dict[str, object] = {"job_name": job_name, "job_run_id": self.run_id}
         self._counters: dict[str, int] = {}
 
     @contextmanager
     def timed(self, stage: str) -> Iterator[None]:
         """Time a stage. One that fails keeps its start, but has no end or elapsed time."""
-        started = self._fields[f"{stage}_start_time"] = datetime.now(UTC)
+        started = self._fields[f"{stage}_start_time"] = self._mark(f"{stage}_start")
         yield
-        ended = self._fields[f"{stage}_end_time"] = datetime.now(UTC)
+        ended = self._fields[f"{stage}_end_time"] = self._mark(f"{stage}_end")
         self._fields[f"{stage}_elapsed_time"] = str(ended - started)
 
     @contextmanager
@@ -91,7 +103,7 @@ class RunRecord:
                 seq=step.seq,
                 error_id=step.error_id,
                 error_desc=str(failure),
-                error_time=datetime.now(UTC),
+                error_time=self._mark(step.error_event, str(failure)),
             )
             # A cause that shows a credential would show it again in the traceback.
             raise failure from (error if reason == str(error) else None)
@@ -114,3 +126,23 @@ class RunRecord:
             fields["job_exec_info"] = json.dumps(too_large)
         values = [F.lit(value).alias(name) for name, value in fields.items()]
         return as_log_rows(spark.range(1, numPartitions=1).select(values))
+
+    def _mark(self, event_type: str, detail: str | None = None) -> datetime:
+        """Report that something happens now, and return the time. A lost mark fails no run."""
+        now = datetime.now(UTC)
+        if self._progress is None:
+            return now
+        mark = self._progress.spark.range(1, numPartitions=1).select(
+            # Ids rise with time; the last digits keep apart the marks of simultaneous runs.
+            (F.unix_micros(F.lit(now)) * 1000 + randrange(1000)).alias("event_id"),
+            F.lit(self.run_id).alias("job_run_id"),
+            F.lit(self._fields["job_name"]).alias("job_name"),
+            F.lit(event_type).alias("event_type"),
+            F.lit(now).alias("event_time"),
+            F.lit(detail).cast("string").alias("detail"),
+        )
+        try:
+            self._progress.append(RUN_EVENTS, mark)
+        except Exception as error:
+            _logger.warning("lost mark %s: %s", event_type, self._progress.redact(str(error)))
+        return now

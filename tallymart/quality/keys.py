@@ -8,8 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.functions.numbers import as_amount, line_amount, or_zero
-from tallymart.operators.joins import join_on_keys, union_all
+from tallymart.functions.numbers import as_amount, line_amount, or_zero, times
+from tallymart.operators.joins import union_all
+from tallymart.operators.lookups import look_up
 from tallymart.sources.schemas import LINE_KEY
 from tallymart.sources.tables import Tables
 
@@ -75,11 +76,10 @@ def collapse_repeated_lines(lines: DataFrame) -> DataFrame:
         .agg(F.count_if(F.col("copies") > 0).alias("variants"))
         .where(F.col("variants") > 1)
     )
-    repeats = (F.col("copies") - 1).cast("decimal(16,0)")
-    return join_on_keys(different, clashes, LINE_KEY, "left").select(
+    return look_up(different, clashes, LINE_KEY, stored=lines).select(
         *different.columns,
         F.coalesce("variants", F.lit(1)).alias("variants"),
-        as_amount(or_zero(repeats * line_amount())).alias("excess_amount"),
+        as_amount(or_zero(times(line_amount(), F.col("copies") - 1))).alias("excess_amount"),
     )
 
 

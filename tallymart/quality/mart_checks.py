@@ -1,6 +1,6 @@
 """What the mart drops, lacks, exposes, or owes to the order of its lines."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.functions.months import month_text_of_date, order_month
@@ -15,7 +15,9 @@ from tallymart.marts.lines import (
     mart_lines,
 )
 from tallymart.marts.monthly import SERIES
+from tallymart.operators.lookups import look_up
 from tallymart.sources.schemas import HEADER_VALUES, LINE_VALUES
+from tallymart.sources.scratch import materialize
 from tallymart.sources.tables import Tables
 
 QUARANTINE = "mart_quarantine"
@@ -27,7 +29,7 @@ def dropped_rows(tables: Tables) -> DataFrame:
     lines = _lines_with_drop_reason(tables).where(F.col("reason").isNotNull())
     empty_orders = headers_without_lines(headers, tables["order_items"])
     return (
-        attach_headers(lines, headers)
+        attach_headers(lines, headers, stored=tables["order_items"])
         .unionByName(empty_orders.withColumn("reason", F.lit("no_lines")), allowMissingColumns=True)
         .select("order_id", *HEADER_VALUES, "item_id", *LINE_VALUES, "reason")
     )
@@ -72,30 +74,53 @@ def reconcile_layers(tables: Tables) -> DataFrame:
 
 
 def completeness(tables: Tables) -> DataFrame:
-    """Per month, how many mart lines lack a header, a known customer or salesman, or an amount."""
+    """Per month, how many mart lines lack a header, a known customer or salesman, or an amount.
+
+    The lines are summed up before each lookup, so that none of them meets a hot key.
+    """
     found = F.lit(True)
     headers = tables["order_headers"].withColumn("header_found", found)
     customers = tables["customers"].select("customer_id", found.alias("customer_found"))
     employees = tables["employees"].select(
         F.col("employee_id").alias("salesman_id"), found.alias("salesman_found")
     )
-    lines = (
-        fill_salesman(attach_headers(mart_items(tables), headers))
+    orders = (
+        mart_items(tables)
+        .groupBy("order_id")
+        .agg(
+            F.count("*").alias("lines"),
+            F.count_if(line_amount().isNull()).alias("no_amount"),
+            F.sum(line_amount()).alias("amount"),
+        )
+    )
+    sums = [F.sum(figure).alias(figure) for figure in ("lines", "no_amount", "amount")]
+    no_customer = F.col("customer_id").isNull().alias("no_customer")
+    by_salesman = (
+        fill_salesman(orders.join(headers, "order_id", "left"))
+        .withColumn("order_month", month_text_of_date("order_date"))
+        .groupBy("order_month", "header_found", "salesman_id", "customer_id")
+        .agg(*sums)
         .join(customers, "customer_id", "left")
+        .groupBy("order_month", "header_found", "salesman_id", no_customer, "customer_found")
+        .agg(*sums)
         .join(employees, "salesman_id", "left")
     )
-    no_customer = F.col("customer_id").isNull()
+
+    def lines_with(gap: Column) -> Column:
+        return F.sum(F.when(gap, F.col("lines")).otherwise(0))
+
+    unknown_customer = ~F.col("no_customer") & F.col("customer_found").isNull()
     no_salesman = F.col("salesman_id") == NO_SALESMAN
     unknown_salesman = ~no_salesman & F.col("salesman_found").isNull()
-    return lines.groupBy(month_text_of_date("order_date").alias("order_month")).agg(
-        F.count("*").alias("line_count"),
-        F.count_if(F.col("header_found").isNull()).alias("no_header"),
-        F.count_if(no_customer).alias("no_customer"),
-        F.count_if(~no_customer & F.col("customer_found").isNull()).alias("unknown_customer"),
-        F.count_if(no_salesman).alias("no_salesman"),
-        F.count_if(unknown_salesman).alias("unknown_salesman"),
-        F.count_if(line_amount().isNull()).alias("no_amount"),
-        amount_sum(line_amount(), where=no_salesman | unknown_salesman).alias("unassigned_amount"),
+    return by_salesman.groupBy("order_month").agg(
+        F.sum("lines").alias("line_count"),
+        lines_with(F.col("header_found").isNull()).alias("no_header"),
+        lines_with(F.col("no_customer")).alias("no_customer"),
+        lines_with(unknown_customer).alias("unknown_customer"),
+        lines_with(no_salesman).alias("no_salesman"),
+        lines_with(unknown_salesman).alias("unknown_salesman"),
+        F.sum("no_amount").alias("no_amount"),
+        amount_sum("amount", where=no_salesman | unknown_salesman).alias("unassigned_amount"),
     )
 
 
@@ -139,11 +164,10 @@ def tie_groups(tables: Tables) -> DataFrame:
 def _lines_with_drop_reason(tables: Tables) -> DataFrame:
     """All order lines with the ``reason`` why the mart drops them, null for those it keeps."""
     categories = tables["product_categories"].select("category_id", F.lit(True).alias("is_known"))
-    products = (
-        tables["products"]
-        .select("product_id", "category_id", F.lit(True).alias("product_found"))
-        .join(categories, "category_id", "left")
+    products = tables["products"].select(
+        "product_id", "category_id", F.lit(True).alias("product_found")
     )
+    categorised = materialize(look_up(products, categories, "category_id"))
     reason = (
         F.when(F.col("product_id").isNull(), "null_product")
         .when(F.col("product_found").isNull(), "unknown_product")
@@ -151,4 +175,4 @@ def _lines_with_drop_reason(tables: Tables) -> DataFrame:
         .when(F.col("is_known").isNull(), "unknown_category")
     )
     lines = tables["order_items"]
-    return lines.join(products, "product_id", "left").select(*lines.columns, reason.alias("reason"))
+    return look_up(lines, categorised, "product_id").select(*lines.columns, reason.alias("reason"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymart.quality import keys, mart_checks
+from tallymart.quality import keys, mart_checks, suspects
 from tallymart.quality.profile import profile_columns
 from tallymart.sources.schemas import SOURCE_TABLES
 from tallymart.sources.stores import extract_tables, store_in_scratch
@@ -53,3 +53,21 @@ def phone_mask_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_tie_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mart groups in which a load without a fixed line order could show other amounts."""
     return mart_checks.tie_groups(DataFolder(spark, data_dir))
+
+
+def suspect_order_lines(
+    spark: SparkSession, data_dir: str, quantity_factor: int = 200, price_factor: int = 2
+) -> DataFrame:
+    """Order lines whose quantity or price is so unusual for the product that it looks mistyped."""
+    lines = DataFolder(spark, data_dir)["order_items"]
+    return suspects.mistyped_lines(lines, quantity_factor, price_factor)
+
+
+def unmatched_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns of more than the customer had bought, which hint at lost or misfiled sales."""
+    return suspects.excess_returns(DataFolder(spark, data_dir))
+
+
+def duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who may have been entered twice, so that the marts split their sales."""
+    return suspects.namesake_customers(DataFolder(spark, data_dir))

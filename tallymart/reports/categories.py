@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.months import month_number, order_month, year_of
 from tallymart.functions.numbers import amount_sum, line_amount
-from tallymart.marts.lines import attach_headers, dated_lines, mart_items
+from tallymart.marts.lines import dated_lines, mart_items
 from tallymart.operators.periods import PERIOD_AMOUNTS, with_period_amounts
 from tallymart.sources.tables import Tables
 
@@ -31,17 +31,51 @@ def monthly_sales(tables: Tables) -> DataFrame:
 def subtotals(tables: Tables) -> DataFrame:
     """Exact totals by month, by year and overall, each per category and across categories.
 
-    Undated lines count, under a null year and month. An order has one month and one customer, so
-    once lines are reduced to orders, order counts simply add up and only the customers still
-    need counting distinctly. That spares a copy of every line per grain and distinct count.
+    Undated lines count, under a null year and month. An order has one month, so order counts add
+    up. So do customer counts, if each customer counts only in their first month of a period. That
+    spares a copy of every line per grain and distinct count.
     """
+    by_month = ["category_id", "order_year", "month"]
+    history = Window.partitionBy("customer_id", "category_id").orderBy("month")
+    is_first = F.row_number().over(history) == 1
+    opens_year = is_first | ~F.lag("order_year").over(history).eqNullSafe(F.col("order_year"))
+    is_customer = F.col("customer_id").isNotNull()
+    months = (
+        _customer_months(tables)
+        .withColumns({"is_first": is_first, "opens_year": opens_year})
+        .groupBy(*by_month)
+        .agg(
+            *(F.sum(figure).alias(figure) for figure in ("lines", "orders", "amount")),
+            F.count_if(is_customer).alias("customers"),
+            F.count_if(is_customer & F.col("opens_year")).alias("first_in_year"),
+            F.count_if(is_customer & F.col("is_first")).alias("first_ever"),
+        )
+    )
+    is_month, is_year = F.grouping("month") == 0, F.grouping("order_year") == 0
+    customers = F.when(is_month, F.sum("customers")).when(is_year, F.sum("first_in_year"))
+    totals = months.groupingSets([by_month, by_month[:2], by_month[:1]], *by_month).agg(
+        F.when(is_month, "month").when(is_year, "year").alias("period"),
+        F.sum("lines").alias("line_count"),
+        F.sum("orders").alias("order_count"),
+        customers.otherwise(F.sum("first_ever")).alias("customer_count"),
+        amount_sum("amount").alias("amount"),
+    )
+    grain = F.when(F.col("category_id").isNull(), F.coalesce("period", F.lit("all"))).otherwise(
+        F.concat_ws("_", F.lit("category"), "period")
+    )
+    figures = ("line_count", "order_count", "customer_count", "amount")
+    return totals.select(grain.alias("grain"), "category_id", "order_year", order_month(), *figures)
+
+
+def _customer_months(tables: Tables) -> DataFrame:
+    """Each customer's monthly figures per category, and across all of them under a null one."""
     orders = (
         mart_items(tables)
         .groupingSets([["order_id", "category_id"], ["order_id"]], "order_id", "category_id")
         .agg(F.count("*").alias("lines"), F.sum(line_amount()).alias("amount"))
     )
-    customer_months = (
-        attach_headers(orders, tables["order_headers"])
+    return (
+        orders.join(tables["order_headers"], "order_id", "left")
         .groupBy("category_id", month_number("order_date").alias("month"), "customer_id")
         .agg(
             F.sum("lines").alias("lines"),
@@ -50,21 +84,6 @@ def subtotals(tables: Tables) -> DataFrame:
         )
         .withColumn("order_year", year_of(F.col("month")))
     )
-    by_month = ["category_id", "order_year", "month"]
-    period = F.when(F.grouping("month") == 0, "month").when(F.grouping("order_year") == 0, "year")
-    totals = customer_months.groupingSets([by_month, by_month[:2], by_month[:1]], *by_month).agg(
-        period.alias("period"),
-        F.sum("lines").alias("line_count"),
-        F.sum("orders").alias("order_count"),
-        F.count_distinct("customer_id").alias("customer_count"),
-        amount_sum("amount").alias("amount"),
-    )
-    # Every mart line has a category, so a null one marks a total across categories.
-    grain = F.when(F.col("category_id").isNull(), F.coalesce("period", F.lit("all"))).otherwise(
-        F.concat_ws("_", F.lit("category"), "period")
-    )
-    figures = ("line_count", "order_count", "customer_count", "amount")
-    return totals.select(grain.alias("grain"), "category_id", "order_year", order_month(), *figures)
 
 
 def top_products(tables: Tables, count: int = 10) -> DataFrame:

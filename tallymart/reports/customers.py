@@ -21,9 +21,8 @@ def monthly_statement(tables: Tables) -> DataFrame:
         .agg(F.map_from_entries(F.collect_list(F.struct("month", "amount"))).alias("amounts"))
     )
     months = years.withColumn("month", F.explode(F.sequence("january", F.col("january") + 11)))
-    filled = months.select(
-        "customer_id", "month", or_zero(F.try_element_at("amounts", "month")).alias("curr_mm_amount")
-    )
+    amount = or_zero(F.try_element_at("amounts", "month")).alias("curr_mm_amount")
+    filled = months.select("customer_id", "month", amount)
     return with_period_amounts(filled, ["customer_id"]).select(
         "customer_id", order_month(), *PERIOD_AMOUNTS
     )
@@ -36,7 +35,8 @@ def monthly_movement(tables: Tables) -> DataFrame:
     """
     month, amount, absent = F.col("month"), F.col("amount"), as_amount(F.lit(None))
     in_own_month = F.struct(month, amount.alias("now"), absent.alias("before"))
-    in_next_month = F.struct((month + 1).alias("month"), absent.alias("now"), amount.alias("before"))
+    next_month = (month + 1).alias("month")
+    in_next_month = F.struct(next_month, absent.alias("now"), amount.alias("before"))
     compared = (
         _customer_months(dated_lines(tables))
         .select("customer_id", F.inline(F.array(in_own_month, in_next_month)))

@@ -66,6 +66,11 @@ def salesman_monthly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return staff.monthly_ranking(DataFolder(spark, data_dir))
 
 
+def salesman_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When customers passed to another salesman, which starts their running amounts anew."""
+    return staff.handovers(DataFolder(spark, data_dir)["order_headers"])
+
+
 def manager_team_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales rolled up the reporting lines, to any depth."""
     return staff.team_sales(DataFolder(spark, data_dir))

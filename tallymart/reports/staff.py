@@ -8,8 +8,8 @@ from tallymart.functions.numbers import amount_sum, as_amount, or_zero
 from tallymart.marts.lines import NO_SALESMAN, dated_lines, mart_lines
 from tallymart.marts.sales import salesmen
 from tallymart.operators.hierarchy import roll_up
-from tallymart.operators.joins import join_on_keys
-from tallymart.operators.ordered import RunningSum, scan_large_groups
+from tallymart.operators.lookups import look_up
+from tallymart.operators.ordered import Previous, RunningSum, scan_groups, scan_large_groups
 from tallymart.operators.periods import year_to_date
 from tallymart.sources.scratch import materialize
 from tallymart.sources.tables import Tables
@@ -33,7 +33,7 @@ def monthly_ranking(tables: Tables) -> DataFrame:
     ranks = levels.select("month", "amount", rank)
     ytd_amount = as_amount(year_to_date(F.sum("amount"), ["salesman_id"])).alias("ytd_amount")
     return (
-        join_on_keys(monthly, ranks, ["month", "amount"], "inner")
+        look_up(monthly, ranks, ["month", "amount"])
         .join(salesmen(tables), "salesman_id", "left")
         .select("salesman_id", order_month(), "salesman_name", "amount", ytd_amount, "sales_rank")
     )
@@ -56,3 +56,20 @@ def team_sales(tables: Tables) -> DataFrame:
         )
     )
     return roll_up(nodes).toDF("employee_id", "own_amount", "team_size", "team_amount")
+
+
+def handovers(headers: DataFrame) -> DataFrame:
+    """Each order that another salesman took than the customer's order before it.
+
+    Orders without a customer, a date or a salesman are passed over.
+    """
+    served = headers.dropna(subset=["customer_id", "order_date"]).where(
+        F.col("salesman_id") != NO_SALESMAN
+    )
+    earlier = {"from_salesman_id": Previous("salesman_id"), "last_served": Previous("order_date")}
+    return (
+        scan_groups(served, ["customer_id"], ["order_date", "order_id"], earlier)
+        .where(F.col("salesman_id") != F.col("from_salesman_id"))
+        .withColumnRenamed("salesman_id", "to_salesman_id")
+        .select("customer_id", "order_id", "order_date", "to_salesman_id", *earlier)
+    )

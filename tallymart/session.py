@@ -3,10 +3,11 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -17,6 +18,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -38,6 +41,12 @@ def parallelism(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's estimate of the table's size is within the session's broadcast limit."""
+    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put the earlier ones back."""
@@ -64,6 +73,7 @@ def run_side_by_side(
     """
     with ThreadPoolExecutor() as pool:
         started = {
-            item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
+            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
         }
     return {item: future.result() for item, future in started.items()}

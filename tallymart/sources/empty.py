@@ -6,6 +6,6 @@ from pyspark.sql.types import StructType
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """No rows under a schema or DDL text. Unlike ``createDataFrame``, it starts no Python worker."""
+    """No rows under a schema or DDL text. Unlike ``createDataFrame``, it needs no Python worker."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in fields])

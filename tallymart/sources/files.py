@@ -1,8 +1,11 @@
 """The few file-system calls that the DataFrame API lacks, on any storage that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -10,10 +13,18 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder is at ``path``."""
+def find_parquet(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet dataset at ``path``, or None if there is none. A damaged one is an error."""
     file_system, location = _resolve(spark, path)
-    return file_system.exists(location)
+    if not file_system.exists(location):
+        return None
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        # A write that was cut short leaves a folder without data files.
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return None
+        raise
 
 
 def list_folder(spark: SparkSession, path: str) -> list[str]:
@@ -29,3 +40,15 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a folder with a new random name in ``parent``, to last for the length of a block."""
+    path = make_temporary_folder(spark, parent)
+    try:
+        yield path
+    finally:
+        file_system, location = _resolve(spark, path)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)

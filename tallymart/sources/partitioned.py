@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from tallymart.operators.joins import join_on_keys
+from tallymart.operators.lookups import rows_with_keys, rows_without_keys
 from tallymart.sources.empty import empty_table
-from tallymart.sources.files import list_folder, path_exists
+from tallymart.sources.files import find_parquet, list_folder
 from tallymart.sources.partitioning import Partitioning, partitioning_of
 from tallymart.sources.scratch import scratch_folder
 
@@ -38,6 +38,10 @@ class PartitionedTable:
             raise ValueError(f"{self.path} is not partitioned, so it can only be rewritten whole")
         return rule
 
+    def exists(self) -> bool:
+        """Whether the table has been written."""
+        return find_parquet(self.spark, self.path) is not None
+
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """All rows, or those of the given partitions; other folders are not opened."""
         name = self.partitioning.name
@@ -66,7 +70,7 @@ class PartitionedTable:
 
     def create_if_absent(self, schema: StructType, partitioning: Partitioning) -> None:
         """Start an empty table with these columns, unless there is one."""
-        if not path_exists(self.spark, self.path):
+        if not self.exists():
             self._adopt(schema, partitioning)
             self._empty_partition(0)
 
@@ -90,7 +94,7 @@ class PartitionedTable:
         if partitions is None:
             partitions = self.partitions_of(keys)
         if partitions:
-            kept = join_on_keys(self.read(partitions), keys, keys.columns, "left_anti")
+            kept = rows_without_keys(self.read(partitions), keys)
             self.replace_partitions(partitions, kept.unionByName(rows.select(kept.columns)))
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
@@ -98,7 +102,7 @@ class PartitionedTable:
         keys = rows.select(*key)
         placed = rows.select(self.partitioning.column)
         if self.partitioning.column not in key:
-            earlier = join_on_keys(self.read(), keys, key, "left_semi")
+            earlier = rows_with_keys(self.read(), keys)
             placed = placed.union(earlier.select(self.partitioning.column))
         self.replace_keys(keys, rows, self.partitions_of(placed))
 

@@ -8,17 +8,19 @@ when the application ends.
 import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.session import run_side_by_side
-from tallymart.sources.files import make_temporary_folder
+from tallymart.sources.files import make_temporary_folder, temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], str] = {}
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,11 +36,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path that nothing has used yet; ``label`` only makes it easier to recognise."""
+    return f"{_block_folder.get() or _application_folder(spark)}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that a block makes as soon as it ends."""
+    with temporary_folder(spark, _application_folder(spark)) as folder:
+        outer = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(outer)
+
+
+def _application_folder(spark: SparkSession) -> str:
     parent = shared_folder(spark)
     owner = (spark.sparkContext.applicationId, parent)
     if owner not in _application_folders:
         _application_folders[owner] = make_temporary_folder(spark, parent)
-    return f"{_application_folders[owner]}/{label}-{uuid4().hex}"
+    return _application_folders[owner]
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -61,16 +78,3 @@ def materialize_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Materialize several independent tables side by side."""
     spark = next(iter(tables.values())).sparkSession
     return run_side_by_side(spark, lambda name: materialize(tables[name]), tables)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for the length of a block; lost parts are computed again.
-
-    This is for the batches of a stream, whose scratch tables would pile up while it runs.
-    """
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

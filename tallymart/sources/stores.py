@@ -3,12 +3,11 @@
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterable, Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.session import run_side_by_side
-from tallymart.sources.files import path_exists
+from tallymart.sources.files import find_parquet
 from tallymart.sources.partitioned import PartitionedTable
 from tallymart.sources.partitioning import Partitioning, partitioning_of
 from tallymart.sources.scratch import scratch_folder
@@ -90,15 +89,9 @@ class ParquetStore(TableStore):
         return f"{self._root}/{self._layout.format(table=self.stored_name(table))}"
 
     def find(self, table: str) -> DataFrame | None:
-        if not path_exists(self.spark, self.location(table)):
+        rows = find_parquet(self.spark, self.location(table))
+        if rows is None:
             return None
-        try:
-            rows = self.spark.read.parquet(self.location(table))
-        except AnalysisException as error:
-            # A write that was cut short leaves a folder without data files.
-            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-                return None
-            raise
         partitioning = partitioning_of(rows.columns)
         return rows.drop(partitioning.name) if partitioning else rows
 

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallymart.session import session_settings
-from tallymart.sources.scratch import scratch_folder
+from tallymart.sources.scratch import scratch_folder, short_lived_scratch
 
 DEFAULT_BATCH_BYTES = 64 * 2**30
 
@@ -37,10 +37,20 @@ def read_inbox(
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
+def for_each_batch(stream: DataFrame, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A writer that hands each batch and its id to ``store``, then clears its scratch tables."""
+
+    def store_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_scratch(batch.sparkSession):
+            store(batch, batch_id)
+
+    return stream.writeStream.foreachBatch(store_and_tidy_up)
+
+
 def start_stream(
     spark: SparkSession, job: DataStreamWriter, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Start or resume a job: at intervals such as ``"5 minutes"``, or else until it has caught up."""
+    """Start or resume a job: at intervals such as ``"5 minutes"``, or until it has caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     unset = {key: value for key, value in _STATE_SETTINGS.items() if not spark.conf.get(key, None)}
     with session_settings(spark, unset):

@@ -16,7 +16,8 @@ from tallymart.monitoring.events import is_error_event
 from tallymart.operators.changes import DELETE, INSERT, UPDATE
 from tallymart.sources.partitioned import PartitionedTable
 from tallymart.sources.partitioning import ByDays, Partitioning
-from tallymart.sources.scratch import cached
+from tallymart.sources.scratch import materialize
+from tallymart.streaming.inbox import for_each_batch
 
 _DAYS_PER_PARTITION = 7
 
@@ -85,8 +86,7 @@ def _upsert_into(
     target: PartitionedTable, totals: DataFrame, key: Sequence[str], partitioning: Partitioning
 ) -> DataStreamWriter:
     def upsert(batch: DataFrame, _batch_id: int) -> None:
-        with cached(batch) as changed:
-            target.upsert(changed, key)
+        target.upsert(materialize(batch), key)
 
     target.create_if_absent(totals.schema, partitioning)
-    return totals.writeStream.outputMode("update").foreachBatch(upsert)
+    return for_each_batch(totals, upsert).outputMode("update")

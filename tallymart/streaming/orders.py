@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallymart.marts.lines import combine_orders
 from tallymart.operators.changes import is_delete, latest_changes
-from tallymart.operators.joins import join_on_keys
+from tallymart.operators.lookups import look_up
 from tallymart.sources.partitioned import PartitionedTable
 from tallymart.sources.partitioning import ByIdRange
 from tallymart.sources.schemas import HEADER_VALUES, LINE_KEY
-from tallymart.sources.scratch import cached
+from tallymart.sources.scratch import materialize
+from tallymart.streaming.inbox import for_each_batch
 
 
 def land_order_streams(
@@ -28,31 +28,33 @@ def land_order_streams(
     landed.create_if_absent(arrivals.withColumn("batch_id", _as_long(0)).schema, partitioning)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.withColumn("batch_id", _as_long(batch_id))) as arrived:
-            orders = arrived.select("order_id").distinct()
-            partitions = landed.partitions_of(arrived)
-            stored = join_on_keys(landed.read(partitions), orders, ["order_id"], "left_semi")
-            landed.replace_keys(orders, _combine_anew(stored, arrived, batch_id), partitions)
+        arrived = materialize(batch.withColumn("batch_id", _as_long(batch_id)))
+        partitions = landed.partitions_of(arrived)
+        merged = _with_arrivals(landed.read(partitions), arrived, batch_id)
+        landed.replace_partitions(partitions, merged)
 
-    return arrivals.writeStream.foreachBatch(merge)
+    return for_each_batch(arrivals, merge)
 
 
-def _combine_anew(stored: DataFrame, arrived: DataFrame, batch_id: int) -> DataFrame:
-    """The order rows of the orders in a batch, from their stored rows and their new arrivals."""
+def _with_arrivals(stored: DataFrame, arrived: DataFrame, batch_id: int) -> DataFrame:
+    """The stored order rows plus a batch, in which headers and lines have found each other."""
+    is_line = F.col("item_id").isNotNull()
     # An order has one header, so its rows hold either that header's values or nulls.
-    headers = (
+    header = F.struct([F.max(column).alias(column) for column in HEADER_VALUES])
+    is_due = F.bool_or(is_line) & (F.max("batch_id") == batch_id)
+    orders = (
         stored.unionByName(arrived)
         .groupBy("order_id")
-        .agg(*(F.max(column).alias(column) for column in HEADER_VALUES))
+        .agg(header.alias("header"), is_due.alias("is_due"))
+        .where("is_due")
     )
-    # Lines that an interrupted attempt at this batch has stored are dropped and added again.
-    lines = (
-        stored.where(F.col("batch_id") < batch_id)
-        .unionByName(arrived)
-        .where(F.col("item_id").isNotNull())
-        .drop(*HEADER_VALUES)
+    # Rows that an interrupted attempt at this batch has stored are dropped and added again.
+    rows = stored.where(F.col("batch_id") < batch_id).unionByName(arrived)
+    return (
+        look_up(rows, orders, "order_id")
+        .where(is_line | F.col("header").isNull())
+        .withColumns({name: F.coalesce(name, f"header.{name}") for name in HEADER_VALUES})
     )
-    return combine_orders(headers, lines)
 
 
 def landed_rows(landed: PartitionedTable) -> DataFrame:
@@ -75,17 +77,17 @@ def follow_line_changes(changes: DataFrame, target: PartitionedTable) -> DataStr
     is_newer = F.col("last_change_id").isNull() | (F.col("change_id") > F.col("last_change_id"))
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        with cached(latest_changes(batch, LINE_KEY)) as latest:
-            partitions = target.partitions_of(latest)
-            applied = target.read(partitions).select(*LINE_KEY, "last_change_id").dropna()
-            newer = (
-                latest.join(applied, list(LINE_KEY), "left")
-                .where(is_newer)
-                .withColumns({"last_change_id": F.col("change_id"), "is_deleted": is_delete()})
-            )
-            target.replace_keys(newer.select(*LINE_KEY), newer, partitions)
-
-    return changes.writeStream.foreachBatch(merge)
+        latest = materialize(latest_changes(batch, LINE_KEY))
+        partitions = target.partitions_of(latest)
+        applied = target.read(partitions).select(*LINE_KEY, "last_change_id").dropna()
+        newer = materialize(
+            latest.join(applied, list(LINE_KEY), "left")
+            .where(is_newer)
+            .withColumns({"last_change_id": F.col("change_id"), "is_deleted": is_delete()})
+        )
+        target.replace_keys(newer.select(*LINE_KEY), newer)
+
+    return for_each_batch(changes, merge)
 
 
 def current_lines(target: PartitionedTable) -> DataFrame:

@@ -34,7 +34,7 @@ def stream_sales_joined(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich arriving order lines with header, names and category, and append them to a table."""
     tables, path = DataFolder(spark, data_dir), scratch_folder(spark, "sales")
     backfill(partial(sales.append_sales, tables=tables, path=path), tables["order_items"])
-    return spark.read.parquet(path)
+    return sales.appended_sales(spark, path)
 
 
 def stream_monthly_amounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,26 +2,44 @@
 
 from collections import ChainMap
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from tallymart.functions.months import order_month
-from tallymart.functions.numbers import as_amount
+from tallymart.functions.numbers import AMOUNT_TYPE, as_amount
 from tallymart.marts.lines import dated_lines
 from tallymart.marts.monthly import MONTHLY_KEY, MONTHLY_MART_PARTITIONING, SERIES, monthly_amounts
 from tallymart.marts.sales import traceable_sales
+from tallymart.operators.joins import join_on_keys
 from tallymart.sources.partitioned import PartitionedTable
-from tallymart.sources.scratch import cached
+from tallymart.sources.scratch import materialize
 from tallymart.sources.tables import Tables
+from tallymart.streaming.inbox import for_each_batch
+
+_TOTALS_SCHEMA = f"""
+    customer_id bigint, salesman_id bigint, product_id bigint, order_month string,
+    line_count bigint, curr_mm_amount {AMOUNT_TYPE}, batch_id bigint
+"""
 
 
 def append_sales(lines: DataFrame, tables: Tables, path: str) -> DataStreamWriter:
     """Enrich arriving lines and append them to the Parquet table at ``path``.
 
-    The job has no state, and the file sink's own log makes each batch count exactly once.
+    Each batch fills a partition of its own, so one that is repeated replaces its first attempt.
     """
-    return traceable_sales(lines, tables).writeStream.format("parquet").option("path", path)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        sales = traceable_sales(batch, _cut_down_to(batch, tables))
+        sales.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    return for_each_batch(lines, append)
+
+
+def appended_sales(spark: SparkSession, path: str) -> DataFrame:
+    """The sales that :func:`append_sales` has stored."""
+    return spark.read.parquet(path).drop("batch_id")
 
 
 def keep_monthly_amounts(
@@ -33,42 +51,52 @@ def keep_monthly_amounts(
     Each remembers the last batch added to it, which keeps a repeated batch from counting twice.
     """
 
-    def sums(new_lines: DataFrame, batch_id: int) -> DataFrame:
-        amounts = monthly_amounts(dated_lines(ChainMap({"order_items": new_lines}, tables)))
-        batch = F.lit(batch_id).cast("bigint").alias("batch_id")
-        return amounts.select(*SERIES, order_month(), "line_count", "curr_mm_amount", batch)
-
     def merge(batch: DataFrame, batch_id: int) -> None:
-        with cached(sums(batch, batch_id)) as arrived:
-            months = totals.partitions_of(arrived)
-            totals.replace_partitions(months, _add_once(totals.read(months), arrived, batch_id))
+        arrived = materialize(
+            monthly_amounts(dated_lines(_cut_down_to(batch, tables)))
+            .select(*SERIES, order_month(), "line_count", "curr_mm_amount")
+            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        )
+        months = totals.partitions_of(arrived)
+        totals.replace_partitions(months, _add_once(totals.read(months), arrived, batch_id))
 
-    totals.create_if_absent(sums(lines, 0).schema, MONTHLY_MART_PARTITIONING)
-    return lines.writeStream.foreachBatch(merge)
+    totals.create_if_absent(StructType.fromDDL(_TOTALS_SCHEMA), MONTHLY_MART_PARTITIONING)
+    return for_each_batch(lines, merge)
 
 
-def _add_once(stored: DataFrame, arrived: DataFrame, batch_id: int) -> DataFrame:
-    """The stored totals plus a batch's own, except for those that already include the batch."""
-    is_added = F.col("is_stored") & (F.col("batch_id") >= batch_id)
+def monthly_totals(totals: PartitionedTable) -> DataFrame:
+    """The totals that :func:`keep_monthly_amounts` keeps."""
+    return totals.read().drop("batch_id")
+
 
-    def total(column: str) -> Column:
-        unchanged = F.sum(F.when(is_added, F.col(column)))
-        return F.when(F.bool_or(is_added), unchanged).otherwise(F.sum(column))
+def _cut_down_to(lines: DataFrame, tables: Tables) -> Tables:
+    """The tables with only a batch's lines, and the orders, customers and products that they name.
 
+    A join of the stream itself would shuffle these large tables whole for every small batch.
+    """
+
+    def named_in(rows: DataFrame, table: str, key: str) -> DataFrame:
+        return tables[table].join(rows.select(key).distinct(), key, "left_semi")
+
+    headers = materialize(named_in(lines, "order_headers", "order_id"))
+    needed = {
+        "order_items": lines,
+        "order_headers": headers,
+        "customers": named_in(headers, "customers", "customer_id"),
+        "products": named_in(lines, "products", "product_id"),
+    }
+    return ChainMap(needed, tables)
+
+
+def _add_once(stored: DataFrame, arrived: DataFrame, batch_id: int) -> DataFrame:
+    """The stored totals plus a batch's own, except for those that already include the batch."""
+    already_added = stored.where(F.col("batch_id") >= batch_id)
     return (
-        stored.withColumn("is_stored", F.lit(True))
-        .unionByName(arrived.withColumn("is_stored", F.lit(False)))
-        # Each side has a key once, so there is nothing to combine before the shuffle.
-        .repartition(*MONTHLY_KEY)
+        stored.unionByName(join_on_keys(arrived, already_added, MONTHLY_KEY, "left_anti"))
         .groupBy(*MONTHLY_KEY)
         .agg(
-            total("line_count").alias("line_count"),
-            as_amount(total("curr_mm_amount")).alias("curr_mm_amount"),
+            F.sum("line_count").alias("line_count"),
+            as_amount(F.sum("curr_mm_amount")).alias("curr_mm_amount"),
             F.max("batch_id").alias("batch_id"),
         )
     )
-
-
-def monthly_totals(totals: PartitionedTable) -> DataFrame:
-    """The totals that :func:`keep_monthly_amounts` keeps."""
-    return totals.read().drop("batch_id")

@@ -121,7 +121,9 @@ def _orders(random):
     return {
         "order_headers": headers,
         "order_items": _shuffled_with_repeats(random, lines),
-        "order_header_changes": feed([header(pick(ORDER_IDS[::3])) for _ in range(500)] + hot_changes),
+        "order_header_changes": feed(
+            [header(pick(ORDER_IDS[::3])) for _ in range(500)] + hot_changes
+        ),
         "order_item_changes": feed([line(pick(ORDER_IDS[::5])) for _ in range(500)]),
     }
 
@@ -155,7 +157,8 @@ def _collections(random):
 
     def uuid():
         text = f"{random.randrange(60):08x}-abcd-4000-8000-00000000000f"
-        return pick([text] * 6 + [text.upper(), None, text[:-1], text + "\n", text.replace("-", "")])
+        odd = [text.upper(), None, text[:-1], text + "\n", text.replace("-", "")]
+        return pick([text] * 6 + odd)
 
     entries = [
         (id_, uuid(), pick([*NAMES, *map(str, range(50))]), pick(METADATA))

@@ -27,7 +27,7 @@ def connect(data_dir, **results):
 
 
 def assert_matches_sql(result, sql, data_dir):
-    """The same columns, types and rows in any order. Only doubles may differ, in the last digits."""
+    """The same columns, types and rows in any order. Doubles may differ in their last digits."""
     database = connect(data_dir, actual=result)
     database.execute(f"CREATE TABLE expected AS {sql}")
 

@@ -1,25 +1,34 @@
 """The command line, on the shop's tables."""
 
 from collections import Counter
+from datetime import UTC, datetime
 
 import pytest
 
 from tallymart import catalog
-from tallymart.cli import jdbc_options, main
+from tallymart.cli import main
+from tallymart.cli.load import jdbc_options
 from tallymart.marts.sales import SALES_MART
 from tallymart.plans.run_log import RUN_LOG
 from tallymart.sources.jdbc import JdbcStore
 from tallymart.sources.stores import ParquetStore
-from tests.support.frames import bag, write_data_folder
+from tests.support.frames import bag, frame, write_data_folder
 from tests.support.shop import SHOP, SHOP_MART, change
 
 pytestmark = pytest.mark.usefixtures("spark")
 
+TABLES = SHOP | {
+    "order_header_changes": [change(1, "D", 5)],
+    "order_item_changes": [change(1, "D", 3, 1)],
+    "customers_next": [(10, "Renamed", 1), (12, "New", 1)],
+    "run_events": [(1, "run", "job", "total_end", datetime(2026, 1, 1, tzinfo=UTC))],
+    "collection_entries": [(1, "00000000-0000-0000-0000-000000000000", "a"), (2, None, "b")],
+}
+
 
 @pytest.fixture
 def data_dir(tmp_path):
-    later = {"order_item_changes": [change(1, "D", 3, 1)], "customers_next": [(10, "Renamed", 1)]}
-    return write_data_folder(tmp_path / "data", SHOP | later)
+    return write_data_folder(tmp_path / "data", TABLES)
 
 
 def test_load_and_then_maintain_a_mart(spark, data_dir, tmp_path, new_database, capsys):
@@ -28,16 +37,57 @@ def test_load_and_then_maintain_a_mart(spark, data_dir, tmp_path, new_database,
     main(["load", f"--source={data_dir}", *folders, f"--log={log['url']}", "--mart-by-month"])
     assert bag(mart.read(SALES_MART)) == Counter(SHOP_MART)
     assert capsys.readouterr().out.strip() == JdbcStore(spark, log).read(RUN_LOG).first().job_run_id
+    main(["verify", f"--source={data_dir}", *folders])
 
-    stored_mart = [f"--mart={tmp_path}/mart", f"--data={data_dir}"]
-    main(["refresh-mart", *stored_mart])
+    stored_mart = [f"--target={tmp_path}/mart", f"--data={data_dir}"]
+    main(["update", "sales-mart", *stored_mart])
     assert mart.count(SALES_MART) == 6
-    main(["reload-months", *stored_mart, "--first-month=201612"])
+    with pytest.raises(SystemExit, match="do not match"):
+        main(["verify", f"--source={data_dir}", *folders])
+    main(["update", "open-months", *stored_mart, "--first-month=201612"])
     assert mart.count(SALES_MART) == 7
-    main(["rename-customers", *stored_mart])
+    main(["update", "customer-names", *stored_mart])
     assert bag(mart.read(SALES_MART), "customer_name") == {("Renamed",): 4, (None,): 3}
 
 
+@pytest.mark.parametrize(
+    ("job", "folder", "row_counts"),
+    [
+        ("order-lines", "order_items", {"store": 10, "update": 9}),
+        ("landed-orders", "order_items/SUCCESS", {"store": 11, "update": 10}),
+        ("customers", "customers", {"store": 2, "update": 3}),
+        ("sales-mart", "dm_sales", {"store": 7}),
+        ("monthly-mart", "dm_sales_monthly", {"store": 3, "update": 2}),
+        ("run-log", "etl_job_log", {"update": 1}),
+        ("collections", "collections", {"update": 1}),
+    ],
+)
+def test_storing_and_updating_a_table(spark, data_dir, tmp_path, job, folder, row_counts):
+    for command, row_count in row_counts.items():
+        main([command, job, f"--target={tmp_path}", f"--data={data_dir}"])
+        assert spark.read.parquet(f"{tmp_path}/{folder}").count() == row_count
+
+
+@pytest.mark.parametrize(
+    ("job", "arriving", "row_count"),
+    [
+        ("landed-orders --expected-lines=10", ["order_headers", "order_items"], 11),
+        ("order-lines --data={data_dir}", ["order_item_changes"], 10),
+        ("sales --data={data_dir}", ["order_items"], 7),
+        ("monthly-amounts --data={data_dir}", ["order_items"], 3),
+        ("change-counters", ["order_item_changes"], 1),
+        ("run-status", ["run_events"], 1),
+    ],
+)
+def test_a_stream_catches_up_with_its_inbox(spark, data_dir, tmp_path, job, arriving, row_count):
+    for table in arriving:
+        frame(spark, table, TABLES[table]).write.parquet(f"{tmp_path}/inbox/{table}")
+    folders = [f"--{role}={tmp_path}/{role}" for role in ("inbox", "table", "checkpoint")]
+    main(["stream", *job.format(data_dir=data_dir).split(), *folders])
+    assert (tmp_path / "checkpoint" / "commits" / "0").exists()
+    assert spark.read.parquet(f"{tmp_path}/table").count() == row_count
+
+
 def test_a_query_takes_typed_parameters_and_writes_its_result(spark, data_dir, tmp_path):
     query = ["query", "customer_next_products", f"--data={data_dir}", f"--output={tmp_path}/out"]
     with pytest.raises(SystemExit, match="unknown parameters"):

@@ -50,7 +50,8 @@ def test_an_existing_table_keeps_its_rows_and_their_keys(spark, tmp_path):
         outcomes = load_collections(store, frame(spark, "collection_entries", entries))
         return [row.outcome for row in outcomes.orderBy("entry_id").collect()]
 
-    assert load((5, a, "first", '{"n": 1, "n": [2]}'), (6, b, "first", None)) == ["stored", "name_taken"]
+    first = load((5, a, "first", '{"n": 1, "n": [2]}'), (6, b, "first", None))
+    assert first == ["stored", "name_taken"]
     again = load((1, a.upper(), "other", None), (2, c, "first", None), (3, b, "other", None))
     assert again == ["uuid_taken", "name_taken", "stored"]
 

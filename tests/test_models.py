@@ -45,7 +45,8 @@ def test_a_products_own_label_has_no_say_in_its_prediction(spark):
 def test_without_text_the_commonest_category_wins_and_without_labels_none(spark):
     labelled = [(1, "bolt", None, 1), (2, "nut", None, 2), (3, "nut", None, 2)]
     assert predicted_categories(spark, [*labelled, (9, None, None, None)])[9][0] == 2
-    assert predicted_categories(spark, [labelled[0], (9, "x", None, 404)]) == {1: (None, 0), 9: (1, 1)}
+    with_one_label = predicted_categories(spark, [labelled[0], (9, "x", None, 404)])
+    assert with_one_label == {1: (None, 0), 9: (1, 1)}
 
 
 def area_under_curve(scores, outcomes):

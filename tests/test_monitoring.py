@@ -42,7 +42,8 @@ def test_texts_fall_into_the_same_cause_exactly_when_they_have_one(spark):
         for n, text in enumerate(texts)
     ]
     succeeded = {"job_name": "fine", "job_run_id": "fine"}
-    assigned = bag(assign_causes(frame(spark, RUN_LOG, [*runs, *runs, succeeded])), "job_name", "cause")
+    log = frame(spark, RUN_LOG, [*runs, *runs, succeeded])
+    assigned = bag(assign_causes(log), "job_name", "cause")
     assert assigned.total() == len(runs)
     assert len(assigned) == len({cause for _, cause in assigned}) == len(TEXTS_BY_CAUSE)
 
@@ -50,7 +51,8 @@ def test_texts_fall_into_the_same_cause_exactly_when_they_have_one(spark):
 def test_a_few_causes_account_for_every_failed_run(spark, sample_data):
     causes = error_cause_groups(spark, sample_data).collect()
     failed = "SELECT count(DISTINCT job_run_id) FROM etl_job_log WHERE error_id IS NOT NULL"
-    assert (sum(cause.failed_runs for cause in causes),) == connect(sample_data).execute(failed).fetchone()
+    (failed_runs,) = connect(sample_data).execute(failed).fetchone()
+    assert sum(cause.failed_runs for cause in causes) == failed_runs
     assert 3 <= len(causes) <= 12
 
 

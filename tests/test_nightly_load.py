@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymart.marts.sales import SALES_MART
+from tallymart.monitoring.events import ended_runs
 from tallymart.plans import run_log
 from tallymart.plans.nightly import Locations, run_nightly_load
-from tallymart.plans.run_log import RUN_LOG, RunRecord, StepFailedError
+from tallymart.plans.run_log import RUN_EVENTS, RUN_LOG, RunRecord, StepFailedError
 from tallymart.plans.stages import load_landing_zone, load_warehouse, overwrite_tables
+from tallymart.plans.verification import verify_load
 from tallymart.sources.jdbc import JdbcStore
 from tallymart.sources.schemas import RUN_LOG_SCHEMA, WAREHOUSE_TABLES
 from tallymart.sources.stores import MissingTableError, ParquetStore
@@ -44,7 +46,8 @@ def test_a_run_builds_the_mart_and_logs_itself(at, tmp_path):
     assert at.log.read(RUN_LOG).schema == StructType.fromDDL(RUN_LOG_SCHEMA)
     assert run[:4] == ("sales-mart", str(UUID(run_id)), None, "DW_MASTER_ETL")
     assert run[16:] == (None, None, None, None, "dm_sales", 28, 23, 0, 0, 7, 0, 0, 7)
-    marks = [run[f"{stage}_{edge}_time"] for stage in ("s3", "dw", "dm") for edge in ("start", "end")]
+    stages = ("s3", "dw", "dm")
+    marks = [run[f"{stage}_{edge}_time"] for stage in stages for edge in ("start", "end")]
     marks = [run.total_start_time, *marks, run.total_end_time]
     assert marks == sorted(marks)
     for stage in run_log.STAGES:
@@ -63,8 +66,8 @@ def test_the_next_night_leaves_nothing_of_the_earlier_load(at, tmp_path):
 def test_databases_can_be_source_warehouse_mart_and_log(spark, at, new_database):
     """The source has upper-case columns and its own name for the headers."""
     source = JdbcStore(spark, new_database(), slices=2, table_names={"order_headers": "orders"})
-    tables = frames(spark, SHOP).items()
-    overwrite_tables(source, {name: rows.toDF(*map(str.upper, rows.columns)) for name, rows in tables})
+    for name, rows in frames(spark, SHOP).items():
+        source.overwrite(name, rows.toDF(*map(str.upper, rows.columns)))
     target = JdbcStore(spark, new_database(), slices=1)
     at = at._replace(source=source, warehouse=target, mart=target, log=target)
     run_nightly_load(at, "from-database")
@@ -82,7 +85,9 @@ def test_databases_can_be_source_warehouse_mart_and_log(spark, at, new_database)
         ("mart", run_log.MART, ["s3", "dw", "dm"], ["s3", "dw"], {"landing", "warehouse"}),
     ],
 )
-def test_a_failed_step_is_logged_and_raised(spark, at, tmp_path, role, step, started, ended, written):
+def test_a_failed_step_is_logged_and_raised(
+    spark, at, tmp_path, role, step, started, ended, written
+):
     (tmp_path / "not-a-folder").touch()
     with pytest.raises(StepFailedError, match="not-a-folder") as raised:
         run_nightly_load(at._replace(**{role: ParquetStore(spark, f"{tmp_path}/not-a-folder")}))
@@ -92,7 +97,8 @@ def test_a_failed_step_is_logged_and_raised(spark, at, tmp_path, role, step, sta
     assert run.error_desc.startswith(step.activity) and run.error_time >= run.total_start_time
     assert [s for s in run_log.STAGES if run[f"{s}_start_time"]] == ["total", *started]
     assert [s for s in run_log.STAGES if run[f"{s}_end_time"] or run[f"{s}_elapsed_time"]] == ended
-    assert {name for name in ("landing", "warehouse", "mart") if (tmp_path / name).exists()} == written
+    layers = ("landing", "warehouse", "mart")
+    assert {layer for layer in layers if (tmp_path / layer).exists()} == written
 
 
 class BreakingWarehouse(ParquetStore):
@@ -114,6 +120,30 @@ def test_a_restart_repairs_a_half_loaded_warehouse(spark, at, tmp_path):
     assert (failed.seq, finished.seq) == (30, None) and failed.job_run_id != finished.job_run_id
 
 
+def test_a_restart_can_leave_out_finished_stages_and_marks_tell_the_same_as_the_log(
+    spark, at, tmp_path
+):
+    progress = ParquetStore(spark, f"{tmp_path}/progress")
+    breaking = at._replace(warehouse=BreakingWarehouse(spark, f"{tmp_path}/warehouse"))
+    with pytest.raises(StepFailedError):
+        run_nightly_load(breaking, progress=progress)
+    without_source = at._replace(source=ParquetStore(spark, f"{tmp_path}/gone"))
+    run_nightly_load(without_source, stages=["dm", "dw"], progress=progress)
+    assert bag(at.mart.read(SALES_MART)) == Counter(SHOP_MART)
+
+    log = at.log.read(RUN_LOG)
+    but_counters = [column for column in log.columns if not column.endswith("_cnt")]
+    assert bag(ended_runs(progress.read(RUN_EVENTS)), *but_counters) == bag(log, *but_counters)
+
+
+def test_a_mark_that_cannot_be_written_fails_no_run(spark, tmp_path, caplog):
+    (tmp_path / "not-a-folder").touch()
+    run = RunRecord("unwatched", progress=ParquetStore(spark, f"{tmp_path}/not-a-folder"))
+    with run.timed("total"):
+        pass
+    assert run.log_row(spark).first().total_end_time and "lost mark total_end" in caplog.text
+
+
 def test_an_unwritable_log_hides_neither_the_first_error_nor_shows_a_password(spark, at):
     # The password is made up for the test.
     password = "-".join(["made", "up"])
@@ -146,3 +176,24 @@ def test_a_counter_beyond_32_bits_moves_to_the_info_column(spark):
     row = run.log_row(spark).first()
     assert (row.ingest_cnt, row.insert_cnt) == (None, 2**31 - 1)
     assert json.loads(row.job_exec_info) == {"ingest_cnt": 2**31}
+
+
+def test_verification_finds_exactly_the_tables_that_were_tampered_with(spark, at, tmp_path):
+    run_nightly_load(at)
+    tables = frames(spark, SHOP)
+    # Made up for the test: faults that leave the number of rows as it was.
+    shifted = {
+        "first_name": F.coalesce("first_name", "last_name"),
+        "last_name": F.when(F.col("first_name").isNotNull(), F.col("last_name")),
+    }
+    at.landing.overwrite("employees", tables["employees"].withColumns(shifted))
+    at.warehouse.overwrite("products", tables["products"].drop("description"))
+    widened = F.col("credit_limit").cast("decimal(20,4)").alias("CREDIT_LIMIT")
+    at.warehouse.overwrite("customers", tables["customers"].select(widened, "name", "customer_id"))
+
+    results = verify_load(at._replace(mart=ParquetStore(spark, f"{tmp_path}/elsewhere")))
+    assert set(bag(results.where(~F.col("is_equal")))) == {
+        ("landing", "employees", 3, 3, False),
+        ("warehouse", "products", 4, 4, False),
+        ("mart", "dm_sales", 7, 0, False),
+    }

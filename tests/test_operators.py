@@ -21,6 +21,7 @@ from tallymart.operators.ordered import (
     scan_groups,
     scan_large_groups,
 )
+from tallymart.sources.scratch import materialize
 from tests.support.frames import bag, frame
 from tests.support.shop import change
 
@@ -55,6 +56,14 @@ def test_ordered_scan_with_hot_groups_copies_and_long_stretches_of_nulls(spark,
     assert bag(scan(table, ["key"], ["place", "value"], MEASURES)) == Counter(scan_by_hand(rows))
 
 
+def test_even_a_group_of_identical_rows_is_spread_over_the_tasks(spark):
+    copies = spark.range(0, 80_000, numPartitions=16).select(F.lit(1), F.lit(2))
+    scanned = scan_groups(materialize(copies.toDF("key", "value")), ["key"], ["value"], MEASURES)
+    rows = bag(scanned, F.spark_partition_id(), "so_far")
+    assert sorted(so_far for _, so_far in rows.elements()) == list(range(2, 160_001, 2))
+    assert max(Counter(task for task, _ in rows).values()) <= 40_000
+
+
 def test_only_groups_beyond_a_fair_share_are_hot(spark):
     rows = spark.range(90_000)
     assert hot_group_condition(rows.select((F.col("id") % 30).alias("key")), ["key"]) is None
@@ -100,7 +109,8 @@ def test_frequent_pairs_with_small_large_and_set_aside_baskets(spark, min_basket
     alone = Counter(item for items in baskets for item in set(items))
     both = Counter(pair for items in baskets for pair in combinations(sorted(set(items)), 2))
 
-    pairs = frequent_pairs(frame(spark, "basket bigint, item bigint", rows), min_baskets, tile_size=4)
+    table = frame(spark, "basket bigint, item bigint", rows)
+    pairs = frequent_pairs(table, min_baskets, tile_size=4)
     assert bag(pairs.drop("lift")) == Counter(
         (a, b, n, alone[a], alone[b]) for (a, b), n in both.items() if n >= min_baskets
     )
@@ -125,7 +135,9 @@ def admit_by_hand(offers):
     [
         pytest.param(lambda n, _: (n // 2, (n + 1) // 2), 5000, 2000, id="one long chain"),
         pytest.param(lambda n, _: (n, 0 if n % 3 else n), 300, 50, id="one hot value"),
-        pytest.param(lambda _, r: (r.randrange(150), r.randrange(150)), 900, 60, id="dense clashes"),
+        pytest.param(
+            lambda _, r: (r.randrange(150), r.randrange(150)), 900, 60, id="dense clashes"
+        ),
     ],
 )
 def test_admission_equals_offering_rows_one_by_one(spark, keys_of, count, block_rows):

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from tallymart.session import run_side_by_side, session_settings
 from tallymart.sources.partitioned import PartitionedTable
 from tallymart.sources.partitioning import ByDays, ByIdRange, ByMonth, partitioning_of
-from tallymart.sources.scratch import materialize, shared_folder
+from tallymart.sources.scratch import (
+    materialize,
+    materialize_all,
+    shared_folder,
+    short_lived_scratch,
+)
 from tallymart.sources.stores import MissingTableError, ParquetStore, extract_tables
 from tests.support.frames import bag, data_files, frame
 
@@ -71,7 +76,8 @@ def test_sparse_ids_make_no_more_partitions_than_asked_for(spark):
 
 def test_replacing_partitions_fills_adds_and_empties_only_those(spark, by_month, tmp_path):
     before = data_files(tmp_path)
-    by_month.replace_partitions({202502, 202503}, frame(spark, SCHEMA, [(5, "202502"), (6, "202504")]))
+    newer = frame(spark, SCHEMA, [(5, "202502"), (6, "202504")])
+    by_month.replace_partitions({202502, 202503}, newer)
     assert set(bag(by_month.read())) == {(1, "202501"), (4, None), (5, "202502"), (6, "202504")}
     untouched = {path.parent.name for path in before & data_files(tmp_path)}
     assert untouched == {"month__month=202501", "month__month=0"}
@@ -102,6 +108,18 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert files and all(Path(file.removeprefix("file:")).is_relative_to(shared) for file in files)
 
 
+def test_a_block_removes_its_own_scratch_tables_and_no_others(spark):
+    def is_stored(table):
+        return all(Path(file.removeprefix("file:")).exists() for file in table.inputFiles())
+
+    earlier = materialize(spark.range(3))
+    with short_lived_scratch(spark):
+        own = [materialize(earlier), *materialize_all({"in a thread": earlier}).values()]
+        assert all(map(is_stored, own))
+    assert not any(map(is_stored, own))
+    assert is_stored(earlier) and is_stored(materialize(earlier))
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

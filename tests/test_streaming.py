@@ -45,7 +45,8 @@ def deliver(spark, tmp_path):
 
 
 def test_headers_and_lines_complete_each_other_whichever_comes_first(deliver, target):
-    job = partial(orders.land_order_streams, landed=target, partitioning=ByIdRange("order_id", 1, 2))
+    by_order = ByIdRange("order_id", 1, 2)
+    job = partial(orders.land_order_streams, landed=target, partitioning=by_order)
     day, line, nothing = datetime(2025, 1, 1), (1, 500, 2, 3), (None, None, None)
 
     deliver(job, order_headers=[(1, 10, 7, day), (3, *nothing)], order_items=[(2, *line)] * 2)
@@ -82,7 +83,8 @@ def test_enriched_lines_are_appended_exactly_once(spark, deliver, tmp_path):
     job = partial(sales.append_sales, tables=tables, path=path)
     deliver(job, order_items=SHOP["order_items"][:4])
     deliver(job, order_items=SHOP["order_items"][4:])
-    assert bag(spark.read.parquet(path)) == bag(traceable_sales(tables["order_items"], tables))
+    all_at_once = traceable_sales(tables["order_items"], tables)
+    assert bag(sales.appended_sales(spark, path)) == bag(all_at_once)
 
 
 def test_monthly_totals_count_each_batch_once(spark, deliver, target):

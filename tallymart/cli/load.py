@@ -11,7 +11,7 @@ from tallymart.plans.run_log import LOAD_STAGES
 from tallymart.plans.stages import landing_zone
 from tallymart.plans.verification import verify_load
 from tallymart.session import build_session
-from tallymart.sources.jdbc import JdbcStore
+from tallymart.sources.jdbc import TIMESTAMPS_AS_INSTANTS, JdbcStore
 from tallymart.sources.stores import ParquetStore, TableStore
 from tallymart.sources.tables import DATA_FOLDER_LAYOUT
 
@@ -84,5 +84,5 @@ def _locations(arguments: Namespace) -> Locations:
         landing=landing_zone(spark, arguments.landing),
         warehouse=store("warehouse"),
         mart=store("mart", partitioning=by_month),
-        log=store(log_role, extra_options={"prefertimestampntz": "false"}),
+        log=store(log_role, extra_options=TIMESTAMPS_AS_INSTANTS),
     )

@@ -32,20 +32,22 @@ def find_anomalies(tables: Tables, threshold: float = 4.0) -> DataFrame:
     """Every judged month with its expected amount, its ``deviation`` in sigmas and a flag.
 
     A month beyond ``threshold`` gets a ``likely_cause``: ``mistyped_line`` if one line explains
-    most of the gap, else ``extra_rows`` or ``missing_rows``.
+    most of the gap, else ``extra_rows`` or ``missing_rows``. In a series of few lines, a low month
+    or one in which returns outweigh sales is nothing special, so only an outsized amount counts.
     """
     monthly = materialize(_monthly_series(tables))
     first, last = _trading_period(monthly)
     fitted = _fit(_with_quiet_months(monthly.where(F.col("month").between(first, last)), last))
 
-    expected = F.exp("fitted")
-    deviation = (F.log(F.greatest("amount", F.lit(0.01))) - F.col("fitted")) / F.col("noise")
+    expected, is_steady = F.exp("fitted"), F.col("is_steady")
+    size = F.when(is_steady, F.col("amount")).otherwise(F.abs("amount"))
+    deviation = (F.log(F.greatest(size, F.lit(0.01))) - F.col("fitted")) / F.col("noise")
     is_explained = F.try_divide("largest_line", F.col("amount") - expected) > 0.5
     cause = F.when(
-        F.abs(deviation) >= threshold,
+        (deviation >= threshold) | (is_steady & (deviation <= -threshold)),
         F.when(is_explained, "mistyped_line")
         .when(deviation > 0, "extra_rows")
-        .when(F.col("is_steady"), "missing_rows"),
+        .otherwise("missing_rows"),
     )
     return fitted.select(
         *_SERIES,

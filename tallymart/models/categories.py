@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.numbers import or_zero
 from tallymart.operators.lookups import look_up
-from tallymart.session import parallelism
+from tallymart.sizing import tasks_for
 from tallymart.sources.scratch import materialize, materialize_and_count
 from tallymart.sources.tables import Tables
 
@@ -62,7 +62,7 @@ def _with_features(tables: Tables) -> DataFrame:
     return (
         look_up(tables["products"], known, "category_id")
         # Text costs far more work per stored byte than the size of a file split allows for.
-        .repartition(parallelism(known.sparkSession), "product_id")
+        .repartition(tasks_for(tables["products"]), "product_id")
         .select("product_id", "category_id", "label", features.alias("features"))
     )
 

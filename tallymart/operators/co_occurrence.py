@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.operators.joins import join_on_keys
-from tallymart.session import parallelism
+from tallymart.sizing import parallelism
 from tallymart.sources.scratch import materialize, materialize_and_count
 
 _PAIR = ["item_a", "item_b"]

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.session import parallelism
+from tallymart.sizing import parallelism
 
 # No group below this size is worth splitting, whatever its share of the table.
 SMALLEST_HOT_GROUP = 2_000
@@ -23,7 +23,7 @@ def hot_group_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     whole: the estimate affects speed, never results.
     """
     total = rows.count()
-    limit = max(SMALLEST_HOT_GROUP, total / max(parallelism(rows.sparkSession), 8))
+    limit = max(SMALLEST_HOT_GROUP, total / parallelism(rows.sparkSession))
     if total <= limit:
         return None
     fingerprint = F.xxhash64(*keys)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallymart.operators.hot_groups import hot_group_condition
 from tallymart.operators.joins import join_on_keys
-from tallymart.session import fits_broadcast, parallelism
+from tallymart.sizing import fits_broadcast, parallelism
 
 _SALT = "_salt"
 _MOST_SALTS = 4096

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallymart.operators.hot_groups import hot_group_condition
 from tallymart.operators.joins import join_on_keys
-from tallymart.session import parallelism
+from tallymart.sizing import tasks_for
 from tallymart.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -141,10 +141,11 @@ def scan_large_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
 ) -> DataFrame:
     """Add one column per measure, for a table whose groups are expected to be large."""
-    sliced = _cut_into_slices(rows, [*keys, *order])
+    slice_count = tasks_for(rows)
+    sliced = _cut_into_slices(rows, [*keys, *order], slice_count)
     window = Window.partitionBy(*keys, _SLICE).orderBy(*order)
     # One task per slice: left to itself, Spark would merge slices of rows that compress well.
-    partial = sliced.repartitionById(parallelism(rows.sparkSession), _SLICE).withColumns(
+    partial = sliced.repartitionById(slice_count, _SLICE).withColumns(
         {name: each.within(window) for name, each in measures.items()}
     )
     # A slice shares only its first and its last group, so this has at most two rows per slice.
@@ -156,7 +157,7 @@ def scan_large_groups(
     return join_on_keys(partial, carried, [*keys, _SLICE], "left").select(*rows.columns, *finished)
 
 
-def _cut_into_slices(rows: DataFrame, sort_columns: Sequence[str]) -> DataFrame:
+def _cut_into_slices(rows: DataFrame, sort_columns: Sequence[str], count: int) -> DataFrame:
     """Number the rows' slices so that a later slice holds only later rows.
 
     The input partition breaks ties, which spreads even identical rows and, unlike a random salt,
@@ -164,7 +165,7 @@ def _cut_into_slices(rows: DataFrame, sort_columns: Sequence[str]) -> DataFrame:
     """
     return materialize(
         rows.withColumn(_SLICE, F.spark_partition_id())
-        .repartitionByRange(parallelism(rows.sparkSession), *sort_columns, _SLICE)
+        .repartitionByRange(count, *sort_columns, _SLICE)
         .withColumn(_SLICE, F.spark_partition_id())
     )
 

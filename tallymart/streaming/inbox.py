@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallymart.session import session_settings
+from tallymart.sizing import tasks_for
 from tallymart.sources.scratch import scratch_folder, short_lived_scratch
 
 DEFAULT_BATCH_BYTES = 64 * 2**30
@@ -48,12 +49,22 @@ def for_each_batch(stream: DataFrame, store: Callable[[DataFrame, int], None]) -
 
 
 def start_stream(
-    spark: SparkSession, job: DataStreamWriter, checkpoint: str, every: str | None = None
+    spark: SparkSession,
+    job: DataStreamWriter,
+    checkpoint: str,
+    every: str | None = None,
+    tasks: int | None = None,
 ) -> StreamingQuery:
-    """Start or resume a job: at intervals such as ``"5 minutes"``, or until it has caught up."""
+    """Start or resume a job: at intervals such as ``"5 minutes"``, or until it has caught up.
+
+    ``tasks`` replaces the session's number of shuffle partitions, which the first start fixes for
+    the life of the checkpoint.
+    """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    unset = {key: value for key, value in _STATE_SETTINGS.items() if not spark.conf.get(key, None)}
-    with session_settings(spark, unset):
+    settings = {key: spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
+    if tasks:
+        settings["spark.sql.shuffle.partitions"] = str(tasks)
+    with session_settings(spark, settings):
         return job.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
@@ -66,10 +77,11 @@ def backfill(job: Callable[..., DataStreamWriter], *tables: DataFrame, deliverie
     spark = tables[0].sparkSession
     folder = scratch_folder(spark, "backfill")
     inboxes = {f"{folder}/inbox-{number}": rows for number, rows in enumerate(tables)}
+    tasks = max(map(tasks_for, tables))
     place_in_table = F.xxhash64("_metadata.file_name", "_metadata.row_index")
     for delivery in range(deliveries):
         is_due = F.pmod(place_in_table, F.lit(deliveries)) == delivery
         for inbox, rows in inboxes.items():
             rows.where(is_due).write.mode("append").parquet(inbox)
         streams = [read_inbox(spark, inbox, rows.schema) for inbox, rows in inboxes.items()]
-        start_stream(spark, job(*streams), f"{folder}/checkpoint").awaitTermination()
+        start_stream(spark, job(*streams), f"{folder}/checkpoint", tasks=tasks).awaitTermination()

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tallymart.operators.joins import join_on_keys
 from tallymart.operators.lookups import look_up, rows_with_keys, rows_without_keys
-from tallymart.session import fits_broadcast, session_settings
+from tallymart.session import session_settings
+from tallymart.sizing import fits_broadcast
 from tests.support.frames import bag
 
 # Joins as they run between large tables, without the help of adaptive execution.
@@ -44,6 +45,16 @@ def test_hot_keys_are_spread_over_the_tasks(spark, rows):
     assert largest_share(look_up(rows, table, "key")) < 1 / 4
 
 
+def test_a_task_that_is_run_again_sends_each_row_the_same_way(spark, rows):
+    """After the loss of an executor, a task may get its rows in another order."""
+    table = spark.range(500).select(F.col("id").alias("key"), "id")
+
+    def destinations(ordered):
+        return bag(look_up(ordered, table, "key", stored=rows), "*", F.spark_partition_id())
+
+    assert destinations(rows) == destinations(rows.sortWithinPartitions(F.desc("value")))
+
+
 @pytest.mark.parametrize(
     ("pick", "how"), [(rows_with_keys, "left_semi"), (rows_without_keys, "left_anti")]
 )

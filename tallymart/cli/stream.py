@@ -1,12 +1,15 @@
 """The command ``stream``, which runs a streaming job on the files that arrive in an inbox."""
 
 from argparse import Namespace
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallymart.cli.arguments import DATA_HELP, add_command, add_group
 from tallymart.session import build_session
+from tallymart.sources.files import path_exists
 from tallymart.sources.partitioned import PartitionedTable
 from tallymart.sources.partitioning import ByIdRange
 from tallymart.sources.schemas import SCHEMAS
@@ -38,42 +41,62 @@ def add_commands(commands) -> None:
         job.add_argument("--every", help="an interval such as '5 minutes'; else catch up and stop")
 
 
-def _landed_orders(arguments: Namespace) -> None:
+def _streaming(job: Callable[[Namespace], DataStreamWriter]) -> Callable[[Namespace], None]:
+    """Make a command that runs the job, unless that would repeat what the table holds."""
+
+    @wraps(job)
+    def run(arguments: Namespace) -> None:
+        spark = build_session()
+        if path_exists(spark, arguments.table) and not path_exists(spark, arguments.checkpoint):
+            raise SystemExit("the table exists but its checkpoint does not; start both afresh")
+        running = start_stream(spark, job(arguments), arguments.checkpoint, arguments.every)
+        running.awaitTermination()
+
+    return run
+
+
+@_streaming
+def _landed_orders(arguments: Namespace) -> DataStreamWriter:
     """Combine arriving order_headers and order_items into landed order rows."""
     headers, lines = _inbox(arguments, "order_headers"), _inbox(arguments, "order_items")
     by_order = ByIdRange.sized_for("order_id", arguments.expected_lines)
-    _run(arguments, orders.land_order_streams(headers, lines, _table(arguments), by_order))
+    return orders.land_order_streams(headers, lines, _table(arguments), by_order)
 
 
-def _order_lines(arguments: Namespace) -> None:
+@_streaming
+def _order_lines(arguments: Namespace) -> DataStreamWriter:
     """Merge arriving order_item_changes into a table that starts as the order_items of --data."""
-    table = _table(arguments)
+    changes, table = _inbox(arguments, "order_item_changes"), _table(arguments)
     if not table.exists():
         orders.store_tracked_lines(table, _data(arguments)["order_items"])
-    _run(arguments, orders.follow_line_changes(_inbox(arguments, "order_item_changes"), table))
+    return orders.follow_line_changes(changes, table)
 
 
-def _sales(arguments: Namespace) -> None:
+@_streaming
+def _sales(arguments: Namespace) -> DataStreamWriter:
     """Enrich arriving order_items and append them to a sales table."""
     lines = _inbox(arguments, "order_items")
-    _run(arguments, sales.append_sales(lines, _data(arguments), arguments.table))
+    return sales.append_sales(lines, _data(arguments), arguments.table)
 
 
-def _monthly_amounts(arguments: Namespace) -> None:
+@_streaming
+def _monthly_amounts(arguments: Namespace) -> DataStreamWriter:
     """Add arriving order_items to the monthly amounts per customer, salesman and product."""
     lines = _inbox(arguments, "order_items")
-    _run(arguments, sales.keep_monthly_amounts(lines, _data(arguments), _table(arguments)))
+    return sales.keep_monthly_amounts(lines, _data(arguments), _table(arguments))
 
 
-def _change_counters(arguments: Namespace) -> None:
+@_streaming
+def _change_counters(arguments: Namespace) -> DataStreamWriter:
     """Count arriving order_item_changes per hour and type."""
     changes = _inbox(arguments, "order_item_changes")
-    _run(arguments, monitors.count_changes_per_hour(changes, _table(arguments)))
+    return monitors.count_changes_per_hour(changes, _table(arguments))
 
 
-def _run_status(arguments: Namespace) -> None:
+@_streaming
+def _run_status(arguments: Namespace) -> DataStreamWriter:
     """Keep the status of each run from arriving run_events."""
-    _run(arguments, monitors.track_run_status(_inbox(arguments, "run_events"), _table(arguments)))
+    return monitors.track_run_status(_inbox(arguments, "run_events"), _table(arguments))
 
 
 def _inbox(arguments: Namespace, table: str) -> DataFrame:
@@ -86,7 +109,3 @@ def _data(arguments: Namespace) -> DataFolder:
 
 def _table(arguments: Namespace) -> PartitionedTable:
     return PartitionedTable(build_session(), arguments.table)
-
-
-def _run(arguments: Namespace, job: DataStreamWriter) -> None:
-    start_stream(build_session(), job, arguments.checkpoint, arguments.every).awaitTermination()

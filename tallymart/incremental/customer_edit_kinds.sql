@@ -1,3 +1,4 @@
+-- In upper case, ß is SS. Spark knows that, but DuckDB has to be told.
 WITH edits (column_name, old_value, new_value) AS (
     SELECT 'name', o.name, n.name FROM customers o JOIN customers_next n USING (customer_id)
     UNION ALL
@@ -8,7 +9,8 @@ SELECT column_name,
        CASE WHEN old_value IS NULL THEN 'filled'
             WHEN new_value IS NULL THEN 'emptied'
             WHEN trim(old_value, ' ') = trim(new_value, ' ') THEN 'spacing'
-            WHEN upper(trim(old_value, ' ')) = upper(trim(new_value, ' ')) THEN 'case'
+            WHEN upper(replace(trim(old_value, ' '), 'ß', 'ss'))
+                 = upper(replace(trim(new_value, ' '), 'ß', 'ss')) THEN 'case'
             ELSE 'value' END AS edit_kind,
        count(*) AS row_count
 FROM edits

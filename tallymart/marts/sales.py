@@ -7,8 +7,9 @@ from tallymart.functions.months import month_text_of_date
 from tallymart.functions.numbers import as_amount, line_amount, or_zero
 from tallymart.functions.people import full_name, mask_phone
 from tallymart.marts.lines import NO_SALESMAN, attach_headers, fill_salesman
-from tallymart.operators.lookups import look_up
+from tallymart.operators.lookups import look_up, look_up_null_safe
 from tallymart.operators.ordered import Previous, RunningSum, scan_groups
+from tallymart.sizing import fits_broadcast
 from tallymart.sources.partitioning import ByMonth
 from tallymart.sources.scratch import materialize
 from tallymart.sources.tables import Tables
@@ -58,7 +59,7 @@ def salesmen(tables: Tables) -> DataFrame:
 def traceable_sales(lines: DataFrame, tables: Tables) -> DataFrame:
     """The mart's rows with order id, line number and exact date.
 
-    Customers and salesmen are looked up once per order, which spares the lines two shuffles.
+    Customers and salesmen are looked up once per order, which spares the lines a shuffle.
     """
     headers = fill_salesman(tables["order_headers"])
     sales = attach_headers(lines, _with_people(headers, tables, stored=headers))
@@ -108,10 +109,23 @@ def mart_rows_of_groups(grouped_rows: DataFrame, tables: Tables) -> DataFrame:
 
 
 def _with_people(rows: DataFrame, tables: Tables, stored: DataFrame) -> DataFrame:
-    """Add the customer's name and the salesman's texts, or nulls for those who are unknown."""
+    """Add the customer's name and the salesman's texts, or nulls for those who are unknown.
+
+    If neither table can be broadcast, they are first joined to the pairs of customer and salesman
+    that occur. Customers mostly keep their salesman, so those are few, and the rows then need one
+    shuffle rather than two.
+    """
     customers = tables["customers"].select("customer_id", F.col("name").alias("customer_name"))
-    with_customers = look_up(rows, customers, "customer_id", stored=stored)
-    return look_up(with_customers, salesmen(tables), "salesman_id", stored=stored)
+    staff = salesmen(tables)
+
+    def named(unnamed: DataFrame, origin: DataFrame) -> DataFrame:
+        with_customers = look_up(unnamed, customers, "customer_id", stored=origin)
+        return look_up(with_customers, staff, "salesman_id", stored=origin)
+
+    if fits_broadcast(customers) or fits_broadcast(staff):
+        return named(rows, stored)
+    pairs = materialize(stored.select("customer_id", "salesman_id").distinct())
+    return look_up_null_safe(rows, named(pairs, pairs), pairs.columns, stored=stored)
 
 
 def _with_products(lines: DataFrame, tables: Tables, stored: DataFrame) -> DataFrame:

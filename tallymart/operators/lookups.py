@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tallymart.operators.hot_groups import hot_group_condition
 from tallymart.operators.joins import join_on_keys
@@ -36,14 +37,26 @@ def look_up(
     return rows.join(table, keys, how).drop(_SALT)
 
 
+def look_up_null_safe(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    stored: DataFrame | None = None,
+) -> DataFrame:
+    """Like :func:`look_up`, but null matches null."""
+    rows, table, keys = _salted(rows, table, keys, rows if stored is None else stored)
+    return join_on_keys(rows, table, keys, how).drop(_SALT)
+
+
 def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The stored rows that equal a row of ``keys`` in all its columns, null matching null."""
-    return join_on_keys(*_salted(rows, keys, keys.columns, rows), "left_semi").drop(_SALT)
+    return look_up_null_safe(rows, keys, keys.columns, "left_semi")
 
 
 def rows_without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The stored rows that :func:`rows_with_keys` leaves out."""
-    return join_on_keys(*_salted(rows, keys, keys.columns, rows), "left_anti").drop(_SALT)
+    return look_up_null_safe(rows, keys, keys.columns, "left_anti")
 
 
 def _salted(
@@ -57,8 +70,10 @@ def _salted(
     if is_hot is None:
         return rows, table, list(keys)
     salts = min(8 * parallelism(rows.sparkSession), _MOST_SALTS)
-    # Unlike a random salt, this one comes out the same when a lost task is run again.
-    salt = F.pmod(F.xxhash64(F.col("*"), F.spark_partition_id()), F.lit(salts)).cast("int")
+    # Rows are spread by their numbers, and copies by where they were read. Unlike a random salt,
+    # this comes out the same when a lost task is run again.
+    numbers = [f"`{f.name}`" for f in rows.schema if isinstance(f.dataType, NumericType)]
+    salt = F.pmod(F.xxhash64(*numbers, F.spark_partition_id()), F.lit(salts)).cast("int")
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     return (
         rows.withColumn(_SALT, F.when(is_hot, salt).otherwise(0)),

@@ -1,6 +1,7 @@
+-- In upper case, ß is SS. Spark knows that, but DuckDB has to be told.
 WITH named AS (
     SELECT customer_id, name, count(order_id) AS order_count,
-           upper(trim(regexp_replace(name, ' +', ' ', 'g'), ' ')) AS plain_name
+           upper(trim(regexp_replace(replace(name, 'ß', 'ss'), ' +', ' ', 'g'), ' ')) AS plain_name
     FROM customers
     LEFT JOIN order_headers USING (customer_id)
     GROUP BY customer_id, name

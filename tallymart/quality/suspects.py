@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymart.functions.numbers import or_zero
 from tallymart.marts.lines import customer_lines
 from tallymart.operators.joins import join_on_keys
-from tallymart.operators.lookups import look_up
+from tallymart.operators.lookups import look_up, rows_with_keys
 from tallymart.operators.ordered import RunningSum, scan_groups
 from tallymart.operators.percentiles import exact_percentiles
 from tallymart.sources.scratch import materialize
@@ -55,10 +55,10 @@ def excess_returns(tables: Tables) -> DataFrame:
     with lines taken in the order of date, order, line number and quantity.
     """
     pair, order = ["customer_id", "product_id"], ["order_date", "order_id", "item_id", "quantity"]
-    lines = customer_lines(tables).select(*pair, *order)
+    lines = materialize(customer_lines(tables).select(*pair, *order))
     is_return = F.col("quantity") < 0
     with_returns = lines.where(is_return).select(*pair).distinct()
-    histories = materialize(join_on_keys(lines, with_returns, pair, "left_semi"))
+    histories = materialize(rows_with_keys(lines, with_returns))
     return (
         scan_groups(histories, pair, order, {"units_held": RunningSum("quantity")})
         .where(is_return & (F.col("units_held") < 0))

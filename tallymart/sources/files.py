@@ -13,10 +13,15 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is at ``path``."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
 def find_parquet(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet dataset at ``path``, or None if there is none. A damaged one is an error."""
-    file_system, location = _resolve(spark, path)
-    if not file_system.exists(location):
+    if not path_exists(spark, path):
         return None
     try:
         return spark.read.parquet(path)

@@ -13,6 +13,7 @@ from tallymart.marts.lines import dated_lines
 from tallymart.marts.monthly import MONTHLY_KEY, MONTHLY_MART_PARTITIONING, SERIES, monthly_amounts
 from tallymart.marts.sales import traceable_sales
 from tallymart.operators.joins import join_on_keys
+from tallymart.operators.lookups import rows_with_keys
 from tallymart.sources.partitioned import PartitionedTable
 from tallymart.sources.scratch import materialize
 from tallymart.sources.tables import Tables
@@ -57,8 +58,9 @@ def keep_monthly_amounts(
             .select(*SERIES, order_month(), "line_count", "curr_mm_amount")
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         )
-        months = totals.partitions_of(arrived)
-        totals.replace_partitions(months, _add_once(totals.read(months), arrived, batch_id))
+        keys, months = arrived.select(*MONTHLY_KEY), totals.partitions_of(arrived)
+        stored = rows_with_keys(totals.read(months), keys)
+        totals.replace_keys(keys, _add_once(stored, arrived, batch_id), months)
 
     totals.create_if_absent(StructType.fromDDL(_TOTALS_SCHEMA), MONTHLY_MART_PARTITIONING)
     return for_each_batch(lines, merge)

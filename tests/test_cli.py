@@ -83,9 +83,12 @@ def test_a_stream_catches_up_with_its_inbox(spark, data_dir, tmp_path, job, arri
     for table in arriving:
         frame(spark, table, TABLES[table]).write.parquet(f"{tmp_path}/inbox/{table}")
     folders = [f"--{role}={tmp_path}/{role}" for role in ("inbox", "table", "checkpoint")]
-    main(["stream", *job.format(data_dir=data_dir).split(), *folders])
+    command = ["stream", *job.format(data_dir=data_dir).split(), *folders]
+    main(command)
     assert (tmp_path / "checkpoint" / "commits" / "0").exists()
     assert spark.read.parquet(f"{tmp_path}/table").count() == row_count
+    with pytest.raises(SystemExit, match="its checkpoint does not"):
+        main([*command, f"--checkpoint={tmp_path}/another"])
 
 
 def test_a_query_takes_typed_parameters_and_writes_its_result(spark, data_dir, tmp_path):

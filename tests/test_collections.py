@@ -11,7 +11,7 @@ from tallymart.metadata.queries import collection_table_load
 from tallymart.sources.stores import ParquetStore
 from tallymart.sources.tables import DataFolder
 from tests.support.frames import bag, frame
-from tests.test_functions import is_strict_json
+from tests.support.strict_json import is_strict_json
 
 
 def outcomes_by_hand(entries):

@@ -1,6 +1,5 @@
 """Column expressions against plain Python. Names and phone numbers are made up for the tests."""
 
-import json
 from datetime import UTC, datetime, timedelta
 from zoneinfo import ZoneInfo
 
@@ -13,6 +12,7 @@ from tallymart.functions import months, people, times
 from tallymart.functions.json_text import is_json, repeated_json_keys_allowed
 from tallymart.session import session_settings
 from tests.support.frames import frame
+from tests.support.strict_json import is_strict_json
 
 few_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)
 
@@ -83,14 +83,6 @@ def test_local_day_and_utc_hour_ignore_the_session_zone(spark, session_zone):
     assert hours == [instant.replace(minute=0) for instant in instants]
 
 
-def is_strict_json(text):
-    try:
-        json.loads(text, parse_constant=int)
-    except ValueError:
-        return False
-    return True
-
-
 JSON_PIECES = ['{"a":', "}", "[", "]", ",", '"a"', ":", "1", "0", "-", ".", "null", " ", "{}", "\n"]
 
 

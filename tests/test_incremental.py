@@ -4,9 +4,9 @@ from datetime import datetime
 
 import pytest
 
-from tallymart.incremental.changed_orders import changed_source
+from tallymart.incremental.changed_orders import audit_feeds, changed_source
 from tallymart.incremental.customers import rename_customers, store_customers, upsert_customers
-from tallymart.incremental.monthly_mart import refresh_monthly_mart
+from tallymart.incremental.monthly_mart import refresh_monthly_mart, restatements
 from tallymart.incremental.orders import merge_changes, repair_landed_headers
 from tallymart.incremental.sales_mart import (
     refresh_sales_mart,
@@ -130,6 +130,24 @@ def test_renaming_changes_nothing_but_the_names(spark, tables, target, tmp_path)
     assert rename_customers(target, customers).isEmpty()
 
 
+def test_the_audit_tells_what_each_change_really_does(tables):
+    assert set(bag(audit_feeds(tables).drop("delivery_count"))) == {
+        ("order_headers", "D", "deleted", 2),
+        ("order_headers", "U", "inserted", 1),
+        ("order_headers", "I", "inserted", 2),
+        ("order_items", "I", "inserted", 1),
+        ("order_items", "D", "deleted", 1),
+    }
+
+
+def test_a_moved_order_restates_both_of_its_months(tables):
+    assert set(bag(restatements(tables))) == {
+        ("201612", 1, 0, 6, 0, -6),
+        (None, 2, 0, 11.5, 0, -11.5),
+        ("201702", 0, 3, 0, 12.5, 12.5),
+    }
+
+
 def test_a_customer_can_vanish_and_come_back(spark, target):
     def upsert(*customers):
         upsert_customers(target, frame(spark, "customers", customers))

@@ -88,12 +88,12 @@ def test_with_small_dimensions_the_mart_takes_one_shuffle_and_one_window(tables,
     assert len(steps(mart, "Exchange")) == len(steps(mart, "Window")) == 1
 
 
-def test_descriptions_are_never_shuffled_with_the_lines(spark, tables, steps):
+def test_with_large_dimensions_lines_take_few_shuffles_and_no_descriptions(spark, tables, steps):
     with session_settings(spark, NO_BROADCASTS):
         mart = build_sales_mart(order_rows(tables), tables)
-        for sales in (mart, traceable_sales(tables["order_items"], tables)):
+        for sales, shuffles in [(mart, 3), (traceable_sales(tables["order_items"], tables), 2)]:
             of_lines = [step for step in steps(sales, "Exchange") if "quantity" in step]
-            assert of_lines and not any("description" in step for step in of_lines)
+            assert len(of_lines) == shuffles and "description" not in "".join(of_lines)
 
 
 def test_reports_read_no_product_texts_and_broadcast_no_lines(tables, steps):

@@ -1,9 +1,10 @@
-"""Error causes and log appends. The error texts and hosts are made up for the tests."""
+"""Error causes, log appends and overdue runs. Error texts and hosts are made up for the tests."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from tallymart.monitoring.error_causes import assign_causes
 from tallymart.monitoring.events import append_ended_runs
+from tallymart.monitoring.overdue import refresh_gaps, unfinished_runs
 from tallymart.monitoring.queries import error_cause_groups
 from tallymart.plans.run_log import RUN_LOG
 from tallymart.sources.stores import ParquetStore
@@ -67,3 +68,42 @@ def test_a_run_is_appended_once_it_has_ended_and_only_once(spark, tmp_path):
     assert history < data_files(tmp_path) and len(log.read(RUN_LOG).columns) == 29
     stored = bag(log.read(RUN_LOG), "job_run_id", "seq", "error_desc")
     assert stored == {("a", None, None): 1, ("b", 30, "no space"): 1}
+
+
+def at_hour(hour):
+    return datetime(2026, 1, 1, tzinfo=UTC) + timedelta(hours=hour)
+
+
+def logged_run(job, stopped, error_id=None):
+    """A run that took one hour."""
+    return {
+        "job_name": job,
+        "job_run_id": f"{job}-{stopped}",
+        "error_id": error_id,
+        "total_start_time": at_hour(stopped - 1),
+        "error_time" if error_id else "total_end_time": at_hour(stopped),
+    }
+
+
+def test_gaps_show_whether_a_job_failed_or_fell_silent(spark):
+    runs = [logged_run("daily", hour) for hour in (0, 24, 24, 96, 120)]
+    runs += [logged_run("daily", hour, "ERROR_030") for hour in (-99, 48, 72)]
+    log = frame(spark, RUN_LOG, [*runs, logged_run("silent", 10)])
+    assert set(bag(refresh_gaps(log, timedelta(days=1)).drop("gap_micros"))) == {
+        ("daily", at_hour(24), at_hour(96), 2),
+        ("silent", at_hour(10), None, 0),
+    }
+
+
+def test_a_run_is_stalled_once_it_outlasts_the_others_of_its_job(spark):
+    marks = [
+        (1, "stuck", "daily", "total_start", at_hour(97)),
+        (2, "stuck", "daily", "dw_start", at_hour(98)),
+        (3, "failed", "daily", "dw_error", at_hour(1)),
+        (4, "daily-0", "daily", "total_start", at_hour(-1)),
+        (5, "first ever", "new", "total_start", at_hour(90)),
+        (6, "just begun", "daily", "total_start", at_hour(100)),
+    ]
+    log = frame(spark, RUN_LOG, [logged_run("daily", 0)])
+    stalled = unfinished_runs(frame(spark, "run_events", marks), log)
+    assert bag(stalled, "job_run_id", "last_event_type") == {("stuck", "dw_start"): 1}

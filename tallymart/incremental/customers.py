@@ -1,10 +1,13 @@
 """Carrying a new customer extract into the warehouse and the stored mart."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.operators.changes import DELETED, INSERTED, UNCHANGED, compare_extracts
 from tallymart.operators.lookups import look_up
+from tallymart.sizing import fits_broadcast
 from tallymart.sources.partitioned import PartitionedTable
 from tallymart.sources.partitioning import ByIdRange
 from tallymart.sources.scratch import materialize
@@ -55,9 +58,12 @@ def rename_customers(mart: PartitionedTable, customers: DataFrame) -> DataFrame:
         updates = materialize(
             renamed.select("customer_id", "new_name", F.lit(True).alias("is_renamed")).distinct()
         )
-        name = F.when(F.col("is_renamed"), F.col("new_name")).otherwise(F.col("customer_name"))
-        rows = look_up(mart.read(partitions), updates, "customer_id")
-        mart.replace_partitions(partitions, rows.withColumn("customer_name", name))
+        mart.edit(partitions, partial(_rename, updates), shuffles=not fits_broadcast(updates))
     return renamed.groupBy("customer_id", "old_name", "new_name").agg(
         F.sum("count").alias("rows_updated")
     )
+
+
+def _rename(updates: DataFrame, rows: DataFrame) -> DataFrame:
+    name = F.when(F.col("is_renamed"), F.col("new_name")).otherwise(F.col("customer_name"))
+    return look_up(rows, updates, "customer_id").withColumn("customer_name", name)

@@ -1,18 +1,22 @@
 """A Parquet table that is updated by rewriting only the partitions that a change touches."""
 
-from collections.abc import Collection, Sequence
-from functools import cached_property
+from collections.abc import Callable, Collection, Sequence
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tallymart.operators.lookups import rows_with_keys, rows_without_keys
+from tallymart.sizing import fits_broadcast
 from tallymart.sources.empty import empty_table
 from tallymart.sources.files import find_parquet, list_folder
 from tallymart.sources.partitioning import Partitioning, partitioning_of
 from tallymart.sources.scratch import scratch_folder
 
+# An edit merges the files below this size with the rows that it adds.
+_SMALL_FILE_BYTES = 2**20
+
 
 class PartitionedTable:
     """Plain partitioned Parquet at ``path``, updated by Spark's dynamic partition overwrite.
@@ -63,7 +67,7 @@ class PartitionedTable:
     def overwrite(self, rows: DataFrame, partitioning: Partitioning) -> int:
         """Replace the whole table, and return the number of rows written."""
         self._adopt(rows.schema, partitioning)
-        row_count, _ = self._write(rows, "static")
+        row_count, _ = self._write(self._gathered(rows), "static")
         if not row_count:
             self._empty_partition(0)
         return row_count
@@ -76,9 +80,26 @@ class PartitionedTable:
 
     def replace_partitions(self, partitions: Collection[int], rows: DataFrame) -> None:
         """Make ``rows`` the whole content of their partitions, and empty the other given ones."""
-        _, filled = self._write(rows.select(self._row_schema().names), "dynamic")
-        for label in set(partitions) - filled:
-            self._empty_partition(label)
+        self._swap_in(partitions, self._gathered(rows))
+
+    def edit(
+        self,
+        partitions: Collection[int],
+        change: Callable[[DataFrame], DataFrame],
+        shuffles: bool,
+        added: DataFrame | None = None,
+    ) -> None:
+        """Pass the rows of the partitions through ``change``, row by row, and add further rows.
+
+        Unless ``change`` itself ``shuffles``, the rows of all but small files go straight from
+        file to file, since they are grouped by partition already.
+        """
+        stored = self.read(partitions)
+        is_loose = F.lit(shuffles) | (F.col("_metadata.file_size") < _SMALL_FILE_BYTES)
+        loose, settled = change(stored.where(is_loose)), change(stored.where(~is_loose))
+        if added is not None:
+            loose = loose.select(stored.columns).union(added.select(stored.columns))
+        self._swap_in(partitions, self._gathered(loose).union(self._labelled(settled)))
 
     def replace_keys(
         self,
@@ -94,8 +115,8 @@ class PartitionedTable:
         if partitions is None:
             partitions = self.partitions_of(keys)
         if partitions:
-            kept = rows_without_keys(self.read(partitions), keys)
-            self.replace_partitions(partitions, kept.unionByName(rows.select(kept.columns)))
+            remove_keys = partial(rows_without_keys, keys=keys)
+            self.edit(partitions, remove_keys, shuffles=not fits_broadcast(keys), added=rows)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Store ``rows`` in place of those with the same key, in whichever partition these lie."""
@@ -113,14 +134,25 @@ class PartitionedTable:
         name = self.partitioning.name
         return StructType([field for field in self._stored_schema if field.name != name])
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> tuple[int, set[int]]:
-        """Write ``rows``; return their number and the labels of the partitions they went to."""
+    def _labelled(self, rows: DataFrame) -> DataFrame:
+        label = self.partitioning.label().alias(self.partitioning.name)
+        return rows.select(*self._row_schema().names, label)
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives few files per partition, yet splits a large one over many tasks."""
+        return self._labelled(rows).hint("rebalance", self.partitioning.name)
+
+    def _swap_in(self, partitions: Collection[int], labelled: DataFrame) -> None:
+        _, filled = self._write(labelled, "dynamic")
+        for label in set(partitions) - filled:
+            self._empty_partition(label)
+
+    def _write(self, labelled: DataFrame, overwrite_mode: str) -> tuple[int, set[int]]:
+        """Write rows; return their number and the labels of the partitions they went to."""
         name, written = self.partitioning.name, Observation()
+        figures = F.count("*").alias("rows"), F.collect_set(name).alias("labels")
         (
-            rows.withColumn(name, self.partitioning.label())
-            # Rebalancing gives few files per partition, yet splits a large one over many tasks.
-            .hint("rebalance", name)
-            .observe(written, F.count("*").alias("rows"), F.collect_set(name).alias("labels"))
+            labelled.observe(written, *figures)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", overwrite_mode)
             .partitionBy(name)

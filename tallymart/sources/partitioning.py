@@ -17,7 +17,8 @@ from tallymart.functions.numbers import whole_quotient
 
 UNDATED = 0
 
-_ROWS_PER_PARTITION = 5_000_000
+# A table of n partitions has about n times this many rows in each.
+_ROWS_TO_PARTITIONS = 5_000
 _FEWEST_PARTITIONS = 8
 _MOST_PARTITIONS = 4096
 _RANGES_PER_PARTITION = 4
@@ -67,8 +68,12 @@ class ByIdRange:
 
     @classmethod
     def sized_for(cls, column: str, expected_rows: int) -> "ByIdRange":
-        """Settings that suit a table of about ``expected_rows`` rows."""
-        wanted = math.ceil(expected_rows / _ROWS_PER_PARTITION)
+        """Settings that suit a table of about ``expected_rows`` rows.
+
+        The number of partitions grows along with their size, so that neither the folders to list
+        nor the rows to rewrite for one change grow as fast as the table.
+        """
+        wanted = math.isqrt(expected_rows // _ROWS_TO_PARTITIONS)
         partitions = min(max(wanted, _FEWEST_PARTITIONS), _MOST_PARTITIONS)
         span = max(1, expected_rows // (partitions * _RANGES_PER_PARTITION))
         return cls(column, span, partitions)

@@ -14,6 +14,7 @@ from tallymart.marts.monthly import MONTHLY_KEY, MONTHLY_MART_PARTITIONING, SERI
 from tallymart.marts.sales import traceable_sales
 from tallymart.operators.joins import join_on_keys
 from tallymart.operators.lookups import rows_with_keys
+from tallymart.sizing import fits_broadcast
 from tallymart.sources.partitioned import PartitionedTable
 from tallymart.sources.scratch import materialize
 from tallymart.sources.tables import Tables
@@ -59,8 +60,13 @@ def keep_monthly_amounts(
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         )
         keys, months = arrived.select(*MONTHLY_KEY), totals.partitions_of(arrived)
-        stored = rows_with_keys(totals.read(months), keys)
-        totals.replace_keys(keys, _add_once(stored, arrived, batch_id), months)
+        stored = totals.read(months)
+        if fits_broadcast(keys):
+            changed = _add_once(rows_with_keys(stored, keys), arrived, batch_id)
+            totals.replace_keys(keys, changed, months)
+        else:
+            # Picking out this many keys would take more shuffles than summing whole months.
+            totals.replace_partitions(months, _add_once(stored, arrived, batch_id))
 
     totals.create_if_absent(StructType.fromDDL(_TOTALS_SCHEMA), MONTHLY_MART_PARTITIONING)
     return for_each_batch(lines, merge)

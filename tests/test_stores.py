@@ -88,6 +88,18 @@ def test_upsert_moves_a_row_to_its_new_partition(spark, by_month):
     assert bag(by_month.read()) == dict.fromkeys([(1, "202503"), *ROWS[1:], (9, None)], 1)
 
 
+def test_edits_keep_large_files_apart_and_let_no_small_ones_pile_up(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path))
+    many = spark.range(300_000).select(F.xxhash64("id").alias("id"), F.lit("202501").alias("month"))
+    table.overwrite(many, ByMonth("month"))
+    moved = many.first().id
+    for row in [(1, "202501"), (2, "202501"), (3, "202501"), (moved, "202502")]:
+        table.upsert(materialize(frame(spark, SCHEMA, [row])), ["id"])
+    assert bag(table.read(), "month") == {("202501",): 300_002, ("202502",): 1}
+    assert bag(table.read().where(F.col("id") == moved), "month") == {("202502",): 1}
+    assert len(data_files(tmp_path / "month__month=202501")) == 2
+
+
 def test_a_failed_update_leaves_the_table_as_it_was(by_month):
     broken = F.when(F.col("id") == 3, F.raise_error("lost on the way")).otherwise(F.col("id") + 10)
     with pytest.raises(Exception, match="lost on the way"):

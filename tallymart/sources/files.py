@@ -38,6 +38,15 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def make_new_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder that must not exist yet, and return its full URI."""
+    file_system, location = _resolve(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    file_system.mkdirs(location)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a folder with a new random name in ``parent``, to last until the application ends."""
     path = f"{parent.rstrip('/')}/tallymart-{uuid4().hex}"

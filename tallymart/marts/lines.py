@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.months import month_number
 from tallymart.functions.numbers import line_amount, or_zero
+from tallymart.operators.hot_groups import HotGroups
+from tallymart.operators.joins import join_on_keys
 from tallymart.operators.lookups import look_up
 from tallymart.sources.tables import Tables
 
@@ -17,7 +19,7 @@ NO_SALESMAN = 0
 
 
 def attach_headers(
-    lines: DataFrame, headers: DataFrame, stored: DataFrame | None = None
+    lines: DataFrame, headers: DataFrame, stored: DataFrame | HotGroups | None = None
 ) -> DataFrame:
     """Each line with the columns of its order's header, or nulls if there is none.
 
@@ -62,14 +64,20 @@ def mart_products(tables: Tables) -> DataFrame:
     return products.join(tables["product_categories"], "category_id", "left_semi")
 
 
-def mart_items(tables: Tables) -> DataFrame:
+def only_mart_products(lines: DataFrame, tables: Tables) -> DataFrame:
+    """Those of any derived lines whose product has a known category."""
+    return join_on_keys(lines, mart_products(tables).select("product_id"), ["product_id"], "inner")
+
+
+def mart_items(tables: Tables, hot: HotGroups | None = None) -> DataFrame:
     """The mart lines with their ``category_id``, before any header is attached."""
-    return look_up(tables["order_items"], mart_products(tables), "product_id", "inner")
+    return look_up(tables["order_items"], mart_products(tables), "product_id", "inner", hot)
 
 
 def mart_lines(tables: Tables) -> DataFrame:
     """The mart lines with header columns, ``month`` number and ``amount`` (0 if unknown)."""
-    lines = attach_headers(mart_items(tables), tables["order_headers"], tables["order_items"])
+    hot = HotGroups(tables["order_items"], ["product_id"], ["order_id"])
+    lines = attach_headers(mart_items(tables, hot), tables["order_headers"], hot)
     return fill_salesman(lines).withColumns(
         {"month": month_number("order_date"), "amount": or_zero(line_amount())}
     )

@@ -7,6 +7,7 @@ from tallymart.functions.months import month_text_of_date
 from tallymart.functions.numbers import as_amount, line_amount, or_zero
 from tallymart.functions.people import full_name, mask_phone
 from tallymart.marts.lines import NO_SALESMAN, attach_headers, fill_salesman
+from tallymart.operators.hot_groups import HotGroups
 from tallymart.operators.lookups import look_up, look_up_null_safe
 from tallymart.operators.ordered import Previous, RunningSum, scan_groups
 from tallymart.sizing import fits_broadcast
@@ -18,7 +19,11 @@ SALES_MART = "dm_sales"
 # In the mart, order_date holds the month as yyyyMM.
 SALES_MART_PARTITIONING = ByMonth("order_date")
 MART_GROUP = ("product_id", "customer_id", "salesman_id", "order_date")
-LINE_ORDER = ("order_id", "item_id", "quantity", "unit_price")
+# What a line itself brings to its group; all else in its row is derived.
+MART_FACTS = ("quantity", "unit_price")
+LINE_ORDER = ("order_id", "item_id", *MART_FACTS)
+# The keys by which customers and salesmen are looked up.
+_PEOPLE_KEYS = (["customer_id"], ["salesman_id"], ["customer_id", "salesman_id"])
 
 # What a sales row shows besides its amounts, in the mart's column order.
 SALES_COLUMNS = (
@@ -56,19 +61,28 @@ def salesmen(tables: Tables) -> DataFrame:
     )
 
 
+def categorised_products(tables: Tables) -> DataFrame:
+    """The products of a known category, with the columns that the mart shows of them."""
+    products = tables["products"].select("product_id", "product_name", "description", "category_id")
+    categories = tables["product_categories"].select("category_id", "category_name")
+    return look_up(products, categories, "category_id", "inner")
+
+
 def traceable_sales(lines: DataFrame, tables: Tables) -> DataFrame:
     """The mart's rows with order id, line number and exact date.
 
     Customers and salesmen are looked up once per order, which spares the lines a shuffle.
     """
     headers = fill_salesman(tables["order_headers"])
-    sales = attach_headers(lines, _with_people(headers, tables, stored=headers))
+    named = _with_people(headers, tables, HotGroups(headers, *_PEOPLE_KEYS))
+    hot_lines = HotGroups(lines, ["order_id"], ["product_id"])
+    sales = attach_headers(lines, named, hot_lines)
     # A line without a header is filed under no salesman, and an employee may have even that id.
     nobody = salesmen(tables).where(F.col("salesman_id") == NO_SALESMAN)
     texts = nobody.drop("salesman_id").columns
     stand_in = F.when(F.col("salesman_id").isNull(), nobody.select(F.struct(texts)).scalar())
     filled = sales.withColumns({name: F.coalesce(name, stand_in[name]) for name in texts})
-    described = _with_products(fill_salesman(filled), tables, stored=lines)
+    described = _with_products(fill_salesman(filled), tables, hot_lines)
     return described.select("order_id", "item_id", *SALES_COLUMNS)
 
 
@@ -94,12 +108,11 @@ def mart_rows_of_groups(grouped_rows: DataFrame, tables: Tables) -> DataFrame:
     narrow = grouped_rows.where(F.col("product_id").isNotNull()).select(
         *MART_GROUP, *order, line_amount().alias("amount")
     )
+    hot = HotGroups(narrow, MART_GROUP, ["product_id"], *_PEOPLE_KEYS)
     # A group's lines share their product, so the category filter can wait until after the scan.
-    scanned = scan_groups(
-        narrow, MART_GROUP, order, {"before": Previous("amount"), "so_far": RunningSum("amount")}
-    ).drop("order_id", "item_id")
-    named = _with_people(scanned, tables, stored=narrow)
-    return _with_products(named, tables, stored=narrow).select(
+    measures = {"before": Previous("amount"), "so_far": RunningSum("amount")}
+    scanned = scan_groups(narrow, MART_GROUP, order, measures, hot).drop("order_id", "item_id")
+    return _with_products(_with_people(scanned, tables, hot), tables, hot).select(
         *SALES_COLUMNS,
         as_amount("amount").alias("curr_mm_amount"),
         as_amount(or_zero("before")).alias("prev_mm_amount"),
@@ -108,7 +121,7 @@ def mart_rows_of_groups(grouped_rows: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
-def _with_people(rows: DataFrame, tables: Tables, stored: DataFrame) -> DataFrame:
+def _with_people(rows: DataFrame, tables: Tables, hot: HotGroups) -> DataFrame:
     """Add the customer's name and the salesman's texts, or nulls for those who are unknown.
 
     If neither table can be broadcast, they are first joined to the pairs of customer and salesman
@@ -118,23 +131,21 @@ def _with_people(rows: DataFrame, tables: Tables, stored: DataFrame) -> DataFram
     customers = tables["customers"].select("customer_id", F.col("name").alias("customer_name"))
     staff = salesmen(tables)
 
-    def named(unnamed: DataFrame, origin: DataFrame) -> DataFrame:
+    def named(unnamed: DataFrame, origin: HotGroups) -> DataFrame:
         with_customers = look_up(unnamed, customers, "customer_id", stored=origin)
         return look_up(with_customers, staff, "salesman_id", stored=origin)
 
     if fits_broadcast(customers) or fits_broadcast(staff):
-        return named(rows, stored)
-    pairs = materialize(stored.select("customer_id", "salesman_id").distinct())
-    return look_up_null_safe(rows, named(pairs, pairs), pairs.columns, stored=stored)
+        return named(rows, hot)
+    pairs = materialize(hot.rows.select("customer_id", "salesman_id").distinct())
+    named_pairs = named(pairs, HotGroups(pairs, ["customer_id"], ["salesman_id"]))
+    return look_up_null_safe(rows, named_pairs, pairs.columns, stored=hot)
 
 
-def _with_products(lines: DataFrame, tables: Tables, stored: DataFrame) -> DataFrame:
+def _with_products(lines: DataFrame, tables: Tables, hot: HotGroups) -> DataFrame:
     """Add the texts of product and category, and keep only the mart lines.
 
     This comes last, so that long descriptions never pass through a shuffle of the lines. The
     products are written out with their category names first, which tells Spark their true size.
     """
-    products = tables["products"].select("product_id", "product_name", "description", "category_id")
-    categories = tables["product_categories"].select("category_id", "category_name")
-    categorised = materialize(look_up(products, categories, "category_id", "inner"))
-    return look_up(lines, categorised, "product_id", "inner", stored)
+    return look_up(lines, materialize(categorised_products(tables)), "product_id", "inner", hot)

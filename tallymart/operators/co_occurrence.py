@@ -27,7 +27,7 @@ def frequent_pairs(rows: DataFrame, min_baskets: int, tile_size: int = 64) -> Da
     ``rows`` has the non-null columns ``basket`` and ``item``; repeats count once. The result has
     ``item_a``, ``item_b``, ``baskets_both``, ``baskets_a``, ``baskets_b`` and ``lift``, which is
     how many times more often the pair occurs than it would by chance. A basket of more than
-    ``tile_size`` rows counts as large.
+    ``tile_size`` rows counts as large. ``rows`` is read twice, so it should be a stored table.
     """
     sizes, basket_count = materialize_and_count(
         rows.groupBy("basket").agg(F.count("*").alias("size"))

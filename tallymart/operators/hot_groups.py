@@ -13,26 +13,55 @@ SMALLEST_HOT_GROUP = 2_000
 # How many sampled rows a group of just the hot size is expected to show.
 _SAMPLED_ROWS_AT_LIMIT = 200
 
+# The columns of a key, each with the type in which it is hashed.
+_TypedKey = tuple[tuple[str, str], ...]
 
-def hot_group_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition met by the rows of each group that is larger than one task's fair share.
 
-    The result is None if there is no such group. Sizes are estimated from a sample that grows
-    with the number of tasks, not with the table, and there can hardly be more hot groups than
-    tasks. The condition depends on the keys alone, so a misjudged group is still treated as a
-    whole: the estimate affects speed, never results.
+class HotGroups:
+    """The groups of a stored table that are larger than one task's fair share.
+
+    Sizes are estimated from a sample that grows with the number of tasks, not with the table, and
+    there can hardly be more hot groups than tasks. The first question costs one count and one
+    sampled scan, which also answer for all the ``expected`` keys.
     """
-    total = rows.count()
-    limit = max(SMALLEST_HOT_GROUP, total / parallelism(rows.sparkSession))
-    if total <= limit:
-        return None
-    fingerprint = F.xxhash64(*keys)
-    hot = (
-        rows.select(*keys)
-        .sample(_SAMPLED_ROWS_AT_LIMIT / limit, seed=0)
-        .groupBy(fingerprint.alias("fingerprint"))
-        .count()
-        .where(F.col("count") >= _SAMPLED_ROWS_AT_LIMIT)
-        .collect()
-    )
-    return fingerprint.isin([group.fingerprint for group in hot]) if hot else None
+
+    def __init__(self, rows: DataFrame, *expected: Sequence[str]):
+        self.rows = rows
+        self._expected = expected
+        self._found: dict[_TypedKey, list[int]] = {}
+
+    def condition(self, keys: Sequence[str], types: Sequence[str] = ()) -> Column | None:
+        """A condition met by the rows of each hot group, or None if there is no such group.
+
+        It depends on the keys alone, so a misjudged group is still treated as a whole: the
+        estimate affects speed, never results. It also holds in any other table whose keys are
+        equal once they are cast to ``types``, by default those of this table.
+        """
+        asked = tuple(zip(keys, types)) or self._typed(keys)
+        if asked not in self._found:
+            self._probe(list({asked, *map(self._typed, self._expected)} - self._found.keys()))
+        return _fingerprint(asked).isin(self._found[asked]) if self._found[asked] else None
+
+    def _typed(self, keys: Sequence[str]) -> _TypedKey:
+        return tuple(zip(keys, (kind for _, kind in self.rows.select(*keys).dtypes)))
+
+    def _probe(self, keys: list[_TypedKey]) -> None:
+        self._found.update({key: [] for key in keys})
+        total = self.rows.count()
+        limit = max(SMALLEST_HOT_GROUP, total / parallelism(self.rows.sparkSession))
+        if total <= limit:
+            return
+        hot = (
+            self.rows.select(*sorted({name for key in keys for name, _ in key}))
+            .sample(_SAMPLED_ROWS_AT_LIMIT / limit, seed=0)
+            .select(F.posexplode(F.array(*map(_fingerprint, keys))).alias("key", "fingerprint"))
+            .groupBy("key", "fingerprint")
+            .count()
+            .where(F.col("count") >= _SAMPLED_ROWS_AT_LIMIT)
+        )
+        for group in hot.collect():
+            self._found[keys[group.key]].append(group.fingerprint)
+
+
+def _fingerprint(key: _TypedKey) -> Column:
+    return F.xxhash64(*(F.col(name).cast(kind) for name, kind in key))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tallymart.operators.hot_groups import hot_group_condition
+from tallymart.operators.hot_groups import HotGroups
 from tallymart.operators.joins import join_on_keys
 from tallymart.sizing import fits_broadcast, parallelism
 
@@ -25,12 +25,13 @@ def look_up(
     table: DataFrame,
     key: str | Sequence[str],
     how: str = "left",
-    stored: DataFrame | None = None,
+    stored: DataFrame | HotGroups | None = None,
 ) -> DataFrame:
     """A ``left`` or ``inner`` join of ``rows`` to ``table``, in which a null key matches nothing.
 
     Finding the hot keys scans ``rows`` once more. If that would repeat earlier joins, name the
-    ``stored`` table that the rows and their key come from, to be scanned instead.
+    ``stored`` table that the rows and their key come from, to be scanned instead, or the
+    :class:`HotGroups` of that table, which several lookups can share.
     """
     keys = [key] if isinstance(key, str) else key
     rows, table, keys = _salted(rows, table, keys, rows if stored is None else stored)
@@ -42,7 +43,7 @@ def look_up_null_safe(
     table: DataFrame,
     keys: Sequence[str],
     how: str = "left",
-    stored: DataFrame | None = None,
+    stored: DataFrame | HotGroups | None = None,
 ) -> DataFrame:
     """Like :func:`look_up`, but null matches null."""
     rows, table, keys = _salted(rows, table, keys, rows if stored is None else stored)
@@ -60,13 +61,15 @@ def rows_without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _salted(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], stored: DataFrame
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], stored: DataFrame | HotGroups
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides and the columns to join them on, with a salt among them if one is needed."""
-    # Hot keys are known by their hash, on which both sides agree only if their types do.
-    if fits_broadcast(table) or _types(rows, keys) != _types(table, keys):
+    if fits_broadcast(table):
         return rows, table, list(keys)
-    is_hot = hot_group_condition(stored, keys)
+    # Hot keys are known by their hash, so both sides must hash them in the type of the comparison.
+    common_types = [kind for _, kind in rows.select(*keys).union(table.select(*keys)).dtypes]
+    groups = stored if isinstance(stored, HotGroups) else HotGroups(stored)
+    is_hot = groups.condition(keys, common_types)
     if is_hot is None:
         return rows, table, list(keys)
     salts = min(8 * parallelism(rows.sparkSession), _MOST_SALTS)
@@ -80,7 +83,3 @@ def _salted(
         table.withColumn(_SALT, F.explode(every_salt)),
         [*keys, _SALT],
     )
-
-
-def _types(rows: DataFrame, keys: Sequence[str]) -> list[str]:
-    return [kind for _, kind in rows.select(*keys).dtypes]

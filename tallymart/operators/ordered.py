@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallymart.operators.hot_groups import hot_group_condition
+from tallymart.operators.hot_groups import HotGroups
 from tallymart.operators.joins import join_on_keys
 from tallymart.sizing import tasks_for
 from tallymart.sources.scratch import materialize
@@ -121,14 +121,19 @@ class Following(_Neighbour):
 
 
 def scan_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    measures: Mapping[str, Measure],
+    groups: HotGroups | None = None,
 ) -> DataFrame:
     """Add one column per measure, for a table of mostly small groups.
 
     Only the hot groups are cut into slices; all others take a plain window with one shuffle.
-    ``rows`` is scanned more than once, so it should be a stored or materialized table.
+    ``rows`` is scanned more than once, so it should be a stored or materialized table. Its
+    ``groups`` may be shared with other steps.
     """
-    is_hot = hot_group_condition(rows, keys)
+    is_hot = (groups or HotGroups(rows)).condition(keys)
     window = Window.partitionBy(*keys).orderBy(*order)
     columns = {name: each.over(window) for name, each in measures.items()}
     if is_hot is None:

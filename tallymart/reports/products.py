@@ -85,6 +85,6 @@ def bought_together(tables: Tables, min_orders: int = 3) -> DataFrame:
     baskets = mart_items(tables).select(
         F.col("order_id").alias("basket"), F.col("product_id").alias("item")
     )
-    return frequent_pairs(baskets, min_orders).toDF(
+    return frequent_pairs(materialize(baskets), min_orders).toDF(
         "product_a", "product_b", "orders_both", "orders_a", "orders_b", "lift"
     )

@@ -3,10 +3,15 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tallymart.marts.lines import attach_headers
+from tallymart.marts.sales import build_sales_mart
+from tallymart.operators.hot_groups import HotGroups
 from tallymart.operators.joins import join_on_keys
 from tallymart.operators.lookups import look_up, rows_with_keys, rows_without_keys
 from tallymart.session import session_settings
 from tallymart.sizing import fits_broadcast
+from tallymart.sources.scratch import materialize
+from tallymart.sources.tables import DataFolder
 from tests.support.frames import bag
 
 # Joins as they run between large tables, without the help of adaptive execution.
@@ -33,14 +38,15 @@ def largest_share(rows):
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
-@pytest.mark.parametrize("key_type", ["bigint", "int"])
+@pytest.mark.parametrize("key_type", ["bigint", "int", "decimal(20,0)"])
 def test_a_lookup_equals_the_plain_join(spark, rows, how, key_type):
     table = spark.range(0, 500, 2).select(F.col("id").cast(key_type).alias("key"), "id")
     assert bag(look_up(rows, table, "key", how)) == bag(rows.join(table, "key", how))
 
 
-def test_hot_keys_are_spread_over_the_tasks(spark, rows):
-    table = spark.range(500).select(F.col("id").alias("key"), "id")
+@pytest.mark.parametrize("key_type", ["bigint", "int", "decimal(20,0)"])
+def test_hot_keys_are_spread_over_the_tasks(spark, rows, key_type):
+    table = spark.range(500).select(F.col("id").cast(key_type).alias("key"), "id")
     assert largest_share(rows.join(table, "key", "left")) > 1 / 3
     assert largest_share(look_up(rows, table, "key")) < 1 / 4
 
@@ -68,3 +74,18 @@ def test_only_a_table_within_the_limit_fits_a_broadcast(spark):
     huge = spark.range(10**12)
     assert fits_broadcast(spark.range(1000))
     assert not fits_broadcast(huge) and not fits_broadcast(huge.join(huge, "id"))
+
+
+def test_the_sales_mart_probes_its_lines_once_for_all_keys(spark, sample_data, monkeypatch):
+    tables = DataFolder(spark, sample_data)
+    lines = materialize(attach_headers(tables["order_items"], tables["order_headers"]))
+    probed, probe = [], HotGroups._probe
+
+    def recorded_probe(groups, keys):
+        probed.append(groups.rows.columns)
+        probe(groups, keys)
+
+    monkeypatch.setattr(HotGroups, "_probe", recorded_probe)
+    with session_settings(spark, SHUFFLED_JOINS):
+        build_sales_mart(lines, tables)
+    assert sum("amount" in columns for columns in probed) == 1

@@ -1,5 +1,7 @@
-"""Strict parsing of JSON text into variants."""
+"""Strict parsing of JSON text, also beyond the sizes that Spark's parser accepts."""
 
+import json
+import re
 from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, SparkSession
@@ -7,6 +9,18 @@ from pyspark.sql import functions as F
 
 from tallymart.session import session_settings
 
+# Spark's parser gives up at 1,000 levels, 1,000 digits, or 50,000 characters in a key. A text that
+# stays below these figures reaches none of those limits.
+_SAFE_BRACKETS, _SAFE_DIGITS, _SAFE_BYTES = 990, 330, 49_000
+
+_JSON_TOKEN = (
+    r'[ \t\r\n]*+(?:(?P<string>"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+")'
+    r"|(?P<number>-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)"
+    r"|(?P<boolean>true|false)|(?P<null>null)|(?P<array>\[)|(?P<object>\{)"
+    r"|(?P<array_end>\])|(?P<object_end>\})|(?P<comma>,)|(?P<colon>:)|(?P<end>\Z)|(?P<stray>.))"
+)
+_VALUES = frozenset({"string", "number", "boolean", "null", "array", "object"})
+
 
 def repeated_json_keys_allowed(spark: SparkSession) -> AbstractContextManager[None]:
     """Within this block an object may repeat a key, as JSON permits; the last value counts.
@@ -17,7 +31,7 @@ def repeated_json_keys_allowed(spark: SparkSession) -> AbstractContextManager[No
 
 
 def is_json(text: Column) -> Column:
-    """Whether the text is exactly one JSON value; false for null and for the empty string.
+    """Whether Spark can parse the text as exactly one JSON value; false for null and for ``""``.
 
     Spark's parser stops after the first value and overlooks what follows it. But a text that is
     valid both as the content of an array and as the value of an object member has nothing after
@@ -26,3 +40,46 @@ def is_json(text: Column) -> Column:
     as_element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     as_member = F.try_parse_json(F.concat(F.lit('{"member":'), text, F.lit("}")))
     return as_element.isNotNull() & as_member.isNotNull()
+
+
+def may_be_outsized_json(text: Column) -> Column:
+    """Whether :func:`is_json` may have refused the text for its size rather than its syntax."""
+    is_large = (
+        (F.octet_length(text) > _SAFE_BYTES)
+        | (F.regexp_count(text, F.lit(r"[\[{]")) > _SAFE_BRACKETS)
+        | text.rlike(f"(?<![0-9])[0-9]{{{_SAFE_DIGITS}}}")
+    )
+    return F.when(F.octet_length(text) > _SAFE_BRACKETS, is_large & ~is_json(text)).otherwise(False)
+
+
+def json_member_types(text: Column) -> Column:
+    """A map from the top-level keys to the types of their values, for JSON of any size.
+
+    It is empty for a value that is no object, and null for a text that is not exactly one value.
+    This runs in Python, and is meant for the few texts that :func:`may_be_outsized_json`.
+    """
+
+    @F.udf("map<string,string>", useArrow=True)
+    def member_types(text: str) -> dict[str, str] | None:
+        members, nesting, allowed, key = {}, [], _VALUES, None
+        for token in re.finditer(_JSON_TOKEN, text or ""):
+            kind = "key" if token.lastgroup == "string" and "key" in allowed else token.lastgroup
+            if kind not in allowed:
+                return None
+            if kind in _VALUES and nesting == ["object"]:
+                members[json.loads(key).encode(errors="replace").decode()] = kind
+            if kind == "end":
+                return members
+            if kind == "key":
+                key, allowed = token["string"], {"colon"}
+            elif kind in ("array", "object"):
+                nesting.append(kind)
+                allowed = {"key", "object_end"} if kind == "object" else _VALUES | {"array_end"}
+            elif kind in ("comma", "colon"):
+                allowed = {"key"} if (kind, nesting[-1]) == ("comma", "object") else _VALUES
+            else:
+                if kind not in _VALUES:
+                    nesting.pop()
+                allowed = {"comma", f"{nesting[-1]}_end"} if nesting else {"end"}
+
+    return member_types(text)

@@ -53,4 +53,7 @@ def parse_month(text: str) -> int:
 
 
 def _as_text(year: Column, month_of_year: Column) -> Column:
-    return F.lpad((year * 100 + month_of_year).cast("string"), 6, "0")
+    """A mistyped year of five digits keeps them all, and so cannot pass for a real month."""
+    digits = year * 100 + month_of_year
+    text = digits.cast("string")
+    return F.when(digits.between(0, 99_999), F.lpad(text, 6, "0")).otherwise(text)

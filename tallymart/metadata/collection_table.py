@@ -1,22 +1,29 @@
 """Loading the collection-metadata table under constraints that Parquet cannot enforce.
 
 ``uuid`` is the primary key, ``name`` is unique and not null, and ``cmetadata`` is JSON, stored as
-a variant.
+a variant. JSON that is too deep or too long for Spark's parser is stored whole, as the text of an
+object's only member, ``unparsed_json``.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.functions.json_text import is_json, repeated_json_keys_allowed
+from tallymart.functions.json_text import (
+    is_json,
+    json_member_types,
+    may_be_outsized_json,
+    repeated_json_keys_allowed,
+)
 from tallymart.operators.admission import admit_in_order
 from tallymart.operators.lookups import look_up, rows_without_keys
 from tallymart.sources.empty import empty_table
-from tallymart.sources.scratch import materialize
+from tallymart.sources.scratch import materialize, materialize_and_count
 from tallymart.sources.stores import ParquetStore
 
 COLLECTION_TABLE = "collections"
 COLLECTION_SCHEMA = "uuid string, name string, cmetadata variant"
 STORED = "stored"
+UNPARSED_JSON = "unparsed_json"
 
 _UNIQUE_COLUMNS = ("uuid", "name")
 _UUID = r"\A\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}\z"
@@ -32,10 +39,12 @@ def load_collections(store: ParquetStore, entries: DataFrame) -> DataFrame:
     if store.find(COLLECTION_TABLE) is None:
         store.append(COLLECTION_TABLE, empty_table(store.spark, COLLECTION_SCHEMA))
     with repeated_json_keys_allowed(store.spark):
-        checked = materialize(_with_defects(entries))
+        checked = _with_defects(entries)
         outcomes = materialize(_outcomes(checked, store.read(COLLECTION_TABLE)))
         accepted = checked.join(outcomes.where(F.col("outcome") == STORED), "entry_id", "left_semi")
-        metadata = F.try_parse_json("cmetadata").alias("cmetadata")
+        text = F.col("cmetadata")
+        wrapped = F.when(text.isNotNull(), F.to_variant_object(F.struct(text.alias(UNPARSED_JSON))))
+        metadata = F.coalesce(F.try_parse_json(text), wrapped).alias("cmetadata")
         store.append(COLLECTION_TABLE, accepted.select("uuid", "name", metadata))
     return outcomes
 
@@ -48,7 +57,15 @@ def _with_defects(entries: DataFrame) -> DataFrame:
         .when(F.col("name").isNull(), "null_name")
         .when(metadata.isNotNull() & ~is_json(metadata), "bad_json")
     )
-    return entries.withColumns({"uuid": F.lower("uuid"), "defect": defect})
+    is_doubtful = F.col("defect").eqNullSafe("bad_json") & may_be_outsized_json(metadata)
+    checked, doubtful = materialize_and_count(
+        entries.withColumns({"uuid": F.lower("uuid"), "defect": defect}), is_doubtful
+    )
+    if not doubtful:
+        return checked
+    second_opinion = F.when(json_member_types(metadata).isNull(), "bad_json")
+    rechecked = materialize(checked.where(is_doubtful).withColumn("defect", second_opinion))
+    return checked.where(~is_doubtful).union(rechecked)
 
 
 def _outcomes(checked: DataFrame, stored: DataFrame) -> DataFrame:

@@ -3,15 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.functions.json_text import is_json, repeated_json_keys_allowed
+from tallymart.functions.json_text import (
+    is_json,
+    json_member_types,
+    may_be_outsized_json,
+    repeated_json_keys_allowed,
+)
 from tallymart.sources.scratch import materialize
 
 
 def count_json_keys(rows: DataFrame, column: str) -> DataFrame:
     """Per top-level key and type of value, the number of rows whose JSON object has it.
 
-    Texts that are not exactly one JSON object give nothing. Of a repeated key, the last value
-    counts.
+    Objects of any size and depth count. Texts that are not exactly one JSON object give nothing.
+    Of a repeated key, the last value counts.
     """
     text = F.col(column)
     members = F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>")
@@ -24,10 +29,13 @@ def count_json_keys(rows: DataFrame, column: str) -> DataFrame:
         .when(stored_type == "VOID", "null")
         .otherwise("number")
     )
+    outsized = rows.where(may_be_outsized_json(text)).select(F.explode(json_member_types(text)))
     with repeated_json_keys_allowed(rows.sparkSession):
         return materialize(
             rows.where(is_json(text))
             .select(F.explode(members).alias("json_key", "value"))
-            .groupBy("json_key", value_type.alias("value_type"))
+            .select("json_key", value_type.alias("value_type"))
+            .union(outsized)
+            .groupBy("json_key", "value_type")
             .agg(F.count("*").alias("entry_count"))
         )

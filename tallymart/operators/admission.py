@@ -8,14 +8,15 @@ result in parallel.
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from itertools import cycle
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.operators.joins import union_all
 from tallymart.operators.lookups import rows_without_keys
-from tallymart.sources.scratch import materialize, materialize_and_count
+from tallymart.sources.scratch import materialize, materialize_and_count, release
 
 
 def admit_in_order(
@@ -26,25 +27,72 @@ def admit_in_order(
     ``position`` is a unique order of arrival, no key is null, and ``offers`` is a stored table.
 
     The offers that come first for all their keys are admitted at once, and those that clash with
-    them are refused. That usually leaves few. These are walked in order, in blocks of about
-    ``block_rows`` at the same time, until none is left. A pass settles chains of any length
-    within a block, and always the whole first block.
+    them are refused. That usually leaves few. Among these, chains of any length are settled by
+    pointer doubling. Only tangles, in which an offer waits for several others, remain after that.
+    They are walked in order, in blocks of about ``block_rows`` at the same time, and the two steps
+    take turns until nothing is left.
     """
     undecided = offers.select(position, *unique)
     leaders = _with_keys_led(undecided, position, unique).where(F.size("leads") == len(unique))
     admitted = [materialize(leaders.drop("leads"))]
-    while True:
+    for follow_chains in cycle((True, False)):
+        left = undecided
         for key in unique:
-            undecided = rows_without_keys(undecided, admitted[-1].select(key))
-        undecided, count = materialize_and_count(undecided)
+            left = rows_without_keys(left, admitted[-1].select(key))
+        # Of offers with the same keys, only the first has a chance.
+        firsts = left.groupBy(*unique).agg(F.min(position).alias(position))
+        earlier = undecided
+        undecided, count = materialize_and_count(firsts.select(position, *unique))
+        release(earlier)
         if not count:
             return union_all(admitted)
-        blocks = (
-            _with_keys_led(undecided, position, unique)
-            .repartitionByRange(math.ceil(count / block_rows), position)
-            .sortWithinPartitions(position)
+        if follow_chains:
+            certain = _admitted_in_chains(undecided, position, unique)
+        else:
+            certain = (
+                _with_keys_led(undecided, position, unique)
+                .repartitionByRange(math.ceil(count / block_rows), position)
+                .sortWithinPartitions(position)
+                .mapInPandas(_block_walk(unique), undecided.schema)
+            )
+        admitted.append(materialize(certain))
+
+
+def _admitted_in_chains(offers: DataFrame, position: str, unique: Sequence[str]) -> DataFrame:
+    """An offer with just one earlier rival is admitted exactly if that rival is not.
+
+    So its fate is the parity of its distance from an offer without rivals. Until it ``is_settled``,
+    ``agrees`` tells whether it shares the fate of the offer at ``jump``; afterwards, whether it is
+    admitted. A chain that leads into a tangle drops out.
+    """
+
+    def first_two(key: str) -> DataFrame:
+        in_order = Window.partitionBy(key).orderBy(position)
+        ranked = offers.withColumn("rank", F.row_number().over(in_order)).where(F.col("rank") <= 2)
+        return ranked.select(position, F.lag(position).over(in_order).alias("rival"))
+
+    is_first, is_open = F.col("rival").isNull(), ~F.col("is_settled")
+    links = (
+        union_all(map(first_two, unique))
+        .groupBy(position)
+        .agg(F.count("*").alias("n"), F.min("rival").alias("rival"), F.max("rival").alias("last"))
+        .where((F.col("n") == len(unique)) & F.col("rival").eqNullSafe(F.col("last")))
+        .select(position, F.coalesce("rival", position), is_first, is_first)
+        .toDF(position, "jump", "agrees", "is_settled")
+    )
+    state, open_count = materialize_and_count(links, is_open)
+    while open_count:
+        ahead = state.toDF("jump", "next_jump", "next_agrees", "next_is_settled")
+        doubled = state.join(ahead, "jump").select(
+            position,
+            F.when(F.col("next_is_settled"), F.col(position)).otherwise(F.col("next_jump")),
+            F.when(is_open, F.col("agrees") == F.col("next_agrees")).otherwise(F.col("agrees")),
+            "next_is_settled",
         )
-        admitted.append(materialize(blocks.mapInPandas(_block_walk(unique), undecided.schema)))
+        earlier = state
+        state, open_count = materialize_and_count(doubled.toDF(*state.columns), is_open)
+        release(earlier)
+    return offers.join(state.where("agrees"), position, "left_semi")
 
 
 def _with_keys_led(offers: DataFrame, position: str, unique: Sequence[str]) -> DataFrame:

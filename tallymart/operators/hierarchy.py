@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.numbers import or_zero
 from tallymart.operators.lookups import look_up
-from tallymart.sources.scratch import materialize
+from tallymart.sources.scratch import materialize, release
 
 _RESULT = ("node", "value", "size", "total")
 
@@ -33,7 +33,7 @@ def roll_up(nodes: DataFrame) -> DataFrame:
     )
     reached_before = None
     while True:
-        progress = Observation()
+        progress, earlier = Observation(), state
         state = materialize(
             _double(state).observe(
                 progress,
@@ -42,6 +42,7 @@ def roll_up(nodes: DataFrame) -> DataFrame:
                 F.count_if("is_lowered").alias("lowered"),
             )
         )
+        release(earlier)
         counts = progress.get
         if not counts["climbing"]:
             return state.select(*_RESULT)

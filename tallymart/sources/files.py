@@ -38,6 +38,19 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def finished_folders(spark: SparkSession, parent: str, prefix: str) -> list[str]:
+    """The sorted names, beginning with ``prefix``, of the folders that Spark wrote to the end."""
+    file_system, markers = _resolve(spark, f"{parent}/{prefix}*/_SUCCESS")
+    found = file_system.globStatus(markers) or []
+    return sorted(marker.getPath().getParent().getName() for marker in found)
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files below ``path``."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def make_new_folder(spark: SparkSession, path: str) -> str:
     """Create a folder that must not exist yet, and return its full URI."""
     file_system, location = _resolve(spark, path)
@@ -63,6 +76,11 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        file_system, location = _resolve(spark, path)
-        file_system.delete(location, True)
-        file_system.cancelDeleteOnExit(location)
+        remove_temporary_folder(spark, path)
+
+
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this application has made for the time being, with all that is in it."""
+    file_system, location = _resolve(spark, path)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)

@@ -10,16 +10,18 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.session import run_side_by_side
-from tallymart.sources.files import make_temporary_folder, temporary_folder
+from tallymart.sources.files import make_temporary_folder, remove_temporary_folder, temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], str] = {}
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
@@ -63,7 +65,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, "rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _table_folders[table] = path
+    return table
+
+
+def release(table: DataFrame) -> None:
+    """Remove a table that :func:`materialize` has returned; any other is left alone."""
+    if path := _table_folders.pop(table, None):
+        remove_temporary_folder(table.sparkSession, path)
 
 
 def materialize_and_count(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:

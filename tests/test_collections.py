@@ -6,7 +6,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tallymart.metadata.collection_table import COLLECTION_TABLE, load_collections
+from tallymart.metadata.collection_table import COLLECTION_TABLE, UNPARSED_JSON, load_collections
+from tallymart.metadata.json_keys import count_json_keys
 from tallymart.metadata.queries import collection_table_load
 from tallymart.sources.stores import ParquetStore
 from tallymart.sources.tables import DataFolder
@@ -59,3 +60,24 @@ def test_an_existing_table_keeps_its_rows_and_their_keys(spark, tmp_path):
     assert table.dtypes == [("uuid", "string"), ("name", "string"), ("cmetadata", "variant")]
     stored = bag(table, "uuid", "name", F.to_json("cmetadata"))
     assert stored == Counter([(a, "first", '{"n":[2]}'), (b, "other", None)])
+
+
+def test_json_beyond_the_limits_of_sparks_parser_counts_in_full(spark, tmp_path):
+    long_key = "k" * 50_001
+    valid = [
+        '{"deep": ' + "[" * 5000 + "]" * 5000 + "}",
+        '{"n": true, "n": ' + "7" * 1001 + "}",
+        f'{{"{long_key}": null, "\\u006e": 1}}',
+    ]
+    texts = [*valid, *(text[:-1] for text in valid)]
+    rows = [(n, f"{n:08}-0000-0000-0000-{n:012}", str(n), text) for n, text in enumerate(texts)]
+    store, entries = ParquetStore(spark, str(tmp_path)), frame(spark, "collection_entries", rows)
+    outcomes = load_collections(store, entries).orderBy("entry_id").collect()
+    assert [row.outcome for row in outcomes] == ["stored"] * 3 + ["bad_json"] * 3
+    kept_text = F.variant_get("cmetadata", f"$.{UNPARSED_JSON}", "string")
+    assert bag(store.read(COLLECTION_TABLE), kept_text) == Counter(zip(valid))
+    assert set(bag(count_json_keys(entries, "cmetadata"))) == {
+        ("deep", "array", 1),
+        ("n", "number", 2),
+        (long_key, "null", 1),
+    }

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallymart.functions import months, people, times
-from tallymart.functions.json_text import is_json, repeated_json_keys_allowed
+from tallymart.functions.json_text import is_json, json_member_types, repeated_json_keys_allowed
 from tallymart.session import session_settings
 from tests.support.frames import frame
 from tests.support.strict_json import is_strict_json
@@ -91,6 +91,16 @@ JSON_PIECES = ['{"a":', "}", "[", "]", ",", '"a"', ":", "1", "0", "-", ".", "nul
 @example(["", "{} x", "1 2", "1,2", '1,"a":2', "{}]", "{}}", "NaN", "'a'", "01", '"\t"', "[1,]"])
 @example(['{"a":1,"a":2}', " 1 ", "null", "1e999", '"\\u0000"', '{"":{"b":1,"b":[]}}'])
 def test_json_validity_is_strict(spark, texts):
+    def second_opinion(text):
+        return json_member_types(text).isNotNull()
+
     with repeated_json_keys_allowed(spark):
         verdicts = evaluate(spark, "string", [*texts, None], is_json)
     assert verdicts == [*map(is_strict_json, texts), False]
+    assert evaluate(spark, "string", [*texts, None], second_opinion) == verdicts
+
+
+def test_a_mistyped_year_is_not_cut_down_to_a_real_month(spark):
+    dates = [F.make_date(F.lit(year), F.lit(3), F.lit(1)) for year in (25, 2025, 20251)]
+    texts = spark.range(1).select(*map(months.month_text_of_date, dates)).first()
+    assert texts == ("002503", "202503", "2025103")

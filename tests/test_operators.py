@@ -11,7 +11,7 @@ from tallymart.operators.admission import admit_in_order
 from tallymart.operators.changes import apply_changes, compare_extracts
 from tallymart.operators.co_occurrence import frequent_pairs
 from tallymart.operators.hierarchy import roll_up
-from tallymart.operators.hot_groups import hot_group_condition
+from tallymart.operators.hot_groups import HotGroups
 from tallymart.operators.joins import join_on_keys
 from tallymart.operators.ordered import (
     Following,
@@ -66,9 +66,9 @@ def test_even_a_group_of_identical_rows_is_spread_over_the_tasks(spark):
 
 def test_only_groups_beyond_a_fair_share_are_hot(spark):
     rows = spark.range(90_000)
-    assert hot_group_condition(rows.select((F.col("id") % 30).alias("key")), ["key"]) is None
+    assert HotGroups(rows.select((F.col("id") % 30).alias("key"))).condition(["key"]) is None
     skewed = rows.select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"))
-    assert bag(skewed.where(hot_group_condition(skewed, ["key"]))) == {(None,): 30_000}
+    assert bag(skewed.where(HotGroups(skewed).condition(["key"]))) == {(None,): 30_000}
 
 
 def roll_up_by_hand(nodes):
@@ -148,6 +148,15 @@ def test_admission_equals_offering_rows_one_by_one(spark, keys_of, count, block_
     assert bag(admitted) == Counter(admit_by_hand(offers))
 
 
+def test_a_chain_of_64_blocks_is_settled_without_walking_them(spark, monkeypatch):
+    monkeypatch.delattr("tallymart.operators.admission._block_walk")
+    # Every offer is made twice in a row.
+    offers = [(n, str(n // 4), str((n + 2) // 4)) for n in range(1280)]
+    table = frame(spark, "position bigint, a string, b string", offers)
+    admitted = admit_in_order(table, "position", ["a", "b"], block_rows=20)
+    assert bag(admitted) == Counter(admit_by_hand(offers))
+
+
 def test_join_on_keys_matches_null_with_null(spark):
     left = frame(spark, "key bigint, a string", [(None, "x"), (0, "y"), (1, "z")])
     right = frame(spark, "key bigint, b string", [(None, "null"), (1, "one")])

@@ -1,56 +1,46 @@
 """Flagging months whose sales suggest a bad load or a mistyped line.
 
-Each customer and each category is a series of monthly amounts. On a logarithmic scale, a month is
-expected at the series' linear trend plus its usual deviation in that month of the year. All three
-of trend, season and noise are estimated so that the outliers looked for cannot drag them along.
-A series has one row per month, so the windows are small and share one shuffle.
+Each customer and each category is a series of monthly amounts, and every series is judged by the
+same model, however short or thin it is; see :mod:`tallymart.models.seasonal`.
 """
 
-from itertools import pairwise
+from statistics import median
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.functions.months import order_month
 from tallymart.functions.numbers import as_amount, or_zero
 from tallymart.marts.lines import dated_lines
+from tallymart.models.seasonal import SERIES, with_deviations
 from tallymart.sources.scratch import materialize
 from tallymart.sources.tables import Tables
 
-_SERIES = ["series_type", "series_id"]
-# A series needs this many months with sales to be judged at all.
-_FEWEST_MONTHS = 8
-# Only for a series with this many lines in a usual month is a quiet month remarkable.
-_STEADY_LINES = 30
-# A longer pause in all sales separates the trading period from placeholder dates.
-_LONGEST_PAUSE_MONTHS = 12
-# For normal noise, the standard deviation is this multiple of the median absolute deviation.
-_MAD_TO_SIGMA = 1.4826
-
 
 def find_anomalies(tables: Tables, threshold: float = 4.0) -> DataFrame:
-    """Every judged month with its expected amount, its ``deviation`` in sigmas and a flag.
+    """Every series' months with their expected amount, their ``deviation`` in sigmas and a flag.
 
-    A month beyond ``threshold`` gets a ``likely_cause``: ``mistyped_line`` if one line explains
-    most of the gap, else ``extra_rows`` or ``missing_rows``. In a series of few lines, a low month
-    or one in which returns outweigh sales is nothing special, so only an outsized amount counts.
+    A customer's months run from the first sale to the last, since customers may leave for good,
+    and a category's to the end of all trading. A month beyond ``threshold`` gets a
+    ``likely_cause``: ``mistyped_line`` if one line explains most of the gap, else ``extra_rows`` or
+    ``missing_rows``. Sales far outside the trading period are flagged as ``stray_date``.
     """
     monthly = materialize(_monthly_series(tables))
     first, last = _trading_period(monthly)
-    fitted = _fit(_with_quiet_months(monthly.where(F.col("month").between(first, last)), last))
+    is_stray = ~F.col("month").between(first, last)
+    judged = with_deviations(_with_quiet_months(monthly.withColumn("is_stray", is_stray), last))
 
-    expected, is_steady = F.exp("fitted"), F.col("is_steady")
-    size = F.when(is_steady, F.col("amount")).otherwise(F.abs("amount"))
-    deviation = (F.log(F.greatest(size, F.lit(0.01))) - F.col("fitted")) / F.col("noise")
+    deviation, expected = F.col("deviation"), F.col("expected")
     is_explained = F.try_divide("largest_line", F.col("amount") - expected) > 0.5
-    cause = F.when(
-        (deviation >= threshold) | (is_steady & (deviation <= -threshold)),
-        F.when(is_explained, "mistyped_line")
+    cause = (
+        F.when(is_stray, "stray_date")
+        .when(F.abs(deviation) < threshold, None)
+        .when(is_explained, "mistyped_line")
         .when(deviation > 0, "extra_rows")
-        .otherwise("missing_rows"),
+        .otherwise("missing_rows")
     )
-    return fitted.select(
-        *_SERIES,
+    return judged.select(
+        *SERIES,
         order_month(),
         "line_count",
         as_amount("amount"),
@@ -62,93 +52,56 @@ def find_anomalies(tables: Tables, threshold: float = 4.0) -> DataFrame:
 
 
 def _monthly_series(tables: Tables) -> DataFrame:
+    """``line_size`` is the size of the line that a random unit of the month's money lies in."""
     amount = F.col("amount")
-    highest, lowest = F.max(amount), F.min(amount)
+    highest, lowest, size = F.max(amount), F.min(amount), F.abs(amount.cast("double"))
     return (
         dated_lines(tables)
         .withColumnsRenamed({"customer_id": "customer", "category_id": "category"})
-        .unpivot(["month", "amount"], ["customer", "category"], *_SERIES)
+        .unpivot(["month", "amount"], ["customer", "category"], *SERIES)
         .where(F.col("series_id").isNotNull())
-        .groupBy(*_SERIES, "month")
+        .groupBy(*SERIES, "month")
         .agg(
             F.count("*").alias("line_count"),
             F.when(highest >= -lowest, highest).otherwise(lowest).alias("largest_line"),
-            F.sum(amount.cast("double") ** 2).alias("sum_of_squares"),
+            F.try_divide(F.sum(size**2), F.sum(size)).alias("line_size"),
             F.sum(amount).alias("amount"),
         )
     )
 
 
 def _trading_period(monthly: DataFrame) -> tuple[int, int]:
-    """The first and last month of the longest stretch of sales; stray dates lie outside it."""
-    months = sorted(month for (month,) in monthly.select("month").distinct().collect())
-    stretches = [months[:1] or [0]]
-    for before, month in pairwise(months):
-        if month - before > _LONGEST_PAUSE_MONTHS:
-            stretches.append([])
-        stretches[-1].append(month)
-    longest = max(stretches, key=len)
-    return longest[0], longest[-1]
+    """The first and last month of real trading, grown outwards from the busiest year.
 
+    A month of usual size may lie beyond a pause as long as the period so far, and at least a year.
+    A thinner month may lie only that much less far out. So a lost year is bridged, but not the way
+    to a placeholder date.
+    """
+    lines = dict(monthly.groupBy("month").sum("line_count").collect()) or {0: 1}
+    usual = median(lines.values())
+    start = max(sorted(lines), key=lambda month: sum(lines.get(month + n, 0) for n in range(12)))
+    ends = {1: start, -1: start}
+    for direction in (1, -1, 1):
+        for month in sorted(lines, reverse=direction < 0):
+            pause = (month - ends[direction]) * direction - 1
+            reach = max(ends[1] - ends[-1] + 1, 12) * min(4 * lines[month] / usual, 1)
+            if 0 <= pause <= reach:
+                ends[direction] = month
+    return ends[-1], ends[1]
 
-def _with_quiet_months(monthly: DataFrame, last_month: int) -> DataFrame:
-    """Keep the series that can be judged, and give the steady ones a zero for each missed month.
 
-    Customers may leave for good, so only categories are followed to the end of the period.
-    """
-    series, month = Window.partitionBy(*_SERIES), F.col("month")
+def _with_quiet_months(monthly: DataFrame, last_month: int) -> DataFrame:
+    """Give each series a row of zeros for each month that it missed."""
+    in_order, month = Window.partitionBy(*SERIES).orderBy("month"), F.col("month")
+    next_sale = F.lead(F.when(~F.col("is_stray"), month)).over(in_order)
     end = F.when(F.col("series_type") == "category", last_month).otherwise(month)
-    described = monthly.withColumns(
-        {
-            "months_with_sales": F.count_if(F.col("amount") > 0).over(series),
-            "is_steady": F.median("line_count").over(series) >= _STEADY_LINES,
-            "quiet_until": F.coalesce(F.lead(month).over(series.orderBy(month)) - 1, end),
-        }
-    ).where(F.col("months_with_sales") >= _FEWEST_MONTHS)
-    until = F.when(F.col("is_steady"), F.col("quiet_until")).otherwise(month)
-    had_sales = F.col("filled") == month
+    until = F.when(F.col("is_stray"), month).otherwise(F.coalesce(next_sale - 1, end))
     figures = [
-        or_zero(F.when(had_sales, F.col(name))).alias(name)
-        for name in ("line_count", "amount", "largest_line", "sum_of_squares")
+        or_zero(F.when(F.col("filled") == month, F.col(name))).alias(name)
+        for name in ("line_count", "amount", "largest_line", "line_size")
     ]
-    return described.withColumn("filled", F.explode(F.sequence(month, until))).select(
-        *_SERIES, F.col("filled").alias("month"), "is_steady", *figures
-    )
-
-
-def _fit(monthly: DataFrame) -> DataFrame:
-    """Add the expected logarithm ``fitted`` and the series' ``noise`` around it."""
-    series, month = Window.partitionBy(*_SERIES), F.col("month")
-    # Null for a month without a positive amount, which keeps it out of every estimate.
-    actual = F.log("amount")
-
-    def sigma(residual: Column) -> Column:
-        return _MAD_TO_SIGMA * F.median(F.abs(residual)).over(series)
-
-    level, reach = F.col("level"), 3 * F.col("spread")
-    tamed = F.when(actual.isNotNull(), F.greatest(level - reach, F.least(actual, level + reach)))
-    slope, intercept = F.regr_slope(tamed, month), F.regr_intercept(tamed, month)
-    # Even under a perfect model, a sum of few or uneven lines varies about this much.
-    line_noise = F.when(actual.isNotNull(), F.sqrt("sum_of_squares") / F.col("amount"))
     return (
-        monthly.withColumn("level", F.median(actual).over(series))
-        .withColumn("spread", sigma(actual - level))
-        .withColumn("trend", intercept.over(series) + slope.over(series) * month)
-        .withColumn("fitted", F.col("trend") + _season(actual - F.col("trend")))
-        .withColumn(
-            "noise", F.greatest(sigma(actual - F.col("fitted")), F.median(line_noise).over(series))
-        )
-    )
-
-
-def _season(residual: Column) -> Column:
-    """The median residual of the same month in other years; 0 with fewer than two of them."""
-    same_months = Window.partitionBy(*_SERIES, F.col("month") % 12).orderBy("month")
-    other_years = F.concat(
-        F.collect_list(residual).over(same_months.rowsBetween(Window.unboundedPreceding, -1)),
-        F.collect_list(residual).over(same_months.rowsBetween(1, Window.unboundedFollowing)),
+        monthly.withColumn("until", until)
+        .withColumn("filled", F.explode(F.sequence(month, "until")))
+        .select(*SERIES, F.col("filled").alias("month"), "is_stray", *figures)
     )
-    values, count = F.sort_array(other_years), F.size(other_years)
-    lower, upper = (F.get(values, (place / 2).cast("int")) for place in (count - 1, count))
-    # Of two middle values the one nearer 0 is taken, so one odd year never makes a season.
-    return F.when(count < 2, 0.0).when(F.abs(lower) < F.abs(upper), lower).otherwise(upper)

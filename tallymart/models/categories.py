@@ -57,7 +57,7 @@ def _with_features(tables: Tables) -> DataFrame:
     """The products with their ``label``, if any, and the set of their hashed words."""
     known = tables["product_categories"].select("category_id", F.col("category_id").alias("label"))
     text = F.lower(F.concat_ws(" ", "product_name", "description"))
-    words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]+"), 0)
+    words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     features = F.array_distinct(F.transform(words, lambda word: F.pmod(F.hash(word), _FEATURES)))
     return (
         look_up(tables["products"], known, "category_id")

@@ -1,6 +1,6 @@
 """A straight-line forecast of each product's monthly revenue."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.functions.months import parse_month
@@ -11,31 +11,28 @@ from tallymart.sources.tables import Tables
 def forecast_product_sales(tables: Tables, first_month: str, last_month: str) -> DataFrame:
     """Fit a least-squares line to the given months (``yyyyMM``) and extend it by one month.
 
-    Months are numbered from 1, and one without sales counts as 0. Such months add nothing to the
-    two sums that decide the line, so they need no rows. The sums are exact decimals; only the
-    last division is done in floating point.
+    Months are numbered from 1, and one without sales counts as 0. Each figure is a weighted sum of
+    the amounts, so such months need no rows. The sums are exact decimals; only the last division is
+    done in floating point.
     """
     first, last = parse_month(first_month), parse_month(last_month)
     n = last - first + 1
     if n < 2:
         raise ValueError("a trend needs at least two months")
     # Twice the month's distance from the middle of the period, which is a whole number.
-    offset = (2 * F.col("month") - (first + last)).cast("decimal(6,0)")
-    sums = (
+    offset = 2 * F.col("month") - (first + last)
+
+    def weighted_sum(weight: Column, divisor: int) -> Column:
+        return F.sum(weight.cast("decimal(8,0)") * F.col("amount")).cast("double") / divisor
+
+    return (
         dated_lines(tables)
         .where(F.col("month").between(first, last))
         .groupBy("product_id")
         .agg(
             F.count_distinct("month").cast("int").alias("active_months"),
-            (F.sum("amount").cast("double") / n).alias("mean"),
-            (F.sum(offset * F.col("amount")).cast("double") * 6 / (n**3 - n)).alias("slope"),
+            weighted_sum(6 * offset, n**3 - n).alias("slope"),
+            weighted_sum(n - 1 - 3 * offset, n**2 - n).alias("intercept"),
+            weighted_sum(n - 1 + 3 * offset, n**2 - n).alias("forecast_amount"),
         )
     )
-    half_span = F.col("slope") * (n + 1) / 2
-    return sums.select(
-        "product_id",
-        "active_months",
-        "slope",
-        (F.col("mean") - half_span).alias("intercept"),
-        (F.col("mean") + half_span).alias("forecast_amount"),
-    )

@@ -4,65 +4,95 @@ from datetime import date
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.sources.scratch import materialize
+from tallymart.sources.scratch import materialize_and_count
 
-# The model learns from this many earlier cut-offs, one horizon apart.
-_TRAINING_CUT_OFFS = 4
-_FEATURES = ("days_idle", "days_known", "orders", "orders_last_year", "orders_last_quarter")
-# Each idle day lowers the odds by the same factor, until more of them say nothing new.
-_DAYS_UNTIL_LOST = 730
-# With fewer examples of either outcome, a regression would fit only noise.
-_FEWEST_EXAMPLES = 10
+_DAYS_PER_MONTH = 365.25 / 12
+# Orders fade from memory over these multiples of the training horizon.
+_MEMORIES = (0.5, 2, 8)
+# The oldest orders may bear placeholder dates, so the history counts from this quantile of age.
+_HISTORY_QUANTILE = 0.98
 
 
-def predict_reorders(headers: DataFrame, cut_off: date, horizon_months: int = 3) -> DataFrame:
+def predict_reorders(
+    headers: DataFrame,
+    cut_off: date,
+    horizon_months: int = 3,
+    training_cut_offs: int = 4,
+    prior_examples: float = 20,
+) -> DataFrame:
     """Each customer's probability of ordering within the horizon after ``cut_off``.
 
-    A logistic regression learns from earlier cut-offs, whose outcomes were all known by the real
-    one, so no later order influences a score. ``reordered`` shows what then happened.
+    A logistic regression learns from all customers at ``training_cut_offs`` earlier dates, whose
+    outcomes were known by the real one, so no later order influences a score. They lie one horizon
+    apart, or a third of the history if that is less; the probability is then extended to the full
+    horizon. The regression is shrunk towards each customer's own rate of ordering, which counts as
+    much as ``prior_examples`` outcomes and so takes over as the history shrinks to nothing.
+    ``reordered`` shows what then happened.
     """
-    snapshots = materialize(_snapshots(headers, cut_off, horizon_months))
-    scored = _score(
-        examples=snapshots.where(F.col("steps_back") > 0),
-        current=snapshots.where(F.col("steps_back") == 0),
+    orders = headers.dropna(subset=["customer_id", "order_date"]).withColumn(
+        "age", F.datediff(F.lit(cut_off), F.col("order_date").cast("date"))
     )
-    return scored.select("customer_id", "last_order_date", "reordered", "score")
+    horizon = horizon_months * _DAYS_PER_MONTH
+    ages = orders.where(F.col("age") > 0).groupBy("age").count()
+    history = ages.agg(F.percentile("age", _HISTORY_QUANTILE, F.col("count"))).first()[0] or 0
+    step = max(round(min(horizon, history / 3)), 1)
+    snapshots, customers = materialize_and_count(
+        _snapshots(orders, F.add_months(F.lit(cut_off), horizon_months), step, training_cut_offs),
+        F.col("steps_back") == 0,
+    )
+    scored = _with_probabilities(snapshots, customers, prior_examples)
+    score = 1 - (1 - F.col("probability")) ** (horizon / step)
+    return scored.select("customer_id", "last_order_date", "reordered", score.alias("score"))
+
 
+def _features(age: Column, step: int) -> dict[str, Column]:
+    """Aggregates over a customer's orders; ``age`` is null for those after the cut-off.
+
+    The time since the first order is left out: in a short history it only tells the cut-offs apart.
+    """
+    features = {"log_orders": F.log1p(F.count(age))}
+    for number, memory in enumerate(_MEMORIES):
+        freshness = F.exp(-age / (memory * step))
+        features[f"recency_{number}"] = F.max(freshness)
+        features[f"frequency_{number}"] = F.log1p(F.sum(freshness))
+    return features
 
-def _snapshots(headers: DataFrame, cut_off: date, horizon_months: int) -> DataFrame:
-    """Per customer and cut-off, the features of the orders before it and the outcome after it."""
-    start = F.add_months(F.lit(cut_off), -F.col("steps_back") * horizon_months)
-    end = F.add_months(F.lit(cut_off), (1 - F.col("steps_back")) * horizon_months)
-    day = F.col("order_date").cast("date")
-    age = F.when(day < start, F.datediff(start, day))
+
+def _snapshots(orders: DataFrame, horizon_end: Column, step: int, cut_offs: int) -> DataFrame:
+    """Per customer and cut-off, the features of the orders before it and a ``label``.
+
+    That is the outcome within ``step`` days, or at the real cut-off what the own rate predicts.
+    """
+    days_before = F.col("age") - F.col("steps_back") * step
+    age = F.when(days_before > 0, days_before)
+    by_own_rate = 1 - F.exp(-step * F.count(age) / (F.max(age) + _DAYS_PER_MONTH))
+    outcome = F.bool_or(days_before.between(1 - step, 0)).cast("double")
+    is_reorder = (F.col("age") <= 0) & (F.col("order_date").cast("date") < horizon_end)
     return (
-        headers.dropna(subset=["customer_id", "order_date"])
-        .withColumn("steps_back", F.explode(F.lit(list(range(_TRAINING_CUT_OFFS + 1)))))
+        orders.withColumn("steps_back", F.explode(F.lit(list(range(cut_offs + 1)))))
         .groupBy("customer_id", "steps_back")
         .agg(
-            F.max(F.when(day < start, F.col("order_date"))).alias("last_order_date"),
-            F.bool_or((day >= start) & (day < end)).alias("reordered"),
-            F.least(F.min(age), F.lit(_DAYS_UNTIL_LOST)).alias("days_idle"),
-            F.log1p(F.max(age)).alias("days_known"),
-            F.log1p(F.count(age)).alias("orders"),
-            F.log1p(F.count_if(age <= 365)).alias("orders_last_year"),
-            F.log1p(F.count_if(age <= 91)).alias("orders_last_quarter"),
+            F.max(F.when(days_before > 0, F.col("order_date"))).alias("last_order_date"),
+            F.bool_or(is_reorder).alias("reordered"),
+            F.when(F.col("steps_back") > 0, outcome).otherwise(by_own_rate).alias("label"),
+            *(feature.alias(name) for name, feature in _features(age, step).items()),
         )
         .where(F.col("last_order_date").isNotNull())
     )
 
 
-def _score(examples: DataFrame, current: DataFrame) -> DataFrame:
-    """Add ``score``; where there is too little to learn from, it is the smoothed overall rate."""
-    total, reorders = examples.agg(F.count("*"), F.count_if("reordered")).first()
-    if min(reorders, total - reorders) < _FEWEST_EXAMPLES:
-        return current.withColumn("score", F.lit((reorders + 1) / (total + 2)))
-    assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
+def _with_probabilities(snapshots: DataFrame, customers: int, prior_examples: float) -> DataFrame:
+    """The ``customers`` at the real cut-off, with the ``probability`` of an order within a step."""
+    is_current = F.col("steps_back") == 0
+    if not customers:
+        return snapshots.withColumnRenamed("label", "probability")
+    assembler = VectorAssembler(inputCols=list(_features(F.lit(0), 1)), outputCol="features")
+    weight = F.when(is_current, prior_examples / customers).otherwise(1.0)
+    examples = assembler.transform(snapshots.withColumn("weight", weight))
     regression = GeneralizedLinearRegression(
-        family="binomial", regParam=0.001, predictionCol="score"
+        family="binomial", regParam=0.001, weightCol="weight", predictionCol="probability"
     )
-    labelled = examples.withColumn("label", F.col("reordered").cast("double"))
-    return regression.fit(assembler.transform(labelled)).transform(assembler.transform(current))
+    return regression.fit(examples).transform(examples.where(is_current))

@@ -1,6 +1,7 @@
 """The models: accuracy on what they have not seen, and proof that they have not seen it."""
 
 from datetime import date, datetime
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -10,11 +11,12 @@ from pyspark.sql import functions as F
 from tallymart.models import queries
 from tallymart.models.anomalies import find_anomalies
 from tallymart.models.categories import predict_categories
+from tallymart.models.forecast import forecast_product_sales
 from tallymart.models.next_products import suggest_products
 from tallymart.models.reorder import predict_reorders
 from tallymart.models.segments import segment_customers
 from tallymart.sources.tables import DataFolder
-from tests.support.frames import bag, frames
+from tests.support.frames import bag, frame, frames
 from tests.support.shop import SHOP
 from tests.support.sql import assert_matches_sql, connect
 
@@ -49,6 +51,22 @@ def test_without_text_the_commonest_category_wins_and_without_labels_none(spark)
     assert with_one_label == {1: (None, 0), 9: (1, 1)}
 
 
+def test_digits_tell_products_apart(spark):
+    sizes = [(1, "M8", None, 1), (2, "M12", None, 2), (3, "M12", None, 2), (4, "M8", None, 1)]
+    predictions = predicted_categories(spark, [*sizes, (8, "m8", None, None), (9, "m12", "", None)])
+    assert (predictions[8][0], predictions[9][0]) == (1, 2)
+
+
+def test_a_straight_line_of_huge_amounts_is_fitted_exactly(spark):
+    orders = {
+        "order_headers": [(n, 10, 7, datetime(2022 + n // 12, 1 + n % 12, 1)) for n in range(48)],
+        "order_items": [(n, 1, 500, n + 1, 9_876_543_210.07) for n in range(48)],
+    }
+    (line,) = forecast_product_sales(frames(spark, SHOP | orders), "202201", "202512").collect()
+    assert line.intercept == 0
+    assert (line.slope, line.forecast_amount / 49) == pytest.approx([9_876_543_210.07] * 2, 1e-14)
+
+
 def area_under_curve(scores, outcomes):
     hits, misses = outcomes.sum(), (~outcomes).sum()
     return (scores.rank()[outcomes].sum() - hits * (hits + 1) / 2) / (hits * misses)
@@ -66,6 +84,31 @@ def test_reorder_scores_beat_recency_and_ignore_later_orders(spark, sample_data)
     assert area_under_curve(full.score, full.reordered) > by_recency
 
 
+@pytest.mark.parametrize(
+    ("first_day", "cut_off"),
+    [
+        ("2025-07-01", date(2025, 10, 1)),
+        ("2025-08-01", date(2025, 10, 1)),
+        ("1900-01-01", date(2022, 4, 1)),
+    ],
+)
+def test_reorder_scores_hold_up_on_a_short_history(spark, sample_data, first_day, cut_off):
+    headers = DataFolder(spark, str(Path(sample_data).with_name("sf0.1")))["order_headers"]
+    result = predict_reorders(headers.where(F.col("order_date") >= first_day), cut_off).toPandas()
+    by_recency = area_under_curve(result.last_order_date, result.reordered)
+    # A few months tell little besides how recent the last order is.
+    assert area_under_curve(result.score, result.reordered) > by_recency - 0.01
+
+
+def test_without_any_outcome_the_customers_own_rates_decide(spark):
+    headers = [(n, customer, None, datetime(2025, 9, 30)) for n, customer in enumerate([1, 2, 2])]
+    result = predict_reorders(frame(spark, "order_headers", headers), date(2025, 10, 1))
+    once, twice = (row.score for row in result.orderBy("customer_id").collect())
+    assert 0 < once < twice < 1
+    only = predict_reorders(frame(spark, "order_headers", headers[:1]), date(2025, 10, 1)).first()
+    assert 0 < only.score < 1
+
+
 def test_reorder_outcomes_on_awkward_data(spark, awkward_data):
     result = queries.customer_reorder_prediction(spark, awkward_data)
     sql = """
@@ -165,8 +208,9 @@ def seasonal_orders():
 def test_planted_faults_are_flagged_but_growth_and_season_are_not(spark, series_type):
     months = find_anomalies(frames(spark, SHOP | seasonal_orders()))
     rows = months.where(F.col("series_type") == series_type).collect()
-    assert len(rows) == 48
+    assert len(rows) == 49
     assert {row.order_month: row.likely_cause for row in rows if row.is_anomaly} == {
+        "190001": "stray_date",
         "202205": "extra_rows",
         "202308": "missing_rows",
         "202402": "mistyped_line",
@@ -174,7 +218,31 @@ def test_planted_faults_are_flagged_but_growth_and_season_are_not(spark, series_
     }
 
 
+def test_a_lost_year_and_a_mistyped_line_in_three_months_are_flagged(spark, sample_data):
+    # Made up for the test: 2024 is lost, and a new customer's second order has a mistyped quantity.
+    new = {
+        "order_headers": [(-n, -1, None, datetime(2025, n, 1)) for n in (1, 2, 3)],
+        "order_items": [(-n, 1, -1, 2000 if n == 2 else 2, 150) for n in (1, 2, 3)],
+        "products": [(-1, None, None, -1)],
+        "product_categories": [(-1, None)],
+    }
+    tables = dict(DataFolder(spark, sample_data))
+    tables |= {name: tables[name].union(rows) for name, rows in frames(spark, new).items()}
+    tables["order_headers"] = tables["order_headers"].where("year(order_date) <> 2024")
+    months = find_anomalies(tables).toPandas().set_index(["series_type", "series_id"]).sort_index()
+    newcomer = months.loc["customer", -1].sort_values("order_month")
+    assert newcomer.likely_cause.tolist() == [None, "mistyped_line", None]
+    categories = months.loc["category"]
+    largest = categories.loc[categories.groupby("series_id").line_count.sum().idxmax()]
+    by_year = largest.groupby(largest.order_month.str[:4]).likely_cause
+    assert by_year.get_group("2024").tolist() == ["missing_rows"] * 12
+    assert len(by_year.get_group("2025")) == 12
+
+
 def test_ordinary_months_are_seldom_flagged(spark, sample_data):
     months = queries.monthly_sales_anomalies(spark, sample_data).toPandas()
     assert not months.duplicated(["series_type", "series_id", "order_month"]).any()
     assert months.deviation.notna().all() and 0 < months.is_anomaly.mean() < 0.02
+    buyers = "SELECT count(DISTINCT customer_id) FROM mart_lines WHERE order_date IS NOT NULL"
+    judged = months[months.series_type == "customer"].series_id.nunique()
+    assert (judged,) == connect(sample_data).execute(buyers).fetchone()

@@ -1,8 +1,8 @@
 """Grouping the free-text errors of failed runs into recurring causes.
 
 A cause is a message template. Fixed patterns first take out what is known to vary from run to
-run. The remaining variable words are learned from the log: a word is variable if several messages
-differ in nothing but that word.
+run. The rest is learned from the log: which openings only name the failed step, and which words
+are variable, in that messages differ in nothing but that word and its values seldom recur.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,20 +12,24 @@ from tallymart.marts.sales import SALES_MART
 from tallymart.monitoring.runs import distinct_runs, errors_per_step
 from tallymart.operators.joins import join_on_keys
 from tallymart.operators.lookups import look_up
+from tallymart.plans.run_log import STEPS
 from tallymart.sources.schemas import SOURCE_TABLES
 from tallymart.sources.scratch import materialize
 
 NO_MESSAGE = "(no message)"
 _VARIABLE_WORD = "<*>"
-# A shorter message has too little context to tell a variable word from another cause.
-_FEWEST_WORDS_TO_GENERALISE = 4
+# The first and last word often are the cause ("... is locked", "... is missing"), so they must show
+# this many times more values than a word that fixed words enclose.
+_DOUBT_AT_THE_ENDS = 3
 
 # Patterns and their replacements, applied in this order to the whole text.
 _MASKS = (
-    # The load opens each text with the failed step, which error_id already tells.
-    (r"\A[^:\n]*+: (?=\S)", ""),
-    # Stack traces: their heading and their indented frames.
-    (r"Traceback \(most recent call last\):|\n[ \t]++[^\n]*+", " "),
+    # Python's stack traces, whose frames go on with the source lines, indented further.
+    (r"Traceback \(most recent call last\):", " "),
+    (r"\n([ \t]++)File \"[^\"\n]*+\", line \d[^\n]*+(?:\n\1[ \t][^\n]*+)*+", " "),
+    # Other frames: a place in the code, with its file or line.
+    (r"\n[ \t]++(?:at|in|from) [\w$.<>/]++(?:\([^\n]*+|, line \d++|:\d++)", " "),
+    (r"\n[ \t]++\.\.\. \d++ (?:more|common frames omitted)", " "),
     (r"(?<![\w+.-])[a-zA-Z][\w+.:-]*+//\S++", "<url>"),
     (r"(?<!\w)'[^'\n]*+'|\"[^\"\n]*+\"|`[^`\n]*+`", "<name>"),
     (r"(?<![\w/])(?:[a-z]++:)?/[\w.=/-]++", "<path>"),
@@ -41,12 +45,15 @@ _MASKS = (
 def assign_causes(log: DataFrame, min_variants: int = 3) -> DataFrame:
     """Each failed run once, with the ``cause`` that its error text belongs to.
 
-    A word counts as variable once ``min_variants`` messages differ in only that word.
+    A word counts as variable if at least ``min_variants`` messages differ in only that word, and
+    its values are more in number than the runs that each of them has on average.
     """
     failed = log.where(F.col("error_id").isNotNull())
     template = _masked(F.col("error_desc")).alias("template")
     runs = materialize(distinct_runs(failed, "total_start_time", "error_id", template))
-    causes = _generalise(runs.select("template").distinct(), min_variants)
+    messages = materialize(_without_step_labels(runs.groupBy("template", "error_id").count()))
+    counted = messages.groupBy("message").agg(F.sum("runs").alias("runs"))
+    causes = messages.join(_generalise(counted, min_variants), "message").drop("message", "runs")
     return look_up(runs, causes, "template").drop("template")
 
 
@@ -73,24 +80,51 @@ def _masked(text: Column) -> Column:
     return F.coalesce(F.nullif(F.trim(text), F.lit("")), F.lit(NO_MESSAGE))
 
 
-def _generalise(templates: DataFrame, min_variants: int) -> DataFrame:
-    """Map each ``template`` to its ``cause``, without comparing templates in pairs.
+def _without_step_labels(counts: DataFrame) -> DataFrame:
+    """Each ``template`` with its ``runs``, and the ``message`` that is left after a step's label.
 
-    A template's hash is the XOR over its words and their places. Taking one word out of it again
-    gives a context that exactly the templates with the same other words share.
+    An opening before a colon is a label if it is this load's own, or if it introduces different
+    sentences within one step. ``Permission denied: <path>`` introduces none, and stays whole.
     """
-    worded = templates.select(
-        "template", F.xxhash64("template").alias("id"), F.split("template", " ").alias("words")
+    opening, rest = (F.get(F.split("template", ": ", 2), part) for part in (0, 1))
+    sentence = F.when(F.regexp_count(rest, F.lit(r"(?<!\S)\p{L}")) >= 2, rest)
+    labels = (
+        counts.groupBy(opening.alias("opening"), "error_id")
+        .agg((F.min(sentence) < F.max(sentence)).alias("is_label"))
+        .where("is_label")
+        .select("opening", "is_label")
+        .distinct()
     )
+    is_label = F.col("is_label") | opening.isin([f"{step.activity} failed" for step in STEPS])
+    templates = counts.groupBy("template").agg(F.sum("count").alias("runs"))
+    templates = templates.withColumn("opening", opening)
+    return join_on_keys(templates, labels, ["opening"], "left").select(
+        "template", "runs", F.coalesce(F.when(is_label, rest), "template").alias("message")
+    )
+
+
+def _generalise(messages: DataFrame, min_variants: int) -> DataFrame:
+    """Map each ``message`` to its ``cause``, without comparing messages in pairs.
+
+    A message's hash is the XOR over its words and their places. Taking one word out of it again
+    gives a context that exactly the messages with the same other words share.
+    """
+    worded = messages.withColumns({"id": F.xxhash64("message"), "words": F.split("message", " ")})
     hashes = F.transform("words", lambda word, place: F.xxhash64(word, place))
     whole = F.aggregate(hashes, F.size("words").cast("bigint"), lambda a, b: a.bitwiseXOR(b))
+    is_at_end = F.col("place").isin(0, F.col("last"))
     slots = (
-        worded.where(F.size("words") >= _FEWEST_WORDS_TO_GENERALISE)
-        .select("id", whole.alias("whole"), hashes.alias("hashes"))
-        .select("id", "whole", F.posexplode("hashes").alias("place", "word"))
-        .select("id", "place", F.col("whole").bitwiseXOR(F.col("word")).alias("context"))
+        worded.withColumns({"whole": whole, "hashes": hashes, "last": F.size("words") - 1})
+        .select("id", "runs", "whole", "last", F.posexplode("hashes").alias("place", "word"))
+        .withColumn("context", F.col("whole").bitwiseXOR(F.col("word")))
+        .withColumn("needed", min_variants * F.when(is_at_end, _DOUBT_AT_THE_ENDS).otherwise(1))
+    )
+    variants = F.count("*")
+    varying = (
+        slots.groupBy("place", "context")
+        .agg(((variants >= F.max("needed")) & (variants > F.avg("runs"))).alias("is_variable"))
+        .where("is_variable")
     )
-    varying = slots.groupBy("place", "context").count().where(F.col("count") >= min_variants)
     variable_places = (
         join_on_keys(slots, varying, ["place", "context"], "left_semi")
         .groupBy("id")
@@ -101,5 +135,5 @@ def _generalise(templates: DataFrame, min_variants: int) -> DataFrame:
         return F.when(F.array_contains("places", place), _VARIABLE_WORD).otherwise(word)
 
     return worded.join(variable_places, "id", "left").select(
-        "template", F.array_join(F.transform("words", shown), " ").alias("cause")
+        "message", F.array_join(F.transform("words", shown), " ").alias("cause")
     )

@@ -23,10 +23,12 @@ def refresh_gaps(log: DataFrame, longest_gap: timedelta) -> DataFrame:
     """Each time that a job went more than ``longest_gap`` from one success to the next.
 
     ``next_refresh_at`` is null if the gap is still open. ``failed_runs`` counts the failures within
-    it; 0 means that the job was not even started, or never came to an end.
+    it; 0 means that the job was not even started, or never came to an end. Before a job's first
+    success, ``refreshed_at`` is null and the gap counts from the start of its first logged run.
     """
     refreshed_at = F.when(F.col("error_id").isNull(), stopped_at()).alias("refreshed_at")
-    runs = distinct_runs(log, stopped_at(), refreshed_at).dropna(subset="stopped_at")
+    runs = distinct_runs(log, "total_start_time", stopped_at(), refreshed_at)
+    runs = runs.dropna(subset="stopped_at")
     counted = scan_large_groups(
         runs.withColumn("success", F.col("refreshed_at").isNotNull().cast("int")),
         keys=["job_name"],
@@ -38,11 +40,12 @@ def refresh_gaps(log: DataFrame, longest_gap: timedelta) -> DataFrame:
         F.max("refreshed_at").alias("refreshed_at"),
         F.max("next_refresh").alias("next_refresh_at"),
         F.count_if(F.col("success") == 0).alias("failed_runs"),
+        F.coalesce(F.max("refreshed_at"), F.min("total_start_time")).alias("gap_start"),
     )
     gap_end = F.coalesce("next_refresh_at", log.agg(F.max(stopped_at())).scalar())
     return (
-        gaps.drop("successes")
-        .withColumn("gap_micros", micros_between("refreshed_at", gap_end))
+        gaps.withColumn("gap_micros", micros_between("gap_start", gap_end))
+        .drop("successes", "gap_start")
         .where(F.col("gap_micros") > as_micros(longest_gap))
     )
 

@@ -32,6 +32,15 @@ TEXTS_BY_CAUSE = [
     ["load failed: disk full"],
     ["load failed: disk missing"],
     ["load failed: disk slow"],
+    ["Permission denied: /data/a", "Permission denied: /data/d"],
+    ["No such file or directory: /data/b"],
+    ["Disk quota exceeded: /data/c"],
+    ["the job was aborted\n  Caused by: a broken pipe"],
+    ["the job was aborted\n  Caused by: too many open files"],
+    ['Traceback (most recent call last):\n  File "a.py", line 3, in f\n    g()\nOops', "Oops"],
+    *([f"the table is {state}"] for state in ("locked", "missing", "corrupt")),
+    *([f"a {fault} ended the copy"] * 4 for fault in ("timeout", "deadlock", "reboot")),
+    [f"user {name} locked" for name in ("ann", "bo", "cy")],
     [None, "", " \n"],
 ]
 
@@ -88,10 +97,13 @@ def logged_run(job, stopped, error_id=None):
 def test_gaps_show_whether_a_job_failed_or_fell_silent(spark):
     runs = [logged_run("daily", hour) for hour in (0, 24, 24, 96, 120)]
     runs += [logged_run("daily", hour, "ERROR_030") for hour in (-99, 48, 72)]
-    log = frame(spark, RUN_LOG, [*runs, logged_run("silent", 10)])
-    assert set(bag(refresh_gaps(log, timedelta(days=1)).drop("gap_micros"))) == {
-        ("daily", at_hour(24), at_hour(96), 2),
-        ("silent", at_hour(10), None, 0),
+    runs += [logged_run("never worked", hour, "ERROR_010") for hour in (21, 45, 69)]
+    log, hour = frame(spark, RUN_LOG, [*runs, logged_run("silent", 10)]), 3600 * 10**6
+    assert set(bag(refresh_gaps(log, timedelta(days=1)))) == {
+        ("daily", None, at_hour(0), 1, 100 * hour),
+        ("daily", at_hour(24), at_hour(96), 2, 72 * hour),
+        ("silent", at_hour(10), None, 0, 110 * hour),
+        ("never worked", None, None, 3, 100 * hour),
     }
 
 

@@ -12,6 +12,7 @@ from tallymart.plans.stages import landing_zone
 from tallymart.plans.verification import verify_load
 from tallymart.session import build_session
 from tallymart.sources.jdbc import TIMESTAMPS_AS_INSTANTS, JdbcStore
+from tallymart.sources.redaction import call_redacted
 from tallymart.sources.stores import ParquetStore, TableStore
 from tallymart.sources.tables import DATA_FOLDER_LAYOUT
 
@@ -59,7 +60,8 @@ def _load(arguments: Namespace) -> None:
 
 def _verify(arguments: Namespace) -> None:
     """Compare the stored tables with the source, and fail if any of them differs."""
-    results = sorted(verify_load(_locations(arguments)).collect())
+    locations = _locations(arguments)
+    results = sorted(call_redacted(locations.redact, lambda: verify_load(locations).collect()))
     for layer, table, expected_rows, stored_rows, is_equal in results:
         verdict = "equal" if is_equal else "DIFFERENT"
         print(f"{layer:10}{table:20}{verdict:10}{stored_rows} rows stored of {expected_rows}")

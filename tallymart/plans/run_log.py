@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymart.marts.sales import SALES_MART
+from tallymart.operators.row_changes import RowChanges
 from tallymart.sources.schemas import RUN_LOG_SCHEMA
+from tallymart.sources.scratch import short_lived_scratch
 from tallymart.sources.stores import TableStore
 
 RUN_LOG = "etl_job_log"
@@ -112,6 +114,17 @@ class RunRecord:
         """Set row counters by their column names."""
         self._counters.update(counters)
 
+    def count_warehouse(self, changes: RowChanges | None) -> None:
+        """Set the warehouse's counters. They stay null if its changes are unknown."""
+        if changes is not None:
+            self.count(dict(zip(("insert_cnt", "update_cnt", "delete_cnt"), changes)))
+
+    def count_mart(self, changes: RowChanges | None) -> None:
+        """Set the mart's counters. They stay null if its changes are unknown."""
+        if changes is not None:
+            names = (f"process_{kind}_cnt" for kind in ("insert", "update", "delete", "total"))
+            self.count(dict(zip(names, (*changes, sum(changes)))))
+
     def log_row(self, spark: SparkSession) -> DataFrame:
         """The run as a row of the log.
 
@@ -124,6 +137,7 @@ class RunRecord:
         }
         if too_large:
             fields["job_exec_info"] = json.dumps(too_large)
+            _logger.warning("counters beyond 32 bits are logged in job_exec_info: %s", too_large)
         values = [F.lit(value).alias(name) for name, value in fields.items()]
         return as_log_rows(spark.range(1, numPartitions=1).select(values))
 
@@ -146,3 +160,28 @@ class RunRecord:
         except Exception as error:
             _logger.warning("lost mark %s: %s", event_type, self._progress.redact(str(error)))
         return now
+
+
+@contextmanager
+def logged_run(
+    job_name: str,
+    log: TableStore,
+    redact: Callable[[str], str] = str,
+    progress: TableStore | None = None,
+) -> Iterator[RunRecord]:
+    """Time a block as one run, and append its row to ``log`` whether a step fails or not.
+
+    A failure is raised as it is, even if the log cannot be written either. The run's scratch
+    tables go when it ends.
+    """
+    run = RunRecord(job_name, redact, progress)
+    try:
+        with run.timed("total"), short_lived_scratch(log.spark):
+            yield run
+    except StepFailedError as failure:
+        try:
+            log.append(RUN_LOG, run.log_row(log.spark))
+        except Exception as log_error:
+            failure.add_note(f"the run could not be logged: {redact(str(log_error))}")
+        raise
+    log.append(RUN_LOG, run.log_row(log.spark))

@@ -8,31 +8,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.functions.numbers import or_zero
-from tallymart.marts.lines import mart_lines
-from tallymart.marts.sales import MART_GROUP, SALES_MART, with_mart_group
+from tallymart.marts.sales import SALES_MART, build_sales_mart
 from tallymart.operators.joins import union_all
+from tallymart.operators.row_changes import row_hash, shaped_like
 from tallymart.plans.nightly import Locations
 from tallymart.plans.stages import warehouse_tables
 from tallymart.sources.schemas import SOURCE_TABLES, WAREHOUSE_TABLES
+from tallymart.sources.scratch import materialize
 from tallymart.sources.stores import extract_tables
 
 
 def verify_load(locations: Locations) -> DataFrame:
     """Per layer and table, the expected and stored numbers of rows, and whether all rows agree.
 
-    Landing zone and warehouse are compared in all source columns, the mart in its ids, month,
-    quantity and price. An absent table counts as empty and an absent column as null.
+    Landing zone and warehouse are compared in all source columns, and the mart in all 18 of
+    its own. An absent table counts as empty and an absent column as null.
     """
     source = extract_tables(locations.source, SOURCE_TABLES)
-    sales = with_mart_group(mart_lines(source))
-    expected = {
-        **warehouse_tables(source),
-        SALES_MART: sales.select(*MART_GROUP, "quantity", "unit_price"),
-    }
+    expected = dict(warehouse_tables(source))
+    expected["order_items"] = materialize(expected["order_items"])
+    expected[SALES_MART] = build_sales_mart(expected["order_items"], source)
     layers = {"landing": WAREHOUSE_TABLES, "warehouse": WAREHOUSE_TABLES, "mart": [SALES_MART]}
 
     def measure_stored(layer: str, table: str) -> DataFrame:
-        rows = _shaped_like(expected[table], getattr(locations, layer).find(table))
+        found, model = getattr(locations, layer).find(table), expected[table]
+        rows = model.limit(0) if found is None else shaped_like(model, found)
         return _measure(table, rows, "stored").withColumn("layer", F.lit(layer))
 
     stored = union_all(measure_stored(layer, table) for layer in layers for table in layers[layer])
@@ -48,22 +48,6 @@ def verify_load(locations: Locations) -> DataFrame:
 
 def _measure(table: str, rows: DataFrame, side: str) -> DataFrame:
     """The number of rows and the sum of their hashes, in which every copy of a row counts."""
-    values = [F.col(f"`{name}`") for name in rows.columns]
-    # The hash skips nulls, so by itself it would miss a value that slips into an empty neighbour.
-    row_hash = F.xxhash64(*values, *(value.isNull() for value in values))
-    checksum = or_zero(F.sum(row_hash.cast("decimal(28,0)")))
+    checksum = or_zero(F.sum(row_hash(rows).cast("decimal(28,0)")))
     figures = F.struct(F.count("*").alias("rows"), checksum.alias("checksum"))
     return rows.agg(F.lit(table).alias("table_name"), figures.alias(side))
-
-
-def _shaped_like(expected: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """The stored rows in the expected columns and types, since a database may widen a type."""
-    if stored is None:
-        return expected.limit(0)
-    values = {name.lower(): F.col(f"`{name}`") for name in stored.columns}
-    return stored.select(
-        [
-            values.get(field.name.lower(), F.lit(None)).try_cast(field.dataType).alias(field.name)
-            for field in expected.schema
-        ]
-    )

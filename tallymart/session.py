@@ -66,3 +66,8 @@ def run_side_by_side(
             for item in items
         }
     return {item: future.result() for item, future in started.items()}
+
+
+def run_all(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run different actions side by side, and return their results in order."""
+    return list(run_side_by_side(spark, lambda action: action(), actions).values())

@@ -9,6 +9,13 @@ HEADER_KEY = ("order_id",)
 HEADER_VALUES = ("customer_id", "salesman_id", "order_date")
 LINE_KEY = ("order_id", "item_id")
 LINE_VALUES = ("product_id", "quantity", "unit_price")
+WAREHOUSE_KEYS = {
+    "order_items": LINE_KEY,
+    "customers": ("customer_id",),
+    "employees": ("employee_id",),
+    "products": ("product_id",),
+    "product_categories": ("category_id",),
+}
 
 _HEADER = "order_id bigint, customer_id bigint, salesman_id bigint, order_date timestamp_ntz"
 _LINE = (
@@ -16,6 +23,12 @@ _LINE = (
     " quantity decimal(8,2), unit_price decimal(12,2)"
 )
 _CUSTOMER = "customer_id bigint, name string, credit_limit decimal(12,2)"
+_EMPLOYEE = (
+    "employee_id bigint, first_name string, last_name string,"
+    " phone string, job_title string, manager_id bigint"
+)
+_PRODUCT = "product_id bigint, product_name string, description string, category_id bigint"
+_CATEGORY = "category_id bigint, category_name string"
 _CHANGE = "change_id bigint, change_type string, changed_at timestamp"
 
 # The run log's 29 columns, in the order in which existing log tables hold them.
@@ -36,12 +49,12 @@ SCHEMAS = {
     "order_items": _LINE,
     "customers": _CUSTOMER,
     "customers_next": _CUSTOMER,
-    "employees": (
-        "employee_id bigint, first_name string, last_name string,"
-        " phone string, job_title string, manager_id bigint"
-    ),
-    "products": "product_id bigint, product_name string, description string, category_id bigint",
-    "product_categories": "category_id bigint, category_name string",
+    "employees": _EMPLOYEE,
+    "employees_next": _EMPLOYEE,
+    "products": _PRODUCT,
+    "products_next": _PRODUCT,
+    "product_categories": _CATEGORY,
+    "product_categories_next": _CATEGORY,
     "order_header_changes": f"{_CHANGE}, {_HEADER}",
     "order_item_changes": f"{_CHANGE}, {_LINE}",
     "etl_job_log": RUN_LOG_SCHEMA,
@@ -50,4 +63,10 @@ SCHEMAS = {
         " event_type string, event_time timestamp, detail string"
     ),
     "collection_entries": "entry_id bigint, uuid string, name string, cmetadata string",
+    "dm_sales_legacy": (
+        "product_id bigint, customer_id bigint, salesman_id bigint, order_date string,"
+        " quantity decimal(8,2), unit_price decimal(12,2),"
+        " curr_mm_amount decimal(18,4), prev_mm_amount decimal(18,4),"
+        " curr_mm_accm_amount decimal(18,4), prev_mm_accm_amount decimal(18,4)"
+    ),
 }

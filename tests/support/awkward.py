@@ -67,7 +67,22 @@ METADATA = [
 
 def awkward_tables(seed=1):
     random = Random(seed)
-    return _dimensions(random) | _orders(random) | _runs(random) | _collections(random)
+    tables = _dimensions(random) | _orders(random) | _runs(random) | _collections(random)
+    return tables | _next_extracts(random, tables)
+
+
+def _next_extracts(random, tables):
+    """Some rows stay, some change, some go, and one comes whose id is already referred to."""
+    redrawn = _dimensions(random)
+    new_rows = {
+        "employees": (404, None, "New", "1.2", None, None),
+        "products": (404, "New", None, 2),
+        "product_categories": (99, "New"),
+    }
+    return {
+        f"{name}_next": [*map(random.choice, zip(tables[name], redrawn[name])), new_row][1:]
+        for name, new_row in new_rows.items()
+    }
 
 
 def _dimensions(random):

@@ -17,6 +17,7 @@ _ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
     "decimal(8,2)": pa.decimal128(8, 2),
     "decimal(12,2)": pa.decimal128(12, 2),
+    "decimal(18,4)": pa.decimal128(18, 4),
 }
 
 

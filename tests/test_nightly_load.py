@@ -16,6 +16,7 @@ from tallymart.plans.nightly import Locations, run_nightly_load
 from tallymart.plans.run_log import RUN_EVENTS, RUN_LOG, RunRecord, StepFailedError
 from tallymart.plans.stages import load_landing_zone, load_warehouse, overwrite_tables
 from tallymart.plans.verification import verify_load
+from tallymart.session import run_side_by_side
 from tallymart.sources.jdbc import JdbcStore
 from tallymart.sources.schemas import RUN_LOG_SCHEMA, WAREHOUSE_TABLES
 from tallymart.sources.stores import MissingTableError, ParquetStore
@@ -60,7 +61,29 @@ def test_the_next_night_leaves_nothing_of_the_earlier_load(at, tmp_path):
     write_data_folder(tmp_path / "source", SHOP | {"order_items": SHOP["order_items"][-1:]})
     run_nightly_load(at)
     assert bag(at.mart.read(SALES_MART)) == Counter(SHOP_MART[-1:])
-    assert [logged_runs(at)[1][name] for name in COUNTERS] == [19, 19, 23, 1, 8]
+    # Nine lines go, which leaves five more headers without lines.
+    assert logged_runs(at)[1][-8:] == (19, 5, 0, 9, 0, 0, 6, 6)
+
+
+def test_the_log_tells_real_changes_from_an_unchanged_night(at, tmp_path):
+    lines = SHOP["order_items"]
+    changes = {
+        "order_items": [(1, 3, 500, 2, 4.25), *lines[1:], lines[-1]],
+        "customers": [(10, "Acme", None)],
+    }
+    for source in (SHOP, SHOP | changes, SHOP | changes):
+        write_data_folder(tmp_path / "source", source)
+        run_nightly_load(at)
+    assert [run[-7:] for run in logged_runs(at)[1:]] == [(1, 2, 1, 1, 1, 0, 2), (0,) * 7]
+
+
+def test_a_damaged_target_is_overwritten_and_its_counters_stay_null(at, tmp_path):
+    # Made up for the test: a file that was cut off.
+    (tmp_path / "warehouse" / "customers").mkdir(parents=True)
+    (tmp_path / "warehouse" / "customers" / "part-0.parquet").write_bytes(b"PAR1")
+    run_nightly_load(at)
+    assert at.warehouse.count("customers") == 2
+    assert logged_runs(at)[0][-8:] == (28, None, None, None, 7, 0, 0, 7)
 
 
 def test_databases_can_be_source_warehouse_mart_and_log(spark, at, new_database):
@@ -197,3 +220,18 @@ def test_verification_finds_exactly_the_tables_that_were_tampered_with(spark, at
         ("warehouse", "products", 4, 4, False),
         ("mart", "dm_sales", 7, 0, False),
     }
+
+
+def test_verification_notices_a_change_in_any_column_of_the_mart(spark, at, tmp_path):
+    run_nightly_load(at)
+    mart = at.mart.read(SALES_MART)
+
+    def passes_with_altered(column):
+        value, kind = F.col(column), dict(mart.dtypes)[column]
+        altered = F.concat(value, F.lit(" ")) if kind == "string" else (value + 1).cast(kind)
+        store = ParquetStore(spark, f"{tmp_path}/{column}")
+        store.overwrite(SALES_MART, mart.withColumn(column, altered))
+        return verify_load(at._replace(mart=store)).where("layer = 'mart'").first().is_equal
+
+    verdicts = run_side_by_side(spark, passes_with_altered, mart.columns)
+    assert verdicts == dict.fromkeys(mart.columns, False) and len(verdicts) == 18

@@ -1,9 +1,9 @@
-"""The commands ``store``, which starts a partitioned table, and ``update``, which keeps it."""
+"""The commands ``store``, ``update`` and ``compact``, which start and keep partitioned tables."""
 
 from argparse import Namespace
 
 from tallymart.cli.arguments import DATA_HELP, add_command, add_group
-from tallymart.incremental import customers, monthly_mart, orders, sales_mart
+from tallymart.incremental import customers, dimensions, monthly_mart, nights, orders, sales_mart
 from tallymart.marts.monthly import MONTHLY_MART
 from tallymart.marts.sales import SALES_MART
 from tallymart.metadata.collection_table import load_collections
@@ -11,27 +11,32 @@ from tallymart.monitoring.events import append_ended_runs
 from tallymart.plans.stages import landing_zone
 from tallymart.session import build_session
 from tallymart.sources.partitioned import PartitionedTable
-from tallymart.sources.schemas import LINE_KEY
+from tallymart.sources.schemas import HEADER_KEY, LINE_KEY
 from tallymart.sources.stores import ParquetStore
 from tallymart.sources.tables import DataFolder
 
 
 def add_commands(commands) -> None:
-    """Add both commands with their jobs."""
+    """Add the commands with their jobs."""
     store = add_group(commands, "store", "Write a whole table in a form that can be updated.")
     update = add_group(commands, "update", "Bring a stored table up to date without a reload.")
     jobs = [
+        add_command(store, "night", _store_first_night),
+        add_command(store, "order-headers", _store_order_headers),
         add_command(store, "order-lines", _store_order_lines),
         add_command(store, "landed-orders", _store_landed_orders),
         add_command(store, "customers", _store_customers),
         add_command(store, "sales-mart", _store_sales_mart),
         add_command(store, "monthly-mart", _store_monthly_mart),
+        add_command(update, "night", _apply_night),
+        add_command(update, "order-headers", _merge_order_headers),
         add_command(update, "order-lines", _merge_order_lines),
         add_command(update, "landed-orders", _repair_landed_orders),
         add_command(update, "customers", _upsert_customers),
         add_command(update, "sales-mart", _refresh_sales_mart),
         add_command(update, "monthly-mart", _refresh_monthly_mart),
         add_command(update, "customer-names", _rename_customers),
+        add_command(update, "dimensions", _refresh_dimensions),
         open_months := add_command(update, "open-months", _reload_open_months),
         add_command(update, "run-log", _append_to_run_log),
         add_command(update, "collections", _load_collections),
@@ -40,11 +45,38 @@ def add_commands(commands) -> None:
     for job in jobs:
         job.add_argument("--data", required=True, help=DATA_HELP)
         job.add_argument("--target", required=True, help="the folder above the table's own")
+    add_command(commands, "compact", _compact).add_argument("table", help="the table's folder")
+
+
+def _compact(arguments: Namespace) -> None:
+    """Fold a table's updates in, and print the folder that holds it as plain Parquet."""
+    print(PartitionedTable(build_session(), arguments.table).compact())
+
+
+def _store_first_night(arguments: Namespace) -> None:
+    """Store order headers, order lines and both marts, to be advanced night by night."""
+    nights.load_first_night(_target(arguments), _data(arguments))
+
+
+def _apply_night(arguments: Namespace) -> None:
+    """Apply both order change feeds to the stored order tables and marts, and log the run."""
+    nights.apply_night(_target(arguments), _data(arguments))
+
+
+def _store_order_headers(arguments: Namespace) -> None:
+    """Store order_headers by ranges of orders."""
+    orders.store_order_table(_table(arguments, "order_headers"), _data(arguments)["order_headers"])
+
+
+def _merge_order_headers(arguments: Namespace) -> None:
+    """Merge order_header_changes into the stored order headers."""
+    changes = _data(arguments)["order_header_changes"]
+    orders.merge_changes(_table(arguments, "order_headers"), changes, HEADER_KEY)
 
 
 def _store_order_lines(arguments: Namespace) -> None:
     """Store order_items by ranges of orders."""
-    orders.store_order_lines(_table(arguments, "order_items"), _data(arguments)["order_items"])
+    orders.store_order_table(_table(arguments, "order_items"), _data(arguments)["order_items"])
 
 
 def _merge_order_lines(arguments: Namespace) -> None:
@@ -97,6 +129,12 @@ def _rename_customers(arguments: Namespace) -> None:
     print(f"{renamed.count()} customers renamed")
 
 
+def _refresh_dimensions(arguments: Namespace) -> None:
+    """Carry the next extracts of products, categories and employees into both stored marts."""
+    marts = _table(arguments, SALES_MART), _table(arguments, MONTHLY_MART)
+    dimensions.refresh_dimensions(*marts, _data(arguments))
+
+
 def _store_monthly_mart(arguments: Namespace) -> None:
     """Build the monthly mart and store it by month."""
     monthly_mart.store_monthly_mart(_table(arguments, MONTHLY_MART), _data(arguments))

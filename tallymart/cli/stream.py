@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallymart.cli.arguments import DATA_HELP, add_command, add_group
+from tallymart.incremental.tracked import store_tracked
 from tallymart.session import build_session
 from tallymart.sources.files import path_exists
 from tallymart.sources.partitioned import PartitionedTable
@@ -49,8 +50,7 @@ def _streaming(job: Callable[[Namespace], DataStreamWriter]) -> Callable[[Namesp
         spark = build_session()
         if path_exists(spark, arguments.table) and not path_exists(spark, arguments.checkpoint):
             raise SystemExit("the table exists but its checkpoint does not; start both afresh")
-        running = start_stream(spark, job(arguments), arguments.checkpoint, arguments.every)
-        running.awaitTermination()
+        start_stream(job(arguments), arguments.checkpoint, arguments.every).awaitTermination()
 
     return run
 
@@ -68,7 +68,7 @@ def _order_lines(arguments: Namespace) -> DataStreamWriter:
     """Merge arriving order_item_changes into a table that starts as the order_items of --data."""
     changes, table = _inbox(arguments, "order_item_changes"), _table(arguments)
     if not table.exists():
-        orders.store_tracked_lines(table, _data(arguments)["order_items"])
+        store_tracked(table, _data(arguments)["order_items"])
     return orders.follow_line_changes(changes, table)
 
 

@@ -1,16 +1,13 @@
 """Carrying a new customer extract into the warehouse and the stored mart."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.operators.changes import DELETED, INSERTED, UNCHANGED, compare_extracts
 from tallymart.operators.lookups import look_up
-from tallymart.sizing import fits_broadcast
 from tallymart.sources.partitioned import PartitionedTable
 from tallymart.sources.partitioning import ByIdRange
-from tallymart.sources.scratch import materialize
+from tallymart.sources.scratch import materialize_and_count
 
 _KEY = ["customer_id"]
 
@@ -36,34 +33,27 @@ def upsert_customers(target: PartitionedTable, extract: DataFrame) -> None:
         if name not in _KEY
     ]
     differing = compared.where(~action.isin(UNCHANGED, DELETED) | (action != stored_action))
-    target.upsert(materialize(differing.select(*_KEY, *values, action.alias("last_action"))), _KEY)
+    target.upsert(differing.select(*_KEY, *values, action.alias("last_action")), _KEY)
 
 
 def rename_customers(mart: PartitionedTable, customers: DataFrame) -> DataFrame:
     """Bring the mart's ``customer_name`` in line with ``customers``, leaving amounts alone.
 
     Returns the customers whose name changed, with ``old_name``, ``new_name`` and their number of
-    mart rows. They are found from two columns of the mart; only their months are rewritten.
+    mart rows. They are found from two columns of the mart; only their rows are written anew.
     """
     names = customers.select("customer_id", F.col("name").alias("new_name"))
-    renamed = materialize(
+    renamed, count = materialize_and_count(
         mart.read()
         .where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id", F.col("customer_name").alias("old_name"), mart.partitioning.column)
-        .count()
+        .groupBy("customer_id", F.col("customer_name").alias("old_name"))
+        .agg(F.count("*").alias("rows_updated"))
         .join(names, "customer_id", "left")
         .where(~F.col("old_name").eqNullSafe(F.col("new_name")))
+        .select("customer_id", "old_name", "new_name", "rows_updated")
     )
-    if partitions := mart.partitions_of(renamed):
-        updates = materialize(
-            renamed.select("customer_id", "new_name", F.lit(True).alias("is_renamed")).distinct()
-        )
-        mart.edit(partitions, partial(_rename, updates), shuffles=not fits_broadcast(updates))
-    return renamed.groupBy("customer_id", "old_name", "new_name").agg(
-        F.sum("count").alias("rows_updated")
-    )
-
-
-def _rename(updates: DataFrame, rows: DataFrame) -> DataFrame:
-    name = F.when(F.col("is_renamed"), F.col("new_name")).otherwise(F.col("customer_name"))
-    return look_up(rows, updates, "customer_id").withColumn("customer_name", name)
+    if count:
+        new_names = renamed.select("customer_id", F.col("new_name").alias("customer_name"))
+        rows = look_up(mart.read().drop("customer_name"), new_names.distinct(), _KEY, "inner")
+        mart.replace_keys(renamed.select(_KEY), rows)
+    return renamed

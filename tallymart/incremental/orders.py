@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 
 from tallymart.marts.lines import combine_orders
 from tallymart.operators.changes import is_delete, latest_changes
-from tallymart.operators.lookups import rows_with_keys
 from tallymart.sources.partitioned import PartitionedTable
 from tallymart.sources.partitioning import ByIdRange
 from tallymart.sources.schemas import HEADER_KEY
 from tallymart.sources.scratch import materialize
 
 
-def store_order_lines(target: PartitionedTable, lines: DataFrame) -> None:
-    """Store order lines by ranges of orders, ready for :func:`merge_changes`."""
-    target.overwrite(lines, ByIdRange.sized_for("order_id", lines.count()))
+def store_order_table(target: PartitionedTable, rows: DataFrame) -> None:
+    """Store order headers or lines by ranges of orders, ready for :func:`merge_changes`."""
+    target.overwrite(rows, ByIdRange.sized_for("order_id", rows.count()))
 
 
 def store_landed_orders(landed: PartitionedTable, headers: DataFrame, lines: DataFrame) -> None:
@@ -25,9 +24,8 @@ def store_landed_orders(landed: PartitionedTable, headers: DataFrame, lines: Dat
 
 
 def merge_changes(target: PartitionedTable, changes: DataFrame, key: Sequence[str]) -> None:
-    """Apply the latest change of each key; the target must be partitioned by a key column."""
-    latest = materialize(latest_changes(changes, key))
-    target.replace_keys(latest.select(*key), latest.where(~is_delete()))
+    """Apply the latest change of each key, without reading a stored row."""
+    target.upsert(latest_changes(changes, key), key, is_gone=is_delete())
 
 
 def repair_landed_headers(landed: PartitionedTable, header_changes: DataFrame) -> None:
@@ -37,12 +35,10 @@ def repair_landed_headers(landed: PartitionedTable, header_changes: DataFrame) -
     """
     latest = materialize(latest_changes(header_changes, HEADER_KEY))
     orders = latest.select(*HEADER_KEY)
-    partitions = landed.partitions_of(orders)
-    stored = landed.read(partitions)
+    stored = landed.rows_with_keys(orders)
     header_values = [c for c in latest.columns if c in stored.columns and c not in HEADER_KEY]
 
     headers = latest.where(~is_delete()).select(*HEADER_KEY, *header_values)
     # Every line has a number, so a row without one stands for a header without lines.
-    lines = stored.where(F.col("item_id").isNotNull()).drop(*header_values)
-    lines_of_orders = materialize(rows_with_keys(lines, orders))
-    landed.replace_keys(orders, combine_orders(headers, lines_of_orders), partitions)
+    lines = materialize(stored.where(F.col("item_id").isNotNull()).drop(*header_values))
+    landed.replace_keys(orders, combine_orders(headers, lines))

@@ -1,31 +1,62 @@
 """The incremental jobs over a data folder: each stores its table in scratch, then updates it."""
 
+from collections import ChainMap
+from datetime import UTC, date, datetime, time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.functions.numbers import amount_sum
 from tallymart.incremental import changed_orders, customers, monthly_mart, orders, sales_mart
+from tallymart.incremental.dimensions import refresh_dimensions
 from tallymart.incremental.history import HEADER_HISTORY, header_versions
+from tallymart.incremental.nights import apply_night, load_first_night, monthly_mart_totals
 from tallymart.marts.monthly import MONTHLY_MART
 from tallymart.marts.sales import SALES_MART
 from tallymart.operators.changes import count_changes, count_edits
+from tallymart.operators.joins import union_all
 from tallymart.operators.periods import PERIOD_AMOUNTS
 from tallymart.plans.stages import landing_zone
+from tallymart.session import run_all
 from tallymart.sources.partitioned import scratch_table
-from tallymart.sources.schemas import HEADER_VALUES, LINE_KEY, LINE_VALUES
-from tallymart.sources.scratch import scratch_folder
-from tallymart.sources.stores import store_in_scratch
+from tallymart.sources.schemas import HEADER_KEY, HEADER_VALUES, LINE_KEY, LINE_VALUES
+from tallymart.sources.scratch import materialize, scratch_folder
+from tallymart.sources.stores import ParquetStore, store_in_scratch
 from tallymart.sources.tables import DataFolder
 
 
 def order_items_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the change feed into the stored order lines, in place of a full reload."""
     tables, target = DataFolder(spark, data_dir), scratch_table(spark, "order_items")
-    orders.store_order_lines(target, tables["order_items"])
+    orders.store_order_table(target, tables["order_items"])
     orders.merge_changes(target, tables["order_item_changes"], LINE_KEY)
     return target.read()
 
 
+def order_headers_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the change feed into the stored order headers, ready for the next night."""
+    tables, target = DataFolder(spark, data_dir), scratch_table(spark, "order_headers")
+    orders.store_order_table(target, tables["order_headers"])
+    orders.merge_changes(target, tables["order_header_changes"], HEADER_KEY)
+    return target.read()
+
+
+def etl_incremental_nights(
+    spark: SparkSession, data_dir: str, second_night_from: date = date(2026, 1, 8)
+) -> DataFrame:
+    """Load once, apply the changes in two nights, and total both stored marts after each night."""
+    tables = DataFolder(spark, data_dir)
+    store = ParquetStore(spark, scratch_folder(spark, "nights"))
+    is_early = F.col("changed_at") < datetime.combine(second_night_from, time(), UTC)
+    load_first_night(store, tables)
+    totals = [materialize(monthly_mart_totals(store))]
+    for is_due in (is_early, ~is_early):
+        due = {feed: tables[feed].where(is_due) for feed, _ in changed_orders.ORDER_FEEDS.values()}
+        apply_night(store, ChainMap(due, tables))
+        totals.append(materialize(monthly_mart_totals(store)))
+    return union_all(each.select(F.lit(n).alias("night"), "*") for n, each in enumerate(totals))
+
+
 def landing_header_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply late and corrected headers to the landed order rows."""
     tables = DataFolder(spark, data_dir)
@@ -79,6 +110,19 @@ def mart_customer_rename(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.rename_customers(mart, tables["customers_next"])
 
 
+def mart_dimension_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the next products, categories and employees into both stored marts."""
+    tables = DataFolder(spark, data_dir)
+    sales, monthly = scratch_table(spark, SALES_MART), scratch_table(spark, MONTHLY_MART)
+    run_all(
+        spark,
+        lambda: sales_mart.store_sales_mart(sales, tables),
+        lambda: monthly_mart.store_monthly_mart(monthly, tables),
+    )
+    refresh_dimensions(sales, monthly, tables)
+    return sales.read()
+
+
 def dm_sales_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the stored line-level mart from the change feeds; return its ids and figures."""
     tables, mart = DataFolder(spark, data_dir), scratch_table(spark, SALES_MART)

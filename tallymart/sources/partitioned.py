@@ -1,171 +1,194 @@
-"""A Parquet table that is updated by rewriting only the partitions that a change touches."""
+"""A partitioned Parquet table whose updates add files and never alter one.
 
-from collections.abc import Callable, Collection, Sequence
-from functools import cached_property, partial
+    TABLE/order_date__month=202501/     the rows as they were first written
+    TABLE/update=0000000001-order_id/   the keys that one update removes, and the rows that it adds
+    TABLE/whole=0000000001/             the table up to that update, written out anew
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+A folder counts once Spark has marked it as finished. So a job may stop at any moment without
+losing a row, and an update costs as much as its own rows. Reading applies the updates since the
+last whole copy.
+"""
+
+from collections.abc import Callable, Sequence
+from functools import cached_property
+from itertools import groupby
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from tallymart.operators.lookups import rows_with_keys, rows_without_keys
-from tallymart.sizing import fits_broadcast
+from tallymart.operators.hot_groups import HotGroups
+from tallymart.operators.lookups import look_up_null_safe, rows_with_keys
 from tallymart.sources.empty import empty_table
-from tallymart.sources.files import find_parquet, list_folder
+from tallymart.sources.files import finished_folders, folder_bytes, list_folder, path_exists
 from tallymart.sources.partitioning import Partitioning, partitioning_of
 from tallymart.sources.scratch import scratch_folder
 
-# An edit merges the files below this size with the rows that it adds.
-_SMALL_FILE_BYTES = 2**20
+# From the first number of updates on, the table is written anew once they are as large as it is,
+# which costs no more than they did. At the second it is written anew in any case.
+_FEW_UPDATES, _MOST_UPDATES = 8, 256
 
 
 class PartitionedTable:
-    """Plain partitioned Parquet at ``path``, updated by Spark's dynamic partition overwrite.
-
-    Spark stages the new files and swaps them in only when all tasks have succeeded, so an update
-    may read the partitions that it replaces, and a lost executor leaves the table as it was.
-    The table supports one writer at a time.
-    """
+    """The table at ``path``. It takes one writer at a time, and any number of readers."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
     @cached_property
-    def _stored_schema(self) -> StructType:
-        return self.spark.read.parquet(self.path).schema
-
-    @property
     def partitioning(self) -> Partitioning:
         """The rule by which the table was written."""
-        rule = partitioning_of(self._stored_schema.names)
+        rule = partitioning_of(name.split("=")[0] for name in list_folder(self.spark, self.path))
         if rule is None:
             raise ValueError(f"{self.path} is not partitioned, so it can only be rewritten whole")
         return rule
 
+    @cached_property
+    def _schema(self) -> StructType:
+        prefix, names = self.partitioning.name, list_folder(self.spark, self.path)
+        partition = next(name for name in names if name.startswith(prefix))
+        return self.spark.read.parquet(f"{self.path}/{partition}").schema
+
     def exists(self) -> bool:
-        """Whether the table has been written."""
-        return find_parquet(self.spark, self.path) is not None
-
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """All rows, or those of the given partitions; other folders are not opened."""
-        name = self.partitioning.name
-        rows = self.spark.read.schema(self._stored_schema).parquet(self.path)
-        if partitions is not None:
-            rows = rows.where(F.col(name).isin(*partitions))
-        return rows.drop(name)
-
-    def partitions(self) -> set[int]:
-        """The labels of the table's partition folders, emptied ones included."""
-        prefix = f"{self.partitioning.name}="
-        folders = [name for name in list_folder(self.spark, self.path) if name.startswith(prefix)]
-        return {int(name.removeprefix(prefix)) for name in folders}
-
-    def partitions_of(self, rows: DataFrame) -> set[int]:
-        """The labels of the partitions to which ``rows`` belong."""
-        return {label for (label,) in rows.select(self.partitioning.label()).distinct().collect()}
+        """Whether the table has been written to the end."""
+        is_marked = path_exists(self.spark, f"{self.path}/_SUCCESS")
+        return is_marked or bool(finished_folders(self.spark, self.path, ""))
+
+    def version(self) -> int:
+        """The number of updates since the table was written."""
+        names = finished_folders(self.spark, self.path, "{update,whole}=")
+        return max(map(_version_of, names), default=0)
+
+    def read(self, in_partition: Callable[[Column], Column] | None = None) -> DataFrame:
+        """All rows, or those whose partition's label meets a condition."""
+        return self._current(in_partition, None)
+
+    def rows_with_keys(self, keys: DataFrame) -> DataFrame:
+        """The rows that match a row of the stored table ``keys`` in all its columns.
+
+        They are picked before updates are applied, and only from partitions that can hold them.
+        """
+        if self.partitioning.column not in keys.columns:
+            return self._current(None, keys)
+        labels = keys.agg(F.collect_set(self.partitioning.label())).first()[0]
+        return self._current(lambda label: label.isin(labels), keys)
 
     def overwrite(self, rows: DataFrame, partitioning: Partitioning) -> int:
-        """Replace the whole table, and return the number of rows written."""
-        self._adopt(rows.schema, partitioning)
-        row_count, _ = self._write(self._gathered(rows), "static")
-        if not row_count:
-            self._empty_partition(0)
-        return row_count
+        """Replace the whole table and its updates, and return the number of rows written."""
+        self.partitioning, self._schema = partitioning, rows.schema
+        return self._write_whole(rows, self.path)
 
     def create_if_absent(self, schema: StructType, partitioning: Partitioning) -> None:
         """Start an empty table with these columns, unless there is one."""
         if not self.exists():
-            self._adopt(schema, partitioning)
-            self._empty_partition(0)
-
-    def replace_partitions(self, partitions: Collection[int], rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of their partitions, and empty the other given ones."""
-        self._swap_in(partitions, self._gathered(rows))
-
-    def edit(
-        self,
-        partitions: Collection[int],
-        change: Callable[[DataFrame], DataFrame],
-        shuffles: bool,
-        added: DataFrame | None = None,
-    ) -> None:
-        """Pass the rows of the partitions through ``change``, row by row, and add further rows.
-
-        Unless ``change`` itself ``shuffles``, the rows of all but small files go straight from
-        file to file, since they are grouped by partition already.
-        """
-        stored = self.read(partitions)
-        is_loose = F.lit(shuffles) | (F.col("_metadata.file_size") < _SMALL_FILE_BYTES)
-        loose, settled = change(stored.where(is_loose)), change(stored.where(~is_loose))
-        if added is not None:
-            loose = loose.select(stored.columns).union(added.select(stored.columns))
-        self._swap_in(partitions, self._gathered(loose).union(self._labelled(settled)))
-
-    def replace_keys(
-        self,
-        keys: DataFrame,
-        rows: DataFrame,
-        partitions: Collection[int] | None = None,
-    ) -> None:
-        """Remove the stored rows that match a row of ``keys`` in all its columns; add ``rows``.
-
-        Every row of ``rows`` must have one of the keys, which makes the call safe to repeat.
-        ``partitions`` is needed only where the key does not decide a row's partition.
-        """
-        if partitions is None:
-            partitions = self.partitions_of(keys)
-        if partitions:
-            remove_keys = partial(rows_without_keys, keys=keys)
-            self.edit(partitions, remove_keys, shuffles=not fits_broadcast(keys), added=rows)
-
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Store ``rows`` in place of those with the same key, in whichever partition these lie."""
-        keys = rows.select(*key)
-        placed = rows.select(self.partitioning.column)
-        if self.partitioning.column not in key:
-            earlier = rows_with_keys(self.read(), keys)
-            placed = placed.union(earlier.select(self.partitioning.column))
-        self.replace_keys(keys, rows, self.partitions_of(placed))
-
-    def _adopt(self, schema: StructType, partitioning: Partitioning) -> None:
-        self._stored_schema = StructType([*schema, StructField(partitioning.name, IntegerType())])
-
-    def _row_schema(self) -> StructType:
-        name = self.partitioning.name
-        return StructType([field for field in self._stored_schema if field.name != name])
-
-    def _labelled(self, rows: DataFrame) -> DataFrame:
+            self.partitioning, self._schema = partitioning, schema
+            self._write_schema()
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Remove the stored rows that match a row of ``keys`` in all its columns; add ``rows``."""
+        removed = keys.withColumns({"_removes": F.lit(True), "_adds": F.lit(False)})
+        added = rows.withColumns({"_removes": F.lit(False), "_adds": F.lit(True)})
+        self._update(added.unionByName(removed, allowMissingColumns=True), keys.columns)
+
+    def upsert(self, rows: DataFrame, key: Sequence[str], is_gone: Column | None = None) -> None:
+        """Store ``rows`` in place of those with their keys. One that ``is_gone`` only removes."""
+        adds = F.lit(True) if is_gone is None else ~is_gone
+        self._update(rows.withColumns({"_removes": F.lit(True), "_adds": adds}), key)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, and remove none."""
+        self._update(rows.withColumns({"_removes": F.lit(False), "_adds": F.lit(True)}), ())
+
+    def compact(self) -> str:
+        """Fold the updates in, and return the folder that holds all rows as plain Parquet."""
+        whole, updates = self._live_folders()
+        if updates:
+            whole = f"{self.path}/whole={_version_of(updates[-1]):010}"
+            self._write_whole(self.read(), whole)
+        return whole
+
+    def _live_folders(self) -> tuple[str, list[str]]:
+        """The path of the last whole copy, and the names of the updates after it."""
+        copies = finished_folders(self.spark, self.path, "whole=")[-1:]
+        since = max(map(_version_of, copies), default=0)
+        updates = finished_folders(self.spark, self.path, "update=")
+        return "/".join([self.path, *copies]), [u for u in updates if _version_of(u) > since]
+
+    def _current(
+        self, in_partition: Callable[[Column], Column] | None, keys: DataFrame | None
+    ) -> DataFrame:
+        whole, updates = self._live_folders()
+        label = self.partitioning.name
+        is_wanted = in_partition(F.col(label)) if in_partition else F.lit(True)
+        names = [name for name in list_folder(self.spark, whole) if name.startswith(label)]
+        copy = self._open(whole, names, f"{label} int").withColumn("_version", F.lit(0))
+        hot = HotGroups(copy.where(is_wanted))
+
+        def picked(stored: DataFrame) -> DataFrame:
+            rows = stored.where(is_wanted).select(*self._schema.names, "_version")
+            return rows if keys is None else rows_with_keys(rows, keys)
+
+        rows = picked(copy)
+        for key, run in groupby(updates, key=lambda name: name.split("-")[1:]):
+            marks = f"{label} int, _version int, _removes boolean, _adds boolean"
+            changes = self._open(self.path, list(run), marks)
+            rows = rows.union(picked(changes.where("_adds")))
+            if key:
+                last_removal = F.max("_version").alias("_at")
+                removals = changes.where("_removes").groupBy(key).agg(last_removal)
+                marked = look_up_null_safe(rows, removals, key, stored=hot)
+                rows = marked.where(F.col("_version") >= F.coalesce("_at", F.lit(0))).drop("_at")
+        return rows.drop("_version")
+
+    def _open(self, parent: str, names: Sequence[str], more_columns: str) -> DataFrame:
+        schema = StructType([*self._schema, *StructType.fromDDL(more_columns)])
+        if not names:
+            return empty_table(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", parent)
+        return reader.parquet(*(f"{parent}/{name}" for name in names))
+
+    def _labelled(self, rows: DataFrame, *more: Column | str) -> DataFrame:
         label = self.partitioning.label().alias(self.partitioning.name)
-        return rows.select(*self._row_schema().names, label)
-
-    def _gathered(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*(F.col(f.name).cast(f.dataType) for f in self._schema), label, *more)
+
+    def _update(self, marked: DataFrame, key: Sequence[str]) -> None:
+        version = self.version() + 1
+        changes = self._labelled(marked, F.lit(version).alias("_version"), "_removes", "_adds")
+        _writer(changes).parquet("-".join([f"{self.path}/update={version:010}", *key]))
+        whole, updates = self._live_folders()
+        if len(updates) % _FEW_UPDATES == 0:
+            added = sum(folder_bytes(self.spark, f"{self.path}/{name}") for name in updates)
+            copied = folder_bytes(self.spark, whole) - (added if whole == self.path else 0)
+            if added >= copied or len(updates) >= _MOST_UPDATES:
+                self.compact()
+
+    def _write_whole(self, rows: DataFrame, folder: str) -> int:
         """Rebalancing gives few files per partition, yet splits a large one over many tasks."""
-        return self._labelled(rows).hint("rebalance", self.partitioning.name)
-
-    def _swap_in(self, partitions: Collection[int], labelled: DataFrame) -> None:
-        _, filled = self._write(labelled, "dynamic")
-        for label in set(partitions) - filled:
-            self._empty_partition(label)
-
-    def _write(self, labelled: DataFrame, overwrite_mode: str) -> tuple[int, set[int]]:
-        """Write rows; return their number and the labels of the partitions they went to."""
-        name, written = self.partitioning.name, Observation()
-        figures = F.count("*").alias("rows"), F.collect_set(name).alias("labels")
-        (
-            labelled.observe(written, *figures)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", overwrite_mode)
-            .partitionBy(name)
-            .parquet(self.path)
-        )
-        return written.get["rows"], set(written.get["labels"])
-
-    def _empty_partition(self, label: int) -> None:
-        """Leave one file without rows, which also keeps the schema of an empty table readable."""
-        nothing = empty_table(self.spark, self._row_schema())
-        nothing.write.mode("overwrite").parquet(f"{self.path}/{self.partitioning.name}={label}")
+        label, written = self.partitioning.name, Observation()
+        gathered = self._labelled(rows).hint("rebalance", label)
+        counted = gathered.observe(written, F.count("*").alias("rows"))
+        _writer(counted).partitionBy(label).parquet(folder)
+        if folder == self.path and not written.get["rows"]:
+            self._write_schema()
+        return written.get["rows"]
+
+    def _write_schema(self) -> None:
+        """One file without rows keeps the columns of an empty table readable."""
+        nothing = empty_table(self.spark, self._schema)
+        _writer(nothing).parquet(f"{self.path}/{self.partitioning.name}=0")
 
 
 def scratch_table(spark: SparkSession, name: str) -> PartitionedTable:
     """A table, not yet written, that lasts until the application ends."""
     return PartitionedTable(spark, scratch_folder(spark, name))
+
+
+def _version_of(folder_name: str) -> int:
+    return int(folder_name.split("=")[1].split("-")[0])
+
+
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    """Replaces an unfinished attempt and marks the folder when done, whatever the session says."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

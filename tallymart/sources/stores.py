@@ -89,6 +89,8 @@ class ParquetStore(TableStore):
         return f"{self._root}/{self._layout.format(table=self.stored_name(table))}"
 
     def find(self, table: str) -> DataFrame | None:
+        if (updated := self.partitioned(table)).version():
+            return updated.read()
         rows = find_parquet(self.spark, self.location(table))
         if rows is None:
             return None

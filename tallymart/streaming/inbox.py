@@ -12,21 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tallymart.session import session_settings
-from tallymart.sizing import tasks_for
+from tallymart.sources.partitioned import PartitionedTable
 from tallymart.sources.scratch import scratch_folder, short_lived_scratch
 
 DEFAULT_BATCH_BYTES = 64 * 2**30
 
-# No job drops late rows, so state is never evicted. RocksDB keeps it on disk, and changelogs
-# make a checkpoint cost as much as the batch rather than as the whole state.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def read_inbox(
     spark: SparkSession,
@@ -48,24 +38,29 @@ def for_each_batch(stream: DataFrame, store: Callable[[DataFrame, int], None]) -
     return stream.writeStream.foreachBatch(store_and_tidy_up)
 
 
-def start_stream(
-    spark: SparkSession,
-    job: DataStreamWriter,
-    checkpoint: str,
-    every: str | None = None,
-    tasks: int | None = None,
-) -> StreamingQuery:
-    """Start or resume a job: at intervals such as ``"5 minutes"``, or until it has caught up.
+def for_each_new_batch(
+    stream: DataFrame, table: PartitionedTable, merge: Callable[[DataFrame], None]
+) -> DataStreamWriter:
+    """A writer whose ``merge`` makes exactly one update of ``table`` from each batch.
 
-    ``tasks`` replaces the session's number of shuffle partitions, which the first start fixes for
-    the life of the checkpoint.
+    The table's version then tells which batches it holds, so one that comes again is passed over.
     """
+
+    def merge_once(batch: DataFrame, batch_id: int) -> None:
+        if (version := table.version()) == batch_id:
+            merge(batch)
+        elif version != batch_id + 1:
+            raise RuntimeError(f"{table.path} holds {version} batches, the checkpoint {batch_id}")
+
+    return for_each_batch(stream, merge_once)
+
+
+def start_stream(
+    job: DataStreamWriter, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Start or resume a job: at intervals such as ``"5 minutes"``, or until it has caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    settings = {key: spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
-    if tasks:
-        settings["spark.sql.shuffle.partitions"] = str(tasks)
-    with session_settings(spark, settings):
-        return job.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    return job.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def backfill(job: Callable[..., DataStreamWriter], *tables: DataFrame, deliveries: int = 3) -> None:
@@ -77,11 +72,10 @@ def backfill(job: Callable[..., DataStreamWriter], *tables: DataFrame, deliverie
     spark = tables[0].sparkSession
     folder = scratch_folder(spark, "backfill")
     inboxes = {f"{folder}/inbox-{number}": rows for number, rows in enumerate(tables)}
-    tasks = max(map(tasks_for, tables))
     place_in_table = F.xxhash64("_metadata.file_name", "_metadata.row_index")
     for delivery in range(deliveries):
         is_due = F.pmod(place_in_table, F.lit(deliveries)) == delivery
         for inbox, rows in inboxes.items():
             rows.where(is_due).write.mode("append").parquet(inbox)
         streams = [read_inbox(spark, inbox, rows.schema) for inbox, rows in inboxes.items()]
-        start_stream(spark, job(*streams), f"{folder}/checkpoint", tasks=tasks).awaitTermination()
+        start_stream(job(*streams), f"{folder}/checkpoint").awaitTermination()

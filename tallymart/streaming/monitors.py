@@ -1,92 +1,122 @@
 """Live counters and run states.
 
-Both jobs keep their totals in Spark's state store and upsert those that a batch changes. Totals
-are absolute, so a repeated batch writes the same values again.
+Both jobs count each id once, however far apart its copies arrive. The ids seen so far are a table
+of their own, by ranges, so a batch of recent ids looks at few of them.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from tallymart.functions.times import start_of_utc_hour
 from tallymart.monitoring.events import is_error_event
 from tallymart.operators.changes import DELETE, INSERT, UPDATE
+from tallymart.plans.run_log import LOAD_STAGES
 from tallymart.sources.partitioned import PartitionedTable
-from tallymart.sources.partitioning import ByDays, Partitioning
+from tallymart.sources.partitioning import ByDays, ByIdRange
 from tallymart.sources.scratch import materialize
-from tallymart.streaming.inbox import for_each_batch
+from tallymart.streaming.inbox import for_each_new_batch
 
 _DAYS_PER_PARTITION = 7
+_IDS_PER_RANGE, _ID_PARTITIONS = 2**26, 1024
+_COUNTERS_SCHEMA = """
+    hour_start timestamp, ingest_cnt bigint, insert_cnt bigint, update_cnt bigint, delete_cnt bigint
+"""
+_STATUS_SCHEMA = """
+    job_run_id string, job_name string, run_status string, stage_reached string,
+    first_event_time timestamp, last_event_time timestamp, event_count bigint, first_event_id bigint
+"""
+# Each of these overrules those before it.
+_STATUSES = ("RUNNING", "SUCCEEDED", "FAILED")
 
 
 def count_changes_per_hour(changes: DataFrame, counters: PartitionedTable) -> DataStreamWriter:
     """Per UTC hour, count the delivered rows and the different inserts, updates and deletes."""
-    hourly = changes.select(
-        start_of_utc_hour("changed_at").alias("hour_start"), "change_id", "change_type"
-    )
-    deliveries = hourly.withColumn("is_delivery", F.lit(True))
-    different = _first_deliveries(hourly, "change_id").withColumn("is_delivery", F.lit(False))
-    kind = F.when(~F.col("is_delivery"), F.col("change_type"))
-    totals = (
-        deliveries.unionByName(different)
-        .groupBy("hour_start")
-        .agg(
-            F.count_if("is_delivery").alias("ingest_cnt"),
-            F.count_if(kind == INSERT).alias("insert_cnt"),
-            F.count_if(kind == UPDATE).alias("update_cnt"),
-            F.count_if(kind == DELETE).alias("delete_cnt"),
+    schema = StructType.fromDDL(_COUNTERS_SCHEMA)
+
+    def add(arrived: DataFrame) -> None:
+        kind = F.when(F.col("is_new"), F.col("change_type"))
+        hours = materialize(
+            arrived.groupBy(start_of_utc_hour("changed_at"))
+            .agg(F.sum("deliveries"), *(F.count_if(kind == k) for k in (INSERT, UPDATE, DELETE)))
+            .toDF(*schema.names)
         )
-    )
-    return _upsert_into(counters, totals, ["hour_start"], ByDays("hour_start", _DAYS_PER_PARTITION))
+        stored = counters.rows_with_keys(hours.select("hour_start"))
+        totals = stored.union(hours).groupBy("hour_start").sum().toDF(*schema.names)
+        counters.upsert(totals, ["hour_start"])
+
+    counters.create_if_absent(schema, ByDays("hour_start", _DAYS_PER_PARTITION))
+    narrow = changes.select("change_id", "change_type", "changed_at")
+    return _with_memory_of_ids(narrow, "change_id", counters, add)
 
 
 def track_run_status(events: DataFrame, statuses: PartitionedTable) -> DataStreamWriter:
     """Keep each run marked as running, succeeded or failed, with the stage that it has reached."""
 
-    def has(event_type: str) -> Column:
-        return F.bool_or(F.col("event_type") == event_type)
+    def furthest(column: str, order: tuple[str, ...]) -> Column:
+        return F.max_by(column, F.array_position(F.lit(list(order)), F.col(column))).alias(column)
 
-    status = F.when(F.bool_or(is_error_event()), "FAILED").when(has("total_end"), "SUCCEEDED")
-    stage = F.when(has("dm_start"), "dm").when(has("dw_start"), "dw").when(has("s3_start"), "s3")
-    runs = (
-        _first_deliveries(events.drop("detail"), "event_id")
-        .groupBy("job_run_id")
-        .agg(
-            F.min_by("job_name", "event_id").alias("job_name"),
+    def add(arrived: DataFrame) -> None:
+        event_type = F.col("event_type")
+        status = F.when(is_error_event(), "FAILED").when(event_type == "total_end", "SUCCEEDED")
+        stage = F.coalesce(*(F.when(event_type == f"{name}_start", name) for name in LOAD_STAGES))
+        marks = arrived.where("is_new").select(
+            "job_run_id",
+            "job_name",
             status.otherwise("RUNNING").alias("run_status"),
             stage.alias("stage_reached"),
-            F.min("event_time").alias("first_event_time"),
-            F.max("event_time").alias("last_event_time"),
-            F.count("*").alias("event_count"),
+            F.col("event_time").alias("first_event_time"),
+            F.col("event_time").alias("last_event_time"),
+            F.lit(1).alias("event_count"),
+            F.col("event_id").alias("first_event_id"),
         )
-    )
-    by_start = ByDays("first_event_time", _DAYS_PER_PARTITION)
-    return _upsert_into(statuses, runs, ["job_run_id"], by_start)
-
-
-def _first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
-    """Each id once, however far apart its copies arrive.
+        stored = statuses.rows_with_keys(marks.select("job_run_id").distinct())
+        runs = (
+            stored.unionByName(marks)
+            .groupBy("job_run_id")
+            .agg(
+                F.min_by("job_name", "first_event_id").alias("job_name"),
+                furthest("run_status", _STATUSES),
+                furthest("stage_reached", LOAD_STAGES),
+                F.min("first_event_time").alias("first_event_time"),
+                F.max("last_event_time").alias("last_event_time"),
+                F.sum("event_count").alias("event_count"),
+                F.min("first_event_id").alias("first_event_id"),
+            )
+        )
+        statuses.upsert(runs, ["job_run_id"])
 
-    A stream's ``dropDuplicates`` combines nothing before its shuffle, so a row that is delivered
-    again and again would swamp one task. Copies within an Arrow batch are dropped beforehand.
-    """
+    by_start = ByDays("first_event_time", _DAYS_PER_PARTITION)
+    statuses.create_if_absent(StructType.fromDDL(_STATUS_SCHEMA), by_start)
+    return _with_memory_of_ids(events.drop("detail"), "event_id", statuses, add)
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            copies = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from copies.aggregate([]).to_batches()
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([id_column])
+def run_statuses(statuses: PartitionedTable) -> DataFrame:
+    """The runs that :func:`track_run_status` keeps."""
+    return statuses.read().drop("first_event_id")
 
 
-def _upsert_into(
-    target: PartitionedTable, totals: DataFrame, key: Sequence[str], partitioning: Partitioning
+def _with_memory_of_ids(
+    stream: DataFrame, id_column: str, totals: PartitionedTable, add: Callable[[DataFrame], None]
 ) -> DataStreamWriter:
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
-        target.upsert(materialize(batch), key)
+    """Hand ``add`` each batch's different rows, with their ``deliveries`` and if each ``is_new``.
 
-    target.create_if_absent(totals.schema, partitioning)
-    return for_each_batch(totals, upsert).outputMode("update")
+    The ids are remembered only after ``add`` has updated the totals. A job that stops in between
+    finds the totals one update ahead, and does not add the batch again.
+    """
+    seen = PartitionedTable(totals.spark, f"{totals.path}/_seen_ids")
+
+    def merge(batch: DataFrame) -> None:
+        rows = materialize(batch.groupBy(batch.columns).agg(F.count("*").alias("deliveries")))
+        known = seen.rows_with_keys(rows.select(id_column)).withColumn("is_new", F.lit(False))
+        arrived = materialize(rows.join(known, id_column, "left").fillna({"is_new": True}))
+        if totals.version() == seen.version():
+            add(arrived)
+        seen.append(arrived.where("is_new"))
+
+    by_range = ByIdRange(id_column, _IDS_PER_RANGE, _ID_PARTITIONS)
+    seen.create_if_absent(stream.select(id_column).schema, by_range)
+    return for_each_new_batch(stream, seen, merge)

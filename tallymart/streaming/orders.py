@@ -1,20 +1,20 @@
 """Keeping order tables current from streams.
 
 Rows may arrive in any order and after any delay, which no watermark allows. So the target table
-is the jobs' only state, and every batch is merged in a way that is safe to repeat.
+is the jobs' only state, and each batch is one update of it.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallymart.operators.changes import is_delete, latest_changes
-from tallymart.operators.lookups import look_up
+from tallymart.incremental.tracked import apply_pending, pending_changes
+from tallymart.marts.lines import attach_headers
 from tallymart.sources.partitioned import PartitionedTable
 from tallymart.sources.partitioning import ByIdRange
 from tallymart.sources.schemas import HEADER_VALUES, LINE_KEY
 from tallymart.sources.scratch import materialize
-from tallymart.streaming.inbox import for_each_batch
+from tallymart.streaming.inbox import for_each_batch, for_each_new_batch
 
 
 def land_order_streams(
@@ -22,78 +22,50 @@ def land_order_streams(
 ) -> DataStreamWriter:
     """Keep ``landed`` equal to the full outer join of all headers and lines that have arrived.
 
-    A header or line shows at once, half empty, and is completed when its counterpart comes.
+    A header or line shows at once, half empty, and is completed when its counterpart comes. A
+    complete row is never written again, however many more lines its order gets.
     """
     arrivals = headers.unionByName(lines, allowMissingColumns=True)
-    landed.create_if_absent(arrivals.withColumn("batch_id", _as_long(0)).schema, partitioning)
+    arrivals = arrivals.withColumn("is_half_empty", F.lit(True))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(batch.withColumn("batch_id", _as_long(batch_id)))
-        partitions = landed.partitions_of(arrived)
-        merged = _with_arrivals(landed.read(partitions), arrived, batch_id)
-        landed.replace_partitions(partitions, merged)
+    def merge(batch: DataFrame) -> None:
+        orders = materialize(batch.select("order_id", "is_half_empty").distinct())
+        stored = landed.rows_with_keys(orders.select("order_id"))
+        landed.replace_keys(orders, _paired_up(stored.unionByName(batch), batch))
 
-    return for_each_batch(arrivals, merge)
+    landed.create_if_absent(arrivals.schema, partitioning)
+    return for_each_new_batch(arrivals, landed, merge)
 
 
-def _with_arrivals(stored: DataFrame, arrived: DataFrame, batch_id: int) -> DataFrame:
-    """The stored order rows plus a batch, in which headers and lines have found each other."""
+def _paired_up(rows: DataFrame, batch: DataFrame) -> DataFrame:
+    """What becomes of the half-empty ones among the stored and new rows of the batch's orders."""
     is_line = F.col("item_id").isNotNull()
+    is_waiting = is_line & F.col("is_half_empty")
     # An order has one header, so its rows hold either that header's values or nulls.
-    header = F.struct([F.max(column).alias(column) for column in HEADER_VALUES])
-    is_due = F.bool_or(is_line) & (F.max("batch_id") == batch_id)
-    orders = (
-        stored.unionByName(arrived)
-        .groupBy("order_id")
-        .agg(header.alias("header"), is_due.alias("is_due"))
-        .where("is_due")
-    )
-    # Rows that an interrupted attempt at this batch has stored are dropped and added again.
-    rows = stored.where(F.col("batch_id") < batch_id).unionByName(arrived)
-    return (
-        look_up(rows, orders, "order_id")
-        .where(is_line | F.col("header").isNull())
-        .withColumns({name: F.coalesce(name, f"header.{name}") for name in HEADER_VALUES})
+    headers = materialize(
+        rows.groupBy("order_id")
+        .agg(
+            *(F.max(column).alias(column) for column in HEADER_VALUES),
+            F.bool_and(~is_line).alias("is_half_empty"),
+            F.bool_or(~is_waiting).alias("has_come"),
+        )
+        .where("has_come")
+        .drop("has_come")
     )
+    waiting = rows.where(is_waiting).drop(*HEADER_VALUES, "is_half_empty")
+    lines = attach_headers(waiting, headers, stored=batch).fillna({"is_half_empty": True})
+    return lines.unionByName(headers.where("is_half_empty"), allowMissingColumns=True)
 
 
 def landed_rows(landed: PartitionedTable) -> DataFrame:
     """The order rows that :func:`land_order_streams` keeps."""
-    return landed.read().drop("batch_id")
-
-
-def store_tracked_lines(target: PartitionedTable, lines: DataFrame) -> None:
-    """Start the table that :func:`follow_line_changes` keeps, from an extract of order lines."""
-    tracked = lines.withColumns({"last_change_id": _as_long(None), "is_deleted": F.lit(False)})
-    target.overwrite(tracked, ByIdRange.sized_for("order_id", lines.count()))
+    return landed.read().drop("is_half_empty")
 
 
 def follow_line_changes(changes: DataFrame, target: PartitionedTable) -> DataStreamWriter:
-    """Merge a change stream that is out of order and repeats itself into stored order lines.
-
-    Each changed line remembers the change that set it, and a deleted one stays as a tombstone.
-    So an older change that comes late neither overwrites a newer one nor revives a line.
-    """
-    is_newer = F.col("last_change_id").isNull() | (F.col("change_id") > F.col("last_change_id"))
+    """Merge a change stream that is out of order and repeats itself into tracked order lines."""
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        latest = materialize(latest_changes(batch, LINE_KEY))
-        partitions = target.partitions_of(latest)
-        applied = target.read(partitions).select(*LINE_KEY, "last_change_id").dropna()
-        newer = materialize(
-            latest.join(applied, list(LINE_KEY), "left")
-            .where(is_newer)
-            .withColumns({"last_change_id": F.col("change_id"), "is_deleted": is_delete()})
-        )
-        target.replace_keys(newer.select(*LINE_KEY), newer)
+        apply_pending(target, pending_changes(target, batch, LINE_KEY), LINE_KEY)
 
     return for_each_batch(changes, merge)
-
-
-def current_lines(target: PartitionedTable) -> DataFrame:
-    """The order lines that :func:`follow_line_changes` keeps, without its tombstones."""
-    return target.read().where(~F.col("is_deleted")).drop("is_deleted")
-
-
-def _as_long(value: int | None) -> Column:
-    return F.lit(value).cast("bigint")

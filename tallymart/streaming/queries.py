@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymart.incremental.tracked import live_rows, store_tracked
 from tallymart.sources.partitioned import scratch_table
 from tallymart.sources.partitioning import ByIdRange
 from tallymart.sources.scratch import scratch_folder
@@ -25,9 +26,9 @@ def stream_landing_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_order_item_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the stored order lines in step with an unordered, repeating change stream."""
     tables, target = DataFolder(spark, data_dir), scratch_table(spark, "order_items")
-    orders.store_tracked_lines(target, tables["order_items"])
+    store_tracked(target, tables["order_items"])
     backfill(partial(orders.follow_line_changes, target=target), tables["order_item_changes"])
-    return orders.current_lines(target)
+    return live_rows(target.read())
 
 
 def stream_sales_joined(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +43,7 @@ def stream_monthly_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, totals = DataFolder(spark, data_dir), scratch_table(spark, "monthly_amounts")
     job = partial(sales.keep_monthly_amounts, tables=tables, totals=totals)
     backfill(job, tables["order_items"])
-    return sales.monthly_totals(totals)
+    return totals.read()
 
 
 def stream_change_counters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,4 +59,4 @@ def stream_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     statuses = scratch_table(spark, "run_status")
     job = partial(monitors.track_run_status, statuses=statuses)
     backfill(job, DataFolder(spark, data_dir)["run_events"])
-    return statuses.read()
+    return monitors.run_statuses(statuses)

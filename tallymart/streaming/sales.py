@@ -8,22 +8,21 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tallymart.functions.months import order_month
-from tallymart.functions.numbers import AMOUNT_TYPE, as_amount
+from tallymart.functions.numbers import AMOUNT_TYPE
 from tallymart.marts.lines import dated_lines
 from tallymart.marts.monthly import MONTHLY_KEY, MONTHLY_MART_PARTITIONING, SERIES, monthly_amounts
 from tallymart.marts.sales import traceable_sales
-from tallymart.operators.joins import join_on_keys
-from tallymart.operators.lookups import rows_with_keys
 from tallymart.sizing import fits_broadcast
 from tallymart.sources.partitioned import PartitionedTable
 from tallymart.sources.scratch import materialize
 from tallymart.sources.tables import Tables
-from tallymart.streaming.inbox import for_each_batch
+from tallymart.streaming.inbox import for_each_batch, for_each_new_batch
 
 _TOTALS_SCHEMA = f"""
     customer_id bigint, salesman_id bigint, product_id bigint, order_month string,
-    line_count bigint, curr_mm_amount {AMOUNT_TYPE}, batch_id bigint
+    line_count bigint, curr_mm_amount {AMOUNT_TYPE}
 """
+_FIGURES = ("line_count", "curr_mm_amount")
 
 
 def append_sales(lines: DataFrame, tables: Tables, path: str) -> DataStreamWriter:
@@ -50,61 +49,41 @@ def keep_monthly_amounts(
     """Add arriving lines to the stored totals per customer, salesman, product and month.
 
     Any month can still receive lines, so the totals live in the table and not in streaming state.
-    Each remembers the last batch added to it, which keeps a repeated batch from counting twice.
+    A batch writes only the totals that it changes.
     """
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(
-            monthly_amounts(dated_lines(_cut_down_to(batch, tables)))
-            .select(*SERIES, order_month(), "line_count", "curr_mm_amount")
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        )
-        keys, months = arrived.select(*MONTHLY_KEY), totals.partitions_of(arrived)
-        stored = totals.read(months)
-        if fits_broadcast(keys):
-            changed = _add_once(rows_with_keys(stored, keys), arrived, batch_id)
-            totals.replace_keys(keys, changed, months)
-        else:
-            # Picking out this many keys would take more shuffles than summing whole months.
-            totals.replace_partitions(months, _add_once(stored, arrived, batch_id))
+    def merge(batch: DataFrame) -> None:
+        amounts = monthly_amounts(dated_lines(_cut_down_to(batch, tables)))
+        arrived = materialize(amounts.select(*SERIES, order_month(), *_FIGURES))
+        stored = totals.rows_with_keys(arrived.select(*MONTHLY_KEY))
+        sums = (F.sum(name).alias(name) for name in _FIGURES)
+        totals.upsert(stored.union(arrived).groupBy(*MONTHLY_KEY).agg(*sums), MONTHLY_KEY)
 
     totals.create_if_absent(StructType.fromDDL(_TOTALS_SCHEMA), MONTHLY_MART_PARTITIONING)
-    return for_each_batch(lines, merge)
-
-
-def monthly_totals(totals: PartitionedTable) -> DataFrame:
-    """The totals that :func:`keep_monthly_amounts` keeps."""
-    return totals.read().drop("batch_id")
+    return for_each_new_batch(lines, totals, merge)
 
 
 def _cut_down_to(lines: DataFrame, tables: Tables) -> Tables:
     """The tables with only a batch's lines, and the orders, customers and products that they name.
 
-    A join of the stream itself would shuffle these large tables whole for every small batch.
+    A join of the stream itself would shuffle the large ones whole for every small batch. Lines
+    mostly belong to recent orders, so the range of their ids spares reading most headers.
     """
 
-    def named_in(rows: DataFrame, table: str, key: str) -> DataFrame:
-        return tables[table].join(rows.select(key).distinct(), key, "left_semi")
+    def named_in(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+        if fits_broadcast(table):
+            return table
+        return table.join(rows.select(key).distinct(), key, "left_semi")
 
-    headers = materialize(named_in(lines, "order_headers", "order_id"))
+    headers = tables["order_headers"]
+    if not fits_broadcast(headers):
+        lowest, highest = lines.agg(F.min("order_id"), F.max("order_id")).first()
+        in_range = headers.where(F.col("order_id").between(F.lit(lowest), F.lit(highest)))
+        headers = materialize(named_in(lines, in_range, "order_id"))
     needed = {
         "order_items": lines,
         "order_headers": headers,
-        "customers": named_in(headers, "customers", "customer_id"),
-        "products": named_in(lines, "products", "product_id"),
+        "customers": named_in(headers, tables["customers"], "customer_id"),
+        "products": named_in(lines, tables["products"], "product_id"),
     }
     return ChainMap(needed, tables)
-
-
-def _add_once(stored: DataFrame, arrived: DataFrame, batch_id: int) -> DataFrame:
-    """The stored totals plus a batch's own, except for those that already include the batch."""
-    already_added = stored.where(F.col("batch_id") >= batch_id)
-    return (
-        stored.unionByName(join_on_keys(arrived, already_added, MONTHLY_KEY, "left_anti"))
-        .groupBy(*MONTHLY_KEY)
-        .agg(
-            F.sum("line_count").alias("line_count"),
-            as_amount(F.sum("curr_mm_amount")).alias("curr_mm_amount"),
-            F.max("batch_id").alias("batch_id"),
-        )
-    )

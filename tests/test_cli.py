@@ -48,11 +48,15 @@ def test_load_and_then_maintain_a_mart(spark, data_dir, tmp_path, new_database,
     assert mart.count(SALES_MART) == 7
     main(["update", "customer-names", *stored_mart])
     assert bag(mart.read(SALES_MART), "customer_name") == {("Renamed",): 4, (None,): 3}
+    main(["compact", mart.location(SALES_MART)])
+    assert spark.read.parquet(capsys.readouterr().out.splitlines()[-1]).count() == 7
 
 
 @pytest.mark.parametrize(
     ("job", "folder", "row_counts"),
     [
+        ("night", "dm_sales", {"store": 7, "update": 6}),
+        ("order-headers", "order_headers", {"store": 6, "update": 5}),
         ("order-lines", "order_items", {"store": 10, "update": 9}),
         ("landed-orders", "order_items/SUCCESS", {"store": 11, "update": 10}),
         ("customers", "customers", {"store": 2, "update": 3}),
@@ -65,7 +69,7 @@ def test_load_and_then_maintain_a_mart(spark, data_dir, tmp_path, new_database,
 def test_storing_and_updating_a_table(spark, data_dir, tmp_path, job, folder, row_counts):
     for command, row_count in row_counts.items():
         main([command, job, f"--target={tmp_path}", f"--data={data_dir}"])
-        assert spark.read.parquet(f"{tmp_path}/{folder}").count() == row_count
+        assert ParquetStore(spark, str(tmp_path)).count(folder) == row_count
 
 
 @pytest.mark.parametrize(
@@ -86,7 +90,7 @@ def test_a_stream_catches_up_with_its_inbox(spark, data_dir, tmp_path, job, arri
     command = ["stream", *job.format(data_dir=data_dir).split(), *folders]
     main(command)
     assert (tmp_path / "checkpoint" / "commits" / "0").exists()
-    assert spark.read.parquet(f"{tmp_path}/table").count() == row_count
+    assert ParquetStore(spark, str(tmp_path)).count("table") == row_count
     with pytest.raises(SystemExit, match="its checkpoint does not"):
         main([*command, f"--checkpoint={tmp_path}/another"])
 

@@ -1,12 +1,15 @@
-"""Incremental jobs: they equal a rebuild, can be repeated, and leave other partitions alone."""
+"""Incremental jobs: they equal a rebuild, can be repeated, and write only what has changed."""
 
 from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
 
 from tallymart.incremental.changed_orders import audit_feeds, changed_source
 from tallymart.incremental.customers import rename_customers, store_customers, upsert_customers
+from tallymart.incremental.dimensions import refresh_dimensions
 from tallymart.incremental.monthly_mart import refresh_monthly_mart, restatements
+from tallymart.incremental.nights import apply_night, load_first_night
 from tallymart.incremental.orders import merge_changes, repair_landed_headers
 from tallymart.incremental.sales_mart import (
     refresh_sales_mart,
@@ -14,12 +17,14 @@ from tallymart.incremental.sales_mart import (
     store_sales_mart,
 )
 from tallymart.marts.lines import combine_orders
-from tallymart.marts.monthly import MONTHLY_MART_PARTITIONING, build_monthly_mart
-from tallymart.marts.sales import build_sales_mart
+from tallymart.marts.monthly import MONTHLY_MART, MONTHLY_MART_PARTITIONING, build_monthly_mart
+from tallymart.marts.sales import SALES_MART, build_sales_mart
 from tallymart.operators.periods import PERIOD_AMOUNTS
+from tallymart.plans.run_log import RUN_LOG, StepFailedError
 from tallymart.sources.partitioned import PartitionedTable
 from tallymart.sources.partitioning import ByIdRange
 from tallymart.sources.schemas import LINE_KEY
+from tallymart.sources.stores import ParquetStore
 from tests.support.frames import bag, data_files, frame, frames
 from tests.support.shop import SHOP, change
 
@@ -50,45 +55,48 @@ def landed(tables):
     return combine_orders(tables["order_headers"], tables["order_items"])
 
 
-def labels_with_same_files(files_before, folder):
-    return {int(path.parent.name.split("=")[1]) for path in files_before & data_files(folder)}
+def written_since(spark, files_before, folder, column):
+    """The values of a column in the files that are new. All earlier files must still be there."""
+    assert files_before <= data_files(folder)
+    new_files = [str(folder / path) for path in data_files(folder) - files_before]
+    return {value for (value,) in bag(spark.read.parquet(*new_files), column)}
 
 
-def test_merging_line_changes(tables, target, tmp_path):
+def test_merging_line_changes(spark, tables, target, tmp_path):
     target.overwrite(tables["order_items"], ONE_PARTITION_PER_ORDER)
     files = data_files(tmp_path)
     for _ in range(2):
         merge_changes(target, tables["order_item_changes"], LINE_KEY)
         assert bag(target.read()) == bag(changed_source(tables)["order_items"])
-    assert labels_with_same_files(files, tmp_path) == {1, 2, 4, 7}
+    assert written_since(spark, files, tmp_path, "order_id") == {3, 6}
 
 
-def test_repairing_landed_headers(tables, target, tmp_path):
+def test_repairing_landed_headers(spark, tables, target, tmp_path):
     target.overwrite(landed(tables), ONE_PARTITION_PER_ORDER)
     files = data_files(tmp_path)
     afresh = landed(tables | {"order_headers": changed_source(tables)["order_headers"]})
     for _ in range(2):
         repair_landed_headers(target, tables["order_header_changes"])
         assert bag(target.read()) == bag(afresh)
-    assert labels_with_same_files(files, tmp_path) == {1, 2, 4, 6}
+    assert written_since(spark, files, tmp_path, "order_id") == {3, 5, 7, 8}
 
 
-def test_refreshing_the_sales_mart(tables, target, tmp_path):
+def test_refreshing_the_sales_mart(spark, tables, target, tmp_path):
     store_sales_mart(target, tables)
     files = data_files(tmp_path)
     rebuilt = bag(build_sales_mart(landed(changed_source(tables)), tables))
     for _ in range(2):
         refresh_sales_mart(target, tables)
         assert bag(target.read()) == rebuilt
-    assert labels_with_same_files(files, tmp_path) == {201611}
+    assert written_since(spark, files, tmp_path, "order_date") == {None, "201612", "201702"}
 
 
-def test_reloading_open_months_empties_one_and_keeps_closed_ones(tables, target, tmp_path):
+def test_reloading_open_months_empties_one_and_keeps_closed_ones(spark, tables, target, tmp_path):
     store_sales_mart(target, tables)
     files = data_files(tmp_path)
     reload_open_months(target, changed_source(tables), "201612")
     assert bag(target.read(), "order_date") == {("201611",): 4, (None,): 2, ("201702",): 3}
-    assert labels_with_same_files(files, tmp_path) == {0, 201611}
+    assert written_since(spark, files, tmp_path, "order_date") == {"201612", "201702"}
 
 
 def test_a_correction_is_carried_into_the_later_months(spark, target, tmp_path):
@@ -109,7 +117,8 @@ def test_a_correction_is_carried_into_the_later_months(spark, target, tmp_path):
         ("201601", 5, 20, 5, 0),
         ("201603", 7, 0, 12, 5),
     ]
-    assert labels_with_same_files(files, tmp_path) == {201511}
+    written = written_since(spark, files, tmp_path, "order_month")
+    assert written == {"201512", "201601", "201602", "201603"}
 
     files = data_files(tmp_path)
     refresh_monthly_mart(target, tables)
@@ -126,7 +135,7 @@ def test_renaming_changes_nothing_but_the_names(spark, tables, target, tmp_path)
     }
     rebuilt = build_sales_mart(landed(tables), tables | {"customers": customers})
     assert bag(target.read()) == bag(rebuilt)
-    assert labels_with_same_files(files, tmp_path) == {201611}
+    assert written_since(spark, files, tmp_path, "customer_id") == {11, 99}
     assert rename_customers(target, customers).isEmpty()
 
 
@@ -157,3 +166,48 @@ def test_a_customer_can_vanish_and_come_back(spark, target):
     assert upsert((1, None, 1)) == [(1, None, "updated"), (2, "Beta", "deleted")]
     assert upsert((1, None, 1)) == [(1, None, "unchanged"), (2, "Beta", "deleted")]
     assert upsert((2, "Beta", 1)) == [(1, None, "deleted"), (2, "Beta", "inserted")]
+
+
+def assert_marts_equal_a_rebuild(store, source):
+    assert bag(store.read(SALES_MART)) == bag(build_sales_mart(landed(source), source))
+    assert bag(store.read(MONTHLY_MART)) == bag(build_monthly_mart(source))
+
+
+def test_two_nights_with_a_stop_and_a_repeat_equal_one_rebuild(spark, tables, tmp_path):
+    def changes(condition):
+        feeds = ("order_header_changes", "order_item_changes")
+        return tables | {feed: tables[feed].where(condition) for feed in feeds}
+
+    class StoppingStore(ParquetStore):
+        """Stops after the marts and the headers have been advanced, but not the lines."""
+
+        def partitioned(self, table):
+            stored = super().partitioned(table)
+            if table == "order_items":
+                stored.upsert = Mock(side_effect=OSError("stopped"))
+            return stored
+
+    store = ParquetStore(spark, str(tmp_path))
+    load_first_night(store, tables)
+    apply_night(store, changes("change_id = 2"))
+    with pytest.raises(StepFailedError, match="stopped"):
+        apply_night(StoppingStore(spark, str(tmp_path)), changes("change_id <> 2"))
+    apply_night(store, changes("true"))
+    assert_marts_equal_a_rebuild(store, changed_source(tables))
+    counters = ["seq", "insert_cnt", "update_cnt", "delete_cnt"]
+    runs = store.read(RUN_LOG).orderBy("total_start_time").select(counters).collect()
+    assert runs == [(None, 16, 0, 0), (None, 0, 1, 1), (30, None, None, None), (None, 1, 0, 0)]
+
+
+def test_changed_dimensions_reach_both_marts(spark, tables, tmp_path):
+    extracts = {
+        "employees_next": [(100, "Ann", "Ray", "1.2", None, None), (77, None, None, "3", "", None)],
+        "products_next": [(500, "Bolt", None, 3), *SHOP["products"][1:], (999, "new", "", 3)],
+        "product_categories_next": [(3, "Used"), (9, "Found")],
+    }
+    store, extracts = ParquetStore(spark, str(tmp_path)), frames(spark, extracts)
+    load_first_night(store, tables)
+    for _ in range(2):
+        refresh_dimensions(*map(store.partitioned, (SALES_MART, MONTHLY_MART)), tables | extracts)
+    renewed = {name.removesuffix("_next"): rows for name, rows in extracts.items()}
+    assert_marts_equal_a_rebuild(store, tables | renewed)

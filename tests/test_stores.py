@@ -12,6 +12,7 @@ from tallymart.sources.partitioning import ByDays, ByIdRange, ByMonth, partition
 from tallymart.sources.scratch import (
     materialize,
     materialize_all,
+    release,
     shared_folder,
     short_lived_scratch,
 )
@@ -74,13 +75,15 @@ def test_sparse_ids_make_no_more_partitions_than_asked_for(spark):
     assert ids.select(ByIdRange("id", 10, 16).label()).distinct().count() == 16
 
 
-def test_replacing_partitions_fills_adds_and_empties_only_those(spark, by_month, tmp_path):
+def test_updates_by_different_keys_apply_in_order_and_alter_no_file(spark, by_month, tmp_path):
     before = data_files(tmp_path)
-    newer = frame(spark, SCHEMA, [(5, "202502"), (6, "202504")])
-    by_month.replace_partitions({202502, 202503}, newer)
-    assert set(bag(by_month.read())) == {(1, "202501"), (4, None), (5, "202502"), (6, "202504")}
-    untouched = {path.parent.name for path in before & data_files(tmp_path)}
-    assert untouched == {"month__month=202501", "month__month=0"}
+    months = frame(spark, "month string", [("202502",), ("202503",), (None,)])
+    by_month.replace_keys(months, frame(spark, SCHEMA, [(5, "202502"), (6, "202504")]))
+    by_month.upsert(frame(spark, SCHEMA, [(5, None), (6, None)]), ["id"], is_gone=F.col("id") == 6)
+    by_month.append(frame(spark, SCHEMA, [(1, "202501")]))
+    assert bag(by_month.read()) == {(1, "202501"): 2, (5, None): 1}
+    assert bag(by_month.rows_with_keys(months)) == {(5, None): 1}
+    assert before < data_files(tmp_path) and by_month.version() == 3
 
 
 def test_upsert_moves_a_row_to_its_new_partition(spark, by_month):
@@ -88,25 +91,46 @@ def test_upsert_moves_a_row_to_its_new_partition(spark, by_month):
     assert bag(by_month.read()) == dict.fromkeys([(1, "202503"), *ROWS[1:], (9, None)], 1)
 
 
-def test_edits_keep_large_files_apart_and_let_no_small_ones_pile_up(spark, tmp_path):
-    table = PartitionedTable(spark, str(tmp_path))
-    many = spark.range(300_000).select(F.xxhash64("id").alias("id"), F.lit("202501").alias("month"))
-    table.overwrite(many, ByMonth("month"))
-    moved = many.first().id
-    for row in [(1, "202501"), (2, "202501"), (3, "202501"), (moved, "202502")]:
-        table.upsert(materialize(frame(spark, SCHEMA, [row])), ["id"])
-    assert bag(table.read(), "month") == {("202501",): 300_002, ("202502",): 1}
-    assert bag(table.read().where(F.col("id") == moved), "month") == {("202502",): 1}
-    assert len(data_files(tmp_path / "month__month=202501")) == 2
+def test_updates_do_not_pile_up(spark, by_month):
+    for number in range(8):
+        by_month.upsert(frame(spark, SCHEMA, [(1, f"20260{number + 1}")]), ["id"])
+    assert all("/whole=" in file for file in by_month.read().inputFiles())
+    plain = spark.read.parquet(by_month.compact())
+    assert bag(plain, "id", "month") == dict.fromkeys([(1, "202608"), *ROWS[1:]], 1)
+    by_month.replace_keys(spark.range(5), frame(spark, SCHEMA, []))
+    by_month.compact()
+    assert by_month.read().collect() == [] and by_month.version() == 9
 
 
 def test_a_failed_update_leaves_the_table_as_it_was(by_month):
     broken = F.when(F.col("id") == 3, F.raise_error("lost on the way")).otherwise(F.col("id") + 10)
     with pytest.raises(Exception, match="lost on the way"):
-        by_month.replace_partitions(by_month.partitions(), by_month.read().withColumn("id", broken))
+        by_month.upsert(by_month.read().withColumn("id", broken), ["month"])
     assert bag(by_month.read()) == dict.fromkeys(ROWS, 1)
 
 
+def test_a_stop_while_files_are_moved_into_place_loses_no_row(spark, by_month, tmp_path):
+    def stop_halfway_through(pattern):
+        (folder,) = tmp_path.glob(pattern)
+        for path in (folder / "_SUCCESS", next(folder.rglob("*.parquet"))):
+            path.unlink()
+
+    moved = frame(spark, SCHEMA, [(1, "202503")])
+    by_month.upsert(moved, ["id"])
+    stop_halfway_through("update=*")
+    assert bag(by_month.read()) == dict.fromkeys(ROWS, 1)
+    by_month.upsert(moved, ["id"])
+    by_month.compact()
+    stop_halfway_through("whole=*")
+    assert bag(by_month.read()) == dict.fromkeys([(1, "202503"), *ROWS[1:]], 1)
+
+
+def test_a_plain_reader_cannot_take_an_updated_table_for_current(spark, by_month):
+    by_month.upsert(frame(spark, SCHEMA, [(1, "202503")]), ["id"])
+    with pytest.raises(Exception, match="CONFLICTING_PARTITION_COLUMN_NAMES"):
+        spark.read.parquet(by_month.path)
+
+
 def test_an_unpartitioned_table_refuses_partial_updates(spark, tmp_path):
     store = ParquetStore(spark, str(tmp_path))
     store.overwrite("plain", spark.range(3))
@@ -132,6 +156,15 @@ def test_a_block_removes_its_own_scratch_tables_and_no_others(spark):
     assert is_stored(earlier) and is_stored(materialize(earlier))
 
 
+def test_only_a_scratch_table_can_be_released(spark, tmp_path):
+    scratch = materialize(spark.range(3))
+    scratch.write.parquet(f"{tmp_path}/kept")
+    files = scratch.inputFiles()
+    for table in (scratch, spark.read.parquet(f"{tmp_path}/kept")):
+        release(table)
+    assert data_files(tmp_path) and not any(Path(f.removeprefix("file:")).exists() for f in files)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -3,16 +3,19 @@
 from collections import Counter
 from datetime import UTC, datetime, timedelta
 from functools import partial
+from unittest.mock import patch
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from tallymart.incremental.tracked import live_rows, store_tracked
 from tallymart.marts.sales import traceable_sales
 from tallymart.sources.partitioned import PartitionedTable
 from tallymart.sources.partitioning import ByIdRange
 from tallymart.sources.schemas import SCHEMAS
 from tallymart.streaming import monitors, orders, sales
 from tallymart.streaming.inbox import read_inbox, start_stream
-from tests.support.frames import bag, frame, frames
+from tests.support.frames import bag, data_files, frame, frames
 from tests.support.shop import SHOP, change
 
 NOON = datetime(2026, 1, 1, 12, tzinfo=UTC)
@@ -29,15 +32,15 @@ def deliver(spark, tmp_path):
 
     def run(job, tables):
         streams = [read_inbox(spark, str(tmp_path / table), SCHEMAS[table]) for table in tables]
-        start_stream(spark, job(*streams), str(tmp_path / "checkpoint")).awaitTermination()
+        start_stream(job(*streams), str(tmp_path / "checkpoint")).awaitTermination()
 
     def deliver_twice(job, **tables):
         for table, rows in tables.items():
             frame(spark, table, rows).write.mode("append").parquet(str(tmp_path / table))
         commits = tmp_path / "checkpoint" / "commits"
-        recorded = set(commits.glob("*"))
         run(job, tables)
-        for record in set(commits.glob("*")) - recorded:
+        last_batch = max(int(path.name) for path in commits.glob("[0-9]*"))
+        for record in commits.glob(f"*{last_batch}*"):
             record.unlink()
         run(job, tables)
 
@@ -65,13 +68,13 @@ def test_headers_and_lines_complete_each_other_whichever_comes_first(deliver, ta
 
 def test_a_late_older_change_neither_overwrites_nor_revives(spark, deliver, target):
     lines = frame(spark, "order_items", [(1, item, 500, 1, 1) for item in (1, 1, 2, 3, 3, 4)])
-    orders.store_tracked_lines(target, lines)
+    store_tracked(target, lines)
     job = partial(orders.follow_line_changes, target=target)
     newer = [change(5, "U", 1, 1, 500, 5, 5), change(6, "D", 1, 2), change(7, "D", 1, 4)]
     older = [change(1, "U", 1, 1, 500, 9, 9), change(2, "I", 1, 2, 500, 9, 9)]
     deliver(job, order_item_changes=newer)
     deliver(job, order_item_changes=[*older, newer[0], change(8, "I", 1, 4, None, 8, 8)])
-    assert bag(orders.current_lines(target)) == {
+    assert bag(live_rows(target.read())) == {
         (1, 1, 500, 5, 5, 5): 1,
         (1, 3, 500, 1, 1, None): 2,
         (1, 4, None, 8, 8, 8): 1,
@@ -87,11 +90,13 @@ def test_enriched_lines_are_appended_exactly_once(spark, deliver, tmp_path):
     assert bag(sales.appended_sales(spark, path)) == bag(all_at_once)
 
 
-def test_monthly_totals_count_each_batch_once(spark, deliver, target):
+def test_monthly_totals_count_each_batch_once(spark, deliver, target, tmp_path):
     job = partial(sales.keep_monthly_amounts, tables=frames(spark, SHOP), totals=target)
     deliver(job, order_items=[(1, 1, 500, 2, 3), (2, 1, 500, None, 3)])
+    earlier_files = data_files(tmp_path / "target")
     deliver(job, order_items=[(1, 1, 500, 2, 3), (3, 1, 501, 1, 1), (6, 1, 500, 1, 1)])
-    assert bag(sales.monthly_totals(target)) == {
+    assert earlier_files < data_files(tmp_path / "target")
+    assert bag(target.read()) == {
         (10, 100, 500, "201611", 2, 12): 1,
         (10, 0, 500, "201611", 1, None): 1,
         (99, 77, 501, "201612", 1, 1): 1,
@@ -107,6 +112,15 @@ def test_a_change_delivered_again_much_later_counts_once(deliver, target):
     assert bag(target.read()) == Counter([(NOON, 4, 1, 1, 0), (next_year, 1, 0, 0, 1)])
 
 
+def test_a_stop_between_the_totals_and_the_seen_ids_counts_nothing_twice(deliver, target):
+    job, inserted = partial(monitors.count_changes_per_hour, counters=target), (1, "I", NOON, 1, 1)
+    stopping = patch.object(PartitionedTable, "append", side_effect=OSError("stopped"))
+    with stopping, pytest.raises(StreamingQueryException, match="stopped"):
+        deliver(job, order_item_changes=[inserted])
+    deliver(job, order_item_changes=[inserted])
+    assert bag(target.read()) == {(NOON, 2, 1, 0, 0): 1}
+
+
 def test_a_run_keeps_one_row_while_late_marks_change_its_status(deliver, target):
     job = partial(monitors.track_run_status, statuses=target)
     weeks_before = NOON - timedelta(weeks=5)
@@ -118,7 +132,7 @@ def test_a_run_keeps_one_row_while_late_marks_change_its_status(deliver, target)
     }
     late = [(1, "run", "job", "dw_start", weeks_before), (2, "run", "job", "dw_error", NOON)]
     deliver(job, run_events=[end, *late])
-    assert bag(target.read()) == {
+    assert bag(monitors.run_statuses(target)) == {
         ("run", "job", "FAILED", "dw", weeks_before, NOON, 3): 1,
         ("other", "job", "RUNNING", "s3", NOON, NOON, 1): 1,
     }

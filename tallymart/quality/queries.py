@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymart.quality import keys, mart_checks, suspects
+from tallymart.quality.legacy_mart import compare_with_legacy
 from tallymart.quality.profile import profile_columns
 from tallymart.sources.schemas import SOURCE_TABLES
 from tallymart.sources.stores import extract_tables, store_in_scratch
@@ -71,3 +72,9 @@ def unmatched_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers who may have been entered twice, so that the marts split their sales."""
     return suspects.namesake_customers(DataFolder(spark, data_dir))
+
+
+def legacy_mart_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the old load's mart with a rebuild, accepting only what its line order explains."""
+    tables = DataFolder(spark, data_dir)
+    return compare_with_legacy(tables, tables["dm_sales_legacy"])

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymart.reports import categories, customers, estimates, products, staff
+from tallymart.reports import categories, category_changes, customers, estimates, products, staff
 from tallymart.sources.tables import DataFolder
 
 
@@ -21,6 +21,16 @@ def top_products_per_category(spark: SparkSession, data_dir: str, count: int = 1
     return categories.top_products(DataFolder(spark, data_dir), count)
 
 
+def price_volume_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each category's yearly growth comes from prices, volume and assortment."""
+    return category_changes.price_and_volume_effects(DataFolder(spark, data_dir))
+
+
+def category_reclassification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The past revenue that the next extracts move between categories, or in or out of the mart."""
+    return category_changes.reclassified_revenue(DataFolder(spark, data_dir))
+
+
 def customer_monthly_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """A monthly statement without gaps for each customer and year with sales."""
     return customers.monthly_statement(DataFolder(spark, data_dir))

@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.llm.arrays import Ragged
-from tallymart.llm.components import connected_components
 from tallymart.llm.embedding_index import CODES, EmbeddingSettings, encode, fit_indexes
 from tallymart.llm.quantisation import rescaled
 from tallymart.llm.tiles import TILE, cut_into_tiles, spanning_links
+from tallymart.operators.components import connected_components
 from tallymart.operators.lookups import look_up
 from tallymart.sources.scratch import materialize, materialize_and_count
 

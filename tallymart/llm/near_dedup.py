@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.llm.arrays import Ragged, salts, scramble
-from tallymart.llm.components import connected_components
 from tallymart.llm.frames import unused_name
 from tallymart.llm.shingle_weights import ROUNDING, shared_shingle_vectors
 from tallymart.llm.tiles import TILE, cut_into_tiles, spanning_links
 from tallymart.llm.weighted_minhash import band_keys
+from tallymart.operators.components import connected_components
 from tallymart.operators.lookups import look_up
 from tallymart.session import session_settings
 from tallymart.sources.scratch import materialize

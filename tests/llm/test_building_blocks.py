@@ -1,8 +1,7 @@
-"""Word hashing, sampling, tiles and components."""
+"""Word hashing, sampling and tiles."""
 
 from collections import Counter, defaultdict
 from itertools import combinations
-from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -11,11 +10,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallymart.llm.arrays import HashLookup, scramble
-from tallymart.llm.components import connected_components
 from tallymart.llm.frames import local_table, sample_per_label
 from tallymart.llm.tiles import cut_into_tiles
 from tallymart.llm.words import hash_shingles, hash_words, text_chunks
-from tests.llm.corpus import shingles_of, smallest_reachable
+from tests.llm.corpus import shingles_of
 from tests.support.frames import bag
 
 
@@ -77,11 +75,3 @@ def test_members_outside_the_crowd_meet_everyone_exactly_once(spark):
         if not each[one] == each[other] == 7
     )
     assert max(map(len, tiles.values())) < 35
-
-
-def test_components_of_a_long_path_a_hub_and_odd_links(spark):
-    path = Random(0).sample(range(100), 100)
-    links = [*zip(path, path[1:]), *((900, n) for n in range(200, 260)), (-5, 300), (300, -5)]
-    table = local_table(spark, "one long, other long", [*links, (400, 400), (None, 401)])
-    nodes = {node for link in links for node in link}
-    assert dict(connected_components(table).collect()) == smallest_reachable(nodes, links)

@@ -68,4 +68,5 @@ def test_odd_rows_and_clashing_columns(spark):
 def test_empty_tables(spark):
     some, none = local_table(spark, ITEMS, [(1, "a b c d e")]), local_table(spark, ITEMS, [])
     assert contamination_report(documents(spark, []), some).count() == 0
+    assert drop_contaminated(documents(spark, [None, ""]), some).count() == 2
     assert drop_contaminated(documents(spark, ["a b c d e"]), none).count() == 1

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallymart.operators.admission import admit_in_order
 from tallymart.operators.changes import apply_changes, compare_extracts
 from tallymart.operators.co_occurrence import frequent_pairs
+from tallymart.operators.components import connected_components, merge_within_batches
 from tallymart.operators.hierarchy import roll_up
 from tallymart.operators.hot_groups import HotGroups
 from tallymart.operators.joins import join_on_keys
@@ -157,6 +158,16 @@ def test_a_chain_of_64_blocks_is_settled_without_walking_them(spark, monkeypatch
     assert bag(admitted) == Counter(admit_by_hand(offers))
 
 
+def test_components_of_a_long_path_a_hub_and_odd_links(spark):
+    path, spokes = Random(0).sample(range(100), 100), range(200, 260)
+    links = [*zip(path, path[1:]), *((900, spoke) for spoke in spokes), (-5, 300), (300, -5)]
+    expected = dict.fromkeys(path, 0) | dict.fromkeys([*spokes, 900], 200) | {-5: -5, 300: -5}
+    schema = "one bigint, other bigint"
+    with_odd_links = frame(spark, schema, [*links, (400, 400), (None, 401)])
+    for table in (with_odd_links, merge_within_batches(frame(spark, schema, links))):
+        assert dict(connected_components(table).collect()) == expected
+
+
 def test_join_on_keys_matches_null_with_null(spark):
     left = frame(spark, "key bigint, a string", [(None, "x"), (0, "y"), (1, "z")])
     right = frame(spark, "key bigint, b string", [(None, "null"), (1, "one")])

@@ -13,6 +13,7 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tallymart.llm.arrays import Ragged, salts, scramble
 from tallymart.llm.frames import unused_name
-from tallymart.llm.shingle_weights import ROUNDING, shared_shingle_vectors
+from tallymart.llm.shingle_weights import ROUNDING, Weighting, shared_shingle_vectors
 from tallymart.llm.tiles import TILE, cut_into_tiles, spanning_links
 from tallymart.llm.weighted_minhash import band_keys
 from tallymart.operators.components import connected_components
@@ -37,6 +38,10 @@ _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled":
 class NearDedupSettings:
     """What counts as a near copy, and how the search is cut up.
 
+    The inverse document frequency is raised to ``idf_power``. At the classic 1, a text that was
+    copied very often weighs so little next to any edit of it that the largest groups of near
+    copies fall apart. The root still discounts boilerplate, but keeps those groups together.
+
     A pair of similarity s shares no bucket with probability (1 - s ** band_samples) ** bands: by
     default 1 in 20,000 at the threshold, and 1 in 5 billion at 0.9. ``block_bytes`` of text are
     weighed at once, in about 30 times as much memory; larger blocks make for a smaller shuffle.
@@ -45,6 +50,7 @@ class NearDedupSettings:
 
     shingle_words: int = 5
     threshold: float = 0.8
+    idf_power: float = 0.5
     bands: int = 25
     band_samples: int = 5
     seed: int = 0
@@ -74,11 +80,9 @@ def near_duplicate_classes(
     text_count, text_bytes = texts.agg(F.count("*"), F.sum("bytes")).first()
     vectors = shared_shingle_vectors(
         rows.where(F.col("id").isNotNull() & F.col("text").isNotNull()),
-        text_count,
-        text_bytes or 0,
-        settings.shingle_words,
+        Weighting(settings.shingle_words, settings.idf_power, text_count),
         settings.threshold,
-        settings.block_bytes,
+        block_count=ceil((text_bytes or 1) / settings.block_bytes),
     )
     with session_settings(docs.sparkSession, _RELEASE_SHUFFLES):
         vectors = materialize(vectors)

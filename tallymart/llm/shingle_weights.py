@@ -7,8 +7,8 @@ of those that occur in several texts. A shingle that is in every text costs one
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -25,23 +25,32 @@ _VECTORS = "id long, shingles array<long>, weights array<double>, own_weight dou
 ROUNDING = 1e-12
 
 
+@dataclass(frozen=True)
+class Weighting:
+    """A shingle of ``width`` words weighs its count times (1 + ln(N / n)) ** ``idf_power``.
+
+    N is ``text_count``, the number of distinct texts, and n that of those which hold the shingle.
+    So exact copies change no weight.
+    """
+
+    width: int
+    idf_power: float
+    text_count: int
+
+    def weights(self, repeats: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
+        """The weights of shingles, from their counts in one text and their numbers of texts."""
+        return repeats * (1 + np.log(self.text_count / frequencies)) ** self.idf_power
+
+
 def shared_shingle_vectors(
-    texts: DataFrame,
-    text_count: int,
-    text_bytes: int,
-    width: int,
-    least_shared: float,
-    block_bytes: int,
+    texts: DataFrame, weighting: Weighting, least_shared: float, block_count: int
 ) -> DataFrame:
     """The vectors of the distinct texts that share at least ``least_shared`` of their weight.
 
-    ``texts`` has a non-null ``id``, ``text`` and ``digest``; ``text_count`` and ``text_bytes``
-    describe the distinct ones. A shingle weighs its count in the text times 1 + ln(distinct texts
-    / distinct texts that hold it), so exact copies do not change any weight. A vector lists the
-    ``shingles`` that another text has too, with their ``weights``; all others add up to
-    ``own_weight``. Its ``id`` is the smallest among the text's copies.
+    ``texts`` has a non-null ``id``, ``text`` and ``digest``. A vector lists the ``shingles`` that
+    another text has too, with their ``weights``; all others add up to ``own_weight``. Its ``id`` is
+    the smallest among the text's copies.
     """
-    block_count = max(ceil(text_bytes / block_bytes), 1)
     blocks = (
         texts.select("id", "digest", "text")
         .mapInArrow(_distinct_words, "id long, digest binary, words array<int>")
@@ -52,13 +61,13 @@ def shared_shingle_vectors(
         .drop("digest")
         .groupBy("block")
     )
-    count = partial(_count_in_block, width, block_count)
+    count = partial(_count_in_block, weighting.width, block_count)
     frequencies = (
         blocks.applyInArrow(lambda block: count(block), f"hash_range long, {_COUNTS}")
         .groupBy("hash_range")
         .applyInArrow(_answer_with_totals, _COUNTS)
     )
-    weigh = partial(_weigh_block, width, text_count, least_shared)
+    weigh = partial(_weigh_block, weighting, least_shared)
     return blocks.cogroup(frequencies.groupBy("block")).applyInArrow(
         lambda block, answers: weigh(block, answers), _VECTORS
     )
@@ -111,14 +120,14 @@ def _answer_with_totals(reports: pa.Table) -> pa.Table:
 
 
 def _weigh_block(
-    width: int, text_count: int, least_shared: float, block: pa.Table, answers: pa.Table
+    weighting: Weighting, least_shared: float, block: pa.Table, answers: pa.Table
 ) -> pa.Table:
-    shingles, repeats = hash_shingles(Ragged.from_arrow(block["words"]), width).counted()
+    shingles, repeats = hash_shingles(Ragged.from_arrow(block["words"]), weighting.width).counted()
     answered = HashLookup(Ragged.from_arrow(answers["shingles"]).values.view(np.uint64))
     positions, answer = answered.find(shingles.values)
     frequencies = np.ones(len(repeats))
     frequencies[positions] = Ragged.from_arrow(answers["counts"]).values[answer]
-    weights = shingles.with_values(repeats * (1 + np.log(text_count / frequencies)))
+    weights = shingles.with_values(weighting.weights(repeats, frequencies))
     is_shared = frequencies > 1
     shared, own_weight = weights.where(is_shared), weights.where(~is_shared).sums()
     shares_enough = shared.sums() >= (least_shared - ROUNDING) * weights.sums()

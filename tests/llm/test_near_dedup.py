@@ -2,7 +2,7 @@
 
 from collections import Counter
 from itertools import combinations
-from math import log
+from math import log, sqrt
 
 import numpy as np
 import pytest
@@ -18,8 +18,9 @@ from tests.support.frames import bag
 def classes_by_brute_force(texts):
     counts = {text: shingles_of(text) for text in texts}
     frequency = Counter(shingle for each in counts.values() for shingle in each)
+    rarity = {shingle: sqrt(1 + log(len(counts) / n)) for shingle, n in frequency.items()}
     vectors = {
-        text: Counter({s: n * (1 + log(len(counts) / frequency[s])) for s, n in each.items()})
+        text: Counter({shingle: n * rarity[shingle] for shingle, n in each.items()})
         for text, each in counts.items()
     }
 
@@ -68,6 +69,15 @@ def test_classes_equal_those_of_all_pairs_also_across_blocks_and_tiles(large_tab
     assert bag(result) == Counter((n, first, n == first) for n, first in expected.items())
 
 
+def test_a_third_of_all_texts_can_be_one_group_while_boilerplate_links_nothing(spark):
+    base, footer = prose("base", 200), prose("footer", 100)
+    word_lists = [edited(base, seed, 1) for seed in range(2500)]
+    # Any two of these share more than 0.8 of their shingles, but only common ones.
+    word_lists += [footer + prose(seed, 11) for seed in range(5000)]
+    result = near_duplicate_classes(documents(spark, [" ".join(words) for words in word_lists]))
+    assert bag(result, "class_id") == Counter([(0,)] * 2500 + [(n,) for n in range(2500, 7500)])
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long_text = prose("long", 120_000)
     rows = [

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymart.functions.names import unused_name
+
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on columns of the same name, null matching null, and keep the left side's keys.
@@ -16,7 +18,7 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     splits a hot key only where each side has a shuffle that serves the join alone. A plain
     equi-join would share the aggregation's shuffle; a null-safe one always gets its own.
     """
-    renamed = {key: f"_right_{key}" for key in keys}
+    renamed = {key: unused_name(left, f"_right_{key}") for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from tallymart.functions.names import unused_name
 from tallymart.operators.hot_groups import HotGroups
 from tallymart.operators.joins import join_on_keys
 from tallymart.sizing import fits_broadcast, parallelism
 
-_SALT = "_salt"
 _MOST_SALTS = 4096
 
 
@@ -34,8 +34,8 @@ def look_up(
     :class:`HotGroups` of that table, which several lookups can share.
     """
     keys = [key] if isinstance(key, str) else key
-    rows, table, keys = _salted(rows, table, keys, rows if stored is None else stored)
-    return rows.join(table, keys, how).drop(_SALT)
+    rows, table, salt = _salted(rows, table, keys, rows if stored is None else stored)
+    return rows.join(table, [*keys, *salt], how).drop(*salt)
 
 
 def look_up_null_safe(
@@ -46,8 +46,8 @@ def look_up_null_safe(
     stored: DataFrame | HotGroups | None = None,
 ) -> DataFrame:
     """Like :func:`look_up`, but null matches null."""
-    rows, table, keys = _salted(rows, table, keys, rows if stored is None else stored)
-    return join_on_keys(rows, table, keys, how).drop(_SALT)
+    rows, table, salt = _salted(rows, table, keys, rows if stored is None else stored)
+    return join_on_keys(rows, table, [*keys, *salt], how).drop(*salt)
 
 
 def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -63,23 +63,24 @@ def rows_without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def _salted(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], stored: DataFrame | HotGroups
 ) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Both sides and the columns to join them on, with a salt among them if one is needed."""
+    """Both sides, and the name of the salt column that they have been given, if any."""
     if fits_broadcast(table):
-        return rows, table, list(keys)
+        return rows, table, []
     # Hot keys are known by their hash, so both sides must hash them in the type of the comparison.
     common_types = [kind for _, kind in rows.select(*keys).union(table.select(*keys)).dtypes]
     groups = stored if isinstance(stored, HotGroups) else HotGroups(stored)
     is_hot = groups.condition(keys, common_types)
     if is_hot is None:
-        return rows, table, list(keys)
+        return rows, table, []
     salts = min(8 * parallelism(rows.sparkSession), _MOST_SALTS)
     # Rows are spread by their numbers, and copies by where they were read. Unlike a random salt,
     # this comes out the same when a lost task is run again.
     numbers = [f"`{f.name}`" for f in rows.schema if isinstance(f.dataType, NumericType)]
     salt = F.pmod(F.xxhash64(*numbers, F.spark_partition_id()), F.lit(salts)).cast("int")
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    name = unused_name(rows, "_salt")
     return (
-        rows.withColumn(_SALT, F.when(is_hot, salt).otherwise(0)),
-        table.withColumn(_SALT, F.explode(every_salt)),
-        [*keys, _SALT],
+        rows.withColumn(name, F.when(is_hot, salt).otherwise(0)),
+        table.withColumn(name, F.explode(every_salt)),
+        [name],
     )

@@ -51,6 +51,12 @@ def test_hot_keys_are_spread_over_the_tasks(spark, rows, key_type):
     assert largest_share(look_up(rows, table, "key")) < 1 / 4
 
 
+def test_working_columns_hide_none_of_the_callers(spark, rows):
+    rows = rows.withColumns({"_salt": F.lit("mine"), "_right_key": F.lit("too")})
+    kept = rows_without_keys(rows, spark.range(-1, 0).toDF("key"))
+    assert bag(kept, "_salt", "_right_key") == {("mine", "too"): 60_000}
+
+
 def test_a_task_that_is_run_again_sends_each_row_the_same_way(spark, rows):
     """After the loss of an executor, a task may get its rows in another order."""
     table = spark.range(500).select(F.col("id").alias("key"), "id")

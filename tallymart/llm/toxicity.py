@@ -15,9 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymart.functions.names import unused_name
 from tallymart.llm.arrays import HashLookup, Ragged
 from tallymart.llm.bag_softmax import BagSoftmax, train_bag_softmax
-from tallymart.llm.frames import sample_per_label, unused_name
+from tallymart.llm.frames import sample_per_label
 from tallymart.llm.subwords import hash_subwords, subword_bags
 from tallymart.llm.words import text_chunks
 from tallymart.sources.scratch import materialize

@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 
 from tallymart.llm import queries
+from tallymart.llm.__main__ import main
 from tests.llm.corpus import shingles_of
 from tests.llm.test_pii import base_spans_by_plain_patterns
 from tests.support.frames import bag
@@ -90,3 +91,8 @@ def test_toxicity_of_held_out_documents(spark, sample_data):
     unseen = result[result.held_out]
     hits = (unseen.predicted & unseen.toxic).sum()
     assert 2 * hits / (unseen.predicted.sum() + unseen.toxic.sum()) > 0.8
+
+
+def test_the_command_line_writes_a_querys_result(spark, sample_data, docs, tmp_path):
+    main(["personal_data_spans", f"--data={sample_data}", f"--output={tmp_path}/spans"])
+    assert spark.read.parquet(f"{tmp_path}/spans").count() == len(docs)

@@ -4,6 +4,11 @@
 
 Each stage takes what the one before it kept. Its result is written as Parquet to the shared folder
 and read again, so a lost executor costs at most part of one stage.
+
+All stages read whole texts, pass further columns through, and accept empty tables. A null text is
+neither a copy nor a leak, but has no words for the mix to take. Of empty texts, and of rows that
+repeat an id, deduplication keeps one. Rows without an id are never taken for copies, and a null
+source is a source of its own. The last stage adds ``copy`` and ``taken_for``, or replaces them.
 """
 
 import sys
@@ -37,8 +42,10 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data in every text, and count its characters anew. No document is dropped."""
-    return mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Mask personal data, and move ``n_chars`` by as much as the text. No document is dropped."""
+    n_chars, length = F.col("n_chars"), F.coalesce(F.length("text"), F.lit(0))
+    masked = mask_personal_data(docs.withColumn("n_chars", n_chars - length))
+    return masked.withColumn("n_chars", n_chars + length)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

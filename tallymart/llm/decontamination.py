@@ -181,14 +181,14 @@ class _ItemIndex:
         """The number of a text, that of an item within it, and the exact containment."""
         for width, partitions in self._partitions.items():
             shingles = hash_shingles(words, width)
-            lookups: dict[int, HashLookup] = {}
             candidates = np.vstack([each.candidates(shingles) for each in partitions])
-            for text, item in candidates.tolist():
-                if text not in lookups:
-                    lookups[text] = HashLookup(np.unique(shingles[text]))
-                present, _ = lookups[text].find(self._shingles[item])
-                if (containment := len(present) / len(self._shingles[item])) >= self._threshold:
-                    yield text, item, containment
+            for text in np.unique(candidates[:, 0]).tolist():
+                items = candidates[candidates[:, 0] == text, 1]
+                wanted = self._shingles.take(items)
+                present, _ = HashLookup(np.unique(shingles[text])).find(wanted.values)
+                containments = np.diff(np.searchsorted(present, wanted.offsets)) / wanted.lengths()
+                for match in np.flatnonzero(containments >= self._threshold):
+                    yield text, items[match], containments[match]
 
 
 def _search(index: _ItemIndex, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,7 @@ _GZIP = 16 + zlib.MAX_WBITS
 _CHUNK_BYTES = 2**13
 # What exceeds these is no record header. They keep the work on a false start small.
 _MOST_HEADER_LINES = 256
-_LONGEST_HEADER_LINE = 2**24
+_LONGEST_HEADER = 2**24
 
 
 def encode_record(fields: Mapping[str, object], block: bytes, gzip_level: int | None) -> bytes:
@@ -31,17 +31,10 @@ def record_end(file: BinaryIO, offset: int, size: int, is_gzip: bool) -> int | N
     """Where the record at ``offset`` ends, or None if the bytes there are no whole record."""
     file.seek(offset)
     try:
-        if is_gzip:
-            for _ in _inflate_member(file):
-                pass
-            return file.tell()
-        length = int(_read_fields(file)["content-length"])
+        is_whole = _skip_member(file) if is_gzip else _skip_plain_record(file, size)
     except (KeyError, ValueError, zlib.error):
         return None
-    if not 0 <= length <= size - file.tell():
-        return None
-    file.seek(length, 1)
-    return file.tell() if file.read(len(_BLANK_LINE)) == _BLANK_LINE else None
+    return file.tell() if is_whole else None
 
 
 def read_record(file: BinaryIO, offset: int, is_gzip: bool) -> tuple[dict[str, str], bytes, bytes]:
@@ -50,20 +43,38 @@ def read_record(file: BinaryIO, offset: int, is_gzip: bool) -> tuple[dict[str, s
     record = BytesIO(b"".join(_inflate_member(file))) if is_gzip else file
     fields = _read_fields(record)
     block = record.read(int(fields["content-length"]))
-    if is_gzip and record.read().strip():
-        raise ValueError("the archive is compressed as a whole, not record by record")
     if not fields.get("content-type", "").startswith("application/http"):
         return fields, b"", block
     http_headers, _, payload = block.partition(_BLANK_LINE)
     return fields, http_headers, payload
 
 
+def _skip_plain_record(file: BinaryIO, size: int) -> bool:
+    length = int(_read_fields(file)["content-length"])
+    if not 0 <= length <= size - file.tell():
+        return False
+    file.seek(length, 1)
+    return file.read(len(_BLANK_LINE)) == _BLANK_LINE
+
+
+def _skip_member(file: BinaryIO) -> bool:
+    """Whether a gzip member holds exactly one record. Only its header is kept in memory."""
+    head, size = b"", 0
+    for piece in _inflate_member(file):
+        size += len(piece)
+        if len(head) < _LONGEST_HEADER and _BLANK_LINE not in head:
+            head += piece
+    header = BytesIO(head)
+    length = int(_read_fields(header)["content-length"])
+    return size == header.tell() + length + len(_BLANK_LINE)
+
+
 def _read_fields(record: BinaryIO) -> dict[str, str]:
     if not PLAIN_MAGIC.fullmatch(record.read(MAGIC_BYTES)):
         raise ValueError("a WARC record must begin with its version")
     fields, name = {}, None
     for _ in range(_MOST_HEADER_LINES):
-        line = record.readline(_LONGEST_HEADER_LINE).decode(errors="replace")
+        line = record.readline(_LONGEST_HEADER).decode(errors="replace")
         if line == "\r\n":
             return fields
         if name and line.startswith((" ", "\t")):

@@ -3,13 +3,14 @@
 import gzip
 from collections import Counter
 from datetime import UTC, datetime
+from io import BytesIO
 
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tallymart.llm.frames import local_table
-from tallymart.llm.warc_format import encode_record
+from tallymart.llm.warc_format import encode_record, record_end
 from tallymart.llm.warc_reader import read_warc
 from tallymart.llm.warc_writer import write_warc
 
@@ -68,6 +69,13 @@ def test_a_broken_chain_is_an_error_unless_salvaged(spark, tmp_path):
     assert [r.payload for r in read_warc(spark, str(tmp_path), 150, True).collect()] == [b"one"]
 
 
+@pytest.mark.parametrize(("records", "is_record"), [(0, False), (1, True), (2, False)])
+def test_a_gzip_member_must_hold_exactly_one_record(records, is_record):
+    member = gzip.compress(resource(b"payload") * records)
+    end = record_end(BytesIO(member * 2), 0, 2 * len(member), is_gzip=True)
+    assert end == (len(member) if is_record else None)
+
+
 def test_no_pages(spark, tmp_path):
     assert write_warc(local_table(spark, PAGES, []), str(tmp_path / "out")).collect() == []
     assert read_warc(spark, str(tmp_path / "out")).collect() == []

@@ -23,7 +23,7 @@ from tallymart.llm.pii import mask_personal_data
 from tallymart.llm.queries import TOXICITY_THRESHOLD, learn_toxicity, plan_source_mix, read_table
 from tallymart.llm.toxicity import drop_toxic
 from tallymart.session import build_session
-from tallymart.sources.scratch import materialize
+from tallymart.sources.scratch import materialize, release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,7 +66,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pass the folder's documents through all stages."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
+        release(earlier)
     return docs
 
 

@@ -6,7 +6,8 @@
 3. Consistent weighted samples of the vector, in bands, put similar texts into the same buckets.
 4. Exact weighted Jaccard similarity decides. Each member of a bucket is first held against the
    bucket's most typical text. Those that match it are connected already; all the others are held
-   against the whole bucket, in tiles. So no bucket is capped, and none is expanded into pairs.
+   against the whole bucket, in tiles, unless their weights alone rule out any partner in it. So no
+   bucket is capped, and none is expanded into pairs.
 5. The classes are the connected components of the verified links.
 """
 
@@ -30,6 +31,7 @@ from tallymart.operators.lookups import look_up
 from tallymart.session import session_settings
 from tallymart.sources.scratch import materialize
 
+_MEMBERS = "id long, load long, weight double, reach double, bucket long"
 # Counting shingles shuffles more than all other steps; its files can go once its result is stored.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -119,19 +121,19 @@ def drop_near_duplicates(
 
 def _verified_links(vectors: DataFrame, settings: NearDedupSettings) -> DataFrame:
     """Links that connect every two texts which share a bucket and reach the threshold."""
-    members = materialize(
-        vectors.mapInArrow(
-            partial(_bucket_members, settings), "bucket long, id long, load long, rarity double"
-        )
-    )
+    members = materialize(vectors.mapInArrow(partial(_bucket_members, settings), _MEMBERS))
+    # The less a text weighs per shared shingle, the more typical are its shingles.
+    centre = F.min_by("id", F.struct(F.col("weight") / F.col("load"), "id")).alias("centre")
     centres = materialize(
         members.groupBy("bucket")
-        .agg(F.min_by("id", F.struct("rarity", "id")).alias("centre"), F.count("*").alias("size"))
+        .agg(centre, F.min("weight").alias("lightest"), F.count("*").alias("size"))
         .where(F.col("size") > 1)
         .drop("size")
     )
     followers = materialize(
-        look_up(members, centres, "bucket", "inner").where(F.col("id") != F.col("centre"))
+        look_up(members, centres, "bucket", "inner")
+        .where((F.col("id") != F.col("centre")) & (F.col("reach") >= F.col("lightest")))
+        .select("bucket", "centre", "id", "load")
     )
     to_centres = _links_in_buckets(_stars(followers), vectors, settings).toDF("centre", "id")
     matched = to_centres.withColumn("clique", F.lit(0))
@@ -161,7 +163,11 @@ def _links_in_buckets(
 def _bucket_members(
     settings: NearDedupSettings, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """A row per text and bucket. The lower its ``rarity``, the more typical are its shingles."""
+    """A row per text and bucket, with the text's total ``weight`` and its ``reach``.
+
+    Its similarity to another text is at most its shared weight, over its own weight plus all of the
+    other's. So no text that weighs more than the reach can be its partner.
+    """
     band_salts = salts(settings.bands * settings.band_samples, settings.seed)
     band_salts = band_salts.reshape(settings.bands, settings.band_samples)
     for batch in batches:
@@ -173,12 +179,13 @@ def _bucket_members(
             for row, own in enumerate(scramble(ids))
         ]
         rows = np.repeat(np.arange(len(ids)), [len(each) for each in keys])
-        loads = shingles.lengths()
-        rarities = (weights.sums() + own_weights) / loads
-        yield pa.record_batch(
-            [np.concatenate(keys), ids[rows], loads[rows], rarities[rows]],
-            names=["bucket", "id", "load", "rarity"],
-        )
+        texts = {
+            "id": ids,
+            "load": shingles.lengths(),
+            "weight": weights.sums() + own_weights,
+            "reach": weights.sums() / (settings.threshold - 2 * ROUNDING) - own_weights,
+        }
+        yield pa.record_batch(texts).take(rows).append_column("bucket", np.concatenate(keys))
 
 
 def _verify(tile: pa.Table, threshold: float) -> pa.Table:

@@ -73,7 +73,7 @@ def test_a_third_of_all_texts_can_be_one_group_while_boilerplate_links_nothing(s
     base, footer = prose("base", 200), prose("footer", 100)
     word_lists = [edited(base, seed, 1) for seed in range(2500)]
     # Any two of these share more than 0.8 of their shingles, but only common ones.
-    word_lists += [footer + prose(seed, 11) for seed in range(5000)]
+    word_lists += [footer + prose(seed, 6 + seed % 6) for seed in range(5000)]
     result = near_duplicate_classes(documents(spark, [" ".join(words) for words in word_lists]))
     assert bag(result, "class_id") == Counter([(0,)] * 2500 + [(n,) for n in range(2500, 7500)])
 

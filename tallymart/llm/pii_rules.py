@@ -52,7 +52,7 @@ def passes_mod_97(account: str) -> bool:
 
 
 _MAILBOX_SIGNS = string.ascii_letters + string.digits + "._%+-"
-_MAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+_MAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++")
 _ACCOUNT_START = re.compile(r"\b[A-Z]{2}[0-9]{2}")
 _ACCOUNT_REST = re.compile(r"(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b")
 
@@ -134,7 +134,7 @@ RULES = (
     ),
     Rule(
         "card",
-        matches_of(r"[0-9](?:[ -]?[0-9])+"),
+        matches_of(r"[0-9](?:[ -]?[0-9])++"),
         _has_digits(16, 19, passes_luhn),
         0.7,
         _CARD_WORDS,
@@ -158,7 +158,7 @@ RULES = (
     ),
     Rule(
         "local_phone",
-        matches_of(r"(?<![\w+.-])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])[0-9](?:[ .-]?[0-9])+"),
+        matches_of(r"(?<![\w+.-])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])[0-9](?:[ .-]?[0-9])++"),
         _has_digits(9, 12),
         0.3,
         _PHONE_WORDS,

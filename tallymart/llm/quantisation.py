@@ -12,7 +12,8 @@ import numpy as np
 
 _BITS_PER_ROTATION = 64
 _ITERATIONS = 30
-_PROBES = 4096
+# The pairs on which recall is measured; fewer where their components would exceed the cells.
+_MOST_PROBES, _FEWEST_PROBES, _PROBE_CELLS = 4096, 128, 2**23
 
 
 @dataclass(frozen=True)
@@ -69,10 +70,11 @@ def fit_quantiser(
     training, held_out = units[0::2], units[1::2]
     mean = training.sum(axis=0) / (len(training) + _BITS_PER_ROTATION)
     principal = _principal_directions(training - mean, random)
-    probes = held_out[np.arange(_PROBES) % len(held_out)]
+    count = np.clip(_PROBE_CELLS // units.shape[1], _FEWEST_PROBES, _MOST_PROBES)
+    probes = held_out[np.arange(count) % len(held_out)]
     pairs = [(each - mean) @ principal for each in (probes, _neighbours(probes, threshold, random))]
     projected = (training - mean) @ principal
-    rotations, differs = [], np.empty((_PROBES, 0), dtype=bool)
+    rotations, differs = [], np.empty((count, 0), dtype=bool)
     while not (tables := _tables_needed(differs, key_bits, max_tables, recall)):
         if differs.shape[1] >= key_bits * max_tables:
             key_bits -= 1

@@ -47,7 +47,8 @@ class NearDedupSettings:
     A pair of similarity s shares no bucket with probability (1 - s ** band_samples) ** bands: by
     default 1 in 20,000 at the threshold, and 1 in 5 billion at 0.9. ``block_bytes`` of text are
     weighed at once, in about 30 times as much memory; larger blocks make for a smaller shuffle.
-    One side of a tile holds about ``tile_shingles``. Neither of these two changes the result.
+    One side of a tile holds about ``tile_shingles`` or, if they are short, ``tile_texts``. None of
+    these three changes the result.
     """
 
     shingle_words: int = 5
@@ -58,6 +59,7 @@ class NearDedupSettings:
     seed: int = 0
     block_bytes: int = 2**22
     tile_shingles: int = 2**16
+    tile_texts: int = 128
 
 
 def near_duplicate_classes(
@@ -151,7 +153,8 @@ def _stars(followers: DataFrame) -> DataFrame:
 def _links_in_buckets(
     members: DataFrame, vectors: DataFrame, settings: NearDedupSettings
 ) -> DataFrame:
-    members = materialize(members.select("bucket", "id", "load", "clique"))
+    load = F.greatest("load", F.lit(settings.tile_shingles // settings.tile_texts)).alias("load")
+    members = materialize(members.select("bucket", "id", load, "clique"))
     tiles = materialize(cut_into_tiles(members, ["bucket"], settings.tile_shingles))
     return materialize(
         look_up(tiles.drop("load", "clique"), vectors, "id", "inner")

@@ -16,6 +16,7 @@ from tallymart.operators.lookups import look_up_null_safe
 from tallymart.operators.ordered import GroupSum, Measure, RunningSum, scan_groups
 from tallymart.sources.scratch import materialize
 
+_DIGEST_BYTES = 16
 _TURN_ORDER = ("turn", "role", "digest")
 _PREFIX = ("prefix_high", "prefix_low")
 
@@ -52,7 +53,7 @@ def format_conversations(
         F.coalesce("role", F.lit(template.unknown_role)).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    rows = rows.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    rows = rows.withColumn("digest", F.unhex(F.sha2("text", 256)).substr(1, _DIGEST_BYTES))
     prefixes = _prefix_hashes(rows.drop("text"))
     part = F.floor((F.col("position") - 1) / turns_per_row).alias("part")
     overflow = materialize(prefixes.select("conv_id", *_TURN_ORDER, part).where(F.col("part") > 0))

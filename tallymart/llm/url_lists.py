@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallymart.functions.names import unused_name
 from tallymart.llm.urls import enclosing_scopes, host_labels, path_segments, scope_key
 from tallymart.operators.lookups import look_up
-from tallymart.operators.ordered import Following, Measure, scan_groups
+from tallymart.operators.ordered import Following, Measure, scan_groups, scan_large_groups
 from tallymart.sources.scratch import materialize
 
 # Of entries for one rule at the same time, the one that comes last here holds.
@@ -114,7 +114,7 @@ def _deciding_rules(visits: DataFrame, intervals: DataFrame) -> DataFrame:
     )
     timeline = materialize(questions.unionByName(openings, allowMissingColumns=True))
     in_force = (
-        scan_groups(timeline, _RULE, ["time", "is_visit"], {"interval": _Latest("opened")})
+        scan_large_groups(timeline, _RULE, ["time", "is_visit"], {"interval": _Latest("opened")})
         .where(F.col("is_visit") & F.col("interval").isNotNull())
         .select("visit", "list_name", "interval.*")
         .where(F.col("valid_to").isNull() | (time < F.col("valid_to")))

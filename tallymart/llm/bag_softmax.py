@@ -7,7 +7,7 @@ import numpy as np
 from tallymart.llm.arrays import Ragged
 
 _LEARNING_RATE = 0.1
-_PENALTY = 0.1
+_PENALTY = 1.5
 # How the two classes' logits make the log odds of the second.
 _CONTRAST = np.array([-1.0, 1.0])
 

@@ -11,6 +11,9 @@ SHORTEST, LONGEST = 3, 6
 # A bag is averaged as if it also held this many neutral subwords, those of some thirty words.
 # Otherwise one chance subword would decide a text of three words.
 _NEUTRAL_SUBWORDS = 500
+# A subword's share levels off at this, about the share of one that is in every thirtieth word.
+# Otherwise a harmless word would decide a text by being repeated.
+_LARGEST_SHARE = 1 / 500
 
 
 def hash_subwords(texts: Sequence[str]) -> Iterator[Ragged]:
@@ -30,7 +33,7 @@ def hash_subwords(texts: Sequence[str]) -> Iterator[Ragged]:
 
 def subword_bags(texts: Sequence[str], vocabulary: HashLookup) -> tuple[Ragged, np.ndarray]:
     """Each text's distinct subwords of the vocabulary, and the share of its bag that each has."""
-    sizes, cells = np.full(len(texts), _NEUTRAL_SUBWORDS), []
+    sizes, cells = np.zeros(len(texts)), []
     for subwords in hash_subwords(texts):
         sizes += subwords.lengths()
         positions, entries = vocabulary.find(subwords.values)
@@ -39,4 +42,16 @@ def subword_bags(texts: Sequence[str], vocabulary: HashLookup) -> tuple[Ragged,
     distinct, counts = np.unique(np.concatenate(cells), return_counts=True)
     owners, entries = np.divmod(distinct, 2**32)
     bags = Ragged.of_lengths(entries, np.bincount(owners, minlength=len(texts)))
-    return bags, counts / sizes[owners]
+    return bags, _shares(counts, sizes[owners])
+
+
+def subword_shares(texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length of n-gram in turn, the distinct subwords of each text and their shares."""
+    sizes = sum(subwords.lengths() for subwords in hash_subwords(texts))
+    for subwords in hash_subwords(texts):
+        distinct, counts = subwords.counted()
+        yield distinct.values, _shares(counts, sizes[distinct.owners()])
+
+
+def _shares(counts: np.ndarray, bag_sizes: np.ndarray) -> np.ndarray:
+    return counts / (bag_sizes + _NEUTRAL_SUBWORDS + counts / _LARGEST_SHARE)

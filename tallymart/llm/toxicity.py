@@ -19,11 +19,13 @@ from tallymart.functions.names import unused_name
 from tallymart.llm.arrays import HashLookup, Ragged
 from tallymart.llm.bag_softmax import BagSoftmax, train_bag_softmax
 from tallymart.llm.frames import sample_per_label
-from tallymart.llm.subwords import hash_subwords, subword_bags
+from tallymart.llm.subwords import subword_bags, subword_shares
 from tallymart.llm.words import text_chunks
 from tallymart.sources.scratch import materialize
 
 _BAGS = "label int, text_hash long, entries array<long>, shares array<double>"
+# Shares are added up in whole units of this size, so that the order of adding does not matter.
+_SHARE_UNIT = 2.0**-30
 
 
 @dataclass(frozen=True)
@@ -107,9 +109,12 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
 
 
 def _telling_subwords(sample: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The subwords whose numbers of texts differ most between the labels, by the G-test."""
+    """The subwords whose shares of the texts differ most between the labels, by the G statistic.
+
+    Counting the texts that hold a subword would let long ones, which hold nearly all, drown it out.
+    """
     counts = materialize(
-        sample.mapInArrow(_count_texts, "subword long, clean long, toxic long")
+        sample.mapInArrow(_add_up_shares, "subword long, clean long, toxic long")
         .groupBy("subword")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     )
@@ -124,16 +129,17 @@ def _telling_subwords(sample: DataFrame, count: int) -> tuple[np.ndarray, np.nda
     return best["subword"].to_numpy().view(np.uint64), best["evidence"].to_numpy()
 
 
-def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts of each label a subword occurs, chunk by chunk."""
+def _add_up_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sum of a subword's shares in the texts of each label, chunk by chunk."""
     for batch in batches:
         for label in (0, 1):
             texts = batch["text"].filter(batch["label"].to_numpy() == label)
             for chunk in text_chunks(texts, 2**20):
-                for subwords in hash_subwords(chunk):
-                    hashes, counts = np.unique(subwords.counted()[0].values, return_counts=True)
+                for subwords, shares in subword_shares(chunk):
+                    hashes, numbers = np.unique(subwords, return_inverse=True)
+                    sums = np.bincount(numbers, np.ceil(shares / _SHARE_UNIT)).astype(np.int64)
                     yield pa.record_batch(
-                        [hashes.view(np.int64), counts * (1 - label), counts * label],
+                        [hashes.view(np.int64), sums * (1 - label), sums * label],
                         names=["subword", "clean", "toxic"],
                     )
 

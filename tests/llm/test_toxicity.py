@@ -1,9 +1,11 @@
 """The subword classifier, on made-up prose with insults put in."""
 
+import numpy as np
 import pytest
 
+from tallymart.llm.arrays import HashLookup
 from tallymart.llm.frames import local_table
-from tallymart.llm.subwords import hash_subwords
+from tallymart.llm.subwords import hash_subwords, subword_bags, subword_shares
 from tallymart.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
 from tests.llm.corpus import DOCUMENTS, documents, prose
 
@@ -34,6 +36,22 @@ def test_subwords_stay_within_words():
     assert counts == [[5, 0, 1], [3, 0, 0], [2, 0, 0], [1, 0, 0]]
 
 
+def test_repeating_a_word_adds_less_and_less_to_its_share():
+    vocabulary = HashLookup(next(hash_subwords(["xyz"])).values)
+    texts = [" ".join(["xyz"] * count + prose(0, 500 - count)) for count in (1, 2, 100, 500)]
+    bags, shares = subword_bags(texts, vocabulary)
+    once, twice, often, always = bags.with_values(shares).sums()
+    assert twice > 1.8 * once and often < always < 1.2 * often
+
+
+def test_subwords_are_chosen_by_the_shares_that_they_are_scored_with():
+    texts = ["", "ab ab abc", " ".join(prose(0, 50))]
+    subwords, shares = map(np.concatenate, zip(*subword_shares(texts)))
+    vocabulary = np.unique(subwords)
+    bags, scored = subword_bags(texts, HashLookup(vocabulary))
+    assert sorted(zip(subwords, shares)) == sorted(zip(vocabulary[bags.values], scored))
+
+
 def test_unseen_misspellings_are_caught(spark, model):
     # Deliberately misspelt for the test.
     words = [("worthles", "disgustting"), ("PATHETICC",), ("pathetik", "w0rthless"), ("kind",), ()]

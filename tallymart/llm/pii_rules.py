@@ -89,6 +89,9 @@ def _has_digits(fewest: int, most: int, check: Callable[[str], bool] = bool):
     return confirm
 
 
+_is_card = _has_digits(16, 19, passes_luhn)
+
+
 def _is_ipv4(found: str) -> bool:
     parts = [part.lstrip("0") or "0" for part in found.split(".")]
     return all(len(part) <= 3 and int(part) <= 255 for part in parts)
@@ -122,6 +125,14 @@ _INSURANCE_WORDS = _words("ssn social security insurance assurance taxpayer")
 # Words that announce a number which belongs to a thing, not a person.
 IMPERSONAL_WORDS = _words("version build isbn sku serial order invoice tracking model part")
 
+# The base patterns swallow a number that follows or goes before, and then fail. These two find
+# where the phone or card ends by itself. Four groups in a longer row of groups may be anything.
+_RUN_ON_PHONE = r"\+[0-9](?:[ ().-]{0,2}[0-9]){7,14}(?!\.?[0-9])"
+_RUN_ON_CARD = (
+    r"(?<![\w.-])(?:[0-9]{16,19}|[0-9]{4}(?:-[0-9]{4}){3}"
+    r"|(?<!(?<![0-9-])[0-9]{4} )[0-9]{4}(?: [0-9]{4}){3}(?! [0-9]{4}(?![0-9-])))(?![\w-])"
+)
+
 RULES = (
     Rule("email", _emails, bool, 0.9, _MAIL_WORDS, base=True),
     Rule(
@@ -132,14 +143,7 @@ RULES = (
         _ADDRESS_WORDS,
         base=True,
     ),
-    Rule(
-        "card",
-        matches_of(r"[0-9](?:[ -]?[0-9])++"),
-        _has_digits(16, 19, passes_luhn),
-        0.7,
-        _CARD_WORDS,
-        base=True,
-    ),
+    Rule("card", matches_of(r"[0-9](?:[ -]?[0-9])++"), _is_card, 0.7, _CARD_WORDS, base=True),
     Rule(
         "phone",
         matches_of(r"\+[0-9][ ().0-9-]+[0-9]"),
@@ -149,6 +153,8 @@ RULES = (
         base=True,
     ),
     Rule("iban", _bank_accounts, passes_mod_97, 0.85, _BANK_WORDS),
+    Rule("run_on_card", matches_of(_RUN_ON_CARD), _is_card, 0.6, _CARD_WORDS),
+    Rule("run_on_phone", matches_of(_RUN_ON_PHONE), bool, 0.6, _PHONE_WORDS),
     Rule(
         "ipv6",
         matches_of(r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])"),

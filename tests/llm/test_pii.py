@@ -57,6 +57,14 @@ def test_base_spans_equal_those_of_the_plain_patterns(pieces):
         ("we counted 378282246310005", []),
         (f"visa {CARD} 1229", [("other_card", CARD)]),
         (f"visa {CARD}", [("card", CARD)]),
+        (f"{CARD} 12/29", [("run_on_card", CARD)]),
+        (f"10.0.0.1 {CARD}", [("ip", "10.0.0.1"), ("run_on_card", CARD)]),
+        ("4111111111111112 4111111111111111", [("run_on_card", "4111111111111111")]),
+        (f"invoice {CARD} 12/29", []),
+        (f"(1999 {CARD} and {CARD} 2000.", []),
+        ("+1 202 555-0143 192.0.2.1", [("ip", "192.0.2.1"), ("run_on_phone", "+1 202 555-0143")]),
+        ("+1 (202) 555-0143 20500", [("run_on_phone", "+1 (202) 555-0143")]),
+        ("+12025550143202555", []),
         ("SSN: 078-05-1120", [("ssn", "078-05-1120")]),
         ("SSN: 000-05-1120", []),
         ("social club order 078-05-1120", []),

@@ -64,7 +64,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     # No rule can tell apart two URLs that differ only below the deepest pattern.
     visit = F.struct(
         F.slice(host_labels(F.col("url")), 1, host_depth or 1).alias("labels"),
-        F.slice(path_segments(F.col("url")), 1, path_depth or 0).alias("segments"),
+        path_segments(F.col("url"), path_depth or 0).alias("segments"),
         F.col("fetched_at").cast("timestamp").alias("time"),
     )
     visits = materialize(captures.select(visit.alias("visit")).distinct())

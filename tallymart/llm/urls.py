@@ -21,9 +21,20 @@ def host_labels(url: Column) -> Column:
     return F.when(host.rlike(_IP_ADDRESS), F.array(host)).otherwise(labels)
 
 
-def path_segments(url: Column) -> Column:
-    """The path's segments but for empty ones and ``.``; query and fragment do not count."""
-    return F.array_remove(F.array_remove(F.split(F.rtrim(_part(url, 2)), "/"), ""), ".")
+def path_segments(url: Column, depth: int | None = None) -> Column:
+    """The segments of the path that the URL leads to, all of them or those down to ``depth``.
+
+    Empty segments, ``.``, query and fragment do not count, and ``..`` goes up one folder.
+    """
+    segments = F.array_remove(F.array_remove(F.split(F.rtrim(_part(url, 2)), "/"), ""), ".")
+
+    def follow(place: Column, segment: Column) -> Column:
+        level = F.greatest(place["level"] + F.when(segment == "..", -1).otherwise(1), F.lit(0))
+        path = F.slice(F.array_append(place["path"], segment), 1, F.least(level, F.lit(depth)))
+        return F.struct(level.alias("level"), path.alias("path"))
+
+    root = F.struct(F.lit(0), F.array()).cast("struct<level: int, path: array<string>>")
+    return F.aggregate(segments, root, follow)["path"]
 
 
 def scope_key(labels: Column, segments: Column) -> Column:

@@ -26,6 +26,7 @@ def test_urls_are_normalised(spark):
         " HTTPS://ann:pw@WWW.Shop.example.:8080/A//b/?q=/c#d": "example.shop.www/A/b",
         "shop.example/%61ds/./a+b": "example.shop/ads/a+b",
         "http://good.example@bad.example\\x/100%": "example.bad/x/100%",
+        "shop.example/../a/b/%2E%2e/c/...": "example.shop/a/c/...",
         "//10.0.0.1:80": "10.0.0.1/",
         "http://[2001:DB8::1]/x": "[2001:db8::1]/x",
         "http://": "/",
@@ -86,6 +87,18 @@ def test_verdicts_equal_a_search_of_all_entries_also_on_a_hot_host(large_table_s
     )
 
 
+def test_a_detour_through_other_folders_changes_no_verdict(spark):
+    cases = {
+        "a.example/news/../ads": "block",
+        "a.example/ads/big/../x": "block",
+        "a.example/ads/../news": "unlisted",
+        "a.example" + "/x" * 50_000 + "/.." * 50_000 + "/ads": "block",
+    }
+    entries = local_table(spark, ENTRIES, [("l", "a.example/ads", "block", None)])
+    captures = local_table(spark, CAPTURES, [(url, day(0)) for url in cases])
+    assert dict(judge_captures(captures, entries).select("url", "verdict").collect()) == cases
+
+
 def test_odd_rows_and_clashing_columns(spark):
     entries = [
         (None, "bad.example", " Block", None),

@@ -107,18 +107,23 @@ def drop_near_duplicates(
 
     Of rows that repeat an id, that with the first text stays. Rows without an id all stay.
     """
-    dropped = materialize(
-        near_duplicate_classes(docs, settings).where(~F.col("kept")).select("doc_id").distinct()
+    losing_rows = materialize(
+        near_duplicate_classes(docs, settings)
+        .groupBy("doc_id", "kept")
+        .count()
+        .where(~F.col("kept") | (F.col("count") > 1))
+        .drop("count")
     )
-    has_id, place = F.col("doc_id").isNotNull(), unused_name(docs, "place")
+    repeated = materialize(losing_rows.where("kept").select("doc_id"))
+    place = unused_name(docs, "place")
     same_id = Window.partitionBy("doc_id").orderBy(F.col("text").asc_nulls_last())
-    return (
-        look_up(docs.where(has_id), dropped, "doc_id", "left_anti")
+    firsts = (
+        look_up(docs, repeated, "doc_id", "left_semi")
         .withColumn(place, F.row_number().over(same_id))
         .where(F.col(place) == 1)
-        .to(docs.schema)
-        .union(docs.where(~has_id))
     )
+    untouched = look_up(docs, losing_rows.select("doc_id"), "doc_id", "left_anti")
+    return untouched.to(docs.schema).union(firsts.to(docs.schema))
 
 
 def _verified_links(vectors: DataFrame, settings: NearDedupSettings) -> DataFrame:

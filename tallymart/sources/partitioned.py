@@ -135,8 +135,10 @@ class PartitionedTable:
             changes = self._open(self.path, list(run), marks)
             rows = rows.union(picked(changes.where("_adds")))
             if key:
-                last_removal = F.max("_version").alias("_at")
-                removals = changes.where("_removes").groupBy(key).agg(last_removal)
+                removed = changes.where("_removes").select(*key, "_version")
+                if keys is not None and set(keys.columns) <= set(key):
+                    removed = rows_with_keys(removed, keys)
+                removals = removed.groupBy(key).agg(F.max("_version").alias("_at"))
                 marked = look_up_null_safe(rows, removals, key, stored=hot)
                 rows = marked.where(F.col("_version") >= F.coalesce("_at", F.lit(0))).drop("_at")
         return rows.drop("_version")

@@ -91,6 +91,13 @@ def test_upsert_moves_a_row_to_its_new_partition(spark, by_month):
     assert bag(by_month.read()) == dict.fromkeys([(1, "202503"), *ROWS[1:], (9, None)], 1)
 
 
+def test_rows_picked_by_part_of_an_updates_key_are_current(spark, by_month):
+    rows = frame(spark, SCHEMA, [(1, "202501"), (1, "202502"), (2, "202502"), (4, None)])
+    by_month.upsert(rows, ["id", "month"], is_gone=F.col("month").isNull())
+    picked = by_month.rows_with_keys(frame(spark, "id bigint", [(1,), (3,), (4,)]))
+    assert bag(picked) == dict.fromkeys([(1, "202501"), (1, "202502"), (3, "202503")], 1)
+
+
 def test_updates_do_not_pile_up(spark, by_month):
     for number in range(8):
         by_month.upsert(frame(spark, SCHEMA, [(1, f"20260{number + 1}")]), ["id"])

@@ -19,9 +19,14 @@ def tasks_for(rows: DataFrame) -> int:
     return min(worthwhile, parallelism(spark))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's size limit for broadcast joins in bytes; negative if it allows none."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is within the session's size limit for broadcast joins."""
-    return _estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _estimated_bytes(table) <= broadcast_limit(table.sparkSession)
 
 
 def _fewest_tasks(spark: SparkSession) -> int:

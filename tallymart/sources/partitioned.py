@@ -22,7 +22,7 @@ from tallymart.operators.lookups import look_up_null_safe, rows_with_keys
 from tallymart.sources.empty import empty_table
 from tallymart.sources.files import finished_folders, folder_bytes, list_folder, path_exists
 from tallymart.sources.partitioning import Partitioning, partitioning_of
-from tallymart.sources.scratch import scratch_folder
+from tallymart.sources.scratch import scratch_folder, true_sized
 
 # From the first number of updates on, the table is written anew once they are as large as it is,
 # which costs no more than they did. At the second it is written anew in any case.
@@ -129,19 +129,19 @@ class PartitionedTable:
             rows = stored.where(is_wanted).select(*self._schema.names, "_version")
             return rows if keys is None else rows_with_keys(rows, keys)
 
-        rows = picked(copy)
-        for key, run in groupby(updates, key=lambda name: name.split("-")[1:]):
+        rows, removals = picked(copy), []
+        for key, same_key in groupby(sorted(updates, key=_key_of), key=_key_of):
             marks = f"{label} int, _version int, _removes boolean, _adds boolean"
-            changes = self._open(self.path, list(run), marks)
+            changes = self._open(self.path, list(same_key), marks)
             rows = rows.union(picked(changes.where("_adds")))
             if key:
                 removed = changes.where("_removes").select(*key, "_version")
                 if keys is not None and set(keys.columns) <= set(key):
                     removed = rows_with_keys(removed, keys)
-                removals = removed.groupBy(key).agg(F.max("_version").alias("_at"))
-                marked = look_up_null_safe(rows, removals, key, stored=hot)
-                rows = marked.where(F.col("_version") >= F.coalesce("_at", F.lit(0))).drop("_at")
-        return rows.drop("_version")
+                latest = removed.groupBy(key).agg(F.max("_version").alias("_at"))
+                # Spark would take the keys for as large as the rows that are stored with them.
+                removals.append(true_sized(latest))
+        return _surviving(rows, removals, hot).drop("_version")
 
     def _open(self, parent: str, names: Sequence[str], more_columns: str) -> DataFrame:
         schema = StructType([*self._schema, *StructType.fromDDL(more_columns)])
@@ -190,6 +190,18 @@ def _version_of(folder_name: str) -> int:
     return int(folder_name.split("=")[1].split("-")[0])
 
 
+def _key_of(folder_name: str) -> list[str]:
+    return folder_name.split("-")[1:]
+
+
+def _surviving(rows: DataFrame, removals: Sequence[DataFrame], hot: HotGroups) -> DataFrame:
+    """The rows whose key was not removed ``_at`` a later version than their own."""
+    for removed in removals:
+        marked = look_up_null_safe(rows, removed, removed.drop("_at").columns, stored=hot)
+        rows = marked.where(F.col("_version") >= F.coalesce("_at", F.lit(0))).drop("_at")
+    return rows
+
+
 def _writer(rows: DataFrame) -> DataFrameWriter:
     """Replaces an unfinished attempt and marks the folder when done, whatever the session says."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")

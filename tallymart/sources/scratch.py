@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.session import run_side_by_side
+from tallymart.sizing import broadcast_limit, fits_broadcast
 from tallymart.sources.files import make_temporary_folder, remove_temporary_folder, temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -70,6 +71,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return table
 
 
+def true_sized(rows: DataFrame) -> DataFrame:
+    """The rows, materialized if only that can show whether they are few enough to broadcast.
+
+    Spark estimates a few rows or narrow columns of a table from the size of all its files.
+    """
+    is_settled = fits_broadcast(rows) or broadcast_limit(rows.sparkSession) <= 0
+    return rows if is_settled else materialize(rows)
+
+
 def release(table: DataFrame) -> None:
     """Remove a table that :func:`materialize` has returned; any other is left alone."""
     if path := _table_folders.pop(table, None):

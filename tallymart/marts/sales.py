@@ -1,5 +1,7 @@
 """The line-level sales mart ``dm_sales``."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,10 +10,11 @@ from tallymart.functions.numbers import as_amount, line_amount, or_zero
 from tallymart.functions.people import full_name, mask_phone
 from tallymart.marts.lines import NO_SALESMAN, attach_headers, fill_salesman
 from tallymart.operators.hot_groups import HotGroups
-from tallymart.operators.lookups import look_up, look_up_null_safe
+from tallymart.operators.lookups import look_up, look_up_after, look_up_null_safe
 from tallymart.operators.ordered import Previous, RunningSum, scan_groups
 from tallymart.sizing import fits_broadcast
 from tallymart.sources.partitioning import ByMonth
+from tallymart.sources.schemas import HEADER_VALUES
 from tallymart.sources.scratch import materialize
 from tallymart.sources.tables import Tables
 
@@ -24,6 +27,8 @@ MART_FACTS = ("quantity", "unit_price")
 LINE_ORDER = ("order_id", "item_id", *MART_FACTS)
 # The keys by which customers and salesmen are looked up.
 _PEOPLE_KEYS = (["customer_id"], ["salesman_id"], ["customer_id", "salesman_id"])
+# Lookup tables by the name of their key column.
+_ByKey = Mapping[str, DataFrame]
 
 # What a sales row shows besides its amounts, in the mart's column order.
 SALES_COLUMNS = (
@@ -74,7 +79,7 @@ def traceable_sales(lines: DataFrame, tables: Tables) -> DataFrame:
     Customers and salesmen are looked up once per order, which spares the lines a shuffle.
     """
     headers = fill_salesman(tables["order_headers"])
-    named = _with_people(headers, tables, HotGroups(headers, *_PEOPLE_KEYS))
+    named = _with_people(headers, _people(tables), HotGroups(headers, *_PEOPLE_KEYS))
     hot_lines = HotGroups(lines, ["order_id"], ["product_id"])
     sales = attach_headers(lines, named, hot_lines)
     # A line without a header is filed under no salesman, and an employee may have even that id.
@@ -82,7 +87,7 @@ def traceable_sales(lines: DataFrame, tables: Tables) -> DataFrame:
     texts = nobody.drop("salesman_id").columns
     stand_in = F.when(F.col("salesman_id").isNull(), nobody.select(F.struct(texts)).scalar())
     filled = sales.withColumns({name: F.coalesce(name, stand_in[name]) for name in texts})
-    described = _with_products(fill_salesman(filled), tables, hot_lines)
+    described = look_up(fill_salesman(filled), _products(tables), "product_id", "inner", hot_lines)
     return described.select("order_id", "item_id", *SALES_COLUMNS)
 
 
@@ -105,14 +110,26 @@ def mart_rows_of_groups(grouped_rows: DataFrame, tables: Tables) -> DataFrame:
     """
     present = {column.lower() for column in grouped_rows.columns}
     order = [column for column in LINE_ORDER if column in present]
+    # Columns that the lines of an order share stand together, where a shuffle compresses them.
     narrow = grouped_rows.where(F.col("product_id").isNotNull()).select(
-        *MART_GROUP, *order, line_amount().alias("amount")
+        *HEADER_VALUES, *order, "product_id", line_amount().alias("amount")
     )
     hot = HotGroups(narrow, MART_GROUP, ["product_id"], *_PEOPLE_KEYS)
+    products, (small, large) = _products(tables), _by_size(_people(tables))
+
     # A group's lines share their product, so the category filter can wait until after the scan.
-    measures = {"before": Previous("amount"), "so_far": RunningSum("amount")}
-    scanned = scan_groups(narrow, MART_GROUP, order, measures, hot).drop("order_id", "item_id")
-    return _with_products(_with_people(scanned, tables, hot), tables, hot).select(
+    def scan(lines: DataFrame, layout: Sequence[str] = ()) -> DataFrame:
+        measures = {"before": Previous("amount"), "so_far": RunningSum("amount")}
+        priced = lines.withColumn("amount", line_amount())
+        return scan_groups(priced, MART_GROUP, order, measures, hot, layout)
+
+    if fits_broadcast(products) or hot.condition(MART_GROUP) is not None:
+        named = _with_people(scan(narrow), large, hot)
+        described = look_up(named, products, "product_id", "inner", hot)
+    else:
+        named = _with_people(narrow, large, hot)
+        described = look_up_after(scan, MART_GROUP, named, products, "product_id", hot)
+    return _with_people(described, small, hot).select(
         *SALES_COLUMNS,
         as_amount("amount").alias("curr_mm_amount"),
         as_amount(or_zero("before")).alias("prev_mm_amount"),
@@ -121,31 +138,41 @@ def mart_rows_of_groups(grouped_rows: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
-def _with_people(rows: DataFrame, tables: Tables, hot: HotGroups) -> DataFrame:
-    """Add the customer's name and the salesman's texts, or nulls for those who are unknown.
+def _people(tables: Tables) -> _ByKey:
+    """The customers' names and the salesmen's texts."""
+    customers = tables["customers"].select("customer_id", F.col("name").alias("customer_name"))
+    return {"customer_id": customers, "salesman_id": salesmen(tables)}
+
+
+def _by_size(people: _ByKey) -> tuple[_ByKey, _ByKey]:
+    """The tables that can be broadcast, and so can wait until after all shuffles, and the rest."""
+    small = {key: table for key, table in people.items() if fits_broadcast(table)}
+    return small, {key: table for key, table in people.items() if key not in small}
+
 
-    If neither table can be broadcast, they are first joined to the pairs of customer and salesman
-    that occur. Customers mostly keep their salesman, so those are few, and the rows then need one
-    shuffle rather than two.
+def _with_people(rows: DataFrame, people: _ByKey, hot: HotGroups) -> DataFrame:
+    """Add the texts of the given tables of people, or nulls for those who are unknown.
+
+    If neither of two tables can be broadcast, they are first joined to the pairs of customer and
+    salesman that occur. Customers mostly keep their salesman, so those are few, and the rows then
+    need one shuffle rather than two.
     """
-    customers = tables["customers"].select("customer_id", F.col("name").alias("customer_name"))
-    staff = salesmen(tables)
 
     def named(unnamed: DataFrame, origin: HotGroups) -> DataFrame:
-        with_customers = look_up(unnamed, customers, "customer_id", stored=origin)
-        return look_up(with_customers, staff, "salesman_id", stored=origin)
+        for key, table in people.items():
+            unnamed = look_up(unnamed, table, key, stored=origin)
+        return unnamed
 
-    if fits_broadcast(customers) or fits_broadcast(staff):
+    if len(people) < 2 or any(map(fits_broadcast, people.values())):
         return named(rows, hot)
     pairs = materialize(hot.rows.select("customer_id", "salesman_id").distinct())
     named_pairs = named(pairs, HotGroups(pairs, ["customer_id"], ["salesman_id"]))
     return look_up_null_safe(rows, named_pairs, pairs.columns, stored=hot)
 
 
-def _with_products(lines: DataFrame, tables: Tables, hot: HotGroups) -> DataFrame:
-    """Add the texts of product and category, and keep only the mart lines.
+def _products(tables: Tables) -> DataFrame:
+    """The texts of product and category, written out so that Spark knows their true size.
 
-    This comes last, so that long descriptions never pass through a shuffle of the lines. The
-    products are written out with their category names first, which tells Spark their true size.
+    They are joined in the lines' last shuffle, so that long descriptions never pass through one.
     """
-    return look_up(lines, materialize(categorised_products(tables)), "product_id", "inner", hot)
+    return materialize(categorised_products(tables))

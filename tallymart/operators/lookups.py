@@ -6,7 +6,7 @@ of which gets a copy of the one matching row. Adaptive execution alone is not en
 measures skew in compressed bytes, and a row that is repeated a billion times has hardly any.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pyspark.sql.types import NumericType
 from tallymart.functions.names import unused_name
 from tallymart.operators.hot_groups import HotGroups
 from tallymart.operators.joins import join_on_keys
-from tallymart.sizing import fits_broadcast, parallelism
+from tallymart.sizing import fits_broadcast, parallelism, tasks_to_hold
 
 _MOST_SALTS = 4096
 
@@ -50,6 +50,26 @@ def look_up_null_safe(
     return join_on_keys(rows, table, [*keys, *salt], how).drop(*salt)
 
 
+def look_up_after(
+    step: Callable[[DataFrame, Sequence[str]], DataFrame],
+    group: Sequence[str],
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    hot: HotGroups,
+) -> DataFrame:
+    """An inner :func:`look_up` that shares its shuffle with a ``step`` over whole groups.
+
+    The columns of ``group`` include ``key``, and no group may be hot. The step is given the
+    shuffled rows and the working columns that it must add to its grouping. The table's share of
+    each task is hashed, so the rows keep the order in which the step leaves them.
+    """
+    tasks = max(tasks_to_hold(hot.rows), tasks_to_hold(table))
+    rows, table, salt = _salted(rows, table, [key], hot, group)
+    stepped = step(rows.repartition(tasks, key, *salt), salt)
+    return stepped.join(table.hint("shuffle_hash"), [key, *salt]).drop(*salt)
+
+
 def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The stored rows that equal a row of ``keys`` in all its columns, null matching null."""
     return look_up_null_safe(rows, keys, keys.columns, "left_semi")
@@ -61,9 +81,16 @@ def rows_without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _salted(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], stored: DataFrame | HotGroups
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    stored: DataFrame | HotGroups,
+    group: Sequence[str] = (),
 ) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Both sides, and the name of the salt column that they have been given, if any."""
+    """Both sides, and the name of the salt column that they have been given, if any.
+
+    Rows that are equal in the columns of ``group`` get the same salt.
+    """
     if fits_broadcast(table):
         return rows, table, []
     # Hot keys are known by their hash, so both sides must hash them in the type of the comparison.
@@ -76,7 +103,8 @@ def _salted(
     # Rows are spread by their numbers, and copies by where they were read. Unlike a random salt,
     # this comes out the same when a lost task is run again.
     numbers = [f"`{f.name}`" for f in rows.schema if isinstance(f.dataType, NumericType)]
-    salt = F.pmod(F.xxhash64(*numbers, F.spark_partition_id()), F.lit(salts)).cast("int")
+    spread_by = group or [*numbers, F.spark_partition_id()]
+    salt = F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int")
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     name = unused_name(rows, "_salt")
     return (

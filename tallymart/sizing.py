@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 _FEWEST_TASKS = 8
 # Less stored data than this is not worth a task of its own, once all cores are busy.
 _SMALLEST_TASK_BYTES = 2**20
+# What a narrow row takes in a sort or a hash table, with room to spare.
+_HELD_ROW_BYTES = 256
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -19,6 +21,16 @@ def tasks_for(rows: DataFrame) -> int:
     return min(worthwhile, parallelism(spark))
 
 
+def tasks_to_hold(stored: DataFrame) -> int:
+    """The number of tasks at which each one's share of a table takes about a file split of memory.
+
+    Adaptive execution sizes tasks by compressed bytes, which for narrow rows is far too few.
+    """
+    spark = stored.sparkSession
+    needed = stored.count() * _HELD_ROW_BYTES // spark._jconf.filesMaxPartitionBytes() + 1
+    return max(needed, _fewest_tasks(spark))
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's size limit for broadcast joins in bytes; negative if it allows none."""
     return spark._jconf.autoBroadcastJoinThreshold()

@@ -5,9 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tallymart.marts.lines import attach_headers
+from tallymart.marts.sales import build_sales_mart
+from tallymart.session import session_settings
 from tallymart.sources.partitioned import PartitionedTable
 from tallymart.sources.partitioning import ByIdRange
-from tallymart.sources.scratch import materialize_all
+from tallymart.sources.scratch import materialize, materialize_all
 from tests.support.frames import bag
 
 LINES = 12_000
@@ -78,3 +81,13 @@ def test_replacing_many_rows_by_few_keys_leaves_a_table_readable_without_a_shuff
     texts.replace_keys(session.range(2), rows)
     assert not shuffles(texts.read(), "text")
     assert bag(texts.read(), F.length("text")) == {(32,): LINES - 2, (64,): LINES}
+
+
+def test_the_mart_shuffles_neither_amounts_nor_texts_that_can_be_broadcast(session, shop):
+    lines = materialize(attach_headers(shop["order_items"], shop["order_headers"]))
+    mart = build_sales_mart(lines, shop)
+    assert len(shuffles(mart, "quantity")) == 2
+    assert not shuffles(mart, "amount") and not shuffles(mart, "phone")
+    rows = bag(mart)
+    with session_settings(session, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        assert rows == bag(build_sales_mart(lines, shop))

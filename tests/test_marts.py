@@ -91,7 +91,7 @@ def test_with_small_dimensions_the_mart_takes_one_shuffle_and_one_window(tables,
 def test_with_large_dimensions_lines_take_few_shuffles_and_no_descriptions(spark, tables, steps):
     with session_settings(spark, NO_BROADCASTS):
         mart = build_sales_mart(order_rows(tables), tables)
-        for sales, shuffles in [(mart, 3), (traceable_sales(tables["order_items"], tables), 2)]:
+        for sales, shuffles in [(mart, 2), (traceable_sales(tables["order_items"], tables), 2)]:
             of_lines = [step for step in steps(sales, "Exchange") if "quantity" in step]
             assert len(of_lines) == shuffles and "description" not in "".join(of_lines)
 

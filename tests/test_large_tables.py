@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymart.marts.lines import attach_headers
 from tallymart.marts.sales import build_sales_mart
+from tallymart.operators.row_changes import RowChanges, count_row_changes
 from tallymart.session import session_settings
 from tallymart.sources.partitioned import PartitionedTable
 from tallymart.sources.partitioning import ByIdRange
@@ -91,3 +92,24 @@ def test_the_mart_shuffles_neither_amounts_nor_texts_that_can_be_broadcast(sessi
     rows = bag(mart)
     with session_settings(session, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
         assert rows == bag(build_sales_mart(lines, shop))
+
+
+def recorded(monkeypatch, owner, name):
+    """The arguments of each call that a function gets from now on."""
+    calls, function = [], getattr(owner, name)
+
+    def recording(*arguments):
+        calls.append(arguments)
+        return function(*arguments)
+
+    monkeypatch.setattr(owner, name, recording)
+    return calls
+
+
+def test_an_unchanged_table_is_not_grouped_by_its_keys(shop, monkeypatch):
+    lines = shop["order_items"]
+    groupings = recorded(monkeypatch, type(lines), "groupBy")
+    assert count_row_changes(lines, lines, ["order_id"]) == RowChanges()
+    assert all(len(arguments) == 1 for arguments in groupings)
+    swapped = lines.withColumn("order_id", F.expr("if(order_id < 7, 11 - order_id, order_id)"))
+    assert count_row_changes(lines, swapped, ["order_id"]) == RowChanges(updated=6)

@@ -5,10 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tallymart.incremental.sales_mart import store_sales_mart
 from tallymart.marts.lines import attach_headers
 from tallymart.marts.sales import build_sales_mart
 from tallymart.operators.row_changes import RowChanges, count_row_changes
 from tallymart.session import session_settings
+from tallymart.sources import partitioned
 from tallymart.sources.partitioned import PartitionedTable
 from tallymart.sources.partitioning import ByIdRange
 from tallymart.sources.scratch import materialize, materialize_all
@@ -113,3 +115,14 @@ def test_an_unchanged_table_is_not_grouped_by_its_keys(shop, monkeypatch):
     assert all(len(arguments) == 1 for arguments in groupings)
     swapped = lines.withColumn("order_id", F.expr("if(order_id < 7, 11 - order_id, order_id)"))
     assert count_row_changes(lines, swapped, ["order_id"]) == RowChanges(updated=6)
+
+
+@pytest.mark.parametrize("limit", ["8k", "10m"])
+def test_storing_the_mart_shuffles_no_finished_rows(session, shop, tmp_path, monkeypatch, limit):
+    mart = PartitionedTable(session, str(tmp_path))
+    written = recorded(monkeypatch, partitioned, "_writer")
+    with session_settings(session, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        store_sales_mart(mart, shop)
+        assert not shuffles(written[0][0], "curr_mm_amount")
+        lines = attach_headers(shop["order_items"], shop["order_headers"])
+        assert bag(mart.read()) == bag(build_sales_mart(lines, shop))

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from tallymart.incremental.sales_mart import store_sales_mart
 from tallymart.marts.lines import attach_headers
 from tallymart.marts.sales import build_sales_mart
+from tallymart.operators import lookups
+from tallymart.operators.joins import join_on_keys
 from tallymart.operators.row_changes import RowChanges, count_row_changes
 from tallymart.session import session_settings
+from tallymart.sizing import fits_broadcast
 from tallymart.sources import partitioned
 from tallymart.sources.partitioned import PartitionedTable
 from tallymart.sources.partitioning import ByIdRange
@@ -126,3 +129,31 @@ def test_storing_the_mart_shuffles_no_finished_rows(session, shop, tmp_path, mon
         assert not shuffles(written[0][0], "curr_mm_amount")
         lines = attach_headers(shop["order_items"], shop["order_headers"])
         assert bag(mart.read()) == bag(build_sales_mart(lines, shop))
+
+
+@pytest.fixture
+def most_rows_shuffled(monkeypatch):
+    """Gives the most rows with a column that a lookup beyond the broadcast limit was handed."""
+    calls = recorded(monkeypatch, lookups, "_salted")
+
+    def most(column):
+        shuffled = [rows for rows, table, *_ in calls if not fits_broadcast(table)]
+        return max((rows.count() for rows in shuffled if column in rows.columns), default=0)
+
+    return most
+
+
+@pytest.mark.parametrize(
+    ("pick", "how"),
+    [(lookups.rows_with_keys, "left_semi"), (lookups.rows_without_keys, "left_anti")],
+)
+def test_rows_that_no_key_names_are_not_shuffled(session, most_rows_shuffled, pick, how):
+    rows = numbered(session, LINES, "nullif(id, 3) key, id value")
+    keys = numbered(session, 2000, "int(nullif(id div 2 * 9, 0)) key")
+    assert bag(pick(rows, keys)) == bag(join_on_keys(rows, keys, ["key"], how))
+    assert 1000 <= most_rows_shuffled("value") < LINES / 8
+
+
+def test_keys_too_many_to_sift_by_still_pick_their_rows(session):
+    keys = numbered(session, 200_000, "id * 2 id")
+    assert lookups.rows_without_keys(session.range(100), keys).count() == 50

@@ -157,3 +157,14 @@ def test_rows_that_no_key_names_are_not_shuffled(session, most_rows_shuffled, pi
 def test_keys_too_many_to_sift_by_still_pick_their_rows(session):
     keys = numbered(session, 200_000, "id * 2 id")
     assert lookups.rows_without_keys(session.range(100), keys).count() == 50
+
+
+def test_reading_shuffles_only_rows_that_an_update_may_replace(session, texts, most_rows_shuffled):
+    absent = numbered(session, 2000, "xxhash64(id) id, sha2(string(id), 256) text")
+    new = numbered(session, 100, "id, 'new' text")
+    texts.replace_keys(absent.union(new).select("id"), new)
+    gone = numbered(session, 300, "id, md5(string(id)) text")
+    texts.replace_keys(absent.union(gone).select("text"), new.limit(0))
+    texts.upsert(numbered(session, 10, "id, 'newer' text"), ["id"])
+    assert bag(texts.read(), F.length("text")) == {(32,): LINES - 300, (3,): 90, (5,): 10}
+    assert 300 <= most_rows_shuffled("text") < LINES / 8

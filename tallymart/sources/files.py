@@ -5,7 +5,7 @@ from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -32,6 +32,12 @@ def find_parquet(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def compact_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer of Parquet that compresses with Zstandard, unless the session names a codec."""
+    codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", None)
+    return rows.write.option("compression", codec or "zstd")
+
+
 def list_folder(spark: SparkSession, path: str) -> list[str]:
     """The names of the files and folders directly in ``path``."""
     file_system, location = _resolve(spark, path)

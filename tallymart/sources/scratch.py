@@ -17,7 +17,12 @@ from pyspark.sql import functions as F
 
 from tallymart.session import run_side_by_side
 from tallymart.sizing import broadcast_limit, fits_broadcast
-from tallymart.sources.files import make_temporary_folder, remove_temporary_folder, temporary_folder
+from tallymart.sources.files import (
+    compact_writer,
+    make_temporary_folder,
+    remove_temporary_folder,
+    temporary_folder,
+)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -65,7 +70,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read that."""
     spark = rows.sparkSession
     path = scratch_folder(spark, "rows")
-    rows.write.parquet(path)
+    compact_writer(rows).parquet(path)
     table = spark.read.schema(rows.schema).parquet(path)
     _table_folders[table] = path
     return table

@@ -168,3 +168,13 @@ def test_reading_shuffles_only_rows_that_an_update_may_replace(session, texts, m
     texts.upsert(numbered(session, 10, "id, 'newer' text"), ["id"])
     assert bag(texts.read(), F.length("text")) == {(32,): LINES - 300, (3,): 90, (5,): 10}
     assert 300 <= most_rows_shuffled("text") < LINES / 8
+
+
+def codecs(table):
+    return {file.split(".")[-2] for file in table.inputFiles()}
+
+
+def test_scratch_tables_are_compact_unless_the_session_names_a_codec(session):
+    assert codecs(materialize(session.range(3))) == {"zstd"}
+    with session_settings(session, {"spark.sql.parquet.compression.codec": "snappy"}):
+        assert codecs(materialize(session.range(3))) == {"snappy"}

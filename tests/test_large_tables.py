@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tallymart.incremental.sales_mart import store_sales_mart
+from tallymart.incremental.sales_mart import reload_open_months, store_sales_mart
 from tallymart.marts.lines import attach_headers
 from tallymart.marts.sales import build_sales_mart
 from tallymart.operators import lookups
@@ -178,3 +178,11 @@ def test_scratch_tables_are_compact_unless_the_session_names_a_codec(session):
     assert codecs(materialize(session.range(3))) == {"zstd"}
     with session_settings(session, {"spark.sql.parquet.compression.codec": "snappy"}):
         assert codecs(materialize(session.range(3))) == {"snappy"}
+
+
+def test_the_lines_of_closed_months_are_not_shuffled(session, shop, tmp_path, most_rows_shuffled):
+    mart = PartitionedTable(session, str(tmp_path))
+    store_sales_mart(mart, shop | {"order_items": shop["order_items"].where("order_id = 5")})
+    reload_open_months(mart, shop, "202512")
+    assert set(bag(mart.read(), "order_date")) == {("202505",), ("202512",)}
+    assert most_rows_shuffled("quantity") < LINES / 8

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymart.incremental.sales_mart import reload_open_months, store_sales_mart
+from tallymart.incremental.touched_groups import touched_groups
 from tallymart.marts.lines import attach_headers
 from tallymart.marts.sales import build_sales_mart
 from tallymart.operators import lookups
@@ -17,7 +18,7 @@ from tallymart.sources import partitioned
 from tallymart.sources.partitioned import PartitionedTable
 from tallymart.sources.partitioning import ByIdRange
 from tallymart.sources.scratch import materialize, materialize_all
-from tests.support.frames import bag
+from tests.support.frames import bag, frame
 
 LINES = 12_000
 # A made-up shop. Only its staff and categories are within the broadcast limit of these tests.
@@ -186,3 +187,19 @@ def test_the_lines_of_closed_months_are_not_shuffled(session, shop, tmp_path, mo
     reload_open_months(mart, shop, "202512")
     assert set(bag(mart.read(), "order_date")) == {("202505",), ("202512",)}
     assert most_rows_shuffled("quantity") < LINES / 8
+
+
+@pytest.fixture
+def changed_shop(session, shop):
+    deleted = "id change_id, 'D' change_type, timestamp_seconds(0) changed_at"
+    feeds = {
+        "order_header_changes": numbered(session, 1500, f"{deleted}, {SHOP['order_headers'][1]}"),
+        "order_item_changes": frame(session, "order_item_changes", []),
+    }
+    return shop | feeds
+
+
+def test_the_lines_of_untouched_orders_are_not_shuffled(changed_shop, most_rows_shuffled):
+    touched = touched_groups(changed_shop)
+    assert touched.lines_after.where("order_id < 1500").count() == 3 * 1495
+    assert most_rows_shuffled("quantity") < LINES / 2

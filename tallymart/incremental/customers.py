@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.operators.changes import DELETED, INSERTED, UNCHANGED, compare_extracts
-from tallymart.operators.lookups import look_up
+from tallymart.operators.lookups import look_up_few
 from tallymart.sources.partitioned import PartitionedTable
 from tallymart.sources.partitioning import ByIdRange
 from tallymart.sources.scratch import materialize_and_count
@@ -54,6 +54,6 @@ def rename_customers(mart: PartitionedTable, customers: DataFrame) -> DataFrame:
     )
     if count:
         new_names = renamed.select("customer_id", F.col("new_name").alias("customer_name"))
-        rows = look_up(mart.read().drop("customer_name"), new_names.distinct(), _KEY, "inner")
+        rows = look_up_few(mart.read().drop("customer_name"), new_names.distinct(), "customer_id")
         mart.replace_keys(renamed.select(_KEY), rows)
     return renamed

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tallymart.incremental.customers import rename_customers
 from tallymart.incremental.sales_mart import reload_open_months, store_sales_mart
 from tallymart.incremental.touched_groups import touched_groups
 from tallymart.marts.lines import attach_headers
@@ -203,3 +204,15 @@ def test_the_lines_of_untouched_orders_are_not_shuffled(changed_shop, most_rows_
     touched = touched_groups(changed_shop)
     assert touched.lines_after.where("order_id < 1500").count() == 3 * 1495
     assert most_rows_shuffled("quantity") < LINES / 2
+
+
+def test_the_rows_of_customers_who_keep_their_name_are_not_shuffled(
+    session, tmp_path, most_rows_shuffled
+):
+    mart = PartitionedTable(session, str(tmp_path))
+    rows = numbered(session, LINES, "id customer_id, 'old' customer_name, 1 quantity")
+    mart.overwrite(rows, ByIdRange("customer_id", 100, 2))
+    names = numbered(session, LINES, "id customer_id, if(id < 1000, md5(string(id)), 'old') name")
+    assert rename_customers(mart, names).count() == 1000
+    assert most_rows_shuffled("quantity") < LINES / 8
+    assert bag(mart.read(), "customer_id", "customer_name") == bag(names)

@@ -43,9 +43,12 @@ def combine_orders(headers: DataFrame, lines: DataFrame) -> DataFrame:
     line_columns = [column for column in lines.columns if column.lower() != "order_id"]
     if shared := [column for column in line_columns if column.lower() in header_columns]:
         raise ValueError(f"order headers and lines may share only order_id, but share {shared}")
-    combined = attach_headers(lines, headers).unionByName(
-        headers_without_lines(headers, lines), allowMissingColumns=True
+    # Spark keeps null ids out of the left join. Doing the same here lets both share a shuffle.
+    has_id = F.col("order_id").isNotNull()
+    unmatched = headers_without_lines(headers.where(has_id), lines).unionByName(
+        headers.where(~has_id)
     )
+    combined = attach_headers(lines, headers).unionByName(unmatched, allowMissingColumns=True)
     return combined.select(*(f"`{column}`" for column in [*headers.columns, *line_columns]))
 
 

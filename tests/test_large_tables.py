@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymart.incremental.customers import rename_customers
 from tallymart.incremental.sales_mart import reload_open_months, store_sales_mart
 from tallymart.incremental.touched_groups import touched_groups
-from tallymart.marts.lines import attach_headers
+from tallymart.marts.lines import attach_headers, combine_orders
 from tallymart.marts.sales import build_sales_mart
 from tallymart.operators import lookups
 from tallymart.operators.joins import join_on_keys
@@ -216,3 +216,12 @@ def test_the_rows_of_customers_who_keep_their_name_are_not_shuffled(
     assert rename_customers(mart, names).count() == 1000
     assert most_rows_shuffled("quantity") < LINES / 8
     assert bag(mart.read(), "customer_id", "customer_name") == bag(names)
+
+
+def test_combining_orders_shuffles_the_headers_once(session, shop):
+    with session_settings(session, {"spark.sql.adaptive.enabled": "false"}):
+        headers = materialize(shop["order_headers"].replace(9, None, "order_id"))
+        combined = combine_orders(headers, shop["order_items"])
+        assert len(shuffles(combined, "customer_id")) == 1
+        joined = headers.join(shop["order_items"], "order_id", "full")
+        assert bag(combined) == bag(joined)

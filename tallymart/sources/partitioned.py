@@ -23,7 +23,13 @@ from tallymart.operators.lookups import look_up_null_safe, rows_with_keys
 from tallymart.operators.sifting import sift
 from tallymart.sizing import fits_broadcast
 from tallymart.sources.empty import empty_table
-from tallymart.sources.files import finished_folders, folder_bytes, list_folder, path_exists
+from tallymart.sources.files import (
+    compact_writer,
+    finished_folders,
+    folder_bytes,
+    list_folder,
+    path_exists,
+)
 from tallymart.sources.partitioning import Partitioning, partitioning_of
 from tallymart.sources.scratch import scratch_folder, true_sized
 
@@ -224,5 +230,5 @@ def _surviving_in_place(
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
     """Replaces an unfinished attempt and marks the folder when done, whatever the session says."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = compact_writer(rows).mode("overwrite").option("partitionOverwriteMode", "static")
     return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.session import run_side_by_side
-from tallymart.sources.files import find_parquet
+from tallymart.sources.files import compact_writer, find_parquet
 from tallymart.sources.partitioned import PartitionedTable
 from tallymart.sources.partitioning import Partitioning, partitioning_of
 from tallymart.sources.scratch import scratch_folder
@@ -102,11 +102,11 @@ class ParquetStore(TableStore):
             return self.partitioned(table).overwrite(rows, self._partitioning[table])
         written = Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.mode("overwrite").parquet(self.location(table))
+        compact_writer(counted).mode("overwrite").parquet(self.location(table))
         return written.get["rows"]
 
     def append(self, table: str, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self.location(table))
+        compact_writer(rows).mode("append").parquet(self.location(table))
 
     def partitioned(self, table: str) -> PartitionedTable:
         """The table as the target of an incremental or streaming job."""

@@ -19,6 +19,7 @@ from tallymart.sources import partitioned
 from tallymart.sources.partitioned import PartitionedTable
 from tallymart.sources.partitioning import ByIdRange
 from tallymart.sources.scratch import materialize, materialize_all
+from tallymart.sources.stores import ParquetStore
 from tests.support.frames import bag, frame
 
 LINES = 12_000
@@ -225,3 +226,10 @@ def test_combining_orders_shuffles_the_headers_once(session, shop):
         assert len(shuffles(combined, "customer_id")) == 1
         joined = headers.join(shop["order_items"], "order_id", "full")
         assert bag(combined) == bag(joined)
+
+
+def test_stored_tables_are_compact(session, texts, tmp_path_factory):
+    store = ParquetStore(session, str(tmp_path_factory.mktemp("store")))
+    store.overwrite("plain", session.range(3))
+    store.append("plain", session.range(3))
+    assert codecs(store.read("plain")) == codecs(texts.read()) == {"zstd"}

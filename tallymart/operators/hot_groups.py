@@ -1,6 +1,8 @@
 """Finding the groups that are too large to leave to one task."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,5 +65,11 @@ class HotGroups:
             self._found[keys[group.key]].append(group.fingerprint)
 
 
+def any_of(*conditions: Column | None) -> Column | None:
+    """A condition met by the rows that meet any of the given ones, or None if all are None."""
+    given = [condition for condition in conditions if condition is not None]
+    return reduce(or_, given) if given else None
+
+
 def _fingerprint(key: _TypedKey) -> Column:
     return F.xxhash64(*(F.col(name).cast(kind) for name, kind in key))

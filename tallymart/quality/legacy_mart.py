@@ -14,11 +14,13 @@ from tallymart.functions.numbers import as_amount, line_amount, or_zero
 from tallymart.marts.lines import fill_salesman, mart_lines
 from tallymart.marts.sales import MART_FACTS, with_mart_group
 from tallymart.operators.components import connected_components, merge_within_batches
+from tallymart.operators.hot_groups import HotGroups, any_of
 from tallymart.operators.joins import join_on_keys
 from tallymart.operators.lookups import look_up, rows_with_keys
 from tallymart.operators.periods import PERIOD_AMOUNTS
-from tallymart.sizing import tasks_for
-from tallymart.sources.scratch import materialize
+from tallymart.operators.small_groups import per_group
+from tallymart.sizing import tasks_for, tasks_to_hold
+from tallymart.sources.scratch import materialize, true_sized
 from tallymart.sources.tables import Tables
 
 _GROUP = ("customer_id", "salesman_id", "product_id", "order_date")
@@ -32,11 +34,17 @@ def compare_with_legacy(tables: Tables, legacy: DataFrame) -> DataFrame:
     order of its lines gives exactly the legacy amounts, or else its ``amounts_differ``.
     """
     legacy = fill_salesman(legacy)
-    groups = materialize(_compare_lines(with_mart_group(mart_lines(tables)), legacy))
+    is_hot, tasks = HotGroups(legacy).condition(_GROUP), tasks_to_hold(legacy)
+    # The source's groups are not known before its join, but a hot one has a hot product.
+    may_be_hot = any_of(is_hot, HotGroups(tables["order_items"]).condition(["product_id"]))
+    both = _both_sides(with_mart_group(mart_lines(tables)), legacy)
+    tasks_for_both = tasks + tasks_to_hold(tables["order_items"])
+    groups = materialize(per_group(_compare_lines, both, _GROUP, may_be_hot, tasks_for_both))
     # With positive amounts the total only rises, and a trail cannot fall apart into loops.
     may_loop = groups.where(F.col("may_loop") & ~F.col("lines_differ") & F.col("is_sound"))
-    loose = _falling_apart(_steps(rows_with_keys(legacy, may_loop.select(*_GROUP))))
-    faulty = _unbalanced(_steps(legacy)).union(loose).distinct().withColumn("no_trail", F.lit(True))
+    loose = _falling_apart(_steps(rows_with_keys(legacy, true_sized(may_loop.select(*_GROUP)))))
+    unbalanced = per_group(lambda rows: _unbalanced(_steps(rows)), legacy, _GROUP, is_hot, tasks)
+    faulty = true_sized(unbalanced.union(loose).distinct()).withColumn("no_trail", F.lit(True))
     verdict = (
         F.when(F.col("legacy_rows") == 0, "missing")
         .when(F.col("rebuilt_rows") == 0, "extra")
@@ -49,8 +57,8 @@ def compare_with_legacy(tables: Tables, legacy: DataFrame) -> DataFrame:
     )
 
 
-def _compare_lines(lines: DataFrame, legacy: DataFrame) -> DataFrame:
-    """A group ``is_sound`` if each legacy row agrees with itself."""
+def _both_sides(lines: DataFrame, legacy: DataFrame) -> DataFrame:
+    """A legacy row ``is_sound`` if it agrees with itself; in the source's lines that is null."""
     amount, previous, total, earlier_total = map(F.col, PERIOD_AMOUNTS)
     is_sound = (
         amount.eqNullSafe(line_amount())
@@ -59,13 +67,16 @@ def _compare_lines(lines: DataFrame, legacy: DataFrame) -> DataFrame:
         & (total.isNotNull() | (amount.isNull() & (previous == 0)))
     )
     marks = {"is_sound": is_sound, "may_loop": total.isNotNull() & (or_zero(amount) <= 0)}
+    marked = legacy.withColumns(marks).select(*_GROUP, *MART_FACTS, *marks)
+    return marked.unionByName(lines.select(*_GROUP, *MART_FACTS), allowMissingColumns=True)
+
+
+def _compare_lines(both: DataFrame) -> DataFrame:
+    """A group ``is_sound`` if each of its legacy rows is."""
     verdicts = F.bool_and("is_sound").alias("is_sound"), F.bool_or("may_loop").alias("may_loop")
     rebuilt, stored = F.col("rebuilt_rows"), F.col("legacy_rows")
     return (
-        legacy.withColumns(marks)
-        .select(*_GROUP, *MART_FACTS, *marks)
-        .unionByName(lines.select(*_GROUP, *MART_FACTS), allowMissingColumns=True)
-        .groupBy(*_GROUP, *MART_FACTS)
+        both.groupBy(*_GROUP, *MART_FACTS)
         .agg(
             F.count_if(F.col("is_sound").isNull()).alias("rebuilt_rows"),
             F.count("is_sound").alias("legacy_rows"),

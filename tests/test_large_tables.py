@@ -13,6 +13,7 @@ from tallymart.marts.sales import build_sales_mart
 from tallymart.operators import lookups
 from tallymart.operators.joins import join_on_keys
 from tallymart.operators.row_changes import RowChanges, count_row_changes
+from tallymart.quality import legacy_mart
 from tallymart.session import session_settings
 from tallymart.sizing import fits_broadcast
 from tallymart.sources import partitioned
@@ -233,3 +234,13 @@ def test_stored_tables_are_compact(session, texts, tmp_path_factory):
     store.overwrite("plain", session.range(3))
     store.append("plain", session.range(3))
     assert codecs(store.read("plain")) == codecs(texts.read()) == {"zstd"}
+
+
+def test_comparing_small_groups_with_a_legacy_mart_shuffles_no_counts(shop, monkeypatch):
+    tables = shop | {"order_items": shop["order_items"].where("product_id > 1")}
+    lines = attach_headers(tables["order_items"], tables["order_headers"])
+    legacy = materialize(build_sales_mart(materialize(lines), tables))
+    written = recorded(monkeypatch, legacy_mart, "materialize")
+    compared = legacy_mart.compare_with_legacy(tables, legacy)
+    assert not shuffles(written[0][0], "count") and not shuffles(compared, "state")
+    assert set(bag(compared, "verdict")) == {("accepted",)}

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from tallymart.incremental.customers import rename_customers
 from tallymart.incremental.sales_mart import reload_open_months, store_sales_mart
 from tallymart.incremental.touched_groups import touched_groups
-from tallymart.marts.lines import attach_headers, combine_orders
+from tallymart.marts.lines import attach_headers, combine_orders, mart_items
 from tallymart.marts.sales import build_sales_mart
 from tallymart.operators import lookups
 from tallymart.operators.joins import join_on_keys
 from tallymart.operators.row_changes import RowChanges, count_row_changes
+from tallymart.plans.nightly import Locations, run_nightly_load
+from tallymart.plans.stages import overwrite_tables
 from tallymart.quality import legacy_mart
 from tallymart.session import session_settings
 from tallymart.sizing import fits_broadcast
@@ -244,3 +246,12 @@ def test_comparing_small_groups_with_a_legacy_mart_shuffles_no_counts(shop, monk
     compared = legacy_mart.compare_with_legacy(tables, legacy)
     assert not shuffles(written[0][0], "count") and not shuffles(compared, "state")
     assert set(bag(compared, "verdict")) == {("accepted",)}
+
+
+def test_a_run_on_large_dimensions_logs_its_rows_and_stores_them_compactly(session, shop, tmp_path):
+    at = Locations.under(str(tmp_path), ParquetStore(session, f"{tmp_path}/source"))
+    ingested = overwrite_tables(at.source, shop)
+    run_nightly_load(at)
+    logged = bag(at.log.read("etl_job_log"), "ingest_cnt", "process_insert_cnt")
+    assert logged == {(ingested, mart_items(shop).count()): 1}
+    assert codecs(at.landing.read("order_items")) == codecs(at.mart.read("dm_sales")) == {"zstd"}

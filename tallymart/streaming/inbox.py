@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallymart.sources.files import compact_writer
 from tallymart.sources.partitioned import PartitionedTable
 from tallymart.sources.scratch import scratch_folder, short_lived_scratch
 
@@ -76,6 +77,6 @@ def backfill(job: Callable[..., DataStreamWriter], *tables: DataFrame, deliverie
     for delivery in range(deliveries):
         is_due = F.pmod(place_in_table, F.lit(deliveries)) == delivery
         for inbox, rows in inboxes.items():
-            rows.where(is_due).write.mode("append").parquet(inbox)
+            compact_writer(rows.where(is_due)).mode("append").parquet(inbox)
         streams = [read_inbox(spark, inbox, rows.schema) for inbox, rows in inboxes.items()]
         start_stream(job(*streams), f"{folder}/checkpoint").awaitTermination()

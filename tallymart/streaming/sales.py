@@ -12,7 +12,9 @@ from tallymart.functions.numbers import AMOUNT_TYPE
 from tallymart.marts.lines import dated_lines
 from tallymart.marts.monthly import MONTHLY_KEY, MONTHLY_MART_PARTITIONING, SERIES, monthly_amounts
 from tallymart.marts.sales import traceable_sales
+from tallymart.operators.sifting import sift
 from tallymart.sizing import fits_broadcast
+from tallymart.sources.files import compact_writer
 from tallymart.sources.partitioned import PartitionedTable
 from tallymart.sources.scratch import materialize
 from tallymart.sources.tables import Tables
@@ -33,7 +35,7 @@ def append_sales(lines: DataFrame, tables: Tables, path: str) -> DataStreamWrite
 
     def append(batch: DataFrame, batch_id: int) -> None:
         sales = traceable_sales(batch, _cut_down_to(batch, tables))
-        sales.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        compact_writer(sales).mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     return for_each_batch(lines, append)
 
@@ -67,13 +69,16 @@ def _cut_down_to(lines: DataFrame, tables: Tables) -> Tables:
     """The tables with only a batch's lines, and the orders, customers and products that they name.
 
     A join of the stream itself would shuffle the large ones whole for every small batch. Lines
-    mostly belong to recent orders, so the range of their ids spares reading most headers.
+    mostly belong to recent orders, so the range of their ids spares reading most headers. The cut
+    shuffles no table, and may therefore keep rows that no line names.
     """
 
     def named_in(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
         if fits_broadcast(table):
             return table
-        return table.join(rows.select(key).distinct(), key, "left_semi")
+        if fits_broadcast(keys := rows.select(key)):
+            return table.join(keys.distinct(), key, "left_semi")
+        return sift(table, keys)[0]
 
     headers = tables["order_headers"]
     if not fits_broadcast(headers):

@@ -23,6 +23,7 @@ from tallymart.sources.partitioned import PartitionedTable
 from tallymart.sources.partitioning import ByIdRange
 from tallymart.sources.scratch import materialize, materialize_all
 from tallymart.sources.stores import ParquetStore
+from tallymart.streaming.sales import _cut_down_to
 from tests.support.frames import bag, frame
 
 LINES = 12_000
@@ -255,3 +256,10 @@ def test_a_run_on_large_dimensions_logs_its_rows_and_stores_them_compactly(sessi
     logged = bag(at.log.read("etl_job_log"), "ingest_cnt", "process_insert_cnt")
     assert logged == {(ingested, mart_items(shop).count()): 1}
     assert codecs(at.landing.read("order_items")) == codecs(at.mart.read("dm_sales")) == {"zstd"}
+
+
+def test_cutting_tables_down_to_a_large_batch_shuffles_none_of_them(session, shop):
+    batch = numbered(session, 2000, "id % 500 order_id, id % 500 product_id")
+    products = _cut_down_to(batch, shop)["products"]
+    assert not shuffles(products, "description")
+    assert products.where("product_id < 500").count() == 500 and products.count() < 600

@@ -8,6 +8,7 @@ same keys share that shuffle. Only rows that meet ``is_hot`` are still reduced b
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def per_group(
@@ -22,3 +23,18 @@ def per_group(
         return aggregate(rows.repartition(tasks, *keys))
     small = aggregate(rows.where(~is_hot).repartition(tasks, *keys))
     return small.unionByName(aggregate(rows.where(is_hot)))
+
+
+def sum_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    is_hot: Column | None,
+    tasks: int,
+    within: Sequence[str] = (),
+) -> DataFrame:
+    """Sum all other columns by ``keys`` and ``within``; the result is partitioned by ``keys``."""
+    group = [*keys, *within]
+    sums = [F.sum(name).alias(name) for name in rows.columns if name not in group]
+    if is_hot is not None:
+        rows = rows.where(~is_hot).unionByName(rows.where(is_hot).groupBy(group).agg(*sums))
+    return rows.repartition(tasks, *keys).groupBy(group).agg(*sums)

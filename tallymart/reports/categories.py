@@ -6,7 +6,11 @@ from pyspark.sql import functions as F
 from tallymart.functions.months import month_number, order_month, year_of
 from tallymart.functions.numbers import amount_sum, line_amount
 from tallymart.marts.lines import dated_lines, mart_items
+from tallymart.operators.hot_groups import HotGroups, any_of
 from tallymart.operators.periods import PERIOD_AMOUNTS, with_period_amounts
+from tallymart.operators.small_groups import sum_groups
+from tallymart.sizing import tasks_to_hold
+from tallymart.sources.scratch import materialize
 from tallymart.sources.tables import Tables
 
 
@@ -69,17 +73,28 @@ def subtotals(tables: Tables) -> DataFrame:
 
 def _customer_months(tables: Tables) -> DataFrame:
     """Each customer's monthly figures per category, and across all of them under a null one."""
-    orders = (
-        mart_items(tables)
-        .groupingSets([["order_id", "category_id"], ["order_id"]], "order_id", "category_id")
-        .agg(F.count("*").alias("lines"), F.sum(line_amount()).alias("amount"))
+    items, headers = tables["order_items"], tables["order_headers"]
+    hot, tasks = HotGroups(items, ["product_id"], ["order_id"]), tasks_to_hold(items)
+    lines = mart_items(tables, hot).select(
+        "order_id", "category_id", F.lit(1).alias("lines"), line_amount().alias("amount")
     )
+    place_in_order = F.row_number().over(Window.partitionBy("order_id").orderBy("category_id"))
+    orders = materialize(
+        sum_groups(lines, ["order_id"], hot.condition(["order_id"]), tasks, ["category_id"])
+        .withColumns({"orders": F.lit(1), "whole_orders": (place_in_order == 1).cast("int")})
+        .join(headers, "order_id", "left")
+        .withColumn("month", month_number("order_date"))
+        .select("customer_id", "month", "orders", "whole_orders", "category_id", "lines", "amount")
+    )
+    is_hot = any_of(F.isnull("customer_id"), HotGroups(headers).condition(["customer_id"]))
+    counted = F.when(F.isnull("category_id"), F.col("whole_orders")).otherwise(F.col("orders"))
     return (
-        orders.join(tables["order_headers"], "order_id", "left")
-        .groupBy("category_id", month_number("order_date").alias("month"), "customer_id")
+        sum_groups(orders, ["customer_id"], is_hot, tasks, ["category_id", "month"])
+        .withColumn("category_id", F.explode(F.array("category_id", F.lit(None))))
+        .groupBy("category_id", "month", "customer_id")
         .agg(
             F.sum("lines").alias("lines"),
-            F.count("*").alias("orders"),
+            F.sum(counted).alias("orders"),
             F.sum("amount").alias("amount"),
         )
         .withColumn("order_year", year_of(F.col("month")))

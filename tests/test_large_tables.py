@@ -16,6 +16,7 @@ from tallymart.operators.row_changes import RowChanges, count_row_changes
 from tallymart.plans.nightly import Locations, run_nightly_load
 from tallymart.plans.stages import overwrite_tables
 from tallymart.quality import legacy_mart
+from tallymart.reports.categories import subtotals
 from tallymart.session import session_settings
 from tallymart.sizing import fits_broadcast
 from tallymart.sources import partitioned
@@ -263,3 +264,20 @@ def test_cutting_tables_down_to_a_large_batch_shuffles_none_of_them(session, sho
     products = _cut_down_to(batch, shop)["products"]
     assert not shuffles(products, "description")
     assert products.where("product_id < 500").count() == 500 and products.count() < 600
+
+
+def tasks_of(rows, column):
+    """The numbers of tasks to which the shuffles by a column deal out their rows."""
+    found = re.findall(rf"hashpartitioning\([^)]*\b{column}#[^)]*, (\d+)\)", plan(rows))
+    return set(map(int, found))
+
+
+def test_subtotals_take_more_tasks_for_more_lines(session, shop):
+    doubled = shop | {"order_items": shop["order_items"].union(shop["order_items"])}
+    with session_settings(session, {"spark.sql.files.maxPartitionBytes": "256k"}):
+        few, many = subtotals(shop), subtotals(doubled)
+        assert [max(tasks_of(each, "customer_id")) for each in (few, many)] == [12, 24]
+    lines = materialize(mart_items(shop).join(shop["order_headers"], "order_id", "left"))
+    counts = F.count("*"), F.count_distinct("order_id"), F.count_distinct("customer_id")
+    totals = few.where("grain in ('category', 'all')").drop("grain", "order_year", "order_month")
+    assert bag(totals.drop("amount")) == bag(lines.rollup("category_id").agg(*counts))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymart.incremental.customers import rename_customers
+from tallymart.incremental.monthly_mart import count_monthly_changes
 from tallymart.incremental.sales_mart import reload_open_months, store_sales_mart
 from tallymart.incremental.touched_groups import touched_groups
 from tallymart.marts.lines import attach_headers, combine_orders, mart_items
@@ -281,3 +282,9 @@ def test_subtotals_take_more_tasks_for_more_lines(session, shop):
     counts = F.count("*"), F.count_distinct("order_id"), F.count_distinct("customer_id")
     totals = few.where("grain in ('category', 'all')").drop("grain", "order_year", "order_month")
     assert bag(totals.drop("amount")) == bag(lines.rollup("category_id").agg(*counts))
+
+
+def test_finding_the_stored_months_joins_no_line_to_its_header(changed_shop, monkeypatch):
+    joins = recorded(monkeypatch, lookups, "_salted")
+    assert count_monthly_changes(changed_shop).count() == 12
+    assert all(table is not changed_shop["order_headers"] for _, table, *_ in joins)

@@ -12,6 +12,7 @@ from tallymart.functions.numbers import line_amount, or_zero
 from tallymart.operators.hot_groups import HotGroups
 from tallymart.operators.joins import join_on_keys
 from tallymart.operators.lookups import look_up
+from tallymart.sources.scratch import true_sized
 from tallymart.sources.tables import Tables
 
 # The salesman_id under which the marts file sales that have none.
@@ -64,7 +65,7 @@ def mart_products(tables: Tables) -> DataFrame:
     estimate at the product of both sizes, and then shuffle or broadcast the order lines instead.
     """
     products = tables["products"].select("product_id", "category_id")
-    return products.join(tables["product_categories"], "category_id", "left_semi")
+    return true_sized(products.join(tables["product_categories"], "category_id", "left_semi"))
 
 
 def only_mart_products(lines: DataFrame, tables: Tables) -> DataFrame:

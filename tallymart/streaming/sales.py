@@ -51,15 +51,17 @@ def keep_monthly_amounts(
     """Add arriving lines to the stored totals per customer, salesman, product and month.
 
     Any month can still receive lines, so the totals live in the table and not in streaming state.
-    A batch writes only the totals that it changes.
+    A batch writes only the totals that it changes, and marks as replaced only those that were
+    stored, since every later read has to join the table with those marks.
     """
 
     def merge(batch: DataFrame) -> None:
         amounts = monthly_amounts(dated_lines(_cut_down_to(batch, tables)))
         arrived = materialize(amounts.select(*SERIES, order_month(), *_FIGURES))
-        stored = totals.rows_with_keys(arrived.select(*MONTHLY_KEY))
+        stored = materialize(totals.rows_with_keys(arrived.select(*MONTHLY_KEY)))
         sums = (F.sum(name).alias(name) for name in _FIGURES)
-        totals.upsert(stored.union(arrived).groupBy(*MONTHLY_KEY).agg(*sums), MONTHLY_KEY)
+        merged = stored.union(arrived).groupBy(*MONTHLY_KEY).agg(*sums)
+        totals.replace_keys(stored.select(*MONTHLY_KEY), merged)
 
     totals.create_if_absent(StructType.fromDDL(_TOTALS_SCHEMA), MONTHLY_MART_PARTITIONING)
     return for_each_new_batch(lines, totals, merge)

@@ -1,6 +1,7 @@
 """The jobs on tables beyond the broadcast limit: what they shuffle, hold and write."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,7 +26,8 @@ from tallymart.sources.partitioned import PartitionedTable
 from tallymart.sources.partitioning import ByIdRange
 from tallymart.sources.scratch import materialize, materialize_all
 from tallymart.sources.stores import ParquetStore
-from tallymart.streaming.sales import _cut_down_to
+from tallymart.streaming.inbox import backfill
+from tallymart.streaming.sales import _cut_down_to, keep_monthly_amounts
 from tests.support.frames import bag, frame
 
 LINES = 12_000
@@ -288,3 +290,16 @@ def test_finding_the_stored_months_joins_no_line_to_its_header(changed_shop, mon
     joins = recorded(monkeypatch, lookups, "_salted")
     assert count_monthly_changes(changed_shop).count() == 12
     assert all(table is not changed_shop["order_headers"] for _, table, *_ in joins)
+
+
+def removal_marks(session, folder):
+    updates = sorted(folder.glob("update=*"))
+    return [session.read.parquet(str(update)).where("_removes").count() for update in updates]
+
+
+def test_new_monthly_totals_mark_nothing_as_replaced(session, shop, tmp_path):
+    lines = materialize(shop["order_items"].where("product_id = 1 and order_id < 100"))
+    totals = PartitionedTable(session, str(tmp_path))
+    backfill(partial(keep_monthly_amounts, tables=shop, totals=totals), lines, deliveries=2)
+    first, second = removal_marks(session, tmp_path)
+    assert first == 0 < second and bag(totals.read(), "line_count") == {(2,): 87, (3,): 1}

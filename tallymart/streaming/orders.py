@@ -29,9 +29,11 @@ def land_order_streams(
     arrivals = arrivals.withColumn("is_half_empty", F.lit(True))
 
     def merge(batch: DataFrame) -> None:
-        orders = materialize(batch.select("order_id", "is_half_empty").distinct())
-        stored = landed.rows_with_keys(orders.select("order_id"))
-        landed.replace_keys(orders, _paired_up(stored.unionByName(batch), batch))
+        orders = materialize(batch.select("order_id").distinct())
+        stored = materialize(landed.rows_with_keys(orders))
+        # Every later read joins the table with these keys, so only those that remove a row count.
+        replaced = stored.where("is_half_empty").select("order_id", "is_half_empty").distinct()
+        landed.replace_keys(replaced, _paired_up(stored.unionByName(batch), batch))
 
     landed.create_if_absent(arrivals.schema, partitioning)
     return for_each_new_batch(arrivals, landed, merge)

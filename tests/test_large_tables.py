@@ -27,6 +27,7 @@ from tallymart.sources.partitioning import ByIdRange
 from tallymart.sources.scratch import materialize, materialize_all
 from tallymart.sources.stores import ParquetStore
 from tallymart.streaming.inbox import backfill
+from tallymart.streaming.orders import land_order_streams, landed_rows
 from tallymart.streaming.sales import _cut_down_to, keep_monthly_amounts
 from tests.support.frames import bag, frame
 
@@ -303,3 +304,13 @@ def test_new_monthly_totals_mark_nothing_as_replaced(session, shop, tmp_path):
     backfill(partial(keep_monthly_amounts, tables=shop, totals=totals), lines, deliveries=2)
     first, second = removal_marks(session, tmp_path)
     assert first == 0 < second and bag(totals.read(), "line_count") == {(2,): 87, (3,): 1}
+
+
+def test_new_orders_mark_nothing_as_replaced(session, shop, tmp_path):
+    headers, lines = shop["order_headers"], shop["order_items"]
+    landed = PartitionedTable(session, str(tmp_path))
+    job = partial(land_order_streams, landed=landed, partitioning=ByIdRange("order_id", 100, 2))
+    backfill(job, headers, lines, deliveries=2)
+    first, second = removal_marks(session, tmp_path)
+    assert first == 0 < second
+    assert bag(landed_rows(landed)) == bag(headers.join(lines, "order_id", "full"))

@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.functions.numbers import as_amount, line_amount, or_zero, times
+from tallymart.operators.hot_groups import HotGroups
 from tallymart.operators.joins import union_all
 from tallymart.operators.lookups import look_up
+from tallymart.operators.small_groups import sum_groups
+from tallymart.sizing import fits_broadcast, tasks_to_hold
 from tallymart.sources.schemas import LINE_KEY
 from tallymart.sources.tables import Tables
 
@@ -86,9 +89,14 @@ def collapse_repeated_lines(lines: DataFrame) -> DataFrame:
 def _violations(rows: DataFrame, key: Key) -> DataFrame:
     values = [F.lower(name) if key.ignore_case else F.col(name) for name in key.columns]
     is_filled = reduce(and_, (value.isNotNull() for value in values))
-    counted = rows.groupBy(
+    keyed = rows.select(
         *(F.when(is_filled, value).alias(name) for name, value in zip(key.columns, values))
-    ).count()
+    )
+    if fits_broadcast(keyed):
+        counted = keyed.groupBy(*key.columns).count()
+    else:
+        is_hot, tasks = HotGroups(keyed).condition(key.columns), tasks_to_hold(keyed)
+        counted = sum_groups(keyed.withColumn("count", F.lit(1)), key.columns, is_hot, tasks)
     is_null = F.col(key.columns[0]).isNull()
     return counted.where(is_null | (F.col("count") > 1)).select(
         F.lit(key.table).alias("table_name"),

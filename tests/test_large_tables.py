@@ -18,6 +18,7 @@ from tallymart.operators.row_changes import RowChanges, count_row_changes
 from tallymart.plans.nightly import Locations, run_nightly_load
 from tallymart.plans.stages import overwrite_tables
 from tallymart.quality import legacy_mart
+from tallymart.quality.keys import Key, find_key_violations
 from tallymart.reports.categories import subtotals
 from tallymart.session import session_settings
 from tallymart.sizing import fits_broadcast
@@ -314,3 +315,14 @@ def test_new_orders_mark_nothing_as_replaced(session, shop, tmp_path):
     first, second = removal_marks(session, tmp_path)
     assert first == 0 < second
     assert bag(landed_rows(landed)) == bag(headers.join(lines, "order_id", "full"))
+
+
+def test_checking_keys_takes_more_tasks_for_more_rows(session):
+    def violations(count):
+        rows = numbered(session, count, "if(id % 3 = 0, null, greatest(id, 2)) id")
+        return find_key_violations({"rows": rows}, [Key("rows", ("id",))])
+
+    with session_settings(session, {"spark.sql.files.maxPartitionBytes": "256k"}):
+        few, many = violations(LINES), violations(2 * LINES)
+    assert max(tasks_of(few, "id")) == 12 and max(tasks_of(many, "id")) == 24
+    assert bag(few, "key_value", "row_count") == {(None, LINES // 3): 1, ("2", 2): 1}

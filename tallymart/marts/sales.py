@@ -76,19 +76,24 @@ def categorised_products(tables: Tables) -> DataFrame:
 def traceable_sales(lines: DataFrame, tables: Tables) -> DataFrame:
     """The mart's rows with order id, line number and exact date.
 
-    Customers and salesmen are looked up once per order, which spares the lines a shuffle.
+    Customers and salesmen are looked up once per order, which spares the lines a shuffle. But if
+    the lines are shuffled to their products, texts that can be broadcast are added after that.
     """
-    headers = fill_salesman(tables["order_headers"])
-    named = _with_people(headers, _people(tables), HotGroups(headers, *_PEOPLE_KEYS))
+    headers, people = fill_salesman(tables["order_headers"]), _people(tables)
+    products = _products(tables)
+    per_line, per_order = ({}, people) if fits_broadcast(products) else _by_size(people)
+    named = _with_people(headers, per_order, HotGroups(headers, *_PEOPLE_KEYS))
     hot_lines = HotGroups(lines, ["order_id"], ["product_id"])
     sales = attach_headers(lines, named, hot_lines)
-    # A line without a header is filed under no salesman, and an employee may have even that id.
-    nobody = salesmen(tables).where(F.col("salesman_id") == NO_SALESMAN)
-    texts = nobody.drop("salesman_id").columns
-    stand_in = F.when(F.col("salesman_id").isNull(), nobody.select(F.struct(texts)).scalar())
-    filled = sales.withColumns({name: F.coalesce(name, stand_in[name]) for name in texts})
-    described = look_up(fill_salesman(filled), _products(tables), "product_id", "inner", hot_lines)
-    return described.select("order_id", "item_id", *SALES_COLUMNS)
+    if "salesman_id" in per_order:
+        # A line without a header is filed under no salesman, and an employee may have even that id.
+        nobody = salesmen(tables).where(F.col("salesman_id") == NO_SALESMAN)
+        texts = nobody.drop("salesman_id").columns
+        stand_in = F.when(F.col("salesman_id").isNull(), nobody.select(F.struct(texts)).scalar())
+        sales = sales.withColumns({name: F.coalesce(name, stand_in[name]) for name in texts})
+    described = look_up(fill_salesman(sales), products, "product_id", "inner", hot_lines)
+    complete = _with_people(described, per_line, hot_lines)
+    return complete.select("order_id", "item_id", *SALES_COLUMNS)
 
 
 def with_mart_group(order_rows: DataFrame) -> DataFrame:

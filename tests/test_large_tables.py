@@ -11,7 +11,7 @@ from tallymart.incremental.monthly_mart import count_monthly_changes
 from tallymart.incremental.sales_mart import reload_open_months, store_sales_mart
 from tallymart.incremental.touched_groups import touched_groups
 from tallymart.marts.lines import attach_headers, combine_orders, mart_items
-from tallymart.marts.sales import build_sales_mart
+from tallymart.marts.sales import build_sales_mart, traceable_sales
 from tallymart.operators import lookups
 from tallymart.operators.joins import join_on_keys
 from tallymart.operators.row_changes import RowChanges, count_row_changes
@@ -326,3 +326,11 @@ def test_checking_keys_takes_more_tasks_for_more_rows(session):
         few, many = violations(LINES), violations(2 * LINES)
     assert max(tasks_of(few, "id")) == 12 and max(tasks_of(many, "id")) == 24
     assert bag(few, "key_value", "row_count") == {(None, LINES // 3): 1, ("2", 2): 1}
+
+
+def test_traceable_sales_shuffle_no_texts_that_can_be_broadcast(session, shop):
+    sales = traceable_sales(shop["order_items"], shop)
+    assert not shuffles(sales, "phone")
+    rows = bag(sales)
+    with session_settings(session, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        assert rows == bag(traceable_sales(shop["order_items"], shop))

@@ -12,6 +12,7 @@ from tallymart.plans.stages import (
     load_mart,
     load_warehouse,
     overwrite_tables,
+    storing_orders,
     warehouse_tables,
 )
 from tallymart.plans.verification import verify_load
@@ -74,5 +75,7 @@ def tolerant_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_loaded_warehouse(spark: SparkSession, data_dir: str) -> Locations:
     at = scratch_locations(spark, data_dir)
-    overwrite_tables(at.warehouse, warehouse_tables(extract_tables(at.source, SOURCE_TABLES)))
+    source = extract_tables(at.source, SOURCE_TABLES)
+    with storing_orders(source["order_items"]):
+        overwrite_tables(at.warehouse, warehouse_tables(source))
     return at

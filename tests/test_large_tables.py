@@ -288,6 +288,40 @@ def test_subtotals_take_more_tasks_for_more_lines(session, shop):
     assert bag(totals.drop("amount")) == bag(lines.rollup("category_id").agg(*counts))
 
 
+@pytest.mark.parametrize("limit", ["8k", "-1"])
+def test_lines_meet_their_people_in_bounded_tasks_and_leave_their_ids_there(session, shop, limit):
+    lines = materialize(attach_headers(shop["order_items"], shop["order_headers"]))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": limit,
+        "spark.sql.files.maxPartitionBytes": "256k",
+    }
+    with session_settings(session, settings):
+        few, many = build_sales_mart(lines, shop), build_sales_mart(lines.union(lines), shop)
+        for mart, tasks in [(few, 12), (many, 24)]:
+            to_people, to_products = shuffles(mart, "quantity")
+            assert f", {tasks})" in to_people and f", {tasks})" in to_products
+            assert not re.search("order_id|item_id", to_products)
+        rows = bag(many)
+    with session_settings(session, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        assert rows == bag(build_sales_mart(lines.union(lines), shop))
+
+
+def test_a_run_gives_no_task_more_lines_than_it_can_hold(session, shop, tmp_path):
+    at = Locations.under(str(tmp_path), ParquetStore(session, f"{tmp_path}/source"))
+    overwrite_tables(at.source, shop)
+    room_for_512_rows = {
+        "spark.sql.files.maxPartitionBytes": "128k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    with session_settings(session, room_for_512_rows):
+        settings = session.conf.getAll
+        run_nightly_load(at)
+        assert session.conf.getAll == settings
+    for store in (at.landing, at.warehouse):
+        assert max(bag(store.read("order_items"), F.input_file_name()).values()) < 2 * 512
+    assert at.mart.count("dm_sales") == mart_items(shop).count()
+
+
 def test_finding_the_stored_months_joins_no_line_to_its_header(changed_shop, monkeypatch):
     joins = recorded(monkeypatch, lookups, "_salted")
     assert count_monthly_changes(changed_shop).count() == 12
